@@ -51,7 +51,8 @@ def fit_binary_logistic(
     classifier = LogisticRegression(
         family="binomial", maxIter=max_iter, regParam=reg, elasticNetParam=l1_ratio
     )
-    return fit_pipeline(with_classes(train, 2), [feature_assembler(features), classifier])
+    # No classes are declared: MLlib would then take a constant label for 1, even where it is 0.
+    return fit_pipeline(train, [feature_assembler(features), classifier])
 
 
 def fit_decision_tree(
