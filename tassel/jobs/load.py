@@ -64,7 +64,7 @@ def file_lines(parsed: DataFrame, path: str) -> DataFrame:
     is_record = F.col("kind") == RECORD
     status = F.when(is_record, RECORD).when(is_malformed(), MALFORMED).otherwise(SKIPPED)
     filed = parsed.select(
-        *[F.when(is_record, F.col(name)).alias(name) for name in RECORD_TYPES],
+        *RECORD_TYPES,
         *[
             F.when(is_malformed(), F.col(name).cast(kind)).alias(name)
             for name, kind in QUARANTINE_TYPES.items()

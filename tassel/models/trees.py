@@ -112,29 +112,32 @@ def score_subforests(
     *preparation, forest = model.stages
     finds_leaves = PipelineModel([*preparation, forest.copy({forest.leafCol: "leaves"})])
     leaves = vector_to_array(F.col("leaves")).cast("array<int>")
-    by_depth = finds_leaves.transform(df).select(
-        *df.columns,
-        leaves.alias("leaves"),
+    each_depth = F.posexplode(constant_array(depths, "int")).alias("depth_no", "max_depth")
+    shares = [[_leaf_votes(root, depth) for root in roots] for depth in depths]
+    votes = F.zip_with(
+        constant_array(shares, "array<array<double>>")[F.col("depth_no")],
+        "leaves",
+        lambda tree_votes, leaf: tree_votes[leaf],
     )
-    by_depth = by_depth.select(
-        "*", F.posexplode(constant_array(depths, "int")).alias("depth_no", "max_depth")
-    )
-    votes = [
-        constant_array(_shares_by_depth(root, depths), "array<double>")[F.col("leaves")[tree_no]][
-            F.col("depth_no")
-        ]
-        for tree_no, root in enumerate(roots)
-    ]
-    forests = [
-        F.struct(F.lit(size).alias("trees"), (row_sum(votes[:size]) / size).alias("probability"))
+    each_size = [
+        F.struct(
+            F.lit(size).alias("trees"),
+            (row_sum(F.get("votes", tree) for tree in range(size)) / size).alias("probability"),
+        )
         for size in sizes
     ]
-    return by_depth.select(*df.columns, "max_depth", F.inline(F.array(*forests)))
+    return (
+        finds_leaves.transform(df)
+        .withColumn("leaves", leaves)
+        .select(*df.columns, "leaves", each_depth)
+        .withColumn("votes", votes)
+        .select(*df.columns, "max_depth", F.inline(F.array(*each_size)))
+    )
 
 
-def _shares_by_depth(root: Node, depths: Sequence[int]) -> list[list[float]]:
-    """For each leaf, the vote that its rows would get if the tree ended at each of the depths."""
-    return [[path[: depth + 1][-1].share for depth in depths] for path in root.paths()]
+def _leaf_votes(root: Node, depth: int) -> list[float]:
+    """For each leaf, the vote that its rows would get if the tree ended at ``depth``."""
+    return [path[: depth + 1][-1].share for path in root.paths()]
 
 
 def _subtree(rows: Mapping[int, Row], node_id: int, features: Sequence[str]) -> Node:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tassel.functions.columns import as_columns, name_at
 from tassel.operators.ordering import with_running_total
-from tassel.operators.partitioning import MAX_GROUP_ROWS
-from tassel.operators.tables import stack_numbers
+from tassel.operators.partitioning import MAX_GROUP_ROWS, split_large_groups
+from tassel.operators.tables import project, stack_numbers
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # The share of a column's values by which the rank of a sketched quantile may be off.
@@ -46,6 +46,25 @@ def five_number_summary(
     return _name_measures(summary, measures)
 
 
+def five_number_summary_of_many(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """``five_number_summary`` for keys with very many groups, most of which are small.
+
+    Values hardly repeat within a small group, so counting them first would only add a shuffle.
+    Groups that are known to be small go straight to Spark's ``percentile`` instead.
+    """
+    groups = split_large_groups(project(df, [*keys, *measures]), keys, max_group_rows)
+    quartiles = F.percentile("value", list(QUARTILES.values()))
+    small = _box_figures(groups.small.repartition(*as_columns(keys)), keys, measures, quartiles)
+    if groups.large is None:
+        return small
+    return small.unionByName(five_number_summary(groups.large, keys, measures, max_group_rows))
+
+
 def sketched_five_number_summary(
     df: DataFrame, keys: Sequence[str], measures: Sequence[str], error: float = SKETCH_ERROR
 ) -> DataFrame:
@@ -53,21 +72,8 @@ def sketched_five_number_summary(
 
     Each quartile is one of the group's values. Groups without finite values have no row.
     """
-    summary = (
-        stack_numbers(df, measures, keys)
-        .where(F.col("value").isNotNull())
-        .groupBy(*as_columns(keys), "column_no")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("value").alias("min"),
-            _sketch(list(QUARTILES.values()), error).alias("quartiles"),
-            F.max("value").alias("max"),
-        )
-    )
-    quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return _name_measures(summary, measures).select(
-        *as_columns(keys), "measure", "value_count", "min", *quartiles, "max"
-    )
+    summary = _box_figures(df, keys, measures, _sketch(list(QUARTILES.values()), error))
+    return summary.where(F.col("value_count") > 0).drop("total_count")
 
 
 def quantile_cuts(
@@ -98,6 +104,24 @@ def bucket_edges(
     return {name: sorted(set(values)) for name, values in cuts.items()}
 
 
+def _box_figures(
+    df: DataFrame, keys: Sequence[str], measures: Sequence[str], quartiles: Column
+) -> DataFrame:
+    """The columns of ``five_number_summary``, given an aggregate for the array of quartiles."""
+    summary = (
+        stack_numbers(df, measures, keys)
+        .groupBy(*as_columns(keys), "column_no")
+        .agg(
+            F.count("*").alias("total_count"),
+            F.count("value").alias("value_count"),
+            F.min("value").alias("min"),
+            *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)],
+            F.max("value").alias("max"),
+        )
+    )
+    return _name_measures(summary, measures)
+
+
 def _ranked_values(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], max_group_rows: int
 ) -> DataFrame:

@@ -52,7 +52,15 @@ def sort_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def preview(df: DataFrame, order_by: Sequence[str], rows: int = 20) -> DataFrame:
-    """The first rows in key order. Each task keeps only its own first rows; nothing is sorted."""
+    """The first rows in key order.
+
+    A scan of the leading key alone finds how far they reach. With that as a filter, Parquet
+    skips the other columns of all row groups that hold none of them.
+    """
+    leading = as_column(order_by[0])
+    keys = df.select(leading).orderBy(leading).take(rows)
+    if keys:
+        df = df.where(leading.isNull() | (leading <= F.lit(keys[-1][0])))
     return sort_by(df, order_by).limit(rows)
 
 

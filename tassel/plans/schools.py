@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tassel.functions.numbers import finite, pearson, percent
-from tassel.operators.quantiles import five_number_summary
+from tassel.operators.quantiles import five_number_summary_of_many
 from tassel.operators.summaries import class_counts
 from tassel.operators.tables import filter_class
 from tassel.plans.charts import dropped_out
@@ -44,7 +44,7 @@ def school_outcome_summary(students: DataFrame) -> DataFrame:
 def school_grade_boxes(students: DataFrame) -> DataFrame:
     """Exact box plots of three grades per school and outcome."""
     known = filter_class(students, "target", *OUTCOMES)
-    boxes = five_number_summary(known, ["school_id", "target"], BOXED_GRADES)
+    boxes = five_number_summary_of_many(known, ["school_id", "target"], BOXED_GRADES)
     return boxes.where(F.col("value_count") > 0).drop("total_count")
 
 

@@ -6,17 +6,18 @@ plain ASCII: no decimal commas, spaces, suffixes or hexadecimal digits. ``NaN``
 overflow are valid and read as null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tassel.functions.columns import constant_array
 from tassel.functions.numbers import finite
-from tassel.schema import RECORD_TYPES
+from tassel.schema import MEASURES, RECORD_TYPES, ddl
 
 LINE_KEY = ("file_id", "line_no")
 SEPARATOR = ";"
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 INTEGER_PATTERN = r"[-+]?[0-9]++"
 DECIMAL_PATTERN = r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?"
 
@@ -32,10 +33,10 @@ Layout = Sequence[str | None]
 STANDARD_LAYOUT = tuple(RECORD_TYPES)
 
 _QUOTED_FIELD = r'(?<![^;])"([^;]*)"(?![^;])'
-# Spark's casts also accept padding, suffixes, hexadecimal, "Infinity" and a signed NaN. With
-# these characters spoilt, they accept exactly the numbers of the file format, at the price of
-# one pattern search per line instead of one per field.
-_NOT_IN_A_NUMBER = r"[^-+.0-9eE;Na]|[-+]N"
+# Spark also reads padding, suffixes, foreign digits, "Infinity" and a signed NaN as numbers. On
+# text that matches this pattern, it accepts exactly the numbers of the file format. That takes
+# one quick match per line instead of a full one per field.
+_NUMBER_ALPHABET = r"\A(?:[-+.eE;0123456789]++|(?<![-+])NaN)*+\z"
 
 
 def unquoted(text: Column) -> Column:
@@ -53,52 +54,47 @@ def field_count(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(SEPARATOR))) + 1
 
 
-def evaluated_once(value: Column) -> Column:
-    """The value, produced by a generator so that a later filter does not compute it again."""
-    return F.explode(F.array(value))
-
-
 def parse_lines(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Add each line's ``kind``, the ``reason`` if it is malformed, and the typed student columns.
 
-    The student columns mean something only where the kind is RECORD. Works on streams as well.
-    A layout without ``student_id`` gets ids that are derived from file and line number.
+    The student columns are null unless the kind is RECORD. Works on streams as well. A layout
+    without ``student_id`` gets ids that are derived from file and line number.
     """
-    numbers = {
-        name: index for index, name in enumerate(layout) if name and RECORD_TYPES[name] != "string"
-    }
-    text = F.col("_text")
-    leading = F.substring_index(text, SEPARATOR, max(numbers.values(), default=0) + 1)
-    strict = F.regexp_replace(leading, _NOT_IN_A_NUMBER, "?")
-    is_candidate = (F.col("line_no") != 1) & (F.col("_width") == len(layout))
-    fields = {name: F.col("_numbers")[index] for name, index in numbers.items()}
-
-    values = {name: F.lit(None).cast(kind) for name, kind in RECORD_TYPES.items()}
-    values["student_id"] = F.xxhash64("file_id", "line_no")
-    for name, field in fields.items():
-        values[name] = F.when(field != "", field.try_cast(RECORD_TYPES[name]))
-    if "target" in layout:
-        through_target = F.substring_index(text, SEPARATOR, layout.index("target") + 1)
-        values["target"] = F.nullif(F.substring_index(through_target, SEPARATOR, -1), F.lit(""))
-
-    invalid = [
-        F.when(F.col(name).isNull() & (field != ""), f"{name} is not a valid {RECORD_TYPES[name]}")
-        for name, field in fields.items()
-    ]
-    fault = F.coalesce(*invalid, F.when(F.col("student_id").isNull(), "student_id is missing"))
-    typed = (
+    types = {name: RECORD_TYPES[name] for name in layout if name not in (None, "target")}
+    text, width, numerals = F.col("_text"), F.col("_width"), F.col("_numerals")
+    readable = (F.col("line_no") != 1) & (width == len(layout)) & numerals.rlike(_NUMBER_ALPHABET)
+    options = {"sep": SEPARATOR, "columnNameOfCorruptRecord": "invalid"}
+    numbers = F.when(readable, F.from_csv(numerals, ddl(types | {"invalid": "string"}), options))
+    student_id = F.col("_numbers.student_id") if "student_id" in types else F.xxhash64(*LINE_KEY)
+    is_record = F.col("_numbers").isNotNull() & F.isnull("_numbers.invalid") & student_id.isNotNull()
+    kind = (
+        F.when(is_record, RECORD)
+        .when(F.col("line_no") == 1, HEADER)
+        .when(F.col("line_text") == "", BLANK)
+        .when(width != len(layout), WRONG_WIDTH)
+        .otherwise(BAD_VALUES)
+    )
+    reason = F.when(
+        F.col("kind") == WRONG_WIDTH, F.format_string(f"expected {len(layout)} fields, found %d", width)
+    ).when(F.col("kind") == BAD_VALUES, _first_fault(numerals, types))
+
+    through_target = F.substring_index(text, SEPARATOR, layout.index("target") + 1)
+    target = F.nullif(F.substring_index(through_target, SEPARATOR, -1), F.lit(""))
+    return (
         lines.withColumn("_text", unquoted(F.col("line_text")))
-        .withColumn("_width", field_count(text))
-        .withColumn("_numbers", F.when(is_candidate, F.split(strict, SEPARATOR)))
-        .withColumns(values)
-        .withColumn("_fault", fault)
-        .withColumn("kind", evaluated_once(_kind(len(layout))))
+        .withColumns({"_width": field_count(text), "_numerals": _numerals(text, layout, types)})
+        # Filters are not pushed through a generator, so they cannot make Spark parse twice.
+        .withColumn("_numbers", F.explode(F.array(numbers)))
+        .withColumns({"kind": kind, "_record": F.when(is_record, F.col("_numbers"))})
+        .select(
+            *lines.columns,
+            "kind",
+            reason.alias("reason"),
+            F.when(is_record, student_id).alias("student_id"),
+            *[_measure(name, types).alias(name) for name in MEASURES],
+            F.when(is_record, target).alias("target"),
+        )
     )
-    cleaned = [
-        finite(name).alias(name) if kind == "double" else name
-        for name, kind in RECORD_TYPES.items()
-    ]
-    return typed.select(*lines.columns, "kind", _reason(len(layout)).alias("reason"), *cleaned)
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
@@ -111,18 +107,32 @@ def is_malformed() -> Column:
     return F.col("kind").isin(WRONG_WIDTH, BAD_VALUES)
 
 
-def _kind(width: int) -> Column:
-    return (
-        F.when(F.col("line_no") == 1, HEADER)
-        .when(F.col("line_text") == "", BLANK)
-        .when(F.col("_width") != width, WRONG_WIDTH)
-        .when(F.col("_fault").isNotNull(), BAD_VALUES)
-        .otherwise(RECORD)
-    )
+def _numerals(text: Column, layout: Layout, types: Mapping[str, str]) -> Column:
+    """A line reduced to its numeric fields."""
+    if list(types) == list(layout[: len(types)]):
+        return F.substring_index(text, SEPARATOR, len(types))
+    fields = F.split(text, SEPARATOR)
+    return F.concat_ws(SEPARATOR, *[F.get(fields, layout.index(name)) for name in types])
 
 
-def _reason(width: int) -> Column:
-    miscounted = F.concat(F.lit(f"expected {width} fields, found "), F.col("_width").cast("string"))
-    return F.when(F.col("kind") == WRONG_WIDTH, miscounted).when(
-        F.col("kind") == BAD_VALUES, F.col("_fault")
-    )
+def _measure(name: str, types: Mapping[str, str]) -> Column:
+    if name not in types:
+        return F.lit(None).cast(RECORD_TYPES[name])
+    value = F.col(f"_record.{name}")
+    return finite(value) if types[name] == "double" else value
+
+
+def _first_fault(numerals: Column, types: Mapping[str, str]) -> Column:
+    """What is wrong with a line of the right width. Only malformed lines pay for this search."""
+
+    def fault(field: Column, column: Column) -> Column:
+        readable = F.lit(False)
+        for kind in sorted(set(types.values())):
+            readable |= (column["kind"] == kind) & field.try_cast(kind).isNotNull()
+        valid = (field == "") | (field.rlike(_NUMBER_ALPHABET) & readable)
+        return F.when(~valid, F.format_string("%s is not a valid %s", column["name"], column["kind"]))
+
+    columns = [{"name": name, "kind": kind} for name, kind in types.items()]
+    declared = constant_array(columns, "struct<name string, kind string>")
+    faults = F.array_compact(F.zip_with(F.split(numerals, SEPARATOR), declared, fault))
+    return F.coalesce(F.get(faults, 0), F.lit("student_id is missing"))

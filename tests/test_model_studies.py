@@ -142,12 +142,15 @@ def test_forest_of_all_features_scores_every_test_student(spark, request, folder
 
 
 def test_forest_of_all_features_ignores_the_order_of_codes(spark):
+    # Code n has 40 + n training students, so no two codes are equally common.
+    codes = [code for code in range(30) for _ in range(40 + code)]
+    test_ids = [no for no in range(3000) if brute_force.draw(no) % 10_000 >= 8_000]
+    train_ids = sorted(set(range(3000)) - set(test_ids))
+
     def scores(recode):
-        # Code n has 40 + n students, so no two codes are equally common.
-        codes = [code for code in range(30) for _ in range(40 + code)]
         rows = [
             {"student_id": no, "father_occupation": recode(code), "target": OUTCOMES[code // 10]}
-            for no, code in enumerate(codes)
+            for no, code in [*zip(train_ids, codes), *zip(test_ids, range(30))]
         ]
         return outcomes.outcome_forest_all_features(table_of(spark, "students", rows)).collect()
 
