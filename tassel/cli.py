@@ -8,8 +8,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tassel.jobs import dashboard, full_run, live_report, load, register, reports
-from tassel.jobs import request_model, training, tuning
+from tassel.jobs import (
+    dashboard,
+    full_run,
+    live_report,
+    load,
+    register,
+    reports,
+    request_model,
+    training,
+    tuning,
+)
 from tassel.plans.graduation import CLASSIFIERS
 from tassel.queries.catalog import all_queries
 from tassel.runtime import build_session

@@ -48,7 +48,7 @@ def run_dashboard_tables(spark: SparkSession, input_path: str, output_path: str)
 
 
 def publish_charts(students: DataFrame, path: str) -> dict[int, DataFrame]:
-    """Write each chart's table in key order, as in ``05_dropout_by_age``; return them as written."""
+    """Write each table in key order to a folder like ``05_dropout_by_age``, and return them."""
 
     def publish(number: int) -> DataFrame:
         build = CHARTS[number].build

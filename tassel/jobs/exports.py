@@ -11,7 +11,7 @@ from tassel.operators.summaries import value_counts
 from tassel.operators.tables import cast_double, filter_class, rows_to_json
 from tassel.schema import DROPOUT, FEATURES
 from tassel.sources import folders
-from tassel.sources.sinks import write_table
+from tassel.sources.sinks import write_lines, write_table
 
 # The names under which the dashboard expects each column.
 DASHBOARD_FIELDS = {
@@ -33,7 +33,7 @@ def export_students_json(students: DataFrame, output_path: str) -> DataFrame:
     """
     members = row_sum(F.col(name).isNotNull().cast("int") for name in DASHBOARD_FIELDS)
     encoded = rows_to_json(students, DASHBOARD_FIELDS, ["student_id", members.alias("members")])
-    encoded.select("json").write.mode("overwrite").text(f"{output_path}/students_json")
+    write_lines(encoded.select("json"), f"{output_path}/students_json")
     return encoded.select("student_id", "json", "members")
 
 

@@ -30,9 +30,12 @@ MANIFEST_TYPES = {
 }
 
 
-def _publish_tables(publish: Callable[[DataFrame, str], object], delivery: Delivery, path: str) -> None:
+def _publish_tables(
+    publish: Callable[[DataFrame, str], object], delivery: Delivery, path: str
+) -> None:
     publish(delivery.records, path)
-    summary = {"used_records": delivery.counts[RECORD], "malformed_lines": delivery.counts[MALFORMED]}
+    counts = delivery.counts
+    summary = {"used_records": counts[RECORD], "malformed_lines": counts[MALFORMED]}
     folders.write_document(delivery.records.sparkSession, f"{path}/{SUMMARY_FILE}", summary)
 
 
@@ -85,6 +88,6 @@ def _load_once(spark: SparkSession, input_path: str, output_path: str) -> Delive
             folders.write_document(spark, f"{folder}/source.json", source)
     elif (began_with := folders.read_document(spark, f"{loaded}/source.json")) != source:
         raise ValueError(
-            f"The run in {output_path} began with {began_with}, not {source}; use a new output folder"
+            f"{output_path} holds a run on {began_with}, not on {source}; use a new output folder"
         )
     return open_delivery(spark, loaded)

@@ -89,7 +89,8 @@ class LiveOutcomeReport:
         order = F.struct(*CHANGE_ORDER)
 
         def newest(sign: int, among: Column) -> Column:
-            return F.max_by(F.struct(F.lit(sign).alias("sign"), "present", self._key, "target"), among)
+            state = F.struct(F.lit(sign).alias("sign"), "present", self._key, "target")
+            return F.max_by(state, among)
 
         ends = (
             earlier.unionByName(arriving, allowMissingColumns=True)
@@ -116,13 +117,14 @@ def run_dropout_report_refresh(
     report.create_if_absent()
     report.refresh(read_as(spark, input_path, "student_changes"))
 
-    names = ("total_before", "dropout_before", "total_count", "dropout_count")
-    before = report.read(0).select("grade_bin", "total_count", "dropout").toDF("grade_bin", *names[:2])
-    after = report.read().select("grade_bin", "total_count", "dropout").toDF("grade_bin", *names[2:])
+    before = report.read(0).selectExpr(
+        "grade_bin", "total_count AS total_before", "dropout AS dropout_before"
+    )
+    after = report.read().selectExpr("grade_bin", "total_count", "dropout AS dropout_count")
+    both = before.unionByName(after, allowMissingColumns=True)
     return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy("grade_bin")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
+        both.groupBy("grade_bin")
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.columns[1:]])
         .withColumn("dropout_rate", percent("dropout_count", "total_count"))
     )
 

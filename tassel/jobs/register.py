@@ -1,7 +1,6 @@
 """The stored student register, kept current by merging deliveries of changes into it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tassel.operators.partitioning import broadcast_if_small
 from tassel.plans.changes import STATE_TYPES, changed_states, latest_states, registered_states
@@ -41,12 +40,13 @@ class Register:
                 write_table(registered_states(students, _ATTRIBUTES), f"{folder}/table")
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply inserts, updates and deletes. For each student, the newest change ever seen wins."""
+        """Apply inserts, updates and deletes. A student's newest change wins, whenever it came."""
         version = self._versions.current()
         table, patch = self._parts(version)
         candidates = changed_states(changes, _ATTRIBUTES)
         # Only rows that came from a change can be newer than an arriving one.
-        rivals = table.where(F.col("change_id").isNotNull()).join(changes, "student_id", "left_semi")
+        arriving = changes.select("student_id").distinct()
+        rivals = table.dropna(subset="change_id").join(arriving, "student_id", "left_semi")
         for stored in (rivals, patch):
             if stored is not None:
                 candidates = candidates.unionByName(stored)
@@ -84,7 +84,7 @@ class Register:
 def run_register_merge(
     spark: SparkSession, input_path: str, output_path: str, students_path: str
 ) -> DataFrame:
-    """Merge the changes at ``input_path`` into ``register``, which starts from ``students_path``."""
+    """Merge a delivery of changes into ``register``, which starts from ``students_path``."""
     register = Register(spark, f"{output_path}/register")
     register.create_if_absent(read_as(spark, students_path, "students"))
     register.merge(read_as(spark, input_path, "student_changes"))

@@ -72,15 +72,21 @@ def run_model_export(
 
 
 def train_graduation_model(delivery: Delivery, output_path: str, classifier: str) -> TrainingRun:
-    """Train on a loaded delivery, and score all its usable records; ``is_test`` marks the held out."""
+    """Train on a loaded delivery, and score all its usable records, each with ``is_test``."""
     examples = graduation_examples(delivery.records)
     model, counts = _fit_usable(
         delivery, all_finite(FEATURES), lambda: CLASSIFIERS[classifier](examples), output_path
     )
     scored = score_binary(model, examples)
-    buckets = [F.col(name).cast("int") for name in map(bucket_name, FEATURES) if name in scored.columns]
+    buckets = [name for name in map(bucket_name, FEATURES) if name in scored.columns]
     scored = scored.select(
-        "student_id", *FEATURES, "is_test", "label", *buckets, "prediction", "probability"
+        "student_id",
+        *FEATURES,
+        "is_test",
+        "label",
+        *[F.col(name).cast("int") for name in buckets],
+        "prediction",
+        "probability",
     )
     return TrainingRun(scored, _save_and_test(model, held_out_rows(scored), counts, output_path))
 
@@ -111,7 +117,8 @@ def _fit_usable(
         raise ValueError(f"There are no usable rows to train on; lines: {delivery.counts}")
 
     def set_aside() -> int:
-        return write_table(delivery.records.where(~usable), f"{output_path}/unusable_records").count()
+        records = delivery.records.where(~usable)
+        return write_table(records, f"{output_path}/unusable_records").count()
 
     model, unusable = run_together(train.sparkSession, [fit, set_aside])
     return model, {

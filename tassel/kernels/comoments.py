@@ -10,11 +10,14 @@ from tassel.kernels.blocks import segment_blocks
 MOMENTS = ("pair_count", "mean1", "mean2", "squares1", "squares2", "cross")
 
 
-def block_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each block of a task to one row of MOMENTS per column pair."""
-    for segment, values in segment_blocks(batches):
-        with np.errstate(over="ignore", invalid="ignore"):
-            counts, *sums = pair_moments(values)
+def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's rows, block by block, to one row of MOMENTS per segment and column pair."""
+    totals = {}
+    with np.errstate(over="ignore", invalid="ignore"):
+        for segment, values in segment_blocks(batches):
+            moments = pair_moments(values)
+            totals[segment] = _merged(totals[segment], moments) if segment in totals else moments
+    for segment, (counts, *sums) in totals.items():
         pairs = np.arange(len(counts), dtype=np.int32)
         columns = [np.full(len(counts), segment), pairs, counts.astype(np.int64), *sums]
         yield pa.record_batch(columns, names=["segment", "pair_no", *MOMENTS])
@@ -48,3 +51,12 @@ def pair_moments(values: np.ndarray) -> np.ndarray:
             both = [first[pair], second[pair]]
             moments[:, pair] = pair_moments(values[both][:, present[both].all(axis=0)])[:, 0]
     return moments
+
+
+def _merged(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The MOMENTS of two blocks together, by the update of Chan, Golub and LeVeque (1979)."""
+    counts = earlier[0] + later[0]
+    share = later[0] / np.maximum(counts, 1)
+    gap1, gap2 = gaps = later[1:3] - earlier[1:3]
+    between = earlier[0] * share * np.array([gap1 * gap1, gap2 * gap2, gap1 * gap2])
+    return np.vstack([counts, earlier[1:3] + gaps * share, earlier[3:] + later[3:] + between])

@@ -15,13 +15,14 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tassel.functions.columns import as_columns
 from tassel.functions.labels import SEED
 from tassel.operators.features import bucket_name, feature_assembler
 from tassel.operators.quantiles import bucket_edges
+from tassel.sources.sinks import require_replaceable
 
 # Too small to change any sum of row weights, yet enough for MLlib to register the row's class.
 _PLACEHOLDER_WEIGHT = 1e-100
@@ -56,7 +57,11 @@ def fit_binary_logistic(
 
 
 def fit_decision_tree(
-    train: DataFrame, features: Sequence[str], max_depth: int = 5, seed: int = SEED, classes: int = 2
+    train: DataFrame,
+    features: Sequence[str],
+    max_depth: int = 5,
+    seed: int = SEED,
+    classes: int = 2,
 ) -> PipelineModel:
     """One tree that splits by Gini impurity, on 32 bins per feature."""
     classifier = DecisionTreeClassifier(maxDepth=max_depth, seed=seed)
@@ -99,7 +104,7 @@ def fit_naive_bayes(
         inputCols=list(features),
         outputCols=buckets,
     )
-    # A placeholder per class, in bucket 0 throughout, gives a class without rows its smoothed prior.
+    # One placeholder per class, all in bucket 0, gives a class without rows its smoothed prior.
     placeholders = train.sparkSession.range(0, classes, numPartitions=1).select(
         *[F.lit(-math.inf).alias(name) for name in features],
         F.col("id").cast("double").alias("label"),
@@ -130,6 +135,7 @@ def score_binary(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a model with all its feature stages, replacing an earlier one."""
+    require_replaceable(SparkSession.active(), path)
     model.write().overwrite().save(path)
 
 

@@ -20,6 +20,7 @@ INTERCEPT = "intercept"
 CERTAIN_MARGIN = 750.0
 # No product of two doubles overflows once both are divided by this power of two.
 _OVERFLOW_SCALE = 2.0**520
+_MODEL_TYPE = "struct<model_name string, _weights array<double>>"
 
 
 def terms_table(
@@ -47,15 +48,12 @@ def with_margins(df: DataFrame, terms: DataFrame, features: Sequence[str]) -> Da
     intercept are ignored. The margin is null unless all features are finite. The models are
     part of the plan, so the rows are scored where they lie, without a join.
     """
-    models = defaultdict(dict)
-    for name, term, coefficient in model_rows(
-        terms.select("model_name", "term", finite("coefficient"))
-    ):
-        models[name][term] = coefficient
-    entries = [
-        {"model_name": name, "_weights": [model.get(term) or 0.0 for term in (INTERCEPT, *features)]}
-        for name, model in sorted(models.items())
-    ]
+    models = defaultdict(lambda: dict.fromkeys((INTERCEPT, *features), 0.0))
+    stated = terms.select("model_name", "term", finite("coefficient"))
+    for name, term, coefficient in model_rows(stated):
+        if term in models[name]:
+            models[name][term] = coefficient or 0.0
+    entries = [{"model_name": name, "_weights": [*models[name].values()]} for name in models]
     weights = F.col("_weights")
 
     def margin(scale: float) -> Column:
@@ -65,9 +63,8 @@ def with_margins(df: DataFrame, terms: DataFrame, features: Sequence[str]) -> Da
 
     # Products that overflow in opposite directions would add up to NaN.
     safe_margin = F.coalesce(finite(margin(1.0)), margin(_OVERFLOW_SCALE))
-    each_model = F.inline(constant_array(entries, "struct<model_name string, _weights array<double>>"))
     return (
-        df.select("*", each_model)
+        df.select("*", F.inline(constant_array(entries, _MODEL_TYPE)))
         .withColumn("margin", F.when(all_finite(features), safe_margin))
         .drop("_weights")
     )

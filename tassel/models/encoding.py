@@ -53,4 +53,5 @@ def tree_encoding(
         inputCols=[f"{name}_rank" for name in codes],
         outputCols=[encoded_name(name) for name in codes],
     )
-    return [SQLTransformer(statement=f"SELECT *, {', '.join(filled + ranks)} FROM __THIS__"), nominal]
+    statement = f"SELECT *, {', '.join(filled + ranks)} FROM __THIS__"
+    return [SQLTransformer(statement=statement), nominal]

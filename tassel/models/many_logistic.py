@@ -6,6 +6,7 @@ sum the loss and its derivatives over their rows, Spark adds those sums up, and
 from one set of weights to the next, a system of a few equations, is taken centrally.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -104,7 +105,7 @@ class SegmentedExamples:
 
     def test(self, fits: Sequence[Fit], segments: Sequence[int]) -> list[Holdout]:
         """Score one segment with each fit, all in one scan."""
-        probes = [Probe([segment], fit.scaling, fit.weights) for fit, segment in zip(fits, segments)]
+        probes = [Probe([tested], fit.scaling, fit.weights) for fit, tested in zip(fits, segments)]
         sums = self._scan(dict(enumerate(probes)))
         results = []
         for number, segment in enumerate(segments):
@@ -159,14 +160,15 @@ def segmented_examples(
 def fit_per_group(
     examples: DataFrame,
     key: str,
+    row_key: str,
     features: Sequence[str],
     penalty: float,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """A ridge logistic model for each non-null integer ``key`` whose rows hold both labels.
 
-    A group of up to ``max_group_rows`` is fitted within one task. Larger groups stay spread over
-    the cluster and are fitted together, with the same objective and the same steps.
+    A group of up to ``max_group_rows`` is fitted within one task. Larger groups are spread over
+    the cluster by their rows' unique ``row_key`` and fitted together, with the same steps.
     """
     types = {key: "bigint", "rows": "bigint", "positives": "bigint", "objective": "double"}
     types |= term_types(features)
@@ -179,26 +181,23 @@ def fit_per_group(
         found = [dict(zip(types, (group[0].as_py(), *fit)))] if fit else []
         return pa.Table.from_pylist(found, arrow_schema)
 
-    rows = examples.select(key, *as_columns(features), "label").where(F.col(key).isNotNull())
-    groups = split_large_groups(rows, [key], max_group_rows)
-    fits = groups.small.groupBy(key).applyInArrow(fit_group, ddl(types))
-    for found in _fit_large_groups(groups, key, features, penalty):
+    groups = split_large_groups(examples.dropna(subset=key), [key], max_group_rows)
+    small = groups.small.select(key, *as_columns(features), "label")
+    fits = small.groupBy(key).applyInArrow(fit_group, ddl(types))
+    for found in _fit_large_groups(groups, key, row_key, features, penalty):
         fits = fits.union(checkpointed(small_table(examples.sparkSession, found, ddl(types))))
     return fits
 
 
 def _fit_large_groups(
-    groups: GroupSplit, key: str, features: Sequence[str], penalty: float
+    groups: GroupSplit, key: str, row_key: str, features: Sequence[str], penalty: float
 ) -> Iterator[list[tuple]]:
-    """The fits of the large groups, in waves that keep the number of open searches bounded."""
-    waves = -(-groups.large_groups // LARGE_GROUPS_AT_ONCE)
+    """The fits of all large groups, in waves that keep the number of open searches bounded."""
+    waves = math.ceil(groups.large_groups / LARGE_GROUPS_AT_ONCE)
     for wave in range(waves):
-        # Ranges of key and source task give each task long runs of few groups, hence full blocks.
-        rows = (
-            groups.large.where(F.pmod(F.xxhash64(key), waves) == wave)
-            .withColumn("_row", F.monotonically_increasing_id())
-            .repartitionByRange(groups.slices // waves + 1, key, "_row")
-        )
+        rows = groups.large.where(F.pmod(F.xxhash64(key), waves) == wave)
+        # Ranges give each task long runs of few groups, and so full blocks.
+        rows = rows.repartitionByRange(groups.slices // waves + 1, key, row_key)
         with segmented_examples(rows, features, key) as examples:
             mixed = [no for no, part in examples.segments.items() if 0 < part.positives < part.rows]
             fits = examples.fit([Setting((group,), penalty) for group in mixed])

@@ -65,8 +65,8 @@ def _add_steps(
         steps.append(_final_step(len(steps), node.leaf_value))
     elif node.feature in features and node.threshold is not None:
         left, right = (_add_steps(steps, tree, 2 * node_no + side, features) for side in (0, 1))
-        feature = features.index(node.feature)
-        steps.append({"feature": feature, "threshold": node.threshold, "left": left, "right": right})
+        split = {"feature": features.index(node.feature), "threshold": node.threshold}
+        steps.append(split | {"left": left, "right": right})
     else:
         return _DEAD_END
     return len(steps) - 1

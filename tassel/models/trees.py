@@ -32,6 +32,11 @@ class Node:
         """The share of label 1 among the node's training rows."""
         return self.positives / (self.positives + self.negatives or 1.0)
 
+    @property
+    def vote(self) -> float | None:
+        """A leaf's share of label 1; inner nodes do not vote."""
+        return None if self.children else self.share
+
     def paths(self) -> Iterator[tuple["Node", ...]]:
         """The nodes from here down to each leaf, leftmost leaf first."""
         if not self.children:
@@ -69,7 +74,7 @@ def trees_of(spark: SparkSession, model: PipelineModel) -> list[Node]:
 def node_table(spark: SparkSession, model: PipelineModel, name: str) -> DataFrame:
     """A tree or forest as a plain table of nodes, which ``score_with_trees`` can apply."""
     rows = [
-        (name, tree_no, node_no, node.feature, node.threshold, None if node.children else node.share)
+        (name, tree_no, node_no, node.feature, node.threshold, node.vote)
         for tree_no, root in enumerate(trees_of(spark, model), start=1)
         for node_no, node in root.numbered()
     ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tassel.functions.columns import as_column, name_at
 from tassel.functions.numbers import correlation_of, finite
-from tassel.kernels.comoments import MOMENTS, block_moments
+from tassel.kernels.comoments import MOMENTS, task_moments
 from tassel.operators.tables import select_numeric
 
 MOMENTS_SCHEMA = (
@@ -55,7 +55,7 @@ def pair_moments(
         (F.lit(0) if segment is None else segment).alias("segment"),
         *[value.alias(f"value{index}") for index, value in enumerate(values)],
     )
-    parts = rows.mapInArrow(block_moments, MOMENTS_SCHEMA)
+    parts = rows.mapInArrow(task_moments, MOMENTS_SCHEMA)
     if segment is None:
         parts = parts.unionByName(_weightless_moments(df, comb(len(columns), 2)))
     return merge_moments(parts)
@@ -65,7 +65,7 @@ def merge_moments(parts: DataFrame) -> DataFrame:
     """Combine the moments of disjoint sets of rows into those of their union.
 
     Means are measured from that of the largest part, which keeps the merge accurate and leaves
-    the sums of a constant column at exactly zero.
+    the sums of a constant column at exactly zero. A pair has one part per task that read rows.
     """
     pair = Window.partitionBy("segment", "pair_no")
     count = F.col("pair_count")

@@ -38,9 +38,9 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Share a small input among idle cores ahead of costly work on each row.
+    """Share a small scan among idle cores ahead of costly work on each row.
 
-    An input that already occupies the cluster is returned as it is, without a shuffle.
+    A scan that already occupies the cluster is returned as it is, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     partitions = df.rdd.getNumPartitions()
@@ -70,11 +70,13 @@ def split_large_groups(
     # Structs compare null fields as equal, so a null key is a group like any other.
     group = F.struct(*as_columns(keys))
     sizes = df.groupBy(*as_columns(keys)).agg(F.count("*").alias("_rows"))
-    oversized = sizes.where(F.col("_rows") > max_group_rows)
-    large_groups, large_rows = oversized.agg(F.count("*"), F.sum("_rows")).first()
-    if not large_groups:
+    oversized = checkpointed(
+        sizes.where(F.col("_rows") > max_group_rows).select(group.alias("_group"), "_rows")
+    )
+    if oversized.isEmpty():
         return GroupSplit(df)
-    oversized = broadcast_if_small(checkpointed(oversized.select(group.alias("_group"))))
+    large_groups, large_rows = oversized.agg(F.count("*"), F.sum("_rows")).first()
+    oversized = broadcast_if_small(oversized)
     belongs = group == F.col("_group")
     return GroupSplit(
         small=df.join(oversized, belongs, "left_anti"),

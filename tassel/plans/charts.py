@@ -50,7 +50,9 @@ def semester_grades_by_outcome(students: DataFrame) -> DataFrame:
 
 def dropout_by_scholarship(students: DataFrame) -> DataFrame:
     """The dropout rate with and without a scholarship, among dropouts and graduates only."""
-    rates = resolved_rate_by(students, ["scholarship"], "target", OUTCOMES, DROPOUT, SETTLED_OUTCOMES)
+    rates = resolved_rate_by(
+        students, ["scholarship"], "target", OUTCOMES, event=DROPOUT, resolved=SETTLED_OUTCOMES
+    )
     caption = flag_label("scholarship", "Scholarship", "No scholarship")
     return rates.select("scholarship", caption.alias("scholarship_label"), *rates.columns[1:])
 

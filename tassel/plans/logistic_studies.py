@@ -24,7 +24,9 @@ FOLDS = 5
 
 
 def logistic_penalty_path(
-    students: DataFrame, penalties: Sequence[float] = PATH_PENALTIES, l1_share: float = PATH_L1_SHARE
+    students: DataFrame,
+    penalties: Sequence[float] = PATH_PENALTIES,
+    l1_share: float = PATH_L1_SHARE,
 ) -> DataFrame:
     """The converged elastic-net model at each penalty, which shows when each feature enters."""
     with segmented_examples(graduation_examples(students), FEATURES, F.lit(0)) as examples:
@@ -48,10 +50,9 @@ def logistic_cross_validation(
     fold = key_draw("student_id", folds)
     with segmented_examples(graduation_examples(students), FEATURES, fold) as examples:
         every_fold = tuple(sorted(examples.segments))
+        without = {out: tuple(no for no in every_fold if no != out) for out in every_fold}
         trials = list(product(every_fold, grid))
-        fits = examples.fit(
-            [Setting(tuple(no for no in every_fold if no != out), *choice) for out, choice in trials]
-        )
+        fits = examples.fit([Setting(without[out], *choice) for out, choice in trials])
         losses = dict.fromkeys(grid, 0.0)
         for (_, choice), held_out in zip(trials, examples.test(fits, [out for out, _ in trials])):
             losses[choice] += held_out.total_loss
@@ -98,5 +99,5 @@ def school_logistic_models(
 ) -> DataFrame:
     """A model of its own for every school that has both graduates and other students."""
     examples = graduation_examples(students, ["school_id"])
-    fits = fit_per_group(examples, "school_id", FEATURES, penalty, max_group_rows)
+    fits = fit_per_group(examples, "school_id", "student_id", FEATURES, penalty, max_group_rows)
     return rename_columns(fits, {"rows": "train_rows", "positives": "graduates"})

@@ -32,7 +32,7 @@ ENTRY_FEATURES = ("age", "admission_grade")
 
 def is_entry_example() -> Column:
     """Whether a student has both entry features and one of the three outcomes."""
-    return all_finite(ENTRY_FEATURES) & F.col("target").isNotNull() & F.col("target").isin(*OUTCOMES)
+    return all_finite(ENTRY_FEATURES) & F.col("target").isin(*OUTCOMES).eqNullSafe(True)
 
 
 def fit_entry_softmax(examples: DataFrame) -> PipelineModel:
@@ -47,7 +47,8 @@ def fit_entry_softmax(examples: DataFrame) -> PipelineModel:
     indexer = StringIndexerModel.from_labels(labels, "target", "label", handleInvalid="keep")
     train, _ = train_test_split(indexer.transform(examples), key="student_id")
     train = classifiers.with_classes(train, len(labels))
-    return PipelineModel([indexer, *classifiers.fit_multinomial_logistic(train, ENTRY_FEATURES).stages])
+    softmax = classifiers.fit_multinomial_logistic(train, ENTRY_FEATURES)
+    return PipelineModel([indexer, *softmax.stages])
 
 
 def enrolled_dropout_risk(students: DataFrame) -> DataFrame:

@@ -105,13 +105,13 @@ def request_feature_drift(students: DataFrame, requests: DataFrame) -> DataFrame
     """
     edges = bucket_edges(students, FEATURES, QUINTILES)
     buckets = [bucket_number(name, edges[name]) for name in FEATURES]
-    every_bucket = small_table(
-        students.sparkSession,
-        [(no, bucket) for no, name in enumerate(FEATURES) for bucket in range(len(edges[name]) + 1)],
-        "column_no int, value int",
-    )
+    every_bucket = [
+        (column_no, bucket)
+        for column_no, name in enumerate(FEATURES)
+        for bucket in range(len(edges[name]) + 1)
+    ]
     sides = {"student": students, "request": distinct_requests(requests)}
-    placed = every_bucket
+    placed = small_table(students.sparkSession, every_bucket, "column_no int, value int")
     for side, rows in sides.items():
         stacked = stack_columns(rows, buckets, [F.lit(True).alias(f"is_{side}")])
         placed = placed.unionByName(stacked, allowMissingColumns=True)
@@ -122,7 +122,8 @@ def request_feature_drift(students: DataFrame, requests: DataFrame) -> DataFrame
     )
 
     feature = Window.partitionBy("column_no")
-    shares = {f"{side}_share": (F.col(side) + 1) / F.sum(F.col(side) + 1).over(feature) for side in sides}
+    raised = {side: F.col(side) + 1 for side in sides}
+    shares = {f"{side}_share": count / F.sum(count).over(feature) for side, count in raised.items()}
     expected, actual = F.col("student_share"), F.col("request_share")
     return (
         counts.withColumns(shares)

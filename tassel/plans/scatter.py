@@ -28,7 +28,8 @@ def admission_vs_sem1_sample(students: DataFrame, size: int = SAMPLE_SIZE) -> Da
     The students with the smallest key digests are drawn, so the same ones come up every time.
     """
     eligible = filter_class(students, "target", *OUTCOMES).where(all_finite(GRADES))
-    points = eligible.select("student_id", "target", *GRADES, key_digest("student_id").alias("draw"))
+    draw = key_digest("student_id").alias("draw")
+    points = eligible.select("student_id", "target", *GRADES, draw)
     sample = top_k(points, ["target"], ["draw", "student_id"], size)
     weight = F.col("count") / F.least("count", F.lit(size))
     # The broadcast side has one row for each of the three outcomes.

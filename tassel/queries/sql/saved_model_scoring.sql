@@ -18,7 +18,8 @@ priors AS (
     FROM (SELECT * FROM priors, edges) LEFT JOIN sums USING (class, name)
 ), scores AS (
     SELECT request_id, class,
-           ln(prior) + sum(len(list_filter(edges, lambda edge: edge <= value)) * ln(weight)) AS score
+           ln(prior) + sum(len(list_filter(edges, lambda edge: edge <= value)) * ln(weight))
+               AS score
     FROM {{request_cells}} JOIN weights USING (name)
     WHERE complete
     GROUP BY request_id, class, prior

@@ -18,6 +18,11 @@ def student_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_student_files(spark, *_locations(spark, data_dir)).records
 
 
+def student_files_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that loading puts in quarantine, each with its sender and what is wrong with it."""
+    return load_student_files(spark, *_locations(spark, data_dir)).quarantine.drop("source")
+
+
 def student_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each school's lines were usable, malformed or repeated."""
     return deliveries.student_files_audit(read_table(spark, data_dir, "student_lines"))

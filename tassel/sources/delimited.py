@@ -79,13 +79,16 @@ def layout_of(header: str) -> Layout:
 def _number_lines(files: DataFrame) -> tuple[DataFrame, Layout]:
     """Number the lines within each file, while many tasks read the blocks of a large one.
 
-    A first scan counts the lines of each block; the second adds those of the blocks before.
+    Each task numbers its own rows, and the lines of a file's earlier blocks are added. How files
+    are cut into blocks can change with the number of executors, so the rows are stored first.
     """
-    rows = files.select(
-        F.col("_metadata.file_path").alias("source"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line_text"),
+    rows = checkpointed(
+        files.select(
+            F.col("_metadata.file_path").alias("source"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line_text"),
+        )
     )
     blocks = checkpointed(
         rows.groupBy("source", "block").agg(

@@ -66,7 +66,7 @@ def parse_lines(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame
     options = {"sep": SEPARATOR, "columnNameOfCorruptRecord": "invalid"}
     numbers = F.when(readable, F.from_csv(numerals, ddl(types | {"invalid": "string"}), options))
     student_id = F.col("_numbers.student_id") if "student_id" in types else F.xxhash64(*LINE_KEY)
-    is_record = F.col("_numbers").isNotNull() & F.isnull("_numbers.invalid") & student_id.isNotNull()
+    is_record = F.isnotnull("_numbers") & F.isnull("_numbers.invalid") & student_id.isNotNull()
     kind = (
         F.when(is_record, RECORD)
         .when(F.col("line_no") == 1, HEADER)
@@ -74,9 +74,9 @@ def parse_lines(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame
         .when(width != len(layout), WRONG_WIDTH)
         .otherwise(BAD_VALUES)
     )
-    reason = F.when(
-        F.col("kind") == WRONG_WIDTH, F.format_string(f"expected {len(layout)} fields, found %d", width)
-    ).when(F.col("kind") == BAD_VALUES, _first_fault(numerals, types))
+    miscounted = F.format_string(f"expected {len(layout)} fields, found %d", width)
+    reason = F.when(F.col("kind") == WRONG_WIDTH, miscounted)
+    reason = reason.when(F.col("kind") == BAD_VALUES, _first_fault(numerals, types))
 
     through_target = F.substring_index(text, SEPARATOR, layout.index("target") + 1)
     target = F.nullif(F.substring_index(through_target, SEPARATOR, -1), F.lit(""))
@@ -130,7 +130,7 @@ def _first_fault(numerals: Column, types: Mapping[str, str]) -> Column:
         for kind in sorted(set(types.values())):
             readable |= (column["kind"] == kind) & field.try_cast(kind).isNotNull()
         valid = (field == "") | (field.rlike(_NUMBER_ALPHABET) & readable)
-        return F.when(~valid, F.format_string("%s is not a valid %s", column["name"], column["kind"]))
+        return F.when(~valid, F.concat_ws(" is not a valid ", column["name"], column["kind"]))
 
     columns = [{"name": name, "kind": kind} for name, kind in types.items()]
     declared = constant_array(columns, "struct<name string, kind string>")

@@ -1,8 +1,14 @@
 """Writers that replace a job's earlier result and hand back the table as it was stored."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tassel.sources import folders
+
+# What Spark puts into a table's or a saved model's folder: data files, partitions, markers.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*|metadata|stages")
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
@@ -10,13 +16,28 @@ def write_json(df: DataFrame, path: str) -> DataFrame:
 
     Every task writes its own file. A sorted table keeps its order across files in name order.
     """
+    require_replaceable(df.sparkSession, path)
     df.write.json(path, mode="overwrite", ignoreNullFields=False)
     return df.sparkSession.read.json(path, schema=df.schema, mode="FAILFAST")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, with a sub-folder per value of the ``partition_by`` columns."""
+    require_replaceable(df.sparkSession, path)
     # In dynamic mode, a sub-folder for which the new run has no rows would keep its old ones.
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_lines(df: DataFrame, path: str) -> None:
+    """Write a table's only column as lines of text."""
+    require_replaceable(df.sparkSession, path)
+    df.write.mode("overwrite").text(path)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier result, so a wrong one costs no files."""
+    names = folders.child_names(spark, path)
+    if foreign := [name for name in names if not _WRITTEN_BY_SPARK.fullmatch(name)]:
+        raise FileExistsError(f"{path} is not an earlier result: it holds {foreign[0]}")

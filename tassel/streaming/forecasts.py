@@ -43,7 +43,8 @@ def start_daily_accuracy(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as forecasts:
             # A small batch travels to the register, so that the register is not shuffled for it.
-            cells = confusion_counts(with_outcomes(broadcast_if_small(forecasts), students), DAY_KEY)
+            judged = with_outcomes(broadcast_if_small(forecasts), students)
+            cells = confusion_counts(judged, DAY_KEY)
             totals = add_to_totals(cells, sum_cells, f"{output_path}/totals", batch_id)
         daily = weighted_metrics(totals, DAY_KEY).select(*DAILY_TYPES)
         write_table(daily, f"{output_path}/daily_accuracy")

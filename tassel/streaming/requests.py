@@ -36,16 +36,11 @@ def start_request_scoring(
     """
     terms = read_as(spark, terms_path, "model_terms")
     terms = small_table(spark, model_rows(terms), ddl(TABLE_TYPES["model_terms"]))
-    unusable = F.array_compact(F.array(*[F.when(~is_finite(name), name) for name in FEATURES]))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as requests:
-            accepted = requests.where(all_finite(FEATURES))
-            answers = score_with_coefficients(accepted, terms, FEATURES)
-            answers = answers.withColumn("request_day", F.col("requested_at").cast("date"))
-            rejected = requests.where(~all_finite(FEATURES)).withColumn("unusable_features", unusable)
-            write_table(answers.select(*ANSWER_TYPES), batch_path(f"{output_path}/answers", batch_id))
-            write_table(rejected, batch_path(f"{output_path}/rejected", batch_id))
+            write_table(_answers(requests, terms), batch_path(f"{output_path}/answers", batch_id))
+            write_table(_rejected(requests), batch_path(f"{output_path}/rejected", batch_id))
 
     requests = stream_as(spark, input_path, "score_requests").dropDuplicates(["request_id"])
     return start_stream(requests, handle_batch, output_path, interval)
@@ -55,3 +50,14 @@ def read_answers(spark: SparkSession, output_path: str) -> DataFrame:
     """All answers that ``start_request_scoring`` has stored."""
     answers = spark.read.schema(ddl(ANSWER_TYPES)).parquet(f"{output_path}/answers")
     return answers.select(*ANSWER_TYPES)
+
+
+def _answers(requests: DataFrame, terms: DataFrame) -> DataFrame:
+    dated = requests.withColumn("request_day", F.col("requested_at").cast("date"))
+    scored = score_with_coefficients(dated.where(all_finite(FEATURES)), terms, FEATURES)
+    return scored.select(*ANSWER_TYPES)
+
+
+def _rejected(requests: DataFrame) -> DataFrame:
+    unusable = F.array_compact(F.array(*[F.when(~is_finite(name), name) for name in FEATURES]))
+    return requests.where(~all_finite(FEATURES)).withColumn("unusable_features", unusable)

@@ -14,7 +14,7 @@ ODD_FIELDS = [
     *["12,5", "n/a", "19.0", "19.", ".5", ".", "+", "-", "+7", "-0", "007", "1e2", "1e", "e5"],
     *["1.2.3", "1d", "2f", "0x1p3", "1_0", " 12", "12 ", "\t3", "3\n", "٣", "１２", " ", "1-2"],
     *["2147483647", "2147483648", "-2147483648", "9223372036854775808", "9" * 400],
-    *['"12"', '""', '"', '"12', '""12""', '" 12 "', '"NaN"', "﻿1"],
+    *['"12"', '""', '"', '"12', '""12""', '" 12 "', '"NaN"', "\ufeff1"],
 ]
 CHANCES = [None, math.nan, -0.1, 55.0, math.inf, 0.0, -0.0, 1.0, 0.07, 0.1 + 0.2, 0.29, 0.3, 0.57]
 
@@ -63,8 +63,8 @@ def _lines(draw: random.Random) -> list[dict]:
     quoted = [";".join(f'"{field}"' for field in record().split(";")) for _ in range(20)]
     misshapen = ["", " ", '""', ";" * 17, ";" * 18, record() + ";", record()[:30], HEADER]
     files = [
-        ["﻿" + HEADER, *[record() for _ in range(250)]],
-        ['﻿"a";"";;"b"c', *quoted, *quoted[:3], *misshapen, record() * 200],
+        ["\ufeff" + HEADER, *[record() for _ in range(250)]],
+        ['\ufeff"a";"";;"b"c', *quoted, *quoted[:3], *misshapen, record() * 200],
         [HEADER + ";extra"],
         [record(), record(target='"a;b"'), record(target="two\nlines")],
         ["", ""],

@@ -124,7 +124,8 @@ def tree_accuracy(rows: pd.DataFrame) -> float:
 def forest(train: pd.DataFrame, scored: pd.DataFrame, depth: int = 5, size: int = 20) -> np.ndarray:
     rng, x, y = np.random.default_rng(5), matrix(train), one_hot(train.label)
     resamples = [rng.integers(len(x), size=len(x)) for _ in range(size)]
-    return np.mean([tree(x[rows], y[rows], matrix(scored), depth, rng)[:, 1] for rows in resamples], 0)
+    votes = [tree(x[rows], y[rows], matrix(scored), depth, rng)[:, 1] for rows in resamples]
+    return np.mean(votes, axis=0)
 
 
 def quintile_buckets(fitted: np.ndarray, scored: np.ndarray) -> np.ndarray:

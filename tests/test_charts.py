@@ -34,5 +34,6 @@ def test_enrolled_students_count_against_the_dropout_rate(spark, chart, counts,
 
 
 def test_the_scholarship_chart_leaves_enrolled_students_out(spark):
-    (row,) = charts.dropout_by_scholarship(students_with(spark, (134, 130, 835), scholarship=1)).collect()
+    students = students_with(spark, (134, 130, 835), scholarship=1)
+    (row,) = charts.dropout_by_scholarship(students).collect()
     assert row == (1, "Scholarship", 1099, 134, 130, 835, 969, 13.828689370485035)

@@ -14,7 +14,8 @@ from tests.support.compare import assert_matches_definition
 def test_each_command_passes_exactly_its_job_s_arguments(name):
     command = cli.COMMANDS[name]
     options = [part for flag in command.options for part in (flag, "tree")]
-    arguments = vars(cli.build_parser().parse_args([name, "--input", "a", "--output", "b", *options]))
+    line = [name, "--input", "a", "--output", "b", *options]
+    arguments = vars(cli.build_parser().parse_args(line))
     assert arguments.pop("run") is command.run
     assert {"spark", *arguments} == set(inspect.signature(command.run).parameters)
 
@@ -30,7 +31,8 @@ def test_scoring_needs_only_the_saved_model_and_raw_rows(spark, tiny_dir, tmp_pa
     cli.main(["train-request-model", "--input", students, "--output", f"{tmp_path}/trained"])
     model = f"{tmp_path}/trained/model"
     cli.main(["score-requests", "--input", requests, "--output", str(tmp_path), "--model", model])
-    assert_matches_definition(spark.read.parquet(f"{tmp_path}/scores"), tiny_dir, "saved_model_scoring")
+    scores = spark.read.parquet(f"{tmp_path}/scores")
+    assert_matches_definition(scores, tiny_dir, "saved_model_scoring")
 
 
 def test_a_named_query_is_shown_and_stored(spark, tiny_dir, tmp_path, capsys):

@@ -70,8 +70,6 @@ def test_moments_of_parts_merge_into_those_of_the_whole(spark):
     table = spark.range(120_000, numPartitions=1).selectExpr("id % 7 a", "sqrt(id) b", "id c")
     early, late = (pair_moments(table.where(part), table.columns) for part in ("c < 9", "c >= 9"))
     merged = correlations_from(merge_moments(early.union(late)), table.columns)
-    expected = np.corrcoef(table.toPandas().to_numpy().T)
-    assert_same_rows(
-        merged.drop("segment").collect(),
-        [("abc"[i], "abc"[j], 120_000, float(expected[i, j])) for i, j in combinations(range(3), 2)],
-    )
+    whole = table.toPandas().corr()
+    expected = [(x, y, 120_000, float(whole[x][y])) for x, y in combinations("abc", 2)]
+    assert_same_rows(merged.drop("segment").collect(), expected)

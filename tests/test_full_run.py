@@ -82,5 +82,6 @@ def test_manifest_accuracy_is_that_of_the_saved_models(spark, stopped_run, manif
 
 
 def test_a_run_is_not_resumed_on_other_input(spark, sample_dir, stopped_run):
+    other_lines = table_path(sample_dir, "student_lines")
     with pytest.raises(ValueError, match="use a new output folder"):
-        full_run.run_full_analysis(spark, table_path(sample_dir, "student_lines"), str(stopped_run[0]))
+        full_run.run_full_analysis(spark, other_lines, str(stopped_run[0]))

@@ -55,14 +55,14 @@ def test_cross_validation_pools_held_out_losses_and_saves_the_winner(spark, data
         total = 0.0
         for fold, held_out in rows.groupby("fold"):
             train = rows[rows.fold != fold]
-            terms = brute_force.logistic(matrix(train), train.label, result.penalty, result.l1_share)
+            terms = brute_force.logistic(matrix(train), train.label, *result[:2])
             total += brute_force.log_losses(matrix(held_out), held_out.label, terms).sum()
         assert result.scored_rows == len(rows)
         assert result.log_loss == pytest.approx(total / len(rows), rel=1e-4)
 
     (best,) = [result for result in results if result.is_best]
     assert best == min(results, key=lambda row: (row.log_loss, -row.penalty, -row.l1_share))
-    saved = {row.term: row.coefficient for row in spark.read.parquet(f"{tmp_path}/model_terms").collect()}
+    saved = dict(spark.read.parquet(f"{tmp_path}/model_terms").drop("model_name").collect())
     exact = brute_force.logistic(matrix(rows), rows.label, best.penalty, best.l1_share)
     assert [saved[term] for term in ("intercept", *FEATURES)] == pytest.approx(exact, abs=1e-3)
 
@@ -95,7 +95,7 @@ def test_backtest_waits_until_both_labels_have_occurred(spark):
 def test_every_school_with_both_labels_gets_its_own_minimiser(spark, data_dir, max_group_rows):
     schools = dict(iter(complete(brute_force.register(data_dir)).groupby("school_id")))
     students = read_students(spark, data_dir)
-    fits = logistic_studies.school_logistic_models(students, max_group_rows=max_group_rows).collect()
+    fits = logistic_studies.school_logistic_models(students, 0.01, max_group_rows).collect()
     mixed = [school for school, rows in schools.items() if rows.label.nunique() == 2]
     assert sorted(fit.school_id for fit in fits) == sorted(mixed)
     for fit in fits:
@@ -105,7 +105,8 @@ def test_every_school_with_both_labels_gets_its_own_minimiser(spark, data_dir, m
 
 
 def test_large_schools_give_the_same_models_in_several_waves(spark, tiny_dir, monkeypatch):
-    rows = [row | {"age": 20, "school_id": row["student_id"] % 5} for row in read_rows(tiny_dir, "students")]
+    rows = read_rows(tiny_dir, "students")
+    rows = [row | {"age": 20, "school_id": row["student_id"] % 5} for row in rows]
     rows = [row | {"target": "Graduate"} if row["school_id"] == 4 else row for row in rows]
     students = table_of(spark, "students", rows)
     within_tasks = logistic_studies.school_logistic_models(students).collect()

@@ -31,8 +31,10 @@ def test_figures_match_mllib_where_classes_are_never_true_or_never_predicted(spa
 
 @pytest.mark.parametrize("counts", [(130, 3, 1179, 1752), (0, 0, 5, 7), (4, 0, 0, 0)])
 def test_binary_shortcut_matches_the_general_figures(spark, counts):
-    general = metrics.evaluate(predictions(spark, dict(zip([(1, 1), (0, 1), (1, 0), (0, 0)], counts))))
-    binary = metrics.with_binary_metrics(small_table(spark, [counts], "tp int, fp int, fn int, tn int"))
+    cells = dict(zip([(1, 1), (0, 1), (1, 0), (0, 0)], counts))
+    general = metrics.evaluate(predictions(spark, cells))
+    confusion = small_table(spark, [counts], "tp int, fp int, fn int, tn int")
+    binary = metrics.with_binary_metrics(confusion)
     assert binary.first()[4:] == pytest.approx(general.first()[1:])
 
 

@@ -72,7 +72,9 @@ def test_ranks_in_falling_order(table, groups, limit):
 def test_previous_rows(table, groups, limit):
     result = ordering.with_previous(table, ["key"], ["value", "id"], ["value", "id"], limit)
     expected = [
-        (*row, before and before[1:]) for group in groups for row, before in zip(group, [None, *group])
+        (*row, before and before[1:])
+        for group in groups
+        for row, before in zip(group, [None, *group])
     ]
     found = [(*row[:3], row.previous and tuple(row.previous)) for row in result.collect()]
     assert_same_rows(found, expected)

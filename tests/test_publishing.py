@@ -10,6 +10,7 @@ from tassel.jobs import exports
 from tassel.jobs.dashboard import publish_charts
 from tassel.jobs.reports import REPORTS, publish_reports
 from tassel.schema import FEATURES
+from tassel.sources import sinks
 from tassel.sources.tables import read_students
 from tests.support.compare import json_objects, nulls_first
 from tests.support.plans import settings
@@ -38,11 +39,12 @@ def test_reports_are_written_in_key_order_and_replaced_by_a_rerun(spark, student
         objects = json_objects(tmp_path / name)
         assert_ascending(objects, list(objects[0])[:-1])
         assert sum(item["count"] for item in objects) == students.count()
-    assert list(json_objects(tmp_path / "correlation")[0]) == ["feature1", "feature2", "correlation"]
+    pairs = json_objects(tmp_path / "correlation")
+    assert len(pairs) == 120 and list(pairs[0]) == ["feature1", "feature2", "correlation"]
     assert len(json_objects(tmp_path / "admission_vs_sem1")) == students.count()
 
 
-def test_chart_tables_are_ordered_and_hold_the_figures_behind_the_headline(spark, students, tmp_path):
+def test_chart_tables_are_ordered_and_hold_all_their_figures(spark, students, tmp_path):
     with settings(spark, SEVERAL_FILES):
         publish_charts(students, str(tmp_path))
     folders = sorted(tmp_path.iterdir())
@@ -95,3 +97,12 @@ def test_example_tables_hold_vectors_and_account_for_every_student(spark, studen
     assert sum(counts.values()) == students.count() and min(counts.values()) > 0
     for row in tables["train"].union(tables["test"]).collect():
         assert row.features.tolist() == [row[name] for name in FEATURES]
+
+
+@pytest.mark.parametrize("write", [sinks.write_json, sinks.write_table, sinks.write_lines])
+def test_only_an_earlier_result_is_ever_replaced(students, tmp_path, write):
+    (tmp_path / "thesis.txt").write_text("kept")
+    for path in (tmp_path, tmp_path / "thesis.txt"):
+        with pytest.raises(FileExistsError, match="thesis.txt"):
+            write(students.select("target"), str(path))
+    assert (tmp_path / "thesis.txt").read_text() == "kept"

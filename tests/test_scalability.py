@@ -8,7 +8,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
 
 from tassel.kernels import comoments, logistic
 from tassel.plans.forecasts import forecast_metrics
@@ -63,14 +62,17 @@ def test_scoring_shuffles_only_to_drop_redeliveries(spark, tiny_dir, name):
 
 
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, tiny_dir):
-    plan = plan_of(records_of(parse_lines(read_table(spark, tiny_dir, "student_lines"))), "formatted")
-    assert plan.count("split(") == 1
+    records = records_of(parse_lines(read_table(spark, tiny_dir, "student_lines")))
+    assert plan_of(records, "formatted").count("from_csv(") == 1
 
 
 def test_the_forecasts_of_a_hot_student_are_joined_in_several_tasks(spark):
-    students = spark.range(20_000).select(F.col("id").alias("student_id"), F.lit("a").alias("target"))
+    students = spark.range(20_000).selectExpr("id AS student_id", "'Dropout' AS target")
     forecasts = spark.range(60_000).selectExpr(
-        "id forecast_id", "if(id % 3 = 0, 7, id) student_id", "md5(string(id)) forecaster", "'a' predicted"
+        "id AS forecast_id",
+        "if(id % 3 = 0, 7, id) AS student_id",
+        "md5(string(id)) AS forecaster",
+        "'Dropout' AS predicted",
     )
     scaled_down = {
         "spark.sql.shuffle.partitions": "32",
@@ -83,7 +85,7 @@ def test_the_forecasts_of_a_hot_student_are_joined_in_several_tasks(spark):
 
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
-    tasks = [comoments.block_moments, partial(logistic.probe_blocks, {}), logistic.fit_in_memory]
+    tasks = [comoments.task_moments, partial(logistic.probe_blocks, {}), logistic.fit_in_memory]
     script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'tassel' not in sys.modules"
     command = [sys.executable, "-c", script]
     subprocess.run(command, input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True, timeout=120)

@@ -1,4 +1,4 @@
-"""Every stream reaches the batch result through shuffled arrivals, restarts and replayed batches."""
+"""Every stream reaches the batch result through shuffled arrivals, restarts and replays."""
 
 import math
 import random

@@ -4,8 +4,8 @@ import json
 import math
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tassel.functions.numbers import integer_bin
@@ -102,7 +102,9 @@ def test_rates_count_every_row_of_a_group(table):
 
 
 def test_resolved_rates_leave_out_unsettled_outcomes(table):
-    rates = summaries.resolved_rate_by(table, [AGE], "Target", OUTCOMES, "Dropout", SETTLED_OUTCOMES)
+    rates = summaries.resolved_rate_by(
+        table, [AGE], "Target", OUTCOMES, event="Dropout", resolved=SETTLED_OUTCOMES
+    )
     expected = [(18, 4, 2, 1, 1, 3, 200 / 3), (19, 1, 0, 1, 0, 0, None), (20, 1, 0, 0, 0, 0, None)]
     assert_same_rows(rates.collect(), expected)
 

@@ -129,9 +129,8 @@ def test_softmax_is_close_to_the_exact_minimiser_and_keeps_its_labels(delivery,
     usable = complete(records[records.target.isin(OUTCOMES)], ENTRY_FEATURES)
     labels = list(usable.target.value_counts().index)
     train = usable[~usable.is_test]
-    exact = brute_force.softmax(
-        matrix(train, ENTRY_FEATURES), train.target.map(labels.index), 0.01, matrix(found, ENTRY_FEATURES)
-    )
+    x, tested = (matrix(rows, ENTRY_FEATURES) for rows in (train, found))
+    exact = brute_force.softmax(x, train.target.map(labels.index), 0.01, tested)
     chances = matrix(found, ["p0", "p1", "p2"])
     assert sorted(found.student_id) == sorted(usable[usable.is_test].student_id)
     assert (found.label == found.target.map(labels.index)).all()
@@ -142,10 +141,12 @@ def test_softmax_is_close_to_the_exact_minimiser_and_keeps_its_labels(delivery,
     model = load_model(f"{tmp_path}/model")
     assert model.stages[0].labels == labels == run.summary["labels"]
     unlabelled = score(model, run.scored.select(*ENTRY_FEATURES))
-    assert_same_rows(unlabelled.select("prediction").collect(), run.scored.select("prediction").collect())
+    assert sorted(row.prediction for row in unlabelled.collect()) == sorted(found.prediction)
 
 
-def test_exported_terms_alone_give_the_fitted_probabilities(spark, sample_dir, runs, requests, tmp_path):
+def test_exported_terms_alone_give_the_fitted_probabilities(
+    spark, sample_dir, runs, requests, tmp_path
+):
     terms = training.run_model_export(spark, table_path(sample_dir, "student_lines"), str(tmp_path))
     assert [row["term"] for row in json_objects(tmp_path / "export")] == ["intercept", *FEATURES]
     fitted = score_binary(load_model(f"{runs['logistic'][1]}/model"), requests)
@@ -186,12 +187,14 @@ def test_softmax_gives_an_absent_outcome_no_chance(spark, tmp_path):
 
 
 def test_a_rerun_replaces_the_model(spark, tmp_path):
-    lines, output = delivery_of(tmp_path / "in", ["Graduate", "Dropout"] * 20), str(tmp_path / "out")
+    lines = delivery_of(tmp_path / "in", ["Graduate", "Dropout"] * 20)
+    output = str(tmp_path / "out")
     for name in ("bayes", "tree"):
         training.run_graduation_training(spark, lines, output, name)
     assert len(load_model(f"{output}/model").stages) == 2
 
 
 def test_training_without_usable_records_fails_clearly(spark, tmp_path):
+    lines = delivery_of(tmp_path / "in", [])
     with pytest.raises(ValueError, match="no usable rows"):
-        training.run_graduation_training(spark, delivery_of(tmp_path, []), f"{tmp_path}/out", "tree")
+        training.run_graduation_training(spark, lines, str(tmp_path / "out"), "tree")
