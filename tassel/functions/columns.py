@@ -21,6 +21,11 @@ def as_columns(values: Sequence[ColumnOrName]) -> list[Column]:
     return [as_column(value) for value in values]
 
 
+def double_array(values: Sequence[ColumnOrName]) -> Column:
+    """Several numeric columns as one array of doubles."""
+    return F.array(*[value.cast("double") for value in as_columns(values)])
+
+
 def constant_array(items: Sequence, element_type: str) -> Column:
     """A lookup array that Catalyst folds into one literal, however many items it has.
 

@@ -1,5 +1,6 @@
 """Loading delivered student files: every line ends up as a record, in quarantine, or skipped."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tassel.sources.delimited import read_student_lines
 from tassel.sources.lines import LINE_KEY, RECORD, is_malformed, parse_lines
 from tassel.sources.sinks import write_table
 
+ALL_COLUMNS = tuple(RECORD_TYPES)
 MALFORMED = "malformed"
 SKIPPED = "skipped"
 QUARANTINE_TYPES = {
@@ -34,14 +36,18 @@ class Delivery:
     counts: dict[str, int]
 
 
-def load_student_files(spark: SparkSession, input_path: str, output_path: str) -> Delivery:
+def load_student_files(
+    spark: SparkSession, input_path: str, output_path: str, columns: Sequence[str] = ALL_COLUMNS
+) -> Delivery:
     """Validate every line at ``input_path`` against the student schema and store the outcome.
 
     ``lines/status=record`` is the typed table, and ``lines/status=malformed`` the quarantine with
-    each line's file, text and reason. ``line_counts.json`` accounts for the whole input.
+    each line's file, text and reason. ``line_counts.json`` accounts for the whole input. A job
+    that needs only some ``columns`` can leave the others unwritten; they are still validated.
     """
     lines, layout = read_student_lines(spark, input_path)
-    filed = file_lines(parse_lines(spread(lines, LINE_KEY), layout), f"{output_path}/lines")
+    parsed = parse_lines(spread(lines, LINE_KEY), layout)
+    filed = file_lines(parsed, f"{output_path}/lines", columns)
     counts = dict.fromkeys((RECORD, MALFORMED, SKIPPED), 0)
     counts.update(value_counts(filed, "status").collect())
     folders.write_document(spark, f"{output_path}/line_counts.json", counts)
@@ -55,7 +61,7 @@ def open_delivery(spark: SparkSession, path: str) -> Delivery:
     return Delivery(filed_records(filed), filed_quarantine(filed), counts)
 
 
-def file_lines(parsed: DataFrame, path: str) -> DataFrame:
+def file_lines(parsed: DataFrame, path: str, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
     """Store parsed lines in one sub-folder per ``status``, so the text is parsed only once.
 
     Records keep their typed values and malformed lines their text; what a line does not need is
@@ -64,7 +70,7 @@ def file_lines(parsed: DataFrame, path: str) -> DataFrame:
     is_record = F.col("kind") == RECORD
     status = F.when(is_record, RECORD).when(is_malformed(), MALFORMED).otherwise(SKIPPED)
     filed = parsed.select(
-        *RECORD_TYPES,
+        *columns,
         *[
             F.when(is_malformed(), F.col(name).cast(kind)).alias(name)
             for name, kind in QUARANTINE_TYPES.items()
@@ -82,7 +88,8 @@ def read_filed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def filed_records(filed: DataFrame) -> DataFrame:
     """The typed student records among stored lines."""
-    return filed.where(F.col("status") == RECORD).select(*RECORD_TYPES)
+    columns = [name for name in filed.columns if name in RECORD_TYPES]
+    return filed.where(F.col("status") == RECORD).select(*columns)
 
 
 def filed_quarantine(filed: DataFrame) -> DataFrame:

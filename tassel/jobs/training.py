@@ -26,6 +26,7 @@ from tassel.sources import folders
 from tassel.sources.lines import RECORD
 from tassel.sources.sinks import write_json, write_table
 
+MODEL_COLUMNS = ("student_id", *FEATURES, "target")
 SUMMARY_FILE = "summary.json"
 # The classifiers that have a portable form, and how to get it.
 EXPORTS = {"logistic": coefficient_table, "tree": node_table, "forest": node_table}
@@ -43,13 +44,14 @@ def run_graduation_training(
     spark: SparkSession, input_path: str, output_path: str, classifier: str
 ) -> TrainingRun:
     """Load student files, then train, save and test one of the graduation CLASSIFIERS."""
-    delivery = load_student_files(spark, input_path, output_path)
+    delivery = load_student_files(spark, input_path, output_path, MODEL_COLUMNS)
     return train_graduation_model(delivery, output_path, classifier)
 
 
 def run_softmax_training(spark: SparkSession, input_path: str, output_path: str) -> TrainingRun:
     """Load student files, then train, save and test the model of all three outcomes."""
-    return train_outcome_softmax(load_student_files(spark, input_path, output_path), output_path)
+    delivery = load_student_files(spark, input_path, output_path, MODEL_COLUMNS)
+    return train_outcome_softmax(delivery, output_path)
 
 
 def run_model_export(
@@ -60,7 +62,7 @@ def run_model_export(
     The export names its input columns and applies to their raw values: a table of terms for the
     logistic model, a table of nodes for the tree and the forest.
     """
-    delivery = load_student_files(spark, input_path, output_path)
+    delivery = load_student_files(spark, input_path, output_path, MODEL_COLUMNS)
     examples = graduation_examples(delivery.records)
     model, counts = _fit_usable(
         delivery, all_finite(FEATURES), lambda: CLASSIFIERS[classifier](examples), output_path

@@ -99,11 +99,9 @@ def fit_naive_bayes(
     """
     edges = edges or bucket_edges(train, features)
     buckets = [bucket_name(name) for name in features]
-    bucketizer = Bucketizer(
-        splitsArray=[[-math.inf, *edges[name], math.inf] for name in features],
-        inputCols=list(features),
-        outputCols=buckets,
-    )
+    # Bucketizer ranks -0.0 below 0.0, so an edge at zero must be the former to take in both.
+    splits = [[-math.inf, *[edge or -0.0 for edge in edges[name]], math.inf] for name in features]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=buckets)
     # One placeholder per class, all in bucket 0, gives a class without rows its smoothed prior.
     placeholders = train.sparkSession.range(0, classes, numPartitions=1).select(
         *[F.lit(-math.inf).alias(name) for name in features],

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tassel.functions.columns import ColumnOrName, as_column, as_columns
+from tassel.functions.columns import ColumnOrName, as_column, as_columns, double_array
 from tassel.kernels import logistic as tasks
 from tassel.kernels.blocks import as_matrix
 from tassel.kernels.logistic import Probe, fit_in_memory
@@ -153,7 +153,8 @@ def segmented_examples(
     found = segments.take(MAX_SEGMENTS + 1)
     if len(found) > MAX_SEGMENTS:
         raise ValueError(f"More than {MAX_SEGMENTS} segments; see fit_per_group for many groups")
-    with cached(rows.mapInArrow(tasks.pack_blocks, tasks.BLOCK_SCHEMA)) as blocks:
+    arrays = rows.select("segment", double_array([*features, "label"]).alias("values"))
+    with cached(arrays.mapInArrow(tasks.pack_blocks, tasks.BLOCK_SCHEMA)) as blocks:
         yield SegmentedExamples(blocks, {row.segment: row for row in found})
 
 
@@ -177,12 +178,12 @@ def fit_per_group(
     )
 
     def fit_group(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        fit = fit_in_memory(as_matrix(rows.drop_columns(key)), penalty)
+        fit = fit_in_memory(as_matrix(rows), penalty)
         found = [dict(zip(types, (group[0].as_py(), *fit)))] if fit else []
         return pa.Table.from_pylist(found, arrow_schema)
 
     groups = split_large_groups(examples.dropna(subset=key), [key], max_group_rows)
-    small = groups.small.select(key, *as_columns(features), "label")
+    small = groups.small.select(key, double_array([*features, "label"]).alias("values"))
     fits = small.groupBy(key).applyInArrow(fit_group, ddl(types))
     for found in _fit_large_groups(groups, key, row_key, features, penalty):
         fits = fits.union(checkpointed(small_table(examples.sparkSession, found, ddl(types))))

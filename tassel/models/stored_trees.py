@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tassel.functions.columns import as_column, constant_array
+from tassel.functions.columns import constant_array, double_array
 from tassel.functions.numbers import finite
 from tassel.models.portable import model_rows
 
@@ -40,8 +40,7 @@ def score_with_trees(
 
     step = constant_array(steps, _STEP_TYPE)[F.col("at")]
     goes_left = F.col("values")[step["feature"]] <= step["threshold"]
-    values = F.array(*[as_column(name).cast("double") for name in features])
-    walks = df.select(key, values.alias("values")).select(
+    walks = df.select(key, double_array(features).alias("values")).select(
         "*", F.inline(constant_array(roots, "struct<model_name string, at int>"))
     )
     for _ in range(depth):

@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tassel.functions.columns import as_column, name_at
+from tassel.functions.columns import as_column, double_array, name_at
 from tassel.functions.numbers import correlation_of, finite
 from tassel.kernels.comoments import MOMENTS, task_moments
 from tassel.operators.tables import select_numeric
@@ -51,10 +51,8 @@ def pair_moments(
         F.coalesce(finite(name), F.lit(0)) if nulls == "zero" else as_column(name)
         for name in columns
     ]
-    rows = df.select(
-        (F.lit(0) if segment is None else segment).alias("segment"),
-        *[value.alias(f"value{index}") for index, value in enumerate(values)],
-    )
+    group = F.lit(0) if segment is None else segment
+    rows = df.select(group.alias("segment"), double_array(values).alias("values"))
     parts = rows.mapInArrow(task_moments, MOMENTS_SCHEMA)
     if segment is None:
         parts = parts.unionByName(_weightless_moments(df, comb(len(columns), 2)))

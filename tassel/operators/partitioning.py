@@ -49,6 +49,12 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(min(cores, MAX_SPREAD_FACTOR * partitions), *as_columns(keys))
 
 
+def spread_for_reuse(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``spread`` for a table that is read many times: if it is shuffled, that happens once."""
+    shared = spread(df, keys)
+    return df if shared is df else checkpointed(shared)
+
+
 @dataclass(frozen=True)
 class GroupSplit:
     """A table's rows, parted by whether their group fits into one task."""

@@ -15,7 +15,7 @@ from tassel.functions.labels import binary_label, is_held_out
 from tassel.functions.numbers import all_finite, ratio
 from tassel.models import classifiers, trees
 from tassel.operators.metrics import with_binary_metrics
-from tassel.operators.partitioning import spread
+from tassel.operators.partitioning import spread_for_reuse
 from tassel.operators.quantiles import bucket_edges
 from tassel.operators.tables import rename_columns
 from tassel.runtime import cached, checkpointed, run_together, small_table
@@ -27,10 +27,13 @@ FOREST_SIZES = (10, 20)
 
 def graduation_examples(students: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Students with finite features, their ``label``, and ``is_test`` for the held-out fifth."""
-    complete = students.where(all_finite(FEATURES)).select(
-        "student_id", *keep, *FEATURES, binary_label("target").alias("label")
+    return students.where(all_finite(FEATURES)).select(
+        "student_id",
+        *keep,
+        *FEATURES,
+        binary_label("target").alias("label"),
+        is_held_out("student_id").alias("is_test"),
     )
-    return spread(complete, ["student_id"]).withColumn("is_test", is_held_out("student_id"))
 
 
 def training_rows(examples: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ CLASSIFIERS: dict[str, Callable[[DataFrame], PipelineModel]] = {
 def model_comparison(students: DataFrame) -> DataFrame:
     """Test metrics of the four classifiers, and of always guessing the commoner label."""
     label, prediction = F.col("label") == 1, F.col("prediction") == 1
-    with cached(graduation_examples(students).drop("student_id")) as examples:
+    with cached(_spread_examples(students).drop("student_id")) as examples:
         share = training_rows(examples).agg(F.avg("label")).first()[0]
         if share is None:
             raise ValueError("There are no usable rows to train on")
@@ -107,7 +110,7 @@ def forest_size_tuning(
 
     Only the largest forest is fitted. The others are parts of it, and one scan scores them all.
     """
-    examples = graduation_examples(students)
+    examples = _spread_examples(students)
     forest = classifiers.fit_random_forest(
         training_rows(examples), FEATURES, trees=max(sizes), max_depth=max(depths)
     )
@@ -138,9 +141,14 @@ def tree_leaf_rules(students: DataFrame) -> DataFrame:
 
 def forest_feature_importance(students: DataFrame) -> DataFrame:
     """Each feature's share of the forest's total reduction in Gini impurity, largest first."""
-    forest = fit_forest(graduation_examples(students)).stages[-1]
+    forest = fit_forest(_spread_examples(students)).stages[-1]
     shares = zip(FEATURES, forest.featureImportances.toArray().tolist())
     ranked = enumerate(sorted(shares, key=lambda item: -item[1]), start=1)
     rows = [(feature, share, rank) for rank, (feature, share) in ranked]
     schema = "feature string, importance double, importance_rank int"
     return small_table(students.sparkSession, rows, schema)
+
+
+def _spread_examples(students: DataFrame) -> DataFrame:
+    """Examples for forests, whose work per row is worth spreading even a small register."""
+    return spread_for_reuse(graduation_examples(students), ["student_id"])

@@ -12,7 +12,7 @@ from tassel.models import classifiers
 from tassel.models.coefficients import coefficient_table, score_with_coefficients
 from tassel.models.encoding import encoded_name, tree_encoding
 from tassel.operators.features import train_test_split
-from tassel.operators.partitioning import spread
+from tassel.operators.partitioning import spread_for_reuse
 from tassel.operators.summaries import value_counts
 from tassel.operators.tables import drop_incomplete, filter_class
 from tassel.plans.logistic_studies import RIDGE_PENALTY
@@ -80,7 +80,7 @@ def outcome_forest_all_features(students: DataFrame) -> DataFrame:
     """
     label = F.array_position(constant_array(OUTCOMES, "string"), F.col("target")) - 1.0
     known = filter_class(students, "target", *OUTCOMES).select("student_id", "target", *MEASURES)
-    examples = spread(known, ["student_id"]).withColumn("label", label)
+    examples = spread_for_reuse(known, ["student_id"]).withColumn("label", label)
     train, test = train_test_split(examples, key="student_id")
     numbers = [name for name in MEASURES if name not in UNORDERED_CODES]
     forest = classifiers.fit_random_forest(

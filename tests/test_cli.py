@@ -17,7 +17,7 @@ def test_each_command_passes_exactly_its_job_s_arguments(name):
     line = [name, "--input", "a", "--output", "b", *options]
     arguments = vars(cli.build_parser().parse_args(line))
     assert arguments.pop("run") is command.run
-    assert {"spark", *arguments} == set(inspect.signature(command.run).parameters)
+    assert {"spark", *arguments} == set(inspect.signature(command.run).parameters) - {"columns"}
 
 
 def test_loading_prints_the_line_counts(spark, tiny_dir, tmp_path, capsys):
