@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tassel.jobs import (
     dashboard,
+    exports,
     full_run,
     live_report,
     load,
@@ -23,6 +24,7 @@ from tassel.plans.graduation import CLASSIFIERS
 from tassel.queries.catalog import all_queries
 from tassel.runtime import build_session
 from tassel.sources.sinks import write_table
+from tassel.sources.tables import read_as
 from tassel.streaming import deliveries, forecasts, requests, schools
 
 STUDENTS = {"--students": {"dest": "students_path", "required": True, "help": "the register"}}
@@ -32,35 +34,84 @@ INTERVAL = {"--interval": {"help": "as in '30 seconds'; without it, catch up and
 TRAINED = {"--classifier": {"choices": list(CLASSIFIERS), "required": True}}
 EXPORTED = {"--classifier": {"choices": list(training.EXPORTS), "default": "logistic"}}
 
+FILES = "student files, as text or as a Parquet table of lines"
+LINES = "a Parquet table of delivered lines"
+REGISTER = "the Parquet table of students"
+CHANGES = "a Parquet table of changes to the register"
+REQUESTS = "a Parquet table of scoring requests"
+FORECASTS = "a Parquet table of forecasts"
+
 
 @dataclass(frozen=True)
 class Command:
     """A job that takes a session, an input and an output location, and further options."""
 
+    purpose: str
     run: Callable[..., object]
     reads: str
     options: Mapping[str, dict] = field(default_factory=dict)
 
 
-FILES = "student files, as text or as a Parquet table of lines"
+def _on_register(job: Callable[[DataFrame, str], DataFrame]) -> Callable[..., DataFrame]:
+    def run(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+        return job(read_as(spark, input_path, "students"), output_path)
+
+    return run
+
+
 COMMANDS = {
-    "full-run": Command(full_run.run_full_analysis, FILES),
-    "load": Command(load.load_student_files, FILES),
-    "reports": Command(reports.run_descriptive_reports, FILES),
-    "dashboard": Command(dashboard.run_dashboard_tables, FILES),
-    "train": Command(training.run_graduation_training, FILES, TRAINED),
-    "train-softmax": Command(training.run_softmax_training, FILES),
-    "export-model": Command(training.run_model_export, FILES, EXPORTED),
-    "tune-logistic": Command(tuning.run_logistic_tuning, "the register"),
-    "train-request-model": Command(request_model.run_request_model_training, "the register"),
-    "score-requests": Command(request_model.run_request_scoring, "requests", MODEL),
-    "merge-changes": Command(register.run_register_merge, "changes", STUDENTS),
-    "refresh-report": Command(live_report.run_dropout_report_refresh, "changes", STUDENTS),
-    "stream-outcomes": Command(deliveries.start_outcome_shares, "a table of lines", INTERVAL),
-    "stream-correlations": Command(deliveries.start_correlations, "a table of lines", INTERVAL),
-    "stream-requests": Command(requests.start_request_scoring, "requests", TERMS | INTERVAL),
-    "stream-forecasts": Command(forecasts.start_daily_accuracy, "forecasts", STUDENTS | INTERVAL),
-    "stream-schools": Command(schools.start_school_outcomes, "changes", STUDENTS | INTERVAL),
+    "full-run": Command("run or resume the whole analysis", full_run.run_full_analysis, FILES),
+    "load": Command("write a typed table and quarantine bad lines", load.load_student_files, FILES),
+    "reports": Command("publish the descriptive reports", reports.run_descriptive_reports, FILES),
+    "dashboard": Command("publish the chart tables", dashboard.run_dashboard_tables, FILES),
+    "train": Command(
+        "train, save and test a graduation model", training.run_graduation_training, FILES, TRAINED
+    ),
+    "train-softmax": Command(
+        "train, save and test a model of all three outcomes", training.run_softmax_training, FILES
+    ),
+    "export-model": Command(
+        "train a model and export it for other systems", training.run_model_export, FILES, EXPORTED
+    ),
+    "export-json": Command(
+        "export each student's chart data", _on_register(exports.export_students_json), REGISTER
+    ),
+    "dropout-roster": Command(
+        "list all dropouts by admission grade", _on_register(exports.write_dropout_roster), REGISTER
+    ),
+    "split-examples": Command(
+        "store training and test examples", _on_register(exports.write_example_split), REGISTER
+    ),
+    "tune-logistic": Command(
+        "cross-validate penalties and save the best model", tuning.run_logistic_tuning, REGISTER
+    ),
+    "train-request-model": Command(
+        "save a naive Bayes model for scoring", request_model.run_request_model_training, REGISTER
+    ),
+    "score-requests": Command(
+        "score requests with a saved model", request_model.run_request_scoring, REQUESTS, MODEL
+    ),
+    "merge-changes": Command(
+        "merge changes into the stored register", register.run_register_merge, CHANGES, STUDENTS
+    ),
+    "refresh-report": Command(
+        "update the dropout report", live_report.run_dropout_report_refresh, CHANGES, STUDENTS
+    ),
+    "stream-outcomes": Command(
+        "keep loading and publish outcome shares", deliveries.start_outcome_shares, LINES, INTERVAL
+    ),
+    "stream-correlations": Command(
+        "keep the correlation heat map current", deliveries.start_correlations, LINES, INTERVAL
+    ),
+    "stream-requests": Command(
+        "answer each request once", requests.start_request_scoring, REQUESTS, TERMS | INTERVAL
+    ),
+    "stream-forecasts": Command(
+        "track daily accuracy", forecasts.start_daily_accuracy, FORECASTS, STUDENTS | INTERVAL
+    ),
+    "stream-schools": Command(
+        "track each school's outcomes", schools.start_school_outcomes, CHANGES, STUDENTS | INTERVAL
+    ),
 }
 
 
@@ -76,7 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tassel", description="Explain and predict student outcomes.")
     commands = parser.add_subparsers(metavar="command", required=True)
     for name, command in COMMANDS.items():
-        job = commands.add_parser(name, help=_purpose(command.run), description=command.run.__doc__)
+        job = commands.add_parser(name, help=command.purpose, description=command.purpose)
         job.add_argument("--input", dest="input_path", required=True, help=command.reads)
         job.add_argument("--output", dest="output_path", required=True, help="the job's folder")
         for flag, settings in command.options.items():
@@ -85,8 +136,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser(
         "query",
-        help=_purpose(run_query),
-        epilog="\n".join(f"{name}: {_purpose(run)}" for name, run in all_queries().items()),
+        help="run a named query on a folder of tables",
+        epilog="\n".join(f"{name}: {run.__doc__}" for name, run in all_queries().items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="one from below")
@@ -102,10 +153,6 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str |
     return write_table(result, f"{output_path}/{name}") if output_path else result
 
 
-def _purpose(function: Callable) -> str:
-    return function.__doc__.splitlines()[0].replace("``", "")
-
-
 def _show(result: object) -> None:
     match result:
         case StreamingQuery():

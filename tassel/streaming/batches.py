@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tassel.sources.sinks import write_table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MIN_CLUSTER_STATE_PARTITIONS = 200
 
 
 def start_stream(
@@ -25,7 +25,7 @@ def start_stream(
     """Look for new rows at every ``interval``, or without one, take what is there and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", f"{output_path}/checkpoint")
-    with _state_on_disk(rows.sparkSession):
+    with _state_defaults(rows.sparkSession):
         return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
@@ -49,13 +49,23 @@ def add_to_totals(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB for streams started in the block: ids kept for ever outgrow any heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Choose where streams started in the block keep their state, unless the session already does.
+
+    Ids that are kept for ever outgrow any heap, so they go to RocksDB. The number of state
+    partitions is fixed at the first start, when a cluster may not have all its executors yet.
+    """
+    context = spark.sparkContext
+    floor = 1 if context.master.startswith("local") else _MIN_CLUSTER_STATE_PARTITIONS
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE,
+        "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, floor)),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
