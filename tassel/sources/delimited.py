@@ -55,11 +55,10 @@ def read_student_lines(spark: SparkSession, path: str) -> tuple[DataFrame, Layou
 
     ``path`` holds the text files themselves, or Parquet files with one row per delivered line.
     """
-    files = spark.read.text(path)
-    if any(name.endswith(".parquet") for name in [path.rstrip("/"), *files.inputFiles()[:1]]):
-        lines = read_as(spark, path, "student_lines")
-        return lines.withColumn("source", F.col("_metadata.file_path")), STANDARD_LAYOUT
-    return _number_lines(files)
+    if not _holds_parquet(spark, path):
+        return _number_lines(spark.read.text(path))
+    lines = read_as(spark, path, "student_lines")
+    return lines.withColumn("source", F.col("_metadata.file_path")), STANDARD_LAYOUT
 
 
 def layout_of(header: str) -> Layout:
@@ -76,6 +75,13 @@ def layout_of(header: str) -> Layout:
     return layout if {"target", *FEATURES} <= set(layout) and not agrees else STANDARD_LAYOUT
 
 
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    some_file = spark.read.format("binaryFile").load(path).select("path").first()
+    return some_file is not None and some_file.path.endswith(".parquet")
+
+
 def _number_lines(files: DataFrame) -> tuple[DataFrame, Layout]:
     """Number the lines within each file, while many tasks read the blocks of a large one.
 

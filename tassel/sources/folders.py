@@ -20,12 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
+def child_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names within a folder, or none if it does not exist."""
     store, location = _locate(spark, path)
-    if not store.exists(location):
-        return []
-    return [status.getPath().getName() for status in store.listStatus(location)]
+    if store.exists(location):
+        for status in store.listStatus(location):
+            yield status.getPath().getName()
 
 
 def content_size(spark: SparkSession, path: str) -> dict[str, int]:

@@ -61,38 +61,25 @@ def parse_lines(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame
     without ``student_id`` gets ids that are derived from file and line number.
     """
     types = {name: RECORD_TYPES[name] for name in layout if name not in (None, "target")}
-    text, width, numerals = F.col("_text"), F.col("_width"), F.col("_numerals")
-    readable = (F.col("line_no") != 1) & (width == len(layout)) & numerals.rlike(_NUMBER_ALPHABET)
-    options = {"sep": SEPARATOR, "columnNameOfCorruptRecord": "invalid"}
-    numbers = F.when(readable, F.from_csv(numerals, ddl(types | {"invalid": "string"}), options))
     student_id = F.col("_numbers.student_id") if "student_id" in types else F.xxhash64(*LINE_KEY)
     is_record = F.isnotnull("_numbers") & F.isnull("_numbers.invalid") & student_id.isNotNull()
     kind = (
         F.when(is_record, RECORD)
         .when(F.col("line_no") == 1, HEADER)
         .when(F.col("line_text") == "", BLANK)
-        .when(width != len(layout), WRONG_WIDTH)
+        .when(F.col("_width") != len(layout), WRONG_WIDTH)
         .otherwise(BAD_VALUES)
     )
-    miscounted = F.format_string(f"expected {len(layout)} fields, found %d", width)
-    reason = F.when(F.col("kind") == WRONG_WIDTH, miscounted)
-    reason = reason.when(F.col("kind") == BAD_VALUES, _first_fault(numerals, types))
-
-    through_target = F.substring_index(text, SEPARATOR, layout.index("target") + 1)
-    target = F.nullif(F.substring_index(through_target, SEPARATOR, -1), F.lit(""))
     return (
-        lines.withColumn("_text", unquoted(F.col("line_text")))
-        .withColumns({"_width": field_count(text), "_numerals": _numerals(text, layout, types)})
-        # Filters are not pushed through a generator, so they cannot make Spark parse twice.
-        .withColumn("_numbers", F.explode(F.array(numbers)))
+        _decoded(lines, layout, types)
         .withColumns({"kind": kind, "_record": F.when(is_record, F.col("_numbers"))})
         .select(
             *lines.columns,
             "kind",
-            reason.alias("reason"),
+            _reason(layout, types).alias("reason"),
             F.when(is_record, student_id).alias("student_id"),
             *[_measure(name, types).alias(name) for name in MEASURES],
-            F.when(is_record, target).alias("target"),
+            F.when(is_record, _target(layout)).alias("target"),
         )
     )
 
@@ -107,6 +94,23 @@ def is_malformed() -> Column:
     return F.col("kind").isin(WRONG_WIDTH, BAD_VALUES)
 
 
+def _decoded(lines: DataFrame, layout: Layout, types: Mapping[str, str]) -> DataFrame:
+    """Add a line's unquoted ``_text``, its ``_width``, its ``_numerals`` and their ``_numbers``.
+
+    ``_numbers`` is null, or has its member ``invalid`` set, if any of them cannot be read.
+    """
+    text, width, numerals = F.col("_text"), F.col("_width"), F.col("_numerals")
+    readable = (F.col("line_no") != 1) & (width == len(layout)) & numerals.rlike(_NUMBER_ALPHABET)
+    options = {"sep": SEPARATOR, "columnNameOfCorruptRecord": "invalid"}
+    numbers = F.when(readable, F.from_csv(numerals, ddl({**types, "invalid": "string"}), options))
+    return (
+        lines.withColumn("_text", unquoted(F.col("line_text")))
+        .withColumns({"_width": field_count(text), "_numerals": _numerals(text, layout, types)})
+        # Filters are not pushed through a generator, so they cannot make Spark parse twice.
+        .withColumn("_numbers", F.explode(F.array(numbers)))
+    )
+
+
 def _numerals(text: Column, layout: Layout, types: Mapping[str, str]) -> Column:
     """A line reduced to its numeric fields."""
     if list(types) == list(layout[: len(types)]):
@@ -122,6 +126,18 @@ def _measure(name: str, types: Mapping[str, str]) -> Column:
     return finite(value) if types[name] == "double" else value
 
 
+def _target(layout: Layout) -> Column:
+    through_target = F.substring_index("_text", SEPARATOR, layout.index("target") + 1)
+    return F.nullif(F.substring_index(through_target, SEPARATOR, -1), F.lit(""))
+
+
+def _reason(layout: Layout, types: Mapping[str, str]) -> Column:
+    kind = F.col("kind")
+    miscounted = F.format_string(f"expected {len(layout)} fields, found %d", "_width")
+    fault = _first_fault(F.col("_numerals"), types)
+    return F.when(kind == WRONG_WIDTH, miscounted).when(kind == BAD_VALUES, fault)
+
+
 def _first_fault(numerals: Column, types: Mapping[str, str]) -> Column:
     """What is wrong with a line of the right width. Only malformed lines pay for this search."""
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from tassel.sources import folders
 
 # What Spark puts into a table's or a saved model's folder: data files, partitions, markers.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*|metadata|stages")
+# Enough to recognise a folder, without a call to the JVM for each file of a huge table.
+_NAMES_TO_INSPECT = 10_000
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
@@ -38,6 +41,6 @@ def write_lines(df: DataFrame, path: str) -> None:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier result, so a wrong one costs no files."""
-    names = folders.child_names(spark, path)
+    names = islice(folders.child_names(spark, path), _NAMES_TO_INSPECT)
     if foreign := [name for name in names if not _WRITTEN_BY_SPARK.fullmatch(name)]:
         raise FileExistsError(f"{path} is not an earlier result: it holds {foreign[0]}")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tassel.sources.sinks import write_table
@@ -26,7 +27,24 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", f"{output_path}/checkpoint")
     with _state_defaults(rows.sparkSession):
-        return writer.trigger(**trigger).foreachBatch(handle_batch).start()
+        return writer.outputMode("update").trigger(**trigger).foreachBatch(handle_batch).start()
+
+
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's row once, in the batch that first brings it, however late it comes again.
+
+    A streaming ``dropDuplicates`` would send every copy of a key to one task. As an aggregate,
+    copies are combined before the shuffle. Spark gives each batch one timestamp, which a replay
+    keeps, so a key is new as long as its earliest and latest timestamps agree.
+    """
+    values = [F.first(name).alias(name) for name in rows.columns if name != key]
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(*values, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 def batch_path(table_path: str, batch_id: int) -> str:

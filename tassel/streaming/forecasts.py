@@ -11,7 +11,7 @@ from tassel.runtime import cached
 from tassel.schema import ddl
 from tassel.sources.sinks import write_table
 from tassel.sources.tables import read_as, stream_as
-from tassel.streaming.batches import add_to_totals, start_stream
+from tassel.streaming.batches import add_to_totals, first_arrivals, start_stream
 
 DAY_KEY = ("forecaster", "forecast_day")
 DAILY_TYPES = {
@@ -49,7 +49,7 @@ def start_daily_accuracy(
         daily = weighted_metrics(totals, DAY_KEY).select(*DAILY_TYPES)
         write_table(daily, f"{output_path}/daily_accuracy")
 
-    forecasts = (
+    stated = (
         stream_as(spark, input_path, "forecasts")
         .select(
             "forecast_id",
@@ -59,9 +59,8 @@ def start_daily_accuracy(
             F.col("predicted").alias("prediction"),
         )
         .dropna()
-        .dropDuplicates(["forecast_id"])
-        .drop("forecast_id")
     )
+    forecasts = first_arrivals(stated, "forecast_id").drop("forecast_id")
     return start_stream(forecasts, handle_batch, output_path, interval)
 
 

@@ -11,7 +11,7 @@ from tassel.runtime import cached, small_table
 from tassel.schema import FEATURES, ddl
 from tassel.sources.sinks import write_table
 from tassel.sources.tables import TABLE_TYPES, read_as, stream_as
-from tassel.streaming.batches import batch_path, start_stream
+from tassel.streaming.batches import batch_path, first_arrivals, start_stream
 
 ANSWER_TYPES = {
     "request_id": "bigint",
@@ -42,7 +42,7 @@ def start_request_scoring(
             write_table(_answers(requests, terms), batch_path(f"{output_path}/answers", batch_id))
             write_table(_rejected(requests), batch_path(f"{output_path}/rejected", batch_id))
 
-    requests = stream_as(spark, input_path, "score_requests").dropDuplicates(["request_id"])
+    requests = first_arrivals(stream_as(spark, input_path, "score_requests"), "request_id")
     return start_stream(requests, handle_batch, output_path, interval)
 
 

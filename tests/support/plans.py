@@ -4,9 +4,9 @@ import io
 from contextlib import contextmanager, redirect_stdout
 
 
-def plan_of(df, mode: str = "simple") -> str:
+def plan_of(query, *mode: str) -> str:
     with redirect_stdout(io.StringIO()) as text:
-        df.explain(mode)
+        query.explain(*mode)
     return text.getvalue()
 
 

@@ -1,4 +1,7 @@
-"""Chart figures for known counts, down to the last digit."""
+"""Chart figures for known counts, down to the last digit.
+
+Counts are those of dropouts, enrolled students and graduates, in that order.
+"""
 
 import pytest
 

@@ -8,9 +8,11 @@ import pytest
 
 from tassel.jobs.load import filed_quarantine, filed_records, read_filed_lines
 from tassel.schema import FEATURES
-from tassel.sources.tables import table_path
+from tassel.sources.tables import stream_as, table_path
 from tassel.streaming import deliveries, forecasts, requests, schools
+from tassel.streaming.batches import first_arrivals, start_stream
 from tests.support.compare import assert_matches_definition, defined_rows
+from tests.support.plans import plan_of
 from tests.support.tables import HEADER, file_rows, line_text, read_rows, write_rows
 
 
@@ -85,6 +87,16 @@ def test_students_count_only_in_their_current_school(spark, replay, awkward_dir,
     assert_matches_definition(counts, awkward_dir, "stream_school_outcomes")
 
 
+def test_copies_of_a_request_are_combined_before_they_are_shuffled(spark, tmp_path, output):
+    write_rows(tmp_path / "in" / "0.parquet", "score_requests", [{"request_id": 1}] * 5000)
+    rows = first_arrivals(stream_as(spark, str(tmp_path / "in"), "score_requests"), "request_id")
+    seen = []
+    query = start_stream(rows, lambda batch, _: seen.extend(batch.collect()), output)
+    query.awaitTermination()
+    assert [row.request_id for row in seen] == [1]
+    assert "partial_first" in plan_of(query).partition("Exchange")[2]
+
+
 def test_a_running_stream_republishes_as_files_arrive(spark, tmp_path, output):
     inbox = tmp_path / "in"
     inbox.mkdir()
