@@ -9,6 +9,7 @@ from tassel.schema import GRADUATE
 SEED = 1234
 TRAIN_SHARE = 0.8
 SPLIT_RESOLUTION = 10_000
+_LEADING_DIGITS = 8
 
 
 def binary_label(outcome: ColumnOrName, positive: str = GRADUATE) -> Column:
@@ -28,9 +29,18 @@ def key_digest(key: ColumnOrName, seed: int = SEED) -> Column:
 
 def key_draw(key: ColumnOrName, sides: int, seed: int = SEED) -> Column:
     """A number below ``sides`` that depends on the key and the seed alone."""
-    return F.conv(F.substring(key_digest(key, seed), 1, 8), 16, 10).cast("bigint") % sides
+    return _leading_number(key, seed) % sides
+
+
+def key_fraction(key: ColumnOrName, seed: int = SEED) -> Column:
+    """Where a key's digest lies within the range of all digests, from 0 to below 1."""
+    return _leading_number(key, seed) / 16**_LEADING_DIGITS
 
 
 def is_held_out(key: ColumnOrName, train: float = TRAIN_SHARE, seed: int = SEED) -> Column:
     """Whether a key falls on the test side, whatever the row order, storage or other rows."""
     return key_draw(key, SPLIT_RESOLUTION, seed) >= round(train * SPLIT_RESOLUTION)
+
+
+def _leading_number(key: ColumnOrName, seed: int) -> Column:
+    return F.conv(F.substring(key_digest(key, seed), 1, _LEADING_DIGITS), 16, 10).cast("bigint")

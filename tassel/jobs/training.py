@@ -114,15 +114,12 @@ def _fit_usable(
     delivery: Delivery, usable: Column, fit: Callable[[], PipelineModel], output_path: str
 ) -> tuple[PipelineModel, dict]:
     """Fit a model while the records that it cannot use are set aside and counted."""
-    train, _ = train_test_split(delivery.records.where(usable), key="student_id")
-    if train.isEmpty():
-        raise ValueError(f"There are no usable rows to train on; lines: {delivery.counts}")
 
     def set_aside() -> int:
         records = delivery.records.where(~usable)
         return write_table(records, f"{output_path}/unusable_records").count()
 
-    model, unusable = run_together(train.sparkSession, [fit, set_aside])
+    model, unusable = run_together(delivery.records.sparkSession, [fit, set_aside])
     return model, {
         "used_records": delivery.counts[RECORD] - unusable,
         "unusable_records": unusable,

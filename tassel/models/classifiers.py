@@ -30,6 +30,7 @@ _PLACEHOLDER_WEIGHT = 1e-100
 
 def fit_pipeline(train: DataFrame, stages: Sequence[Estimator | Transformer]) -> PipelineModel:
     """Fit feature stages and a classifier as one model."""
+    _require_rows(not train.isEmpty())
     return Pipeline(stages=list(stages)).fit(train)
 
 
@@ -98,6 +99,7 @@ def fit_naive_bayes(
     The bucket ``edges`` become part of the model; by default they are the training quintiles.
     """
     edges = edges or bucket_edges(train, features)
+    _require_rows(all(edges.values()))
     buckets = [bucket_name(name) for name in features]
     # Bucketizer ranks -0.0 below 0.0, so an edge at zero must be the former to take in both.
     splits = [[-math.inf, *[edge or -0.0 for edge in edges[name]], math.inf] for name in features]
@@ -140,3 +142,8 @@ def save_model(model: PipelineModel, path: str) -> None:
 def load_model(path: str) -> PipelineModel:
     """Load what ``save_model`` saved."""
     return PipelineModel.load(path)
+
+
+def _require_rows(found: bool) -> None:
+    if not found:
+        raise ValueError("There are no usable rows to train on")

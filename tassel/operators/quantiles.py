@@ -5,12 +5,14 @@ exact operators here count each distinct value instead and read the wanted ranks
 total of those counts, which is spread over many tasks when a group is large.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tassel.functions.columns import as_columns, name_at
+from tassel.functions.columns import as_column, as_columns, name_at
+from tassel.functions.numbers import finite
 from tassel.operators.ordering import with_running_total
 from tassel.operators.partitioning import MAX_GROUP_ROWS, split_large_groups
 from tassel.operators.tables import project, stack_numbers
@@ -31,19 +33,19 @@ def five_number_summary(
     ``total_count`` counts the group's rows and ``value_count`` its finite values. A group
     without any keeps its row, with null figures.
     """
-    keys_and_column = [*as_columns(keys), "column_no"]
-    summary = (
+    return (
         _ranked_values(df, keys, measures, max_group_rows)
-        .groupBy(*keys_and_column)
+        .groupBy(*as_columns(keys), "column_no")
         .agg(
+            name_at("column_no", measures).alias("measure"),
             F.sum("count").alias("total_count"),
             F.max("group_total").alias("value_count"),
             F.min("value").alias("min"),
             *[_interpolated(share).alias(name) for name, share in QUARTILES.items()],
             F.max("value").alias("max"),
         )
+        .drop("column_no")
     )
-    return _name_measures(summary, measures)
 
 
 def five_number_summary_of_many(
@@ -58,8 +60,7 @@ def five_number_summary_of_many(
     Groups that are known to be small go straight to Spark's ``percentile`` instead.
     """
     groups = split_large_groups(project(df, [*keys, *measures]), keys, max_group_rows)
-    quartiles = F.percentile("value", list(QUARTILES.values()))
-    small = _box_figures(groups.small.repartition(*as_columns(keys)), keys, measures, quartiles)
+    small = _box_figures(groups.small.repartition(*as_columns(keys)), keys, measures, F.percentile)
     if groups.large is None:
         return small
     return small.unionByName(five_number_summary(groups.large, keys, measures, max_group_rows))
@@ -72,7 +73,7 @@ def sketched_five_number_summary(
 
     Each quartile is one of the group's values. Groups without finite values have no row.
     """
-    summary = _box_figures(df, keys, measures, _sketch(list(QUARTILES.values()), error))
+    summary = _box_figures(df, keys, measures, partial(_sketch, error=error))
     return summary.where(F.col("value_count") > 0).drop("total_count")
 
 
@@ -87,7 +88,7 @@ def quantile_cuts(
     steps = range(1, buckets)
     if error:
         values = stack_numbers(df, columns)
-        cuts = _sketch([step / buckets for step in steps], error)
+        cuts = _sketch(F.col("value"), [step / buckets for step in steps], error)
     else:
         values = _ranked_values(df, [], columns, MAX_GROUP_ROWS)
         reached = F.col("running_total") * buckets
@@ -105,21 +106,34 @@ def bucket_edges(
 
 
 def _box_figures(
-    df: DataFrame, keys: Sequence[str], measures: Sequence[str], quartiles: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    quartiles_of: Callable[[Column, list[float]], Column],
 ) -> DataFrame:
-    """The columns of ``five_number_summary``, given an aggregate for the array of quartiles."""
-    summary = (
-        stack_numbers(df, measures, keys)
-        .groupBy(*as_columns(keys), "column_no")
-        .agg(
+    """The columns of ``five_number_summary``, given an aggregate that finds several quantiles.
+
+    Such aggregates run outside generated code, where one wide row is cheaper than stacked ones.
+    """
+
+    def figures(name: str) -> Column:
+        value = as_column(name)
+        quartiles = quartiles_of(value, list(QUARTILES.values()))
+        return F.struct(
+            F.lit(name).alias("measure"),
             F.count("*").alias("total_count"),
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min"),
-            *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)],
-            F.max("value").alias("max"),
+            F.count(value).alias("value_count"),
+            F.min(value).alias("min"),
+            *[quartiles[index].alias(quartile) for index, quartile in enumerate(QUARTILES)],
+            F.max(value).alias("max"),
         )
+
+    return (
+        df.withColumns({name: finite(name).cast("double") for name in measures})
+        .groupBy(*as_columns(keys))
+        .agg(F.array(*map(figures, measures)).alias("_boxes"))
+        .select(*as_columns(keys), F.inline("_boxes"))
     )
-    return _name_measures(summary, measures)
 
 
 def _ranked_values(
@@ -144,10 +158,5 @@ def _interpolated(share: float) -> Column:
     return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
 
 
-def _sketch(shares: list[float], error: float) -> Column:
-    return F.percentile_approx("value", shares, round(1 / error))
-
-
-def _name_measures(summary: DataFrame, measures: Sequence[str]) -> DataFrame:
-    named = summary.withColumn("column_no", name_at("column_no", measures))
-    return named.withColumnRenamed("column_no", "measure")
+def _sketch(value: Column, shares: list[float], error: float) -> Column:
+    return F.percentile_approx(value, shares, round(1 / error))

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tassel.functions.columns import ColumnOrName, as_column, as_columns
 from tassel.functions.numbers import finite
@@ -54,13 +55,14 @@ def sort_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def preview(df: DataFrame, order_by: Sequence[str], rows: int = 20) -> DataFrame:
     """The first rows in key order.
 
-    A scan of the leading key alone finds how far they reach. With that as a filter, Parquet
-    skips the other columns of all row groups that hold none of them.
+    If the leading key is an integer, a scan of it alone finds how far they reach. With that as a
+    filter, Parquet skips the other columns of all row groups that hold none of them.
     """
     leading = as_column(order_by[0])
-    keys = df.select(leading).orderBy(leading).take(rows)
-    if keys:
-        df = df.where(leading.isNull() | (leading <= F.lit(keys[-1][0])))
+    if isinstance(df.schema[order_by[0]].dataType, IntegralType):
+        first_keys = [key for (key,) in df.select(leading).orderBy(leading).take(rows)]
+        if first_keys:
+            df = df.where(leading.isNull() | (leading <= F.lit(first_keys[-1])))
     return sort_by(df, order_by).limit(rows)
 
 

@@ -80,8 +80,6 @@ def model_comparison(students: DataFrame) -> DataFrame:
     label, prediction = F.col("label") == 1, F.col("prediction") == 1
     with cached(_spread_examples(students).drop("student_id")) as examples:
         share = training_rows(examples).agg(F.avg("label")).first()[0]
-        if share is None:
-            raise ValueError("There are no usable rows to train on")
         fits = [partial(fit, examples) for fit in CLASSIFIERS.values()]
         models = dict(zip(CLASSIFIERS, run_together(students.sparkSession, fits)))
 

@@ -1,17 +1,22 @@
 """Two ways to keep the scatter of admission against first-semester grade drawable at any size."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tassel.functions.labels import key_digest
-from tassel.functions.numbers import all_finite, integer_bin, percent
+from tassel.functions.labels import key_digest, key_fraction
+from tassel.functions.numbers import all_finite, integer_bin, percent, ratio
 from tassel.operators.ordering import top_k
 from tassel.operators.summaries import outcome_pivot, value_counts
 from tassel.operators.tables import filter_class
+from tassel.runtime import checkpointed
 from tassel.schema import OUTCOMES
 
 GRADES = ("admission_grade", "sem1_grade")
 SAMPLE_SIZE = 500
+# How many times the sample size is expected among the candidates that are ranked first.
+OVERSAMPLING = 2.0
 
 
 def admission_vs_sem1_density(students: DataFrame) -> DataFrame:
@@ -22,17 +27,30 @@ def admission_vs_sem1_density(students: DataFrame) -> DataFrame:
     return cells.withColumn("dropout_rate", percent("dropout", "total_count"))
 
 
-def admission_vs_sem1_sample(students: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+def admission_vs_sem1_sample(
+    students: DataFrame, size: int = SAMPLE_SIZE, oversampling: float = OVERSAMPLING
+) -> DataFrame:
     """Up to ``size`` students per outcome, each weighted by how many students it stands for.
 
     The students with the smallest key digests are drawn, so the same ones come up every time.
+    Digests are spread evenly, so only the low end of their range needs to be ranked. Should that
+    hold too few students, all are ranked.
     """
     eligible = filter_class(students, "target", *OUTCOMES).where(all_finite(GRADES))
-    draw = key_digest("student_id").alias("draw")
-    points = eligible.select("student_id", "target", *GRADES, draw)
-    sample = top_k(points, ["target"], ["draw", "student_id"], size)
-    weight = F.col("count") / F.least("count", F.lit(size))
-    # The broadcast side has one row for each of the three outcomes.
-    return sample.join(F.broadcast(value_counts(eligible, "target")), "target").select(
-        "student_id", "target", *GRADES, weight.alias("weight")
+    counts = dict.fromkeys(OUTCOMES, 0) | dict(value_counts(eligible, "target").collect())
+    peers = F.create_map(*map(F.lit, chain(*counts.items())))[F.col("target")]
+    points = eligible.select(
+        "student_id",
+        "target",
+        *GRADES,
+        ratio(peers, F.least(peers, F.lit(size))).alias("weight"),
+        key_digest("student_id").alias("digest"),
     )
+
+    def lowest(candidates: DataFrame) -> DataFrame:
+        return top_k(candidates, ["target"], ["digest", "student_id"], size).drop("digest", "rank")
+
+    is_likely = key_fraction("student_id") * F.col("weight") < oversampling
+    sample = checkpointed(lowest(points.where(is_likely)))
+    is_complete = sample.count() == sum(min(count, size) for count in counts.values())
+    return sample if is_complete else lowest(points)

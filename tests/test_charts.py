@@ -6,7 +6,10 @@ Counts are those of dropouts, enrolled students and graduates, in that order.
 import pytest
 
 from tassel.plans import charts
+from tassel.plans.scatter import admission_vs_sem1_sample
 from tassel.schema import OUTCOMES
+from tassel.sources.tables import read_students
+from tests.support.compare import assert_matches_definition
 from tests.support.tables import table_of
 
 
@@ -40,3 +43,9 @@ def test_the_scholarship_chart_leaves_enrolled_students_out(spark):
     students = students_with(spark, (134, 130, 835), scholarship=1)
     (row,) = charts.dropout_by_scholarship(students).collect()
     assert row == (1, "Scholarship", 1099, 134, 130, 835, 969, 13.828689370485035)
+
+
+@pytest.mark.parametrize("oversampling", [0.5, 1.0])
+def test_the_sample_is_whole_even_with_too_few_likely_candidates(spark, sample_dir, oversampling):
+    sample = admission_vs_sem1_sample(read_students(spark, sample_dir), oversampling=oversampling)
+    assert_matches_definition(sample, sample_dir, "admission_vs_sem1_sample")

@@ -6,6 +6,7 @@ import pytest
 from tassel.models.classifiers import fit_random_forest, score_binary
 from tassel.models.trees import score_subforests
 from tassel.plans import graduation, outcomes
+from tassel.queries.catalog import all_queries
 from tassel.schema import FEATURES, OUTCOMES, SETTLED_OUTCOMES
 from tassel.sources.tables import read_students
 from tests.support import brute_force
@@ -157,3 +158,22 @@ def test_forest_of_all_features_ignores_the_order_of_codes(spark):
     in_order, shuffled = scores(lambda code: code), scores(lambda code: code * 7919 % 101)
     assert_same_rows(shuffled, in_order)
     assert all(row.prediction == row.target for row in shuffled)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "outcome_softmax_job",
+        "graduation_bayes_job",
+        "model_comparison",
+        "tree_leaf_rules",
+        "logistic_penalty_path",
+        "logistic_cross_validation",
+        "enrolled_dropout_risk",
+        "outcome_forest_all_features",
+        "saved_model_scoring",
+    ],
+)
+def test_learning_from_no_students_fails_clearly(spark, empty_dir, name):
+    with pytest.raises(ValueError, match="no usable rows"):
+        all_queries()[name](spark, empty_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tassel.operators import ordering
 from tassel.operators.partitioning import broadcast_if_small, split_large_groups, spread
-from tassel.operators.quantiles import five_number_summary
+from tassel.operators.quantiles import five_number_summary, five_number_summary_of_many
 from tassel.plans.changes import outcome_transitions
 from tassel.runtime import small_table
 from tassel.sources.tables import read_students, read_table
@@ -97,13 +97,14 @@ def test_top_rows_per_group(table, groups, fan_in):
 
 
 @pytest.mark.parametrize("limit", [10_000, 5])
-def test_quartiles_match_numpy(table, groups, limit):
+@pytest.mark.parametrize("summary", [five_number_summary, five_number_summary_of_many])
+def test_quartiles_match_numpy(table, groups, summary, limit):
     expected = []
     for group in groups:
         values = [row[1] for row in group if row[1] is not None]
         figures = np.quantile(values, [0, 0.25, 0.5, 0.75, 1]).tolist() if values else [None] * 5
         expected.append((group[0][0], "value", len(group), len(values), *figures))
-    assert_same_rows(five_number_summary(table, ["key"], ["value"], limit).collect(), expected)
+    assert_same_rows(summary(table, ["key"], ["value"], limit).collect(), expected)
 
 
 def test_quartiles_interpolate_and_skip_what_is_not_finite(spark):

@@ -47,10 +47,9 @@ def test_totals_reuse_the_counts_instead_of_scanning_again(spark, tiny_dir, name
     assert "ReusedExchange" in final_plan_of(QUERIES[name](spark, tiny_dir))
 
 
-@pytest.mark.parametrize("name", ["at_risk_students_by_school", "admission_vs_sem1_sample"])
-def test_top_rows_are_filtered_at_the_scan_and_cut_before_each_shuffle(spark, tiny_dir, name):
-    plan = plan_of(QUERIES[name](spark, tiny_dir), "formatted")
-    assert re.search(r"PushedFilters: .*(EqualTo|In)\(target", plan)
+def test_top_rows_are_filtered_at_the_scan_and_cut_before_each_shuffle(spark, tiny_dir):
+    plan = plan_of(QUERIES["at_risk_students_by_school"](spark, tiny_dir), "formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(target,Enrolled\)", plan)
     assert len(re.findall(r"row_number\(\), \d+, Partial", plan)) == 2
 
 
