@@ -1,6 +1,7 @@
 """The stored student register, kept current by merging deliveries of changes into it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tassel.operators.partitioning import broadcast_if_small
 from tassel.plans.changes import STATE_TYPES, changed_states, latest_states, registered_states
@@ -45,8 +46,8 @@ class Register:
         table, patch = self._parts(version)
         candidates = changed_states(changes, _ATTRIBUTES)
         # Only rows that came from a change can be newer than an arriving one.
-        arriving = changes.select("student_id").distinct()
-        rivals = table.dropna(subset="change_id").join(arriving, "student_id", "left_semi")
+        changed_before = table.where(F.col("change_id").isNotNull())
+        rivals = changed_before.join(changes.select("student_id").distinct(), "student_id", "semi")
         for stored in (rivals, patch):
             if stored is not None:
                 candidates = candidates.unionByName(stored)

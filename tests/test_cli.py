@@ -2,10 +2,13 @@
 
 import inspect
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from tassel import cli
+from tassel.queries.catalog import all_queries
 from tassel.sources.tables import table_path
 from tests.support.compare import assert_matches_definition
 
@@ -46,3 +49,8 @@ def test_help_lists_every_query_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
     assert "cohort_backtest: How well earlier cohorts" in capsys.readouterr().out
+
+
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- \*\*`(\w+)`", catalogue, re.MULTILINE) == list(all_queries())
