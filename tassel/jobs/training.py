@@ -68,6 +68,7 @@ def run_model_export(
         delivery, all_finite(FEATURES), lambda: CLASSIFIERS[classifier](examples), output_path
     )
     portable = EXPORTS[classifier](spark, model, f"graduation_{classifier}")
+    # The size of a model does not depend on the data, so it fits one file.
     exported = write_json(portable.coalesce(1), f"{output_path}/export")
     folders.write_document(spark, f"{output_path}/{SUMMARY_FILE}", counts)
     return exported

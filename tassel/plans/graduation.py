@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tassel.functions.labels import binary_label, is_held_out
 from tassel.functions.numbers import all_finite, ratio
 from tassel.models import classifiers, trees
+from tassel.operators.chances import roc_auc
 from tassel.operators.metrics import with_binary_metrics
 from tassel.operators.partitioning import spread_for_reuse
 from tassel.operators.quantiles import bucket_edges
@@ -80,12 +81,9 @@ def model_comparison(students: DataFrame) -> DataFrame:
     label, prediction = F.col("label") == 1, F.col("prediction") == 1
     with cached(_spread_examples(students).drop("student_id")) as examples:
         share = training_rows(examples).agg(F.avg("label")).first()[0]
-        fits = [partial(fit, examples) for fit in CLASSIFIERS.values()]
-        models = dict(zip(CLASSIFIERS, run_together(students.sparkSession, fits)))
-
-        test = held_out_rows(examples)
-        scored = {name: classifiers.score_binary(model, test) for name, model in models.items()}
-        scored["majority"] = test.withColumn("prediction", F.lit(float(share > 0.5)))
+        scored = _held_out_scores(examples)
+        commoner_label = F.lit(float(share > 0.5))
+        scored["majority"] = held_out_rows(examples).withColumn("prediction", commoner_label)
         counts = [
             rows.agg(
                 F.lit(name).alias("model"),
@@ -101,6 +99,24 @@ def model_comparison(students: DataFrame) -> DataFrame:
         return with_binary_metrics(checkpointed(reduce(DataFrame.union, counts)))
 
 
+def model_ranking_quality(students: DataFrame) -> DataFrame:
+    """The four classifiers' exact AUC and Brier score on the held-out students.
+
+    Accuracy judges a model at one threshold. Advisers who work down a list by risk need to know
+    how well it orders students, at which a strongly penalised model can still be good.
+    """
+    with cached(_spread_examples(students).drop("student_id")) as examples:
+        chances = [
+            rows.select(
+                F.lit(name).alias("model"),
+                F.col("probability").alias("chance"),
+                (F.col("label") == 1).alias("positive"),
+            )
+            for name, rows in _held_out_scores(examples).items()
+        ]
+        return roc_auc(reduce(DataFrame.union, chances), ["model"])
+
+
 def forest_size_tuning(
     students: DataFrame, depths: Sequence[int] = FOREST_DEPTHS, sizes: Sequence[int] = FOREST_SIZES
 ) -> DataFrame:
@@ -147,6 +163,14 @@ def forest_feature_importance(students: DataFrame) -> DataFrame:
     return small_table(students.sparkSession, rows, schema)
 
 
+def _held_out_scores(examples: DataFrame) -> dict[str, DataFrame]:
+    """Fit all CLASSIFIERS side by side, and score the test rows with each."""
+    fits = [partial(fit, examples) for fit in CLASSIFIERS.values()]
+    models = run_together(examples.sparkSession, fits)
+    test = held_out_rows(examples)
+    return {name: classifiers.score_binary(model, test) for name, model in zip(CLASSIFIERS, models)}
+
+
 def _spread_examples(students: DataFrame) -> DataFrame:
     """Examples for forests, whose work per row is worth spreading even a small register."""
     return spread_for_reuse(graduation_examples(students), ["student_id"])

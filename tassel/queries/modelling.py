@@ -33,6 +33,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return graduation.model_comparison(read_students(spark, data_dir))
 
 
+def model_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each graduation classifier orders held-out students, whatever the threshold."""
+    return graduation.model_ranking_quality(read_students(spark, data_dir))
+
+
 def forest_size_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How forests of several depths and sizes do on held-out students."""
     return graduation.forest_size_tuning(read_students(spark, data_dir))

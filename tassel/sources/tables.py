@@ -7,6 +7,8 @@ from tassel.sources import folders
 
 # A stream that starts on a large backlog works through it in steps of this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
+# By default, a stream silently skips an arriving file that is a week older than the newest one.
+ANY_AGE = "36500d"
 
 # Times are UTC and carry no zone, so no result depends on the session's time zone.
 TABLE_TYPES = {
@@ -81,4 +83,4 @@ def stream_as(spark: SparkSession, path: str, table: str) -> DataFrame:
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
     reader = spark.readStream.schema(ddl(TABLE_TYPES[table]))
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    return reader.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=ANY_AGE).parquet(path)

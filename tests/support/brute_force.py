@@ -87,15 +87,34 @@ def softmax(x: np.ndarray, y, penalty: float, scored: np.ndarray) -> np.ndarray:
         weights -= gradient
 
 
-def tree(x: np.ndarray, y: np.ndarray, scored: np.ndarray, depth: int = 5, rng=None) -> np.ndarray:
+def tree(
+    x: np.ndarray, y: np.ndarray, scored: np.ndarray, depth: int = 5, rng=None, merge: bool = False
+) -> np.ndarray:
     """Class shares for ``scored`` from a greedy Gini tree that tries every threshold.
 
     ``y`` has one column per class. With ``rng``, each node chooses among two random features.
+    With ``merge``, a branch whose leaves all predict one class becomes a leaf, as in MLlib.
     """
-    shares = np.tile(y.mean(axis=0), (len(scored), 1))
+
+    def grow(x, y, scored, depth):
+        as_leaf = np.tile(y.mean(axis=0), (len(scored), 1)), {y.mean(axis=0).argmax()}
+        candidates = rng.choice(x.shape[1], 2, replace=False) if rng else range(x.shape[1])
+        feature, threshold = _best_split(x, y, candidates if depth and len(y) > 1 else [])
+        if feature is None:
+            return as_leaf
+        shares, classes = as_leaf[0].copy(), set()
+        for side in (np.less_equal, np.greater):
+            ours, theirs = side(x[:, feature], threshold), side(scored[:, feature], threshold)
+            shares[theirs], predicted = grow(x[ours], y[ours], scored[theirs], depth - 1)
+            classes |= predicted
+        return as_leaf if merge and len(classes) == 1 else (shares, classes)
+
+    return grow(x, y, scored, depth)[0]
+
+
+def _best_split(x: np.ndarray, y: np.ndarray, features) -> tuple:
     best = np.square(y.sum(axis=0)).sum() / len(y) + 1e-9, None, None
-    candidates = rng.choice(x.shape[1], 2, replace=False) if rng else range(x.shape[1])
-    for feature in candidates if depth and len(y) > 1 else []:
+    for feature in features:
         order = np.argsort(x[:, feature])
         values, left = x[order, feature], np.cumsum(y[order], axis=0)[:-1]
         right = y.sum(axis=0) - left
@@ -103,12 +122,7 @@ def tree(x: np.ndarray, y: np.ndarray, scored: np.ndarray, depth: int = 5, rng=N
         purity[values[:-1] == values[1:]] = 0
         if purity.max() > best[0]:
             best = purity.max(), feature, values[purity.argmax()]
-    _, feature, threshold = best
-    if feature is not None:
-        for side in (np.less_equal, np.greater):
-            ours, theirs = side(x[:, feature], threshold), side(scored[:, feature], threshold)
-            shares[theirs] = tree(x[ours], y[ours], scored[theirs], depth - 1, rng)
-    return shares
+    return best[1:]
 
 
 def one_hot(labels, classes: int = 2) -> np.ndarray:

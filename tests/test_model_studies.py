@@ -35,17 +35,35 @@ def accuracy(chances, rows) -> float:
     return ((chances > 0.5) == rows.label).mean()
 
 
-def test_comparison_agrees_with_independent_fits(students, register, split):
+@pytest.fixture(scope="module")
+def independent(register, split):
+    """Each model's chances for the test rows, from brute-force fits."""
     train, test = split
     x, scored, fitted = matrix(train), matrix(test), matrix(complete(register))
     buckets = [brute_force.quintile_buckets(fitted, side) for side in (x, scored)]
-    independent = {
+    return {
         "logistic": brute_force.chances(scored, brute_force.logistic(x, train.label, 0.3, 0.8)),
-        "tree": brute_force.tree(x, one_hot(train.label), scored)[:, 1],
+        "tree": brute_force.tree(x, one_hot(train.label), scored, merge=True)[:, 1],
         "forest": brute_force.forest(train, test),
         "bayes": brute_force.bayes(buckets[0], train.label, buckets[1]),
         "majority": train.label.mean(),
     }
+
+
+def test_ranking_quality_agrees_with_independent_fits(students, split, independent):
+    positive = split[1].label.to_numpy() == 1
+    results = graduation.model_ranking_quality(students).collect()
+    assert sorted(row.model for row in results) == sorted(graduation.CLASSIFIERS)
+    for row in results:
+        chances = independent[row.model]
+        auc = (np.sign(chances[positive][:, None] - chances[~positive]).mean() + 1) / 2
+        brier = np.square(chances - positive).mean()
+        assert (row.positives, row.negatives) == (positive.sum(), (~positive).sum())
+        assert (row.auc, row.brier) == pytest.approx((auc, brier), abs=0.02), row.model
+
+
+def test_comparison_agrees_with_independent_fits(students, split, independent):
+    test = split[1]
     results = graduation.model_comparison(students).collect()
     assert sorted(row.model for row in results) == sorted(independent)
     for row in results:

@@ -1,7 +1,9 @@
 """Every stream reaches the batch result through shuffled arrivals, restarts and replays."""
 
 import math
+import os
 import random
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -25,15 +27,19 @@ def output(tmp_path):
 def replay(spark, awkward_dir, tmp_path, output):
     """Feed a table to a stream in three random parts, with a restart after each.
 
-    After the second part the batch's commit record is taken away, which is what a stop between
-    writing and committing leaves behind. Spark then runs that batch again.
+    Each file is weeks older than the one before it. After the second, the batch's commit record
+    is taken away, which is what a stop between writing and committing leaves behind. Spark then
+    runs that batch again.
     """
 
     def run(table, start):
         rows = read_rows(awkward_dir, table)
         random.Random(1).shuffle(rows)
         for part in range(3):
-            write_rows(tmp_path / "in" / f"{part}.parquet", table, rows[part::3])
+            file = tmp_path / "in" / f"{part}.parquet"
+            write_rows(file, table, rows[part::3])
+            written = (datetime.now() - timedelta(days=40 * part)).timestamp()
+            os.utime(file, (written, written))
             query = start(spark, str(tmp_path / "in"), output)
             query.awaitTermination()
             if part == 1:
