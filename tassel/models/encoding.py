@@ -20,8 +20,9 @@ def encoded_name(column: str) -> str:
 
 
 def common_codes(train: DataFrame, columns: Sequence[str]) -> dict[str, list[int]]:
-    """The most frequent codes of each column, the commonest first."""
+    """The most frequent codes of each column, the commonest first; one row is not enough."""
     counts = stack_columns(train, columns).dropna().groupBy("column_no", "value").count()
+    counts = counts.where(F.col("count") > 1)
     ranked = top_k(counts, ["column_no"], [F.desc("count"), "value"], COMMON_CODES).collect()
     codes = {name: [] for name in columns}
     for row in sorted(ranked, key=lambda row: row["rank"]):

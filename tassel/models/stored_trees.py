@@ -10,9 +10,33 @@ from tassel.functions.columns import constant_array, double_array
 from tassel.functions.numbers import finite
 from tassel.models.portable import model_rows
 
-_STEP_TYPE = "struct<feature int, threshold double, left int, right int, vote double>"
-# Steps that end a walk lead back to themselves. This one ends it without a vote.
-_DEAD_END = 0
+
+class _Routes:
+    """The splits of many trees, listed level by level, and the votes in which walks end.
+
+    A walk's place is the index of a split in its current level. Once it has ended, the place is
+    negative and counts into ``votes``.
+    """
+
+    NO_VOTE = -1
+
+    def __init__(self, features: Sequence[str]):
+        self._features = features
+        self.levels: dict[int, list[tuple[int, float, list[int]]]] = defaultdict(list)
+        self.votes: list[float | None] = [None]
+
+    def add(self, tree: Mapping[int, Row], node_no: int = 1) -> int:
+        """Take in a tree from one node down, and return the place at which a walk enters it."""
+        node = tree.get(node_no)
+        if node is not None and node.feature is None:
+            self.votes.append(node.leaf_value)
+            return -len(self.votes)
+        if node is None or node.feature not in self._features or node.threshold is None:
+            return self.NO_VOTE
+        onward = [self.add(tree, 2 * node_no), self.add(tree, 2 * node_no + 1)]
+        level = self.levels[node_no.bit_length()]
+        level.append((self._features.index(node.feature), node.threshold, onward))
+        return len(level) - 1
 
 
 def score_with_trees(
@@ -24,52 +48,30 @@ def score_with_trees(
     else to 2n + 1. A node without a feature votes its ``leaf_value``. A walk that meets a missing
     node, an unknown feature or an unusable number gives no vote. Features must be finite.
 
-    All trees descend one level per projection, by looking up a constant array. The generated
-    code therefore grows with the depth of the trees, not with their number or size.
+    All trees descend one level per projection, by looking up constant arrays. The generated code
+    therefore grows with the depth of the trees, not with their number or size.
     """
     trees = defaultdict(dict)
     usable = nodes.withColumns({name: finite(name) for name in ("threshold", "leaf_value")})
     for row in model_rows(usable):
         trees[row.model_name, row.tree_no][row.node_no] = row
-    steps = [_final_step(_DEAD_END, None)]
-    roots = [
-        {"model_name": name, "at": _add_steps(steps, tree, 1, features)}
-        for (name, _), tree in sorted(trees.items())
-    ]
-    depth = max((max(tree).bit_length() - 1 for tree in trees.values()), default=0)
+    routes = _Routes(features)
+    roots = [{"model_name": name, "at": routes.add(trees[name, no])} for name, no in sorted(trees)]
 
-    step = constant_array(steps, _STEP_TYPE)[F.col("at")]
-    goes_left = F.col("values")[step["feature"]] <= step["threshold"]
+    at = F.col("at")
     walks = df.select(key, double_array(features).alias("values")).select(
         "*", F.inline(constant_array(roots, "struct<model_name string, at int>"))
     )
-    for _ in range(depth):
-        walks = walks.withColumn("at", F.when(goes_left, step["left"]).otherwise(step["right"]))
+    for _, splits in sorted(routes.levels.items()):
+        feature_nos, thresholds, onward = zip(*splits)
+        value = F.col("values")[constant_array(feature_nos, "int")[at]]
+        side = (value > constant_array(thresholds, "double")[at]).cast("int")
+        next_place = constant_array(onward, "array<int>")[at][side]
+        walks = walks.withColumn("at", F.when(at < 0, at).otherwise(next_place))
+    vote = F.element_at(constant_array(routes.votes, "double"), -at)
     return (
-        walks.select(key, "model_name", step["vote"].alias("vote"))
+        walks.select(key, "model_name", vote.alias("vote"))
         .groupBy(key, "model_name")
         .agg(F.count("vote").cast("int").alias("votes"), F.avg("vote").alias("probability"))
         .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
     )
-
-
-def _add_steps(
-    steps: list[dict], tree: Mapping[int, Row], node_no: int, features: Sequence[str]
-) -> int:
-    """Append the steps of a subtree and return the index at which a walk enters it."""
-    node = tree.get(node_no)
-    if node is None:
-        return _DEAD_END
-    if node.feature is None:
-        steps.append(_final_step(len(steps), node.leaf_value))
-    elif node.feature in features and node.threshold is not None:
-        left, right = (_add_steps(steps, tree, 2 * node_no + side, features) for side in (0, 1))
-        split = {"feature": features.index(node.feature), "threshold": node.threshold}
-        steps.append(split | {"left": left, "right": right})
-    else:
-        return _DEAD_END
-    return len(steps) - 1
-
-
-def _final_step(index: int, vote: float | None) -> dict:
-    return {"feature": 0, "threshold": 0.0, "left": index, "right": index, "vote": vote}
