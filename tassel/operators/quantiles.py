@@ -87,12 +87,12 @@ def quantile_cuts(
     """
     steps = range(1, buckets)
     if error:
-        values = stack_numbers(df, columns)
-        cuts = _sketch(F.col("value"), [step / buckets for step in steps], error)
-    else:
-        values = _ranked_values(df, [], columns, MAX_GROUP_ROWS)
-        reached = F.col("running_total") * buckets
-        cuts = F.array(*[_first_value(reached >= F.col("group_total") * step) for step in steps])
+        shares = [step / buckets for step in steps]
+        sketches = [_sketch(finite(name).cast("double"), shares, error) for name in columns]
+        return {name: cuts or [] for name, cuts in zip(columns, df.agg(*sketches).first())}
+    values = _ranked_values(df, [], columns, MAX_GROUP_ROWS)
+    reached = F.col("running_total") * buckets
+    cuts = F.array(*[_first_value(reached >= F.col("group_total") * step) for step in steps])
     found = dict(values.where(F.col("value").isNotNull()).groupBy("column_no").agg(cuts).collect())
     return {name: found.get(index, []) for index, name in enumerate(columns)}
 

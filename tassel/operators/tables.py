@@ -86,7 +86,7 @@ def stack_columns(
     """One row per row and column: the kept columns, ``column_no`` from 0, and ``value``.
 
     Grouping by ``column_no`` summarises any number of columns in one scan with one short
-    aggregate. A wide aggregate would fall out of whole-stage code generation.
+    aggregate. A hundred sums side by side would fall out of whole-stage code generation.
     """
     cells = F.posexplode(F.array(*as_columns(columns))).alias("column_no", "value")
     return df.select(*as_columns(keep), cells)

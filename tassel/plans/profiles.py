@@ -1,6 +1,6 @@
 """Profiles of the register's columns: what to know before charting or modelling them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tassel.functions.columns import constant_array, name_at
@@ -47,18 +47,24 @@ def numeric_column_profile(students: DataFrame) -> DataFrame:
 
 def distinct_counts_approx(students: DataFrame) -> DataFrame:
     """The number of values in each column, and an estimate of how many of them differ."""
-    values = [finite(name) if kind == "double" else F.col(name) for name, kind in students.dtypes]
-    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in values]
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", DISTINCT_SKETCH_BITS))
-    summary = (
-        stack_columns(students, hashes)
-        .groupBy("column_no")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.least(estimate, F.count("value")).alias("distinct_estimate"),
+
+    def hashed(name: str, kind: str) -> Column:
+        value = finite(name) if kind == "double" else F.col(name)
+        return F.when(value.isNotNull(), F.xxhash64(value)).alias(name)
+
+    def figures(name: str) -> Column:
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("value_count"),
+            F.least(estimate, F.count(name)).alias("distinct_estimate"),
         )
+
+    return (
+        students.select(*[hashed(name, kind) for name, kind in students.dtypes])
+        .agg(F.array(*map(figures, students.columns)).alias("columns"))
+        .select(F.inline("columns"))
     )
-    return one_row_per_column(summary, students.columns, "column_name").drop("column_no")
 
 
 def distinct_category_values(students: DataFrame) -> DataFrame:
