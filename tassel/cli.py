@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -119,6 +120,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name, and print a short account of its result."""
     arguments = vars(build_parser().parse_args(argv))
     run = arguments.pop("run")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tassel").setLevel(logging.INFO)
     _show(run(build_session(), **arguments))
 
 

@@ -4,6 +4,7 @@ Every stage is built in a hidden folder and appears under its name only when it
 stage whose folder exists is finished, so a restart does just the others.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 from threading import Lock
@@ -20,6 +21,8 @@ from tassel.schema import ddl
 from tassel.sources import folders
 from tassel.sources.lines import RECORD
 
+log = logging.getLogger(__name__)
+
 MANIFEST_FILE = "manifest.json"
 MANIFEST_TYPES = {
     "stage": "string",
@@ -62,9 +65,12 @@ def run_full_analysis(spark: SparkSession, input_path: str, output_path: str) ->
     finished, manifest_lock = {}, Lock()
 
     def finish(stage: str) -> tuple:
-        if not folders.exists(spark, f"{output_path}/{stage}"):
+        if folders.exists(spark, f"{output_path}/{stage}"):
+            log.info("Stage %s was already finished", stage)
+        else:
             with folders.staged(spark, output_path, stage) as folder:
                 STAGES[stage](delivery, folder)
+            log.info("Finished stage %s", stage)
         summary = folders.read_document(spark, f"{output_path}/{stage}/{SUMMARY_FILE}")
         used = summary["used_records"]
         row = (stage, used, data_lines - used, summary.get("test_rows"), summary.get("accuracy"))

@@ -1,5 +1,6 @@
 """Loading delivered student files: every line ends up as a record, in quarantine, or skipped."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from tassel.sources.delimited import read_student_lines
 from tassel.sources.lines import LINE_KEY, RECORD, is_malformed, parse_lines
 from tassel.sources.sinks import write_table
 
+log = logging.getLogger(__name__)
+
 ALL_COLUMNS = tuple(RECORD_TYPES)
 MALFORMED = "malformed"
 SKIPPED = "skipped"
@@ -51,6 +54,7 @@ def load_student_files(
     counts = dict.fromkeys((RECORD, MALFORMED, SKIPPED), 0)
     counts.update(value_counts(filed, "status").collect())
     folders.write_document(spark, f"{output_path}/line_counts.json", counts)
+    log.info("Loaded %s: %s", input_path, counts)
     return Delivery(filed_records(filed), filed_quarantine(filed), counts)
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tassel.runtime import build_session
-from tests.support import awkward
+from tests.support import awkward, learnable
 from tests.support.tables import write_tables
 
 
@@ -46,6 +46,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), parts=3, **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("learnable"), parts=3, **learnable.tables())
+
+
+@pytest.fixture(scope="module", params=["learnable_dir", "sample_dir"])
+def training_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -28,7 +28,7 @@ def file_times(output):
 
 
 @pytest.fixture(scope="module")
-def stopped_run(spark, tiny_dir, tmp_path_factory):
+def stopped_run(spark, learnable_dir, tmp_path_factory):
     """A run's folder, and what was visible in it after one stage stopped just short of its end."""
     output, stage = tmp_path_factory.mktemp("run"), full_run.STAGES[STOPPED]
 
@@ -38,13 +38,13 @@ def stopped_run(spark, tiny_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setitem(full_run.STAGES, STOPPED, stop_late)
-        full_run.run_full_analysis(spark, table_path(tiny_dir, "student_lines"), str(output))
+        full_run.run_full_analysis(spark, table_path(learnable_dir, "student_lines"), str(output))
     return output, {item.name for item in output.iterdir()}, manifest_in(output), file_times(output)
 
 
 @pytest.fixture(scope="module")
-def manifest(spark, tiny_dir, stopped_run):
-    lines = table_path(tiny_dir, "student_lines")
+def manifest(spark, learnable_dir, stopped_run):
+    lines = table_path(learnable_dir, "student_lines")
     return full_run.run_full_analysis(spark, lines, str(stopped_run[0])).collect()
 
 
@@ -61,9 +61,9 @@ def test_a_restart_leaves_finished_stages_untouched(stopped_run, manifest):
     assert manifest_in(output) == [row.asDict() for row in manifest]
 
 
-def test_manifest_counts_what_each_stage_used(tiny_dir, manifest):
-    records = delivered(tiny_dir)
-    lines = [row for row in read_rows(tiny_dir, "student_lines") if row["line_no"] > 1]
+def test_manifest_counts_what_each_stage_used(learnable_dir, manifest):
+    records = delivered(learnable_dir)
+    lines = [row for row in read_rows(learnable_dir, "student_lines") if row["line_no"] > 1]
     data_lines = sum(line["line_text"] != "" for line in lines)
     three_class = complete(records[records.target.isin(OUTCOMES)], ENTRY_FEATURES)
     assert [row.stage for row in manifest] == list(full_run.STAGES)

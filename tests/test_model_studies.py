@@ -16,13 +16,13 @@ from tests.support.tables import table_of
 
 
 @pytest.fixture(scope="module")
-def students(spark, sample_dir):
-    return read_students(spark, sample_dir)
+def students(spark, training_dir):
+    return read_students(spark, training_dir)
 
 
 @pytest.fixture(scope="module")
-def register(sample_dir):
-    return brute_force.register(sample_dir)
+def register(training_dir):
+    return brute_force.register(training_dir)
 
 
 @pytest.fixture(scope="module")

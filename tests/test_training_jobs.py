@@ -23,14 +23,14 @@ from tests.support.tables import HEADER, file_rows, line_text, write_tables
 
 
 @pytest.fixture(scope="module")
-def delivery(spark, sample_dir, tmp_path_factory):
+def delivery(spark, training_dir, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("delivery"))
-    return load_student_files(spark, table_path(sample_dir, "student_lines"), output)
+    return load_student_files(spark, table_path(training_dir, "student_lines"), output)
 
 
 @pytest.fixture(scope="module")
-def records(sample_dir):
-    return brute_force.delivered(sample_dir)
+def records(training_dir):
+    return brute_force.delivered(training_dir)
 
 
 @pytest.fixture(scope="module")
@@ -145,9 +145,10 @@ def test_softmax_is_close_to_the_exact_minimiser_and_keeps_its_labels(delivery,
 
 
 def test_exported_terms_alone_give_the_fitted_probabilities(
-    spark, sample_dir, runs, requests, tmp_path
+    spark, training_dir, runs, requests, tmp_path
 ):
-    terms = training.run_model_export(spark, table_path(sample_dir, "student_lines"), str(tmp_path))
+    lines = table_path(training_dir, "student_lines")
+    terms = training.run_model_export(spark, lines, str(tmp_path))
     assert [row["term"] for row in json_objects(tmp_path / "export")] == ["intercept", *FEATURES]
     fitted = score_binary(load_model(f"{runs['logistic'][1]}/model"), requests)
     columns = ["request_id", "probability", "prediction"]
@@ -165,6 +166,20 @@ def test_exported_nodes_alone_give_the_fitted_probabilities(spark, runs, request
     assert_same_rows(exported.select(columns).collect(), fitted.select(columns).collect())
 
 
+def test_the_exported_forest_predicts_held_out_records(spark, learnable_dir, tmp_path):
+    lines = table_path(learnable_dir, "student_lines")
+    nodes = training.run_model_export(spark, lines, str(tmp_path), "forest")
+    assert {row["tree_no"] for row in json_objects(tmp_path / "export")} == set(range(1, 21))
+
+    rows = complete(brute_force.delivered(learnable_dir))
+    train, test = rows[~rows.is_test], rows[rows.is_test].drop_duplicates("student_id")
+    raw = spark.createDataFrame(test[["student_id", *FEATURES]].astype(float))
+    scores = score_with_trees(raw, nodes, "student_id", FEATURES).select("student_id", "prediction")
+    accuracy = (test.student_id.map(dict(scores.collect())) == test.label).mean()
+    independent = ((brute_force.forest(train, test) > 0.5) == test.label).mean()
+    assert accuracy == pytest.approx(independent, abs=0.02)
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_a_delivery_without_graduates_predicts_none(spark, tmp_path, name):
     lines = delivery_of(tmp_path / "in", ["Dropout", None] * 40)
