@@ -42,7 +42,7 @@ def with_running_total(
             {"running_total": F.sum(amount).over(so_far), "group_total": F.sum(amount).over(whole)}
         )
 
-    groups = split_large_groups(checkpointed(df), keys, max_group_rows)
+    groups = _stored_groups(df, keys, max_group_rows)
     small = totals(groups.small, _window(keys, order), weight)
     if groups.large is None:
         return small
@@ -85,7 +85,7 @@ def with_previous(
     ``order`` must tell the rows of a group apart. ``df`` is computed once, when this is called.
     """
     state = F.struct(*as_columns(columns))
-    groups = split_large_groups(checkpointed(df), keys, max_group_rows)
+    groups = _stored_groups(df, keys, max_group_rows)
     small = groups.small.withColumn("previous", F.lag(state).over(_window(keys, order)))
     if groups.large is None:
         return small
@@ -146,6 +146,14 @@ def top_k(
     return best(best(bundled, [*keys, "_bundle"]).drop("_bundle"), keys)
 
 
+def _stored_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int) -> GroupSplit:
+    stored = checkpointed(df)
+    # Most inputs are summaries that fit one task as a whole, which is quicker to find out.
+    if stored.count() <= max_group_rows:
+        return GroupSplit(stored)
+    return split_large_groups(stored, keys, max_group_rows)
+
+
 def _window(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*as_columns(keys)).orderBy(*as_columns(order))
 
