@@ -71,16 +71,13 @@ def file_lines(parsed: DataFrame, path: str, columns: Sequence[str] = ALL_COLUMN
     Records keep their typed values and malformed lines their text; what a line does not need is
     null, which takes next to no room in Parquet.
     """
-    is_record = F.col("kind") == RECORD
-    status = F.when(is_record, RECORD).when(is_malformed(), MALFORMED).otherwise(SKIPPED)
-    filed = parsed.select(
-        *columns,
-        *[
-            F.when(is_malformed(), F.col(name).cast(kind)).alias(name)
-            for name, kind in QUARANTINE_TYPES.items()
-        ],
-        status.alias("status"),
-    )
+    malformed = is_malformed()
+    status = F.when(F.col("kind") == RECORD, RECORD).when(malformed, MALFORMED).otherwise(SKIPPED)
+    evidence = [
+        F.when(malformed, F.col(name).cast(kind)).alias(name)
+        for name, kind in QUARANTINE_TYPES.items()
+    ]
+    filed = parsed.select(*columns, *evidence, status.alias("status"))
     return write_table(filed, path, ["status"])
 
 
