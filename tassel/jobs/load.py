@@ -51,6 +51,7 @@ def load_student_files(
     lines, layout = read_student_lines(spark, input_path)
     parsed = parse_lines(spread(lines, LINE_KEY), layout)
     filed = file_lines(parsed, f"{output_path}/lines", columns)
+    # This reads no column, and gives one row for each of the three statuses at most.
     counts = dict.fromkeys((RECORD, MALFORMED, SKIPPED), 0)
     counts.update(value_counts(filed, "status").collect())
     folders.write_document(spark, f"{output_path}/line_counts.json", counts)

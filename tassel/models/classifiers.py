@@ -108,10 +108,10 @@ def fit_naive_bayes(
     placeholders = train.sparkSession.range(0, classes, numPartitions=1).select(
         *[F.lit(-math.inf).alias(name) for name in features],
         F.col("id").cast("double").alias("label"),
-        F.lit(_PLACEHOLDER_WEIGHT).alias("weight"),
+        F.lit(_PLACEHOLDER_WEIGHT).alias("_weight"),
     )
-    weighted = train.select(*as_columns(features), "label", F.lit(1.0).alias("weight"))
-    classifier = NaiveBayes(modelType="multinomial", smoothing=smoothing, weightCol="weight")
+    weighted = train.select(*as_columns(features), "label", F.lit(1.0).alias("_weight"))
+    classifier = NaiveBayes(modelType="multinomial", smoothing=smoothing, weightCol="_weight")
     stages = [bucketizer, feature_assembler(buckets), classifier]
     return fit_pipeline(weighted.unionByName(placeholders), stages)
 

@@ -20,7 +20,6 @@ INTERCEPT = "intercept"
 CERTAIN_MARGIN = 750.0
 # No product of two doubles overflows once both are divided by this power of two.
 _OVERFLOW_SCALE = 2.0**520
-_MODEL_TYPE = "struct<model_name string, _weights array<double>>"
 
 
 def terms_table(
@@ -48,24 +47,16 @@ def with_margins(df: DataFrame, terms: DataFrame, features: Sequence[str]) -> Da
     intercept are ignored. The margin is null unless all features are finite. The models are
     part of the plan, so the rows are scored where they lie, without a join.
     """
-    models = defaultdict(lambda: dict.fromkeys((INTERCEPT, *features), 0.0))
-    stated = terms.select("model_name", "term", finite("coefficient"))
-    for name, term, coefficient in model_rows(stated):
-        if term in models[name]:
-            models[name][term] = coefficient or 0.0
-    entries = [{"model_name": name, "_weights": [*models[name].values()]} for name in models]
-    weights = F.col("_weights")
-
-    def margin(scale: float) -> Column:
-        inputs = [F.lit(1.0), *map(as_column, features)]
-        products = ((weights[no] / scale) * (value / scale) for no, value in enumerate(inputs))
-        return row_sum(products) * scale * scale
-
-    # Products that overflow in opposite directions would add up to NaN.
-    safe_margin = F.coalesce(finite(margin(1.0)), margin(_OVERFLOW_SCALE))
+    inputs = [F.lit(1.0), *map(as_column, features)]
+    factors = [(F.col("_weights")[index], value) for index, value in enumerate(inputs)]
+    margin = row_sum(weight * value for weight, value in factors)
+    # Products that overflow in opposite directions add up to NaN, unless they are scaled down.
+    scale = _OVERFLOW_SCALE
+    scaled_down = row_sum((weight / scale) * (value / scale) for weight, value in factors)
+    margin = F.coalesce(finite(margin), scaled_down * scale * scale)
     return (
-        df.select("*", F.inline(constant_array(entries, _MODEL_TYPE)))
-        .withColumn("margin", F.when(all_finite(features), safe_margin))
+        df.select("*", F.inline(_model_weights(terms, features)))
+        .withColumn("margin", F.when(all_finite(features), margin))
         .drop("_weights")
     )
 
@@ -74,3 +65,16 @@ def score_with_coefficients(df: DataFrame, terms: DataFrame, features: Sequence[
     """``with_margins``, with ``probability`` and ``prediction`` in place of the margin."""
     results = {"probability": sigmoid("margin"), "prediction": (F.col("margin") > 0).cast("double")}
     return with_margins(df, terms, features).withColumns(results).drop("margin")
+
+
+def _model_weights(terms: DataFrame, features: Sequence[str]) -> Column:
+    """A constant array of all models, each with its intercept and then a weight per feature."""
+    models = defaultdict(dict)
+    for row in model_rows(terms.withColumn("coefficient", finite("coefficient"))):
+        models[row.model_name][row.term] = row.coefficient
+    wanted = (INTERCEPT, *features)
+    entries = [
+        {"model_name": name, "_weights": [stated.get(term) or 0.0 for term in wanted]}
+        for name, stated in models.items()
+    ]
+    return constant_array(entries, "struct<model_name string, _weights array<double>>")

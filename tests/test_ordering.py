@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tassel.operators import ordering
-from tassel.operators.partitioning import broadcast_if_small, split_large_groups, spread
+from tassel.operators.partitioning import (
+    broadcast_if_small,
+    split_large_groups,
+    spread,
+    spread_for_reuse,
+)
 from tassel.operators.quantiles import five_number_summary, five_number_summary_of_many
 from tassel.plans.changes import outcome_transitions
 from tassel.runtime import small_table
@@ -137,3 +142,9 @@ def test_only_inputs_that_leave_cores_idle_are_spread(spark):
     narrow, wide = (spark.range(0, 100, numPartitions=count) for count in (1, 4))
     assert spread(narrow, ["id"]).rdd.getNumPartitions() == 4
     assert spread(wide, ["id"]) is wide
+
+
+def test_a_table_spread_for_reuse_is_not_shuffled_again(spark):
+    shared = spread_for_reuse(spark.range(0, 100, numPartitions=1), ["id"])
+    assert "Exchange" not in plan_of(shared)
+    assert (shared.rdd.getNumPartitions(), shared.count()) == (4, 100)

@@ -145,3 +145,10 @@ def test_a_keyed_split_survives_repartitioning(spark):
     rows = spark.range(2000)
     tests = [features.train_test_split(df, key="id")[1] for df in (rows, rows.repartition(7))]
     assert_same_rows(*[test.collect() for test in tests])
+
+
+@pytest.mark.parametrize("size", [0, 2, 4, 9])
+def test_a_preview_by_an_integer_key_copes_with_nulls_and_ties(spark, size):
+    in_order = [(None, "a"), (None, "b"), (None, "c"), (1, "a"), (1, "b"), (2, "a")]
+    rows = small_table(spark, in_order[::-1], "key int, name string")
+    assert tables.preview(rows, ["key", "name"], size).collect() == in_order[:size]
