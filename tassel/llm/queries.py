@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tassel.llm import chat, sentence_pieces
 from tassel.llm.decontamination import flag_contaminated
 from tassel.llm.frames import texts_of
+from tassel.llm.jaccard_join import jaccard_classes
 from tassel.llm.line_dedup import dedup_lines
+from tassel.llm.paragraph_dedup import dedup_paragraphs
 from tassel.llm.quality import assess_quality
+from tassel.llm.suffix_dedup import dedup_substrings
 from tassel.llm.tables import (
     BYTE_PAIR_TOKENIZER,
     PIECE_MODEL,
@@ -18,6 +21,7 @@ from tassel.llm.tables import (
     tokenizer_file,
 )
 from tassel.llm.token_files import read_token_files, write_token_files
+from tassel.llm.toxicity import fit_toxicity, score_toxicity
 from tassel.runtime import scratch_folder
 
 
@@ -44,6 +48,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the fifth that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = read_documents(spark, data_dir)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that nearly repeat earlier ones."""
+    return dedup_paragraphs(read_documents(spark, data_dir)).drop("spans")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it links with."""
+    return jaccard_classes(read_documents(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
+    return dedup_substrings(read_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the three-line windows that occur earlier in the corpus."""
     return dedup_lines(texts_of(read_documents(spark, data_dir)))
