@@ -12,10 +12,9 @@ import numpy as np
 
 UNLABELLED = -1
 _MAX_STEPS = 200
-_TOLERANCE = 1e-7
-# Imagined texts per table row, which keep a voter that is seldom seen near its stated purpose.
+_TOLERANCE = 1e-6
+# Imagined texts per table row, which keep a voter that is seldom seen near the majority's view.
 _PRIOR_TEXTS = 2.0
-_PRIOR_ODDS = 3.0
 
 
 @dataclass(frozen=True)
@@ -45,18 +44,23 @@ def fit_label_model(
     posterior = np.where(known, labels, np.where(balance > 0, 0.9, 0.01))
     coverage = counts @ votes / max(counts.sum(), 1)
     expected = [
-        np.clip(coverage * np.where(says_toxic == label, _PRIOR_ODDS, 1), 1e-9, 0.99)
-        for label in (False, True)
+        np.clip(weights @ votes / (weights.sum() + 1e-12), 1e-9, 0.99)
+        for weights in (counts * (1 - posterior), counts * posterior)
     ]
 
-    for _ in range(_MAX_STEPS):
-        weights = [counts * (1 - posterior), counts * posterior]
-        parent = _spanning_tree(sum(_mutual_information(votes, it) for it in weights))
-        clean, toxic = (_log_joint(votes, parent, *pair) for pair in zip(weights, expected))
-        updated = np.where(known, labels, np.exp(toxic - np.logaddexp(clean, toxic)))
-        change, posterior = np.abs(updated - posterior).max(initial=0), updated
-        if change < _TOLERANCE:
-            break
+    # Voters are first taken as independent, so that the tree gets to explain only the agreement
+    # which the label cannot.
+    parent = np.arange(len(says_toxic))
+    for with_tree in (False, True):
+        for _ in range(_MAX_STEPS):
+            weights = [counts * (1 - posterior), counts * posterior]
+            if with_tree:
+                parent = _spanning_tree(sum(_mutual_information(votes, it) for it in weights))
+            clean, toxic = (_log_joint(votes, parent, *pair) for pair in zip(weights, expected))
+            updated = np.where(known, labels, np.exp(toxic - np.logaddexp(clean, toxic)))
+            change, posterior = np.abs(updated - posterior).max(initial=0), updated
+            if change < _TOLERANCE:
+                break
 
     toxic_votes = (counts * posterior) @ votes / np.maximum(counts @ votes, 1)
     covariance = sum(_scatter(votes, it) for it in weights)
