@@ -12,7 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tassel.llm.kernels.arrays import Batches, Ragged, blocks, changes, run_offsets, runs
+from tassel.llm.kernels.arrays import (
+    Batches,
+    Ragged,
+    blocks,
+    changes,
+    run_offsets,
+    runs,
+    whole_groups,
+)
+from tassel.llm.kernels.words import mix
 
 PACKET_SCHEMA = "bucket bigint, keys binary, values binary"
 TOTAL_SCHEMA = f"{PACKET_SCHEMA}, postings bigint"
@@ -61,12 +70,15 @@ def post(batches: Batches, hashes_of: HashesOf, bucket_bits: int) -> Batches:
         rows = [hashes_of(block["content"]) for block in some]
         keys = np.concatenate([hashes.values for hashes in rows]) >> (32 - bucket_bits)
         ids = [np.repeat(block["id"].to_numpy(), hashes.sizes) for block, hashes in zip(some, rows)]
-        order = np.sort(keys >> 32 << 32 | np.arange(len(keys), dtype=np.uint64)) & _LOW_HALF
+        order = _by_bucket(keys >> 32)
         yield _packets(keys[order], np.concatenate(ids)[order])
 
 
-def reply(batches: Batches) -> Batches:
-    """Tell each row its repeated keys. In every bucket, the totals come before the postings."""
+def reply(batches: Batches, row_buckets: int) -> Batches:
+    """Packets, now by bucket of row ids, of the postings whose key is repeated, with its count.
+
+    In every bucket of keys, the totals come before the postings.
+    """
     ids, replies = [], []
     for bucket, part in runs(blocks(batches, "keys"), "bucket"):
         if n_totals := part["is_total"].true_count:
@@ -82,10 +94,19 @@ def reply(batches: Batches) -> Batches:
         ids.append(_unpacked(part[n_totals:], "values", np.int64)[found])
         replies.append(answers)
         if sum(map(len, ids)) >= _REPLIES_AT_ONCE:
-            yield _by_row(ids, replies)
+            yield _reply_packets(np.concatenate(ids), np.concatenate(replies), row_buckets)
             ids, replies = [], []
     if ids:
-        yield _by_row(ids, replies)
+        yield _reply_packets(np.concatenate(ids), np.concatenate(replies), row_buckets)
+
+
+def deliver(batches: Batches) -> Batches:
+    """From reply packets sorted by bucket, each row's replies together."""
+    for batch in whole_groups(blocks(batches, "keys"), "bucket"):
+        ids = _unpacked(batch, "keys", np.int64)
+        order = np.argsort(ids, kind="stable")
+        rows = Ragged(_unpacked(batch, "values", _REPLY)[order], run_offsets(ids[order]))
+        yield pa.record_batch({"id": ids[order[rows.offsets[:-1]]], "repeats": rows.to_binary()})
 
 
 def corpus_counts(block: pa.RecordBatch, hashes: np.ndarray) -> np.ndarray:
@@ -111,8 +132,19 @@ def _unpacked(packets: pa.RecordBatch, column: str, dtype=np.uint32) -> np.ndarr
     return Ragged.from_binary(packets[column], dtype).values
 
 
-def _by_row(ids: list[np.ndarray], replies: list[np.ndarray]) -> pa.RecordBatch:
-    all_ids = np.concatenate(ids)
-    order = np.argsort(all_ids, kind="stable")
-    rows = Ragged(np.concatenate(replies)[order], run_offsets(all_ids[order]))
-    return pa.record_batch({"id": all_ids[order[rows.offsets[:-1]]], "repeats": rows.to_binary()})
+def _reply_packets(ids: np.ndarray, replies: np.ndarray, row_buckets: int) -> pa.RecordBatch:
+    buckets = mix(ids.view(np.uint64)) % row_buckets
+    order = _by_bucket(buckets)
+    packets = Ragged(ids[order], run_offsets(buckets[order]))
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[packets.offsets[:-1]]].astype(np.int64),
+            "keys": packets.to_binary(),
+            "values": packets.like(replies[order]).to_binary(),
+        }
+    )
+
+
+def _by_bucket(buckets: np.ndarray) -> np.ndarray:
+    """A stable order by 32-bit numbers; sorting them packed with their index is the quickest."""
+    return np.sort(buckets << 32 | np.arange(len(buckets), dtype=np.uint64)) & _LOW_HALF

@@ -3,7 +3,8 @@
 A corpus has about as many shingles as words, and most occur once. They are therefore shuffled
 in packed form, twice: as counts that each task has already combined, and then with their rows'
 ids, to be looked up in the totals. The totals show which buckets are crowded by a frequent hash,
-and the second shuffle salts those over as many tasks as they need.
+and the second shuffle salts those over as many tasks as they need. The answers travel back packed
+as well.
 """
 
 from functools import partial
@@ -28,7 +29,8 @@ def find_repeats(
     counts with ``postings.corpus_counts``. ``expected_hashes`` only sizes the buckets.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(expected_hashes // BUCKET_HASHES, _BUCKETS_PER_PARTITION * partitions)
+    row_buckets = max(expected_hashes // BUCKET_HASHES, partitions)
+    buckets = max(row_buckets, _BUCKETS_PER_PARTITION * partitions)
     settings = {"hashes_of": hashes_of, "bucket_bits": min(buckets.bit_length(), 31)}
     rows = rows.toDF("id", "content")
 
@@ -54,9 +56,10 @@ def find_repeats(
         .union(posted.select(*packet, F.lit(False)))
         .repartition("bucket", "salt")
         .sortWithinPartitions("bucket", F.desc("is_total"))
-        .mapInArrow(postings.reply, postings.REPLY_SCHEMA)
-        .groupBy("id")
-        .agg(F.listagg("repeats").alias("repeats"))
+        .mapInArrow(partial(postings.reply, row_buckets=row_buckets), postings.PACKET_SCHEMA)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(postings.deliver, postings.REPLY_SCHEMA)
         .withColumn("bucket_bits", F.lit(settings["bucket_bits"]))
     )
 
