@@ -2,7 +2,7 @@
 
 import operator
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,6 +13,10 @@ from tassel.functions.columns import ColumnOrName, as_column
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 SMALLEST_PROBABILITY = 1e-300
+ROUNDING_NOISE = 1e-9
+# Times this power of two, any doubles can be squared and summed. Aggregates carry such a second
+# sum along in the same scan, and use it only where the plain one has overflown.
+_SHRINK = 2.0**-600
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -80,10 +84,20 @@ def sigmoid(margin: ColumnOrName) -> Column:
     return F.when(probability < SMALLEST_PROBABILITY, 0.0).otherwise(probability)
 
 
+def without_rounding_noise(value: Column) -> Column:
+    """Exactly 0 for a figure of order one that differs from it only by rounding."""
+    return F.when(F.abs(value) < ROUNDING_NOISE, 0.0).otherwise(value)
+
+
+def overflow_safe(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Column:
+    """A mean or standard deviation of finite values that also holds for the largest doubles."""
+    value = as_column(value)
+    return F.coalesce(finite(aggregate(value)), aggregate(value * _SHRINK) / _SHRINK)
+
+
 def correlation_of(cross: Column, squares1: Column, squares2: Column) -> Column:
     """Pearson's coefficient from centred sums, held to [-1, 1] against rounding."""
-    value = finite(ratio(cross, finite(F.sqrt(squares1) * F.sqrt(squares2))))
-    return F.when(F.abs(value) > 1.0, F.signum(value)).otherwise(value)
+    return _within_one(finite(ratio(cross, finite(F.sqrt(squares1) * F.sqrt(squares2)))))
 
 
 def pearson(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -95,4 +109,14 @@ def pearson(first: ColumnOrName, second: ColumnOrName) -> Column:
     first, second = as_column(first), as_column(second)
     x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, correlation_of(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
+    plain = correlation_of(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
+    spread_x, spread_y = (
+        F.coalesce(finite(F.sqrt(F.var_pop(it))) * _SHRINK, F.sqrt(F.var_pop(it * _SHRINK)))
+        for it in (x, y)
+    )
+    shrunk = _within_one(ratio(F.covar_pop(x * _SHRINK, y * _SHRINK), spread_x * spread_y))
+    return F.when(both_vary, F.coalesce(plain, shrunk))
+
+
+def _within_one(value: Column) -> Column:
+    return F.when(F.abs(value) > 1.0, F.signum(value)).otherwise(value)

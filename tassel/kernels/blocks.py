@@ -18,14 +18,20 @@ def as_matrix(table: pa.Table) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(len(table), len(flat) // len(table)).T, np.float64)
 
 
+def units_of(magnitudes: np.ndarray) -> np.ndarray:
+    """Powers of two in which numbers up to these magnitudes can be squared without overflow."""
+    return np.ldexp(0.5, np.frexp(np.maximum(magnitudes, np.finfo(np.float64).tiny))[1])
+
+
 def segment_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """Matrices of about BLOCK_ROWS rows at most, each for one value of the column ``segment``."""
     for table in _gathered(batches):
         segments = table["segment"].to_numpy()
         order = np.argsort(segments, kind="stable")
-        values = as_matrix(table).take(order, axis=1)
-        found, starts = np.unique(segments[order], return_index=True)
-        yield from zip(found.tolist(), np.split(values, starts[1:], axis=1))
+        found, starts, sizes = np.unique(segments[order], return_index=True, return_counts=True)
+        ordered = table.take(order) if len(found) > 1 else table
+        for segment, start, size in zip(found.tolist(), starts, sizes):
+            yield segment, as_matrix(ordered.slice(start, size))
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -1,26 +1,36 @@
-"""Counts, means and centred sums for every pair of columns in a block of rows."""
+"""Counts, means and centred sums for every pair of columns in a block of rows.
+
+Each column is measured in a unit of about its largest magnitude, so no finite value overflows.
+Units are powers of two, which makes changing them exact.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from tassel.kernels.blocks import segment_blocks
+from tassel.kernels.blocks import segment_blocks, units_of
 
-MOMENTS = ("pair_count", "mean1", "mean2", "squares1", "squares2", "cross")
+MOMENTS = ("pair_count", "mean1", "mean2", "squares1", "squares2", "cross", "unit1", "unit2")
+_PAIRS_AT_ONCE = 2**20
+_DWARFED = 2.0**-200
 
 
 def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's rows, block by block, to one row of MOMENTS per segment and column pair."""
-    totals = {}
-    with np.errstate(over="ignore", invalid="ignore"):
-        for segment, values in segment_blocks(batches):
+    """Reduce a task's rows, block by block, to rows of MOMENTS per segment and column pair."""
+    totals, held = {}, 0
+    for segment, values in segment_blocks(batches):
+        with np.errstate(over="ignore", invalid="ignore"):
             moments = pair_moments(values)
-            totals[segment] = _merged(totals[segment], moments) if segment in totals else moments
-    for segment, (counts, *sums) in totals.items():
-        pairs = np.arange(len(counts), dtype=np.int32)
-        columns = [np.full(len(counts), segment), pairs, counts.astype(np.int64), *sums]
-        yield pa.record_batch(columns, names=["segment", "pair_no", *MOMENTS])
+        if segment in totals:
+            moments = _merged(totals[segment], moments)
+        else:
+            held += moments.shape[1]
+        totals[segment] = moments
+        if held > _PAIRS_AT_ONCE:
+            yield from map(_as_batch, totals, totals.values())
+            totals, held = {}, 0
+    yield from map(_as_batch, totals, totals.values())
 
 
 def pair_moments(values: np.ndarray) -> np.ndarray:
@@ -30,8 +40,10 @@ def pair_moments(values: np.ndarray) -> np.ndarray:
     which keeps the sums small and makes those of a constant column exactly zero.
     """
     present = np.isfinite(values)
-    origin = np.nan_to_num(values[np.arange(len(values)), present.argmax(axis=1)])[:, None]
-    shifted = np.where(present, values - origin, 0.0)
+    unit = units_of(np.abs(values).max(axis=1, initial=0.0, where=present))[:, None]
+    measured = np.where(present, values / unit, 0.0)
+    origin = measured[np.arange(len(values)), present.argmax(axis=1)][:, None]
+    shifted = np.where(present, measured - origin, 0.0)
     mask = present.astype(np.float64)
 
     counts = mask @ mask.T
@@ -43,10 +55,14 @@ def pair_moments(values: np.ndarray) -> np.ndarray:
     means = np.where(counts > 0, origin + offsets, 0.0)
 
     first, second = np.triu_indices(len(values), k=1)
-    moments = np.array([counts, means, means.T, squares, squares.T, cross])[:, first, second]
+    units = np.broadcast_to(unit, counts.shape)
+    moments = np.array([counts, means, means.T, squares, squares.T, cross, units, units.T])
+    moments = moments[:, first, second]
     if not present.all():
-        # A shift taken from a row that the pair skips may be far off and cancel most digits.
-        cancelled = squares * (2 * counts + 2) < raw_squares
+        # A shift or unit taken from a row that the pair skips may be far off and cost most digits.
+        dwarfed = np.abs(measured) @ mask.T < _DWARFED
+        cancelled = (squares * (2 * counts + 2) < raw_squares) | (dwarfed & (counts > 0))
+        moments[6:, moments[0] == 0] = units_of(0.0)
         for pair in np.flatnonzero((cancelled | cancelled.T)[first, second]):
             both = [first[pair], second[pair]]
             moments[:, pair] = pair_moments(values[both][:, present[both].all(axis=0)])[:, 0]
@@ -55,8 +71,23 @@ def pair_moments(values: np.ndarray) -> np.ndarray:
 
 def _merged(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     """The MOMENTS of two blocks together, by the update of Chan, Golub and LeVeque (1979)."""
+    units = np.maximum(earlier[6:], later[6:])
+    earlier, later = _in_units(earlier, units), _in_units(later, units)
     counts = earlier[0] + later[0]
     share = later[0] / np.maximum(counts, 1)
     gap1, gap2 = gaps = later[1:3] - earlier[1:3]
     between = earlier[0] * share * np.array([gap1 * gap1, gap2 * gap2, gap1 * gap2])
-    return np.vstack([counts, earlier[1:3] + gaps * share, earlier[3:] + later[3:] + between])
+    sums = earlier[3:] + later[3:] + between
+    return np.vstack([counts, earlier[1:3] + gaps * share, sums, units])
+
+
+def _in_units(moments: np.ndarray, units: np.ndarray) -> np.ndarray:
+    one, two = moments[6:] / units
+    return moments[:6] * [np.ones_like(one), one, two, one * one, two * two, one * two]
+
+
+def _as_batch(segment: int, moments: np.ndarray) -> pa.RecordBatch:
+    counts, *sums = moments
+    pairs = np.arange(len(counts), dtype=np.int32)
+    columns = [np.full(len(counts), segment), pairs, counts.astype(np.int64), *sums]
+    return pa.record_batch(columns, names=["segment", "pair_no", *MOMENTS])

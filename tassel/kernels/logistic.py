@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tassel.kernels.blocks import segment_blocks
+from tassel.kernels.blocks import segment_blocks, units_of
 from tassel.kernels.newton import NewtonSearch, Scaling, loss_sums
 
 BLOCK_SCHEMA = "segment bigint, examples binary"
@@ -60,7 +60,9 @@ def fit_in_memory(examples: np.ndarray, penalty: float) -> tuple | None:
     if not 0 < positives < rows:
         return None
     varies = features.min(axis=1) < features.max(axis=1)
-    scaling = Scaling.of(features.mean(axis=1), features.std(axis=1, ddof=1), varies)
+    units = units_of(np.abs(features).max(axis=1))
+    measured = features / units[:, None]
+    scaling = Scaling.of(units, measured.mean(axis=1), measured.std(axis=1, ddof=1), varies)
     design = scaling.design(features)
     search = NewtonSearch(rows, positives, len(features), penalty, l1_share=0.0)
     while not search.done:

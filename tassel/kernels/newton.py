@@ -9,36 +9,48 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_STEPS = 100
 # A search ends when a further step promises less than this share of the objective.
 TOLERANCE = 1e-9
 _MAX_SWEEPS = 10_000
 _NEGLIGIBLE = 1e-13
+# Held-out values can lie any number of deviations out; beyond this many, margins would overflow.
+_FARTHEST = 2e307
+_LARGEST = np.finfo(np.float64).max
 
 
 @dataclass(frozen=True, eq=False)
 class Scaling:
-    """Standardises features. The factor of a constant feature is 0, and so is its coefficient."""
+    """Standardises features. The factor of a constant feature is 0, and so is its coefficient.
 
+    Means and factors apply to features measured in ``units``, in which nothing overflows.
+    """
+
+    units: np.ndarray
     means: np.ndarray
     factors: np.ndarray
 
     @classmethod
-    def of(cls, means: np.ndarray, deviations: np.ndarray, varies: np.ndarray) -> "Scaling":
-        """The scaling for features with these means and sample standard deviations."""
+    def of(
+        cls, units: np.ndarray, means: np.ndarray, deviations: np.ndarray, varies: np.ndarray
+    ) -> "Scaling":
+        """The scaling for features with these means and sample standard deviations, in units."""
         usable = varies & (deviations > 0)
-        return cls(means, np.divide(1.0, deviations, out=np.zeros_like(means), where=usable))
+        return cls(units, means, np.divide(1.0, deviations, out=np.zeros_like(means), where=usable))
 
     def design(self, features: np.ndarray) -> np.ndarray:
         """A row of ones above the standardised features, which come as one row per feature."""
         design = np.ones((len(features) + 1, features.shape[1]))
-        np.multiply(features - self.means[:, None], self.factors[:, None], out=design[1:])
+        with np.errstate(over="ignore"):
+            measured = np.clip(features / self.units[:, None], -_LARGEST, _LARGEST)
+            standardised = (measured - self.means[:, None]) * self.factors[:, None]
+        np.clip(standardised, -_FARTHEST, _FARTHEST, out=design[1:])
         return design
 
     def raw_terms(self, weights: np.ndarray) -> list[float]:
         """The intercept and coefficients that give the same margins on unscaled features."""
         coefficients = weights[1:] * self.factors
-        return [float(weights[0] - coefficients @ self.means), *coefficients.tolist()]
+        intercept = float(weights[0] - coefficients @ self.means)
+        return [intercept, *(coefficients / self.units).tolist()]
 
 
 def loss_sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -47,7 +59,7 @@ def loss_sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np
     decay = np.exp(-np.abs(margins))
     likelier = 1.0 / (1.0 + decay)
     chances = 0.5 + np.copysign(likelier - 0.5, margins)
-    loss = np.log1p(decay).sum() + np.maximum(margins, 0.0).sum() - labels @ margins
+    loss = np.log1p(decay).sum() + np.maximum(margins * (1.0 - 2.0 * labels), 0.0).sum()
     hessian = (design * (decay * likelier * likelier)) @ design.T
     return np.concatenate(([loss], design @ (chances - labels), hessian.ravel()))
 
@@ -64,18 +76,18 @@ class NewtonSearch:
         self.trial = np.where(penalised, 0.0, np.log(share / (1 - share)))
         self.best = self.trial
         self.objective = np.inf
-        self.steps = 0
         self.done = False
 
     def advance(self, sums: np.ndarray) -> None:
-        """Accept the trial and aim at the next Newton point, or go half the way back."""
-        self.steps += 1
-        if self.steps > MAX_STEPS:
-            raise ArithmeticError(f"Logistic regression did not converge in {MAX_STEPS} steps")
+        """Accept the trial and aim at the next Newton point, or go half the way back.
+
+        The search also ends where no step, however short, lowers the objective any further.
+        """
         width, means = len(self.trial), sums / self.rows
         objective = means[0] + self.l1 @ np.abs(self.trial) + self.l2 @ np.square(self.trial) / 2
-        if not objective <= self.objective + _NEGLIGIBLE:
+        if not objective < self.objective:
             self.trial = (self.trial + self.best) / 2
+            self.done = not TOLERANCE < np.abs(self.trial - self.best).max() < np.inf
             return
         self.best, self.objective = self.trial, float(objective)
         gradient = means[1 : width + 1] + self.l2 * self.best

@@ -18,16 +18,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tassel.functions.columns import ColumnOrName, as_column, as_columns, double_array
+from tassel.functions.numbers import overflow_safe
 from tassel.kernels import logistic as tasks
-from tassel.kernels.blocks import as_matrix
+from tassel.kernels.blocks import as_matrix, units_of
 from tassel.kernels.logistic import Probe, fit_in_memory
 from tassel.kernels.newton import NewtonSearch, Scaling
 from tassel.operators.partitioning import MAX_GROUP_ROWS, GroupSplit, split_large_groups
 from tassel.runtime import cached, checkpointed, small_table
 from tassel.schema import ddl
 
-# A few numbers per segment are collected, so there must not be arbitrarily many at a time.
-MAX_SEGMENTS = 2**16
+# A few numbers per segment are collected, so large groups are taken in waves of about so many.
 LARGE_GROUPS_AT_ONCE = 10_000
 
 
@@ -127,32 +127,41 @@ class SegmentedExamples:
         parts = [self.segments[segment] for segment in segments if segment in self.segments]
         if not parts:
             raise ValueError("There are no usable rows to train on")
-        sizes, positives, means, variances, lows, highs = (
+        sizes, positives, means, deviations, lows, highs = (
             np.array([part[name] for part in parts])
-            for name in ("rows", "positives", "means", "variances", "lows", "highs")
+            for name in ("rows", "positives", "means", "deviations", "lows", "highs")
         )
         rows = int(sizes.sum())
+        units = units_of(np.maximum(np.abs(lows), np.abs(highs)).max(axis=0))
+        means, variances = means / units, np.square(deviations / units)
         mean = sizes @ means / rows
         deviation = np.sqrt(sizes @ (variances + np.square(means - mean)) / max(rows - 1, 1))
         varies = lows.min(axis=0) < highs.max(axis=0)
-        return rows, int(positives.sum()), Scaling.of(mean, deviation, varies)
+        return rows, int(positives.sum()), Scaling.of(units, mean, deviation, varies)
 
 
 @contextmanager
 def segmented_examples(
     examples: DataFrame, features: Sequence[str], segment: ColumnOrName
 ) -> Iterator[SegmentedExamples]:
-    """Cache rows of finite features and a 0/1 ``label`` by a non-null integer ``segment``."""
+    """Cache rows of finite features and a 0/1 ``label`` by a non-null integer ``segment``.
+
+    One row per segment is collected, so segments are folds, smallint years or one wave of groups.
+    For a key with any number of values, ``fit_per_group`` makes the waves.
+    """
     rows = examples.select(as_column(segment).alias("segment"), *as_columns(features), "label")
-    statistics = {"means": F.avg, "variances": F.var_pop, "lows": F.min, "highs": F.max}
+    statistics = {
+        "means": partial(overflow_safe, F.avg),
+        "deviations": partial(overflow_safe, F.stddev_pop),
+        "lows": F.min,
+        "highs": F.max,
+    }
     segments = rows.groupBy("segment").agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("label") == 1).alias("positives"),
         *[F.array(*map(of, as_columns(features))).alias(name) for name, of in statistics.items()],
     )
-    found = segments.take(MAX_SEGMENTS + 1)
-    if len(found) > MAX_SEGMENTS:
-        raise ValueError(f"More than {MAX_SEGMENTS} segments; see fit_per_group for many groups")
+    found = segments.collect()
     arrays = rows.select("segment", double_array([*features, "label"]).alias("values"))
     with cached(arrays.mapInArrow(tasks.pack_blocks, tasks.BLOCK_SCHEMA)) as blocks:
         yield SegmentedExamples(blocks, {row.segment: row for row in found})

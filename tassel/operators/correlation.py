@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tassel.functions.columns import as_column, double_array, name_at
-from tassel.functions.numbers import correlation_of, finite
+from tassel.functions.numbers import correlation_of, finite, ratio
 from tassel.kernels.comoments import MOMENTS, task_moments
 from tassel.operators.tables import select_numeric
 
 MOMENTS_SCHEMA = (
-    "segment bigint, pair_no int, pair_count bigint, "
-    "mean1 double, mean2 double, squares1 double, squares2 double, cross double"
+    "segment bigint, pair_no int, pair_count bigint, mean1 double, mean2 double, "
+    "squares1 double, squares2 double, cross double, unit1 double, unit2 double"
 )
 
 MissingValues = Literal["zero", "pairwise"]
@@ -59,6 +59,11 @@ def pair_moments(
     return merge_moments(parts)
 
 
+def array_moments(rows: DataFrame) -> DataFrame:
+    """``pair_moments`` of the array ``values``, whose length may differ by ``segment``."""
+    return merge_moments(rows.mapInArrow(task_moments, MOMENTS_SCHEMA))
+
+
 def merge_moments(parts: DataFrame) -> DataFrame:
     """Combine the moments of disjoint sets of rows into those of their union.
 
@@ -73,9 +78,14 @@ def merge_moments(parts: DataFrame) -> DataFrame:
     def between_parts(first: Column, second: Column) -> Column:
         return F.sum(count * first * second) - F.sum(count * first) * F.sum(count * second) / total
 
+    units = {name: F.max(name).over(pair) for name in ("unit1", "unit2")}
+    one, two = (F.coalesce(ratio(name, unit), F.lit(1.0)) for name, unit in units.items())
+    factors = dict(zip(MOMENTS[1:], [one, two, one * one, two * two, one * two]))
+    in_common_units = {name: F.col(name) * factor for name, factor in factors.items()} | units
     origins = {f"origin{side}": F.max_by(f"mean{side}", count).over(pair) for side in (1, 2)}
     return (
-        parts.withColumns(origins)
+        parts.withColumns(in_common_units)
+        .withColumns(origins)
         .groupBy("segment", "pair_no")
         .agg(
             F.sum(count).alias("pair_count"),
@@ -84,6 +94,7 @@ def merge_moments(parts: DataFrame) -> DataFrame:
             (F.sum("squares1") + between_parts(shift1, shift1)).alias("squares1"),
             (F.sum("squares2") + between_parts(shift2, shift2)).alias("squares2"),
             (F.sum("cross") + between_parts(shift1, shift2)).alias("cross"),
+            *[F.first(name).alias(name) for name in units],
         )
     )
 

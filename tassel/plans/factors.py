@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tassel.functions.columns import constant_array, name_at
 from tassel.functions.labels import binary_label
-from tassel.functions.numbers import pearson, percent, ratio, row_sum
+from tassel.functions.numbers import overflow_safe, pearson, percent, ratio, row_sum
 from tassel.operators.correlation import correlations_from, pair_moments
 from tassel.operators.summaries import one_row_per_column, outcome_pivot, rate_by
 from tassel.operators.tables import filter_class, stack_columns, stack_numbers
@@ -33,8 +33,8 @@ def graduation_correlation_ranking(students: DataFrame) -> DataFrame:
         .agg(
             F.count(value).alias("students"),
             pearson(value, label).alias("correlation"),
-            F.avg(F.when(label == 1, value)).alias("graduate_mean"),
-            F.avg(F.when(label == 0, value)).alias("other_mean"),
+            overflow_safe(F.avg, F.when(label == 1, value)).alias("graduate_mean"),
+            overflow_safe(F.avg, F.when(label == 0, value)).alias("other_mean"),
         )
     )
     # This window sees one row per column.

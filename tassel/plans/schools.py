@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tassel.functions.numbers import finite, pearson, percent
+from tassel.functions.numbers import finite, overflow_safe, pearson, percent, ratio
+from tassel.operators.partitioning import broadcast_if_small
 from tassel.operators.quantiles import five_number_summary_of_many
 from tassel.operators.summaries import class_counts
 from tassel.operators.tables import filter_class
-from tassel.plans.charts import dropped_out
+from tassel.plans.charts import admission_grade_bin, dropped_out
 from tassel.runtime import checkpointed
 from tassel.schema import OUTCOMES
 
@@ -22,7 +23,7 @@ def school_outcome_summary(students: DataFrame) -> DataFrame:
     """
     schools = students.groupBy("school_id").agg(
         *class_counts("target", OUTCOMES),
-        F.avg(finite("sem1_grade")).alias("average_grade"),
+        overflow_safe(F.avg, finite("sem1_grade")).alias("average_grade"),
         pearson(finite("admission_grade"), finite("sem1_grade")).alias("grade_correlation"),
     )
     # Counting the table's rows reads no column.
@@ -41,6 +42,34 @@ def school_outcome_summary(students: DataFrame) -> DataFrame:
     )
 
 
+def school_expected_dropouts(students: DataFrame) -> DataFrame:
+    """Each school's dropouts beside the number that its intake leads one to expect.
+
+    A student's chance is the dropout share among their peers in all schools: those of the same
+    age, scholarship and whole admission grade. Students without a school are left out.
+    """
+    traits = ["age", "scholarship", admission_grade_bin()]
+    cells = checkpointed(
+        students.where(F.col("school_id").isNotNull())
+        .groupBy("school_id", *traits)
+        .agg(F.count("*").alias("students"), F.count_if(dropped_out()).alias("dropouts"))
+        .withColumn("peers", F.struct("age", "scholarship", "grade_bin"))
+    )
+    chances = cells.groupBy("peers").agg((F.sum("dropouts") / F.sum("students")).alias("chance"))
+    expected = F.col("students") * F.col("chance")
+    return (
+        cells.join(broadcast_if_small(checkpointed(chances)), "peers")
+        .groupBy("school_id")
+        .agg(
+            F.sum("students").alias("total_count"),
+            F.sum("dropouts").alias("dropout_count"),
+            F.sum(expected).alias("expected_dropouts"),
+            F.sqrt(F.sum(expected * (1 - F.col("chance")))).alias("expected_stddev"),
+        )
+        .withColumn("dropout_ratio", ratio("dropout_count", "expected_dropouts"))
+    )
+
+
 def school_grade_boxes(students: DataFrame) -> DataFrame:
     """Exact box plots of three grades per school and outcome."""
     known = filter_class(students, "target", *OUTCOMES)
@@ -56,7 +85,7 @@ def cohort_dropout_trend(students: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("total_count"),
             F.count_if(dropped_out()).alias("dropouts"),
-            F.avg(finite("unemployment_rate")).alias("mean_unemployment"),
+            overflow_safe(F.avg, finite("unemployment_rate")).alias("mean_unemployment"),
         )
     )
     all_schools = cohorts.groupBy("cohort_year").agg(

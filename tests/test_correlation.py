@@ -32,12 +32,13 @@ def correlation(spark, rows, nulls):
 def test_block_moments_match_two_passes_over_each_pair(values):
     with np.errstate(over="ignore", invalid="ignore"):
         found = comoments.pair_moments(values).T
-    for (count, mean1, _, squares1, squares2, cross), pair in zip(found, combinations(values, 2)):
+    for moments, pair in zip(found, combinations(values, 2)):
+        count, mean1, _, squares1, squares2, cross, unit1, _ = moments
         x, y = np.array(pair)[:, np.isfinite(pair).all(axis=0)]
         assert count == len(x)
         if not count:
             continue
-        assert mean1 == pytest.approx(x.mean())
+        assert mean1 * unit1 == pytest.approx(x.mean())
         assert (squares1 == 0, squares2 == 0) == (np.ptp(x) == 0, np.ptp(y) == 0)
         if squares1 and squares2:
             assert cross / math.sqrt(squares1 * squares2) == pytest.approx(np.corrcoef(x, y)[0, 1])
