@@ -5,21 +5,23 @@ exact operators here count each distinct value instead and read the wanted ranks
 total of those counts, which is spread over many tasks when a group is large.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tassel.functions.columns import as_column, as_columns, name_at
 from tassel.functions.numbers import finite
+from tassel.operators.levels import Mergeable, aggregate_in_levels
 from tassel.operators.ordering import with_running_total
 from tassel.operators.partitioning import MAX_GROUP_ROWS, split_large_groups
 from tassel.operators.tables import project, stack_numbers
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-# The share of a column's values by which the rank of a sketched quantile may be off.
-SKETCH_ERROR = 0.0002
+# The share of a column's values by which the rank of a sketched quantile may be off. A KLL sketch
+# of size k keeps to 2.3 / k ** 0.97 in 99 of 100 cases, and to three times that all but always.
+SKETCH_ERROR = 0.00033
 
 
 def five_number_summary(
@@ -60,7 +62,7 @@ def five_number_summary_of_many(
     Groups that are known to be small go straight to Spark's ``percentile`` instead.
     """
     groups = split_large_groups(project(df, [*keys, *measures]), keys, max_group_rows)
-    small = _box_figures(groups.small.repartition(*as_columns(keys)), keys, measures, F.percentile)
+    small = _box_figures(groups.small.repartition(*as_columns(keys)), keys, measures)
     if groups.large is None:
         return small
     return small.unionByName(five_number_summary(groups.large, keys, measures, max_group_rows))
@@ -73,8 +75,9 @@ def sketched_five_number_summary(
 
     Each quartile is one of the group's values. Groups without finite values have no row.
     """
-    summary = _box_figures(df, keys, measures, partial(_sketch, error=error))
-    return summary.where(F.col("value_count") > 0).drop("total_count")
+    boxes = _sketched(df, keys, measures, list(QUARTILES.values()), error)
+    quartiles = [F.col("cuts")[index].alias(name) for index, name in enumerate(QUARTILES)]
+    return boxes.select(*as_columns(keys), "measure", "value_count", "min", *quartiles, "max")
 
 
 def quantile_cuts(
@@ -87,9 +90,9 @@ def quantile_cuts(
     """
     steps = range(1, buckets)
     if error:
-        shares = [step / buckets for step in steps]
-        sketches = [_sketch(finite(name).cast("double"), shares, error) for name in columns]
-        return {name: cuts or [] for name, cuts in zip(columns, df.agg(*sketches).first())}
+        sketched = _sketched(df, [], columns, [step / buckets for step in steps], error)
+        found = dict(sketched.select("measure", "cuts").collect())
+        return {name: found.get(name, []) for name in columns}
     values = _ranked_values(df, [], columns, MAX_GROUP_ROWS)
     reached = F.col("running_total") * buckets
     cuts = F.array(*[_first_value(reached >= F.col("group_total") * step) for step in steps])
@@ -105,20 +108,15 @@ def bucket_edges(
     return {name: sorted(set(values)) for name, values in cuts.items()}
 
 
-def _box_figures(
-    df: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    quartiles_of: Callable[[Column, list[float]], Column],
-) -> DataFrame:
-    """The columns of ``five_number_summary``, given an aggregate that finds several quantiles.
+def _box_figures(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The columns of ``five_number_summary`` from Spark's own exact percentiles.
 
     Such aggregates run outside generated code, where one wide row is cheaper than stacked ones.
     """
 
     def figures(name: str) -> Column:
         value = as_column(name)
-        quartiles = quartiles_of(value, list(QUARTILES.values()))
+        quartiles = F.percentile(value, list(QUARTILES.values()))
         return F.struct(
             F.lit(name).alias("measure"),
             F.count("*").alias("total_count"),
@@ -158,5 +156,29 @@ def _interpolated(share: float) -> Column:
     return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
 
 
-def _sketch(value: Column, shares: list[float], error: float) -> Column:
-    return F.percentile_approx(value, shares, round(1 / error))
+def _sketched(
+    df: DataFrame, keys: Sequence[str], measures: Sequence[str], shares: list[float], error: float
+) -> DataFrame:
+    """Per group and ``measure`` with values: their count, extremes, and ``cuts`` at the shares."""
+    size = math.ceil((2.3 / error) ** (1 / 0.97))
+    states, figures = {}, []
+    for number, name in enumerate(measures):
+        value = as_column(name)
+        own = {
+            "value_count": Mergeable(F.count(value), F.sum),
+            "min": Mergeable(F.min(value), F.min),
+            "max": Mergeable(F.max(value), F.max),
+            "sketch": Mergeable(
+                F.kll_sketch_agg_double(value, size), lambda it: F.kll_merge_agg_double(it, size)
+            ),
+        }
+        states |= {f"_{figure}{number}": state for figure, state in own.items()}
+        fields = [F.col(f"_{figure}{number}").alias(figure) for figure in own]
+        figures.append(F.struct(F.lit(name).alias("measure"), *fields))
+    values = df.withColumns({name: finite(name).cast("double") for name in measures})
+    return (
+        aggregate_in_levels(values, keys, states)
+        .select(*as_columns(keys), F.inline(F.array(*figures)))
+        .where(F.col("value_count") > 0)
+        .withColumn("cuts", F.kll_sketch_get_quantile_double("sketch", F.lit(shares)))
+    )

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tassel.functions.columns import constant_array, name_at
-from tassel.functions.numbers import bucket_number, finite
+from tassel.functions.numbers import bucket_number, finite, overflow_safe
+from tassel.operators.levels import Mergeable, aggregate_in_levels
 from tassel.operators.ordering import with_rank
 from tassel.operators.quantiles import SKETCH_ERROR, bucket_edges, quantile_cuts
 from tassel.operators.summaries import distinct_values, one_row_per_column
@@ -29,8 +30,8 @@ def numeric_column_profile(students: DataFrame) -> DataFrame:
         "zeros": F.count_if(value == 0),
         "min": F.min(value),
         "max": F.max(value),
-        "mean": F.avg(value),
-        "stddev": F.when(is_constant, 0.0).otherwise(F.stddev_samp(value)),
+        "mean": overflow_safe(F.avg, value),
+        "stddev": F.when(is_constant, 0.0).otherwise(overflow_safe(F.stddev_samp, value)),
     }
     summary = (
         stack_numbers(numeric, numeric.columns)
@@ -53,18 +54,20 @@ def distinct_counts_approx(students: DataFrame) -> DataFrame:
         return F.when(value.isNotNull(), F.xxhash64(value)).alias(name)
 
     def figures(name: str) -> Column:
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS))
+        count = F.coalesce(f"{name}_count", F.lit(0))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.least(estimate, F.count(name)).alias("distinct_estimate"),
+            count.alias("value_count"),
+            F.least(F.hll_sketch_estimate(name), count).alias("distinct_estimate"),
         )
 
-    return (
-        students.select(*[hashed(name, kind) for name, kind in students.dtypes])
-        .agg(F.array(*map(figures, students.columns)).alias("columns"))
-        .select(F.inline("columns"))
-    )
+    states = {}
+    for name in students.columns:
+        states[name] = Mergeable(F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS), F.hll_union_agg)
+        states[f"{name}_count"] = Mergeable(F.count(name), F.sum)
+    hashes = students.select(*[hashed(name, kind) for name, kind in students.dtypes])
+    merged = aggregate_in_levels(hashes, [], states)
+    return merged.select(F.inline(F.array(*map(figures, students.columns))))
 
 
 def distinct_category_values(students: DataFrame) -> DataFrame:

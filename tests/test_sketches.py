@@ -1,12 +1,18 @@
 """Approximate queries keep their error bounds, checked against sorted and counted values."""
 
 import math
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tassel.operators import levels
+from tassel.operators.quantiles import sketched_five_number_summary
+from tassel.plans.profiles import distinct_counts_approx
 from tassel.queries import exploration
 from tassel.schema import CONTINUOUS_MEASURES, FEATURES, STUDENT_TYPES
+from tests.support.plans import plan_of
 from tests.support.tables import read_rows
 
 
@@ -63,3 +69,25 @@ def test_quintile_edges(spark, data_dir):
         values = usable(students, feature)
         assert (value_count, values_below) == (len(values), sum(value < edge for value in values))
         assert_near_quantile(edge, values, edge_no / 5)
+
+
+def test_hundreds_of_tasks_merge_in_levels_within_the_bounds(spark, monkeypatch):
+    monkeypatch.setattr(levels, "FAN_IN", 7)
+    rows = 3_000_000
+    table = spark.range(0, rows, numPartitions=300).selectExpr(f"double(id * 7919 % {rows}) AS x")
+    boxes, counts = sketched_five_number_summary(table, [], ["x"]), distinct_counts_approx(table)
+    for result in (boxes, counts):
+        assert re.findall(r"Exchange (\w+)", plan_of(result)) == [
+            "SinglePartition",
+            *["hashpartitioning"] * 2,
+        ]
+    quartiles = [quarter * rows / 4 for quarter in range(5)]
+    assert boxes.first()[1:] == pytest.approx([rows, *quartiles], abs=0.001 * rows)
+    assert counts.first().distinct_estimate == pytest.approx(rows, rel=0.03)
+
+
+def test_no_reducer_merges_more_states_than_the_fan_in(spark, monkeypatch):
+    monkeypatch.setattr(levels, "FAN_IN", 5)
+    widest = levels.Mergeable(F.count("*"), lambda most: F.greatest(F.max(most), F.count("*")))
+    one_row_per_task = spark.range(0, 125, numPartitions=125)
+    assert levels.aggregate_in_levels(one_row_per_task, [], {"widest": widest}).first() == (5,)
