@@ -1,9 +1,10 @@
-"""A self-contained model for scoring requests: trained in one job, applied in another."""
+"""Self-contained models for scoring requests: trained in one job, applied in another."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tassel.models.classifiers import fit_naive_bayes, load_model, save_model, score_binary
 from tassel.plans.graduation import graduation_examples, training_rows
+from tassel.plans.outcomes import outcome_chances
 from tassel.plans.scoring import scorable_requests
 from tassel.schema import FEATURES
 from tassel.sources.sinks import write_table
@@ -30,3 +31,11 @@ def run_request_scoring(
     return write_table(
         scores.select("request_id", "probability", "prediction"), f"{output_path}/scores"
     )
+
+
+def run_outcome_scoring(
+    spark: SparkSession, input_path: str, output_path: str, model_path: str
+) -> DataFrame:
+    """Give each request its three chances from a saved model of all outcomes, into ``scores``."""
+    scores = outcome_chances(load_model(model_path), read_as(spark, input_path, "score_requests"))
+    return write_table(scores, f"{output_path}/scores")

@@ -77,14 +77,12 @@ def fit_random_forest(
     seed: int = SEED,
     classes: int = 2,
     features_per_node: str = "sqrt",
-    preparation: Sequence[Transformer] = (),
 ) -> PipelineModel:
-    """Gini trees on bootstrap resamples, behind the ``preparation`` stages if there are any."""
+    """Gini trees on bootstrap resamples."""
     classifier = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy=features_per_node
     )
-    stages = [*preparation, feature_assembler(features), classifier]
-    return fit_pipeline(with_classes(train, classes), stages)
+    return fit_pipeline(with_classes(train, classes), [feature_assembler(features), classifier])
 
 
 def fit_naive_bayes(
@@ -129,6 +127,8 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def score_binary(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add the ``probability`` of label 1, and a ``prediction`` of 1 where it exceeds a half."""
+    if (classes := model.stages[-1].numClasses) > 2:
+        raise ValueError(f"The model has {classes} classes, so it gives no single probability")
     scored = score(model, df).withColumn("probability", F.col("probability")[1])
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
 

@@ -5,12 +5,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tassel.functions.columns import as_column, constant_array
 from tassel.functions.numbers import all_finite, finite, row_sum, sigmoid
-from tassel.models.portable import model_rows
+from tassel.models.portable import rows_if_small, with_each_model
 from tassel.runtime import small_table
 from tassel.schema import ddl
 from tassel.sources.tables import TABLE_TYPES
@@ -44,8 +44,8 @@ def with_margins(df: DataFrame, terms: DataFrame, features: Sequence[str]) -> Da
     """One row per row and model, with ``model_name`` and the log-odds ``margin``.
 
     Absent and non-finite coefficients count as 0, and terms other than the features and the
-    intercept are ignored. The margin is null unless all features are finite. The models are
-    part of the plan, so the rows are scored where they lie, without a join.
+    intercept are ignored. The margin is null unless all features are finite. Unless there are
+    very many, the models are part of the plan, so the rows are scored where they lie.
     """
     inputs = [F.lit(1.0), *map(as_column, features)]
     factors = [(F.col("_weights")[index], value) for index, value in enumerate(inputs)]
@@ -55,7 +55,7 @@ def with_margins(df: DataFrame, terms: DataFrame, features: Sequence[str]) -> Da
     scaled_down = row_sum((weight / scale) * (value / scale) for weight, value in factors)
     margin = F.coalesce(finite(margin), scaled_down * scale * scale)
     return (
-        df.select("*", F.inline(_model_weights(terms, features)))
+        _with_weights(df, terms, features)
         .withColumn("margin", F.when(all_finite(features), margin))
         .drop("_weights")
     )
@@ -67,14 +67,22 @@ def score_with_coefficients(df: DataFrame, terms: DataFrame, features: Sequence[
     return with_margins(df, terms, features).withColumns(results).drop("margin")
 
 
-def _model_weights(terms: DataFrame, features: Sequence[str]) -> Column:
-    """A constant array of all models, each with its intercept and then a weight per feature."""
+def _with_weights(df: DataFrame, terms: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Every row once per model, with its intercept and then a weight per feature."""
+    terms = terms.withColumn("coefficient", finite("coefficient"))
+    wanted = (INTERCEPT, *features)
+    rows = rows_if_small(terms)
+    if rows is None:
+        stated = [F.max(F.when(F.col("term") == term, F.col("coefficient"))) for term in wanted]
+        weights = F.array(*[F.coalesce(weight, F.lit(0.0)) for weight in stated])
+        return with_each_model(df, terms.groupBy("model_name").agg(weights.alias("_weights")))
+
     models = defaultdict(dict)
-    for row in model_rows(terms.withColumn("coefficient", finite("coefficient"))):
+    for row in rows:
         models[row.model_name][row.term] = row.coefficient
-    wanted = (INTERCEPT, *features)
     entries = [
         {"model_name": name, "_weights": [stated.get(term) or 0.0 for term in wanted]}
         for name, stated in models.items()
     ]
-    return constant_array(entries, "struct<model_name string, _weights array<double>>")
+    constants = constant_array(entries, "struct<model_name string, _weights array<double>>")
+    return df.select("*", F.inline(constants))

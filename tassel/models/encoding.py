@@ -1,58 +1,58 @@
-"""Pipeline stages that let trees learn from category codes and incomplete rows."""
+"""Columns that let trees learn from category codes and incomplete rows."""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import Bucketizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tassel.operators.ordering import top_k
+from tassel.functions.numbers import finite, row_sum
+from tassel.operators.partitioning import broadcast_if_small
 from tassel.operators.tables import stack_columns
+from tassel.runtime import checkpointed
 
-# With one more category for all other codes, this fills the 32 bins of an MLlib tree.
-COMMON_CODES = 31
+# A code's shares are taken as if it had so many more rows, with the shares of all rows.
+SMOOTHING_ROWS = 10
 
 
-def encoded_name(column: str) -> str:
-    """The name under which ``tree_encoding`` hands a column to the classifier."""
-    return f"{column}_encoded"
+def with_filled_numbers(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Numbers that are missing or not finite become 0, as a semester without a pass is graded."""
+    return df.withColumns({name: F.coalesce(finite(name), F.lit(0)) for name in numbers})
 
 
-def common_codes(train: DataFrame, columns: Sequence[str]) -> dict[str, list[int]]:
-    """The most frequent codes of each column, the commonest first; one row is not enough."""
-    counts = stack_columns(train, columns).dropna().groupBy("column_no", "value").count()
-    counts = counts.where(F.col("count") > 1)
-    ranked = top_k(counts, ["column_no"], [F.desc("count"), "value"], COMMON_CODES).collect()
-    codes = {name: [] for name in columns}
-    for row in sorted(ranked, key=lambda row: row["rank"]):
-        codes[columns[row["column_no"]]].append(row["value"])
-    return codes
+class CodeShares:
+    """The smoothed share of each class among the training rows of every code, as a table.
 
-
-def tree_encoding(
-    train: DataFrame, numbers: Sequence[str], categories: Sequence[str]
-) -> list[Transformer]:
-    """Stages, learned from ``train`` alone, that give every row a value in every column.
-
-    A number that is missing or not finite becomes 0, as the grade of a semester without a
-    passed unit is. Common integer codes become unordered categories; rare, unseen and missing
-    ones share category 0, so the model's size does not depend on how many codes there are.
+    Trees split on these shares in place of the codes. That needs no order among the codes, and
+    every code seen in training counts, however many there are. A missing code is one like any
+    other, and an unseen one gets the shares of all training rows.
     """
-    codes = common_codes(train, categories)
-    filled = [
-        f"if(abs(double({name})) < double('Infinity'), {name}, 0) AS {encoded_name(name)}"
-        for name in numbers
-    ]
-    ranks = [
-        f"coalesce(array_position(array({', '.join(map(str, known))}), {name}), 0) AS {name}_rank"
-        for name, known in codes.items()
-    ]
-    # Bucketizer leaves the ranks as they are and marks them as nominal for the trees.
-    nominal = Bucketizer(
-        splitsArray=[list(range(max(len(known), 1) + 2)) for known in codes.values()],
-        inputCols=[f"{name}_rank" for name in codes],
-        outputCols=[encoded_name(name) for name in codes],
-    )
-    statement = f"SELECT *, {', '.join(filled + ranks)} FROM __THIS__"
-    return [SQLTransformer(statement=statement), nominal]
+
+    def __init__(self, train: DataFrame, columns: Sequence[str], classes: int):
+        self._columns, self._classes = columns, range(classes)
+        counts = [F.count_if(F.col("label") == label) for label in self._classes]
+        totals = train.agg(*counts).first()
+        self._overall = [total / max(sum(totals), 1) for total in totals]
+        shares = [
+            (count + SMOOTHING_ROWS * overall) / (row_sum(counts) + SMOOTHING_ROWS)
+            for count, overall in zip(counts, self._overall)
+        ]
+        codes = stack_columns(train, columns, ["label"]).groupBy("column_no", "value")
+        table = codes.agg(*[share.alias(f"_share{no}") for no, share in enumerate(shares)])
+        self._table = broadcast_if_small(checkpointed(table))
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that ``apply`` adds."""
+        return [f"{name}_share{label}" for name in self._columns for label in self._classes]
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add the shares of each row's codes."""
+        for column_no, name in enumerate(self._columns):
+            own = self._table.where(F.col("column_no") == column_no)
+            shares = {
+                f"{name}_share{label}": F.coalesce(f"_share{label}", F.lit(overall))
+                for label, overall in enumerate(self._overall)
+            }
+            df = df.join(own, F.col(name).eqNullSafe(F.col("value")), "left")
+            df = df.withColumns(shares).drop(*own.columns)
+        return df

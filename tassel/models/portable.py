@@ -1,13 +1,26 @@
-"""Reading tables that describe models, whose size does not depend on the data they score."""
+"""Bringing tables that describe models together with the rows that they score.
+
+A small table becomes a constant of the plan. A larger one is joined, with the same results.
+"""
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tassel.operators.ordering import sorted_with_position
+from tassel.operators.partitioning import broadcast_if_small
+
+MAX_CONSTANT_ROWS = 200_000
+
 
-MAX_MODEL_ROWS = 200_000
+def rows_if_small(table: DataFrame) -> list[Row] | None:
+    """All rows of a model table if they are few enough to become constants, else None."""
+    rows = table.take(MAX_CONSTANT_ROWS + 1)
+    return rows if len(rows) <= MAX_CONSTANT_ROWS else None
 
 
-def model_rows(table: DataFrame) -> list[Row]:
-    """All rows of a model table, after making sure that it is small enough to send to tasks."""
-    rows = table.take(MAX_MODEL_ROWS + 1)
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"The models exceed {MAX_MODEL_ROWS} rows; score with fewer at a time")
-    return rows
+def with_each_model(df: DataFrame, models: DataFrame) -> DataFrame:
+    """Every row once per row of ``models``, by an equi-join on the models' numbers."""
+    numbered = sorted_with_position(models, ["model_name"]).withColumnRenamed("position", "_model")
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(max(numbered.count(), 1))))
+    paired = df.withColumn("_model", numbers).join(broadcast_if_small(numbered), "_model")
+    return paired.drop("_model")

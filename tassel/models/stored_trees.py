@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tassel.functions.columns import constant_array, double_array
 from tassel.functions.numbers import finite
-from tassel.models.portable import model_rows
+from tassel.models.portable import rows_if_small, with_each_model
+from tassel.operators.partitioning import broadcast_if_small
 
 
 class _Routes:
@@ -40,38 +41,62 @@ class _Routes:
 
 
 def score_with_trees(
-    df: DataFrame, nodes: DataFrame, key: str, features: Sequence[str]
+    df: DataFrame, nodes: DataFrame, keys: Sequence[str], features: Sequence[str]
 ) -> DataFrame:
-    """``votes``, their mean ``probability`` and a ``prediction`` per unique key and model.
+    """``votes``, their mean ``probability`` and a ``prediction`` per unique ``keys`` and model.
 
     A walk starts at node 1 and goes from node n to 2n if the feature is at most the threshold,
     else to 2n + 1. A node without a feature votes its ``leaf_value``. A walk that meets a missing
     node, an unknown feature or an unusable number gives no vote. Features must be finite.
+    """
+    nodes = nodes.withColumns({name: finite(name) for name in ("threshold", "leaf_value")})
+    inputs = df.select(*keys, double_array(features).alias("values"))
+    rows = rows_if_small(nodes)
+    if rows is None:
+        walks = _walk_by_joins(inputs, nodes, features)
+    else:
+        walks = _walk_constants(inputs, rows, features)
+    return (
+        walks.groupBy(*keys, "model_name")
+        .agg(F.count("vote").cast("int").alias("votes"), F.avg("vote").alias("probability"))
+        .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+    )
+
+
+def _walk_constants(inputs: DataFrame, nodes: Sequence[Row], features: Sequence[str]) -> DataFrame:
+    """Each tree's ``vote``. All trees descend one level per projection, through constant arrays.
 
-    All trees descend one level per projection, by looking up constant arrays. The generated code
-    therefore grows with the depth of the trees, not with their number or size.
+    The generated code therefore grows with the depth of the trees, not with their number or size.
     """
     trees = defaultdict(dict)
-    usable = nodes.withColumns({name: finite(name) for name in ("threshold", "leaf_value")})
-    for row in model_rows(usable):
+    for row in nodes:
         trees[row.model_name, row.tree_no][row.node_no] = row
     routes = _Routes(features)
     roots = [{"model_name": name, "at": routes.add(trees[name, no])} for name, no in sorted(trees)]
 
     at = F.col("at")
-    walks = df.select(key, double_array(features).alias("values")).select(
-        "*", F.inline(constant_array(roots, "struct<model_name string, at int>"))
-    )
+    walks = inputs.select("*", F.inline(constant_array(roots, "struct<model_name string, at int>")))
     for _, splits in sorted(routes.levels.items()):
         feature_nos, thresholds, onward = zip(*splits)
         value = F.col("values")[constant_array(feature_nos, "int")[at]]
         side = (value > constant_array(thresholds, "double")[at]).cast("int")
         next_place = constant_array(onward, "array<int>")[at][side]
         walks = walks.withColumn("at", F.when(at < 0, at).otherwise(next_place))
-    vote = F.element_at(constant_array(routes.votes, "double"), -at)
-    return (
-        walks.select(key, "model_name", vote.alias("vote"))
-        .groupBy(key, "model_name")
-        .agg(F.count("vote").cast("int").alias("votes"), F.avg("vote").alias("probability"))
-        .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
-    )
+    return walks.withColumn("vote", F.element_at(constant_array(routes.votes, "double"), -at))
+
+
+def _walk_by_joins(inputs: DataFrame, nodes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each tree's ``vote``, by one join per level. A walk that has ended keeps its node."""
+    tree, node_no = ["model_name", "tree_no"], F.col("node_no")
+    feature_no = F.array_position(constant_array(features, "string"), F.col("feature")) - 1
+    side = (F.get("values", feature_no.cast("int")) > F.col("threshold")).cast("int")
+    step = {
+        "vote": F.coalesce("vote", F.when(F.col("feature").isNull(), F.col("leaf_value"))),
+        "node_no": F.coalesce(2 * node_no + side, node_no),
+    }
+    start = {"vote": F.lit(None).cast("double"), "node_no": F.lit(1).cast("bigint")}
+    walks = with_each_model(inputs, nodes.select(tree).distinct()).withColumns(start)
+    for level in range(max(nodes.agg(F.max(node_no)).first()[0], 0).bit_length()):
+        own = broadcast_if_small(nodes.where(node_no.between(2**level, 2 ** (level + 1) - 1)))
+        walks = walks.join(own, [*tree, "node_no"], "left").withColumns(step).select(walks.columns)
+    return walks

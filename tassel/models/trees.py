@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tassel.functions.columns import constant_array
 from tassel.functions.numbers import row_sum
-from tassel.models.portable import model_rows
 from tassel.runtime import scratch_folder, small_table
 from tassel.schema import ddl
 from tassel.sources.tables import TABLE_TYPES
@@ -55,7 +54,8 @@ class Node:
 def trees_of(spark: SparkSession, model: PipelineModel) -> list[Node]:
     """The root of each tree of a model whose features are all continuous.
 
-    PySpark has no accessor for nodes, so they are read from the classifier's saved form.
+    PySpark has no accessor for nodes, so they are read from the classifier's saved form. The
+    fitted model already lies in this process, and its settings bound its size.
     """
     *_, assembler, classifier = model.stages
     folder = scratch_folder(spark, "trees")
@@ -66,7 +66,7 @@ def trees_of(spark: SparkSession, model: PipelineModel) -> list[Node]:
     else:
         saved = saved.withColumn("treeID", F.lit(0))
     trees = defaultdict(dict)
-    for row in model_rows(saved):
+    for row in saved.toLocalIterator():
         trees[row.treeID][row.id] = row
     return [_subtree(trees[number], 0, assembler.getInputCols()) for number in sorted(trees)]
 

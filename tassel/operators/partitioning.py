@@ -19,6 +19,8 @@ MAX_SPREAD_FACTOR = 8
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
+_ARRANGED_ROWS = 1_000_000
+_LEAST_ARRANGED_PARTITIONS = 8
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -49,10 +51,20 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(min(cores, MAX_SPREAD_FACTOR * partitions), *as_columns(keys))
 
 
-def spread_for_reuse(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``spread`` for a table that is read many times: if it is shuffled, that happens once."""
-    shared = spread(df, keys)
-    return df if shared is df else checkpointed(shared)
+def arranged_by(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """Store about ``rows`` rows in partitions and an order that follow from their unique key.
+
+    Forests draw their samples by partition and position. Arranged like this, the same rows give
+    the same forest, whatever files they came in and however large the cluster is.
+    """
+    partitions = _LEAST_ARRANGED_PARTITIONS + rows // _ARRANGED_ROWS
+    return checkpointed(df.repartition(partitions, key).sortWithinPartitions(key))
+
+
+def stored_summary(df: DataFrame) -> DataFrame:
+    """Compute a summary once. If it fits a task, it can then be sorted without a shuffle."""
+    stored = checkpointed(df)
+    return stored.coalesce(1) if stored.count() <= MAX_GROUP_ROWS else stored
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from tassel.functions.numbers import all_finite, ratio
 from tassel.models import classifiers, trees
 from tassel.operators.chances import roc_auc
 from tassel.operators.metrics import with_binary_metrics
-from tassel.operators.partitioning import spread_for_reuse
+from tassel.operators.partitioning import arranged_by
 from tassel.operators.quantiles import bucket_edges
 from tassel.operators.tables import rename_columns
 from tassel.runtime import cached, checkpointed, run_together, small_table
@@ -79,7 +79,7 @@ CLASSIFIERS: dict[str, Callable[[DataFrame], PipelineModel]] = {
 def model_comparison(students: DataFrame) -> DataFrame:
     """Test metrics of the four classifiers, and of always guessing the commoner label."""
     label, prediction = F.col("label") == 1, F.col("prediction") == 1
-    with cached(_spread_examples(students).drop("student_id")) as examples:
+    with cached(_arranged_examples(students).drop("student_id")) as examples:
         share = training_rows(examples).agg(F.avg("label")).first()[0]
         scored = _held_out_scores(examples)
         commoner_label = F.lit(float(share > 0.5))
@@ -105,7 +105,7 @@ def model_ranking_quality(students: DataFrame) -> DataFrame:
     Accuracy judges a model at one threshold. Advisers who work down a list by risk need to know
     how well it orders students, at which a strongly penalised model can still be good.
     """
-    with cached(_spread_examples(students).drop("student_id")) as examples:
+    with cached(_arranged_examples(students).drop("student_id")) as examples:
         chances = [
             rows.select(
                 F.lit(name).alias("model"),
@@ -124,7 +124,7 @@ def forest_size_tuning(
 
     Only the largest forest is fitted. The others are parts of it, and one scan scores them all.
     """
-    examples = _spread_examples(students)
+    examples = _arranged_examples(students)
     forest = classifiers.fit_random_forest(
         training_rows(examples), FEATURES, trees=max(sizes), max_depth=max(depths)
     )
@@ -155,7 +155,7 @@ def tree_leaf_rules(students: DataFrame) -> DataFrame:
 
 def forest_feature_importance(students: DataFrame) -> DataFrame:
     """Each feature's share of the forest's total reduction in Gini impurity, largest first."""
-    forest = fit_forest(_spread_examples(students)).stages[-1]
+    forest = fit_forest(_arranged_examples(students)).stages[-1]
     shares = zip(FEATURES, forest.featureImportances.toArray().tolist())
     ranked = enumerate(sorted(shares, key=lambda item: -item[1]), start=1)
     rows = [(feature, share, rank) for rank, (feature, share) in ranked]
@@ -171,6 +171,6 @@ def _held_out_scores(examples: DataFrame) -> dict[str, DataFrame]:
     return {name: classifiers.score_binary(model, test) for name, model in zip(CLASSIFIERS, models)}
 
 
-def _spread_examples(students: DataFrame) -> DataFrame:
-    """Examples for forests, whose work per row is worth spreading even a small register."""
-    return spread_for_reuse(graduation_examples(students), ["student_id"])
+def _arranged_examples(students: DataFrame) -> DataFrame:
+    """Examples laid out so that a forest depends on nothing but the students."""
+    return arranged_by(graduation_examples(students), "student_id", students.count())

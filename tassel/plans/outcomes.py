@@ -10,9 +10,9 @@ from tassel.functions.labels import binary_label
 from tassel.functions.numbers import all_finite
 from tassel.models import classifiers
 from tassel.models.coefficients import coefficient_table, score_with_coefficients
-from tassel.models.encoding import encoded_name, tree_encoding
+from tassel.models.encoding import CodeShares, with_filled_numbers
 from tassel.operators.features import train_test_split
-from tassel.operators.partitioning import spread_for_reuse
+from tassel.operators.partitioning import arranged_by
 from tassel.operators.summaries import value_counts
 from tassel.operators.tables import drop_incomplete, filter_class
 from tassel.plans.logistic_studies import RIDGE_PENALTY
@@ -51,6 +51,27 @@ def fit_entry_softmax(examples: DataFrame) -> PipelineModel:
     return PipelineModel([indexer, *softmax.stages])
 
 
+def outcome_chances(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Each request's likeliest outcome and all three chances, under ``fit_entry_softmax``.
+
+    A request counts once, and needs only the entry features. An outcome that the model never saw
+    has chance 0.
+    """
+    indexer, *scoring = model.stages
+    if not isinstance(indexer, StringIndexerModel):
+        raise ValueError("The model does not name its outcomes; it is not a model of all three")
+    usable = requests.where(all_finite(ENTRY_FEATURES)).select("request_id", *ENTRY_FEATURES)
+    scored = classifiers.score(PipelineModel(scoring), usable.dropDuplicates(["request_id"]))
+    chances = F.col("probability")
+    by_outcome = {outcome: chances[label] for label, outcome in enumerate(indexer.labels)}
+    likeliest = F.array_position(chances, F.array_max(chances)) - 1
+    return scored.select(
+        *usable.columns,
+        name_at(likeliest, indexer.labels).alias("predicted_outcome"),
+        *[by_outcome.get(name, F.lit(0.0)).alias(f"p_{name.lower()}") for name in OUTCOMES],
+    )
+
+
 def enrolled_dropout_risk(students: DataFrame) -> DataFrame:
     """Each enrolled student's chance of dropping out, learned from dropouts and graduates.
 
@@ -78,17 +99,16 @@ def outcome_forest_all_features(students: DataFrame) -> DataFrame:
     Each node chooses among half of the columns. With the usual square root, most nodes would
     see none of the few columns that carry the signal.
     """
+    classes = len(OUTCOMES)
     label = F.array_position(constant_array(OUTCOMES, "string"), F.col("target")) - 1.0
     known = filter_class(students, "target", *OUTCOMES).select("student_id", "target", *MEASURES)
-    examples = spread_for_reuse(known, ["student_id"]).withColumn("label", label)
-    train, test = train_test_split(examples, key="student_id")
     numbers = [name for name in MEASURES if name not in UNORDERED_CODES]
+    examples = with_filled_numbers(known, numbers).withColumn("label", label)
+    shares = CodeShares(train_test_split(examples, key="student_id")[0], UNORDERED_CODES, classes)
+    encoded = arranged_by(shares.apply(examples), "student_id", students.count())
+    train, test = train_test_split(encoded, key="student_id")
     forest = classifiers.fit_random_forest(
-        train,
-        [encoded_name(name) for name in MEASURES],
-        classes=len(OUTCOMES),
-        features_per_node="0.5",
-        preparation=tree_encoding(train, numbers, UNORDERED_CODES),
+        train, [*numbers, *shares.features], classes=classes, features_per_node="0.5"
     )
     chances = F.col("probability")
     likeliest = F.array_position(chances, F.array_max(chances)) - 1

@@ -1,12 +1,16 @@
 """Applying exported models to scoring requests and to enrolled students."""
 
+from math import comb
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tassel.functions.numbers import all_finite
+from tassel.functions.columns import constant_array
+from tassel.functions.numbers import all_finite, without_rounding_noise
 from tassel.models.coefficients import score_with_coefficients, with_margins
 from tassel.models.stored_trees import score_with_trees
 from tassel.operators.ordering import top_k
+from tassel.operators.quantiles import quantile_cuts
 from tassel.operators.tables import filter_class
 from tassel.schema import ENROLLED, FEATURES
 
@@ -31,7 +35,39 @@ def logistic_request_scores(requests: DataFrame, terms: DataFrame) -> DataFrame:
 
 def tree_request_scores(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every complete request's chance of graduating under each stored tree or forest."""
-    return score_with_trees(scorable_requests(requests), nodes, "request_id", FEATURES)
+    return score_with_trees(scorable_requests(requests), nodes, ["request_id"], FEATURES)
+
+
+def tree_score_explanations(
+    requests: DataFrame, nodes: DataFrame, students: DataFrame
+) -> DataFrame:
+    """How far each feature moves a request's score away from that of the median student.
+
+    The effects are exact Shapley values: every request is scored with each subset of its features,
+    the others at their medians. All figures are null if one of those scores is.
+    """
+    medians = quantile_cuts(students, FEATURES, buckets=2)
+    subsets, subset = range(2 ** len(FEATURES)), F.col("subset")
+    mixed = {
+        name: F.when(F.getbit(subset, F.lit(bit)) == 1, F.col(name)).otherwise(sum(medians[name]))
+        for bit, name in enumerate(FEATURES)
+    }
+    variants = scorable_requests(requests).withColumn("subset", F.explode(F.lit(list(subsets))))
+    variants = variants.withColumns(mixed)
+    scores = score_with_trees(variants, nodes, ["request_id", "subset"], FEATURES)
+
+    value = F.col("probability")
+    figures = {
+        "baseline": F.max(F.when(subset == subsets[0], value)),
+        "probability": F.max(F.when(subset == subsets[-1], value)),
+    }
+    for bit, name in enumerate(FEATURES):
+        weights = constant_array([_shapley_weight(it, bit) for it in subsets], "double")
+        figures[f"{name}_effect"] = without_rounding_noise(F.sum(weights[subset] * value))
+    complete = F.lit(all(medians.values())) & (F.count(value) == len(subsets))
+    return scores.groupBy("request_id", "model_name").agg(
+        *[F.when(complete, figure).alias(name) for name, figure in figures.items()]
+    )
 
 
 def at_risk_students_by_school(
@@ -51,3 +87,10 @@ def at_risk_students_by_school(
         margins, ["school_id", "model_name"], ["margin", "student_id"], per_school, "risk_rank"
     )
     return lowest.select("model_name", "school_id", "risk_rank", "student_id", "margin")
+
+
+def _shapley_weight(subset: int, bit: int) -> float:
+    """The factor of a subset's score in the effect of the feature ``bit``."""
+    others = (subset & ~(1 << bit)).bit_count()
+    share = 1 / (len(FEATURES) * comb(len(FEATURES) - 1, others))
+    return share if subset >> bit & 1 else -share

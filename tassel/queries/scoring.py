@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tassel.jobs.request_model import run_request_model_training, run_request_scoring
+from tassel.jobs.request_model import (
+    run_outcome_scoring,
+    run_request_model_training,
+    run_request_scoring,
+)
+from tassel.jobs.training import run_softmax_training
 from tassel.plans import profiles, scoring
 from tassel.runtime import scratch_folder
 from tassel.sources.tables import read_students, read_table, table_path
@@ -20,6 +25,12 @@ def score_with_stored_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.tree_request_scores(requests, read_table(spark, data_dir, "model_nodes"))
 
 
+def request_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moves every stored tree's score away from the median student's."""
+    requests, nodes = (read_table(spark, data_dir, it) for it in ("score_requests", "model_nodes"))
+    return scoring.tree_score_explanations(requests, nodes, read_students(spark, data_dir))
+
+
 def at_risk_students_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's ten enrolled students who are least likely to graduate, per logistic model."""
     terms = read_table(spark, data_dir, "model_terms")
@@ -33,6 +44,14 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_request_scoring(spark, table_path(data_dir, "score_requests"), folder, model_path)
 
 
+def outcome_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's chances of all three outcomes, from a model that was saved and reloaded."""
+    folder = scratch_folder(spark, "outcome-model")
+    run_softmax_training(spark, table_path(data_dir, "student_lines"), folder)
+    requests = table_path(data_dir, "score_requests")
+    return run_outcome_scoring(spark, requests, folder, f"{folder}/model")
+
+
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the requests' features have moved away from those of the register."""
     requests = read_table(spark, data_dir, "score_requests")

@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tassel.functions.numbers import all_finite, is_finite
 from tassel.models.coefficients import score_with_coefficients
-from tassel.models.portable import model_rows
-from tassel.runtime import cached, small_table
+from tassel.runtime import cached, checkpointed
 from tassel.schema import FEATURES, ddl
 from tassel.sources.sinks import write_table
-from tassel.sources.tables import TABLE_TYPES, read_as, stream_as
+from tassel.sources.tables import read_as, stream_as
 from tassel.streaming.batches import batch_path, first_arrivals, start_stream
 
 ANSWER_TYPES = {
@@ -34,8 +33,7 @@ def start_request_scoring(
     The models are those at ``terms_path`` when the stream starts. A request may come again after
     any delay, so its id is remembered without a watermark.
     """
-    terms = read_as(spark, terms_path, "model_terms")
-    terms = small_table(spark, model_rows(terms), ddl(TABLE_TYPES["model_terms"]))
+    terms = checkpointed(read_as(spark, terms_path, "model_terms"))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as requests:

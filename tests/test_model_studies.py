@@ -178,6 +178,25 @@ def test_forest_of_all_features_ignores_the_order_of_codes(spark):
     assert all(row.prediction == row.target for row in shuffled)
 
 
+def test_forest_of_all_features_learns_from_rare_codes(spark):
+    # Of 91 codes, the first 31 are ten times as common and say nothing about the outcome.
+    codes = [*range(31)] * 10 + [*range(31, 91)]
+    rows = [
+        {"student_id": no, "mother_occupation": code}
+        | {"target": OUTCOMES[(code if code > 30 else no) % 3]}
+        for no, code in enumerate(codes * 33)
+    ]
+    found = outcomes.outcome_forest_all_features(table_of(spark, "students", rows)).collect()
+    rare = [row for row in found if rows[row.student_id]["mother_occupation"] > 30]
+    assert len(rare) > 300 and all(row.prediction == row.target for row in rare)
+
+
+def test_a_forest_does_not_depend_on_how_the_students_are_stored(spark, tiny_dir):
+    students = read_students(spark, tiny_dir)
+    one, other = map(graduation.forest_feature_importance, (students, students.repartition(9)))
+    assert_same_rows(one.collect(), other.collect())
+
+
 @pytest.mark.parametrize(
     "name",
     [

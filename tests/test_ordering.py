@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tassel.operators import ordering
 from tassel.operators.partitioning import (
+    arranged_by,
     broadcast_if_small,
     split_large_groups,
     spread,
-    spread_for_reuse,
 )
 from tassel.operators.quantiles import five_number_summary, five_number_summary_of_many
 from tassel.plans.changes import outcome_transitions
@@ -144,7 +144,10 @@ def test_only_inputs_that_leave_cores_idle_are_spread(spark):
     assert spread(wide, ["id"]) is wide
 
 
-def test_a_table_spread_for_reuse_is_not_shuffled_again(spark):
-    shared = spread_for_reuse(spark.range(0, 100, numPartitions=1), ["id"])
-    assert "Exchange" not in plan_of(shared)
-    assert (shared.rdd.getNumPartitions(), shared.count()) == (4, 100)
+def test_an_arranged_table_is_stored_and_does_not_depend_on_its_input_s_partitions(spark):
+    def layout(partitions):
+        arranged = arranged_by(spark.range(0, 100, numPartitions=partitions), "id", 100)
+        assert "Exchange" not in plan_of(arranged)
+        return arranged.select("id", F.monotonically_increasing_id()).collect()
+
+    assert layout(1) == layout(13) and len(layout(1)) == 100

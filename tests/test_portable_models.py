@@ -1,11 +1,14 @@
-"""Saved and exported models at the edges of what doubles can hold."""
+"""Saved and exported models of any size, and at the edges of what doubles can hold."""
 
 import pytest
 
 from tassel.models import portable
 from tassel.models.classifiers import fit_naive_bayes, load_model, save_model, score_binary
 from tassel.models.coefficients import score_with_coefficients, terms_table
+from tassel.models.stored_trees import score_with_trees
+from tassel.queries.catalog import all_queries
 from tassel.runtime import small_table
+from tests.support.compare import assert_matches_definition
 
 
 def test_products_that_overflow_both_ways_still_give_a_probability(spark):
@@ -16,11 +19,29 @@ def test_products_that_overflow_both_ways_still_give_a_probability(spark):
     assert scores.collect() == [(1.0, 1.0), (0.0, 0.0), (0.5, 0.0)]
 
 
-def test_a_model_table_is_measured_before_it_is_sent_to_tasks(spark, monkeypatch):
-    monkeypatch.setattr(portable, "MAX_MODEL_ROWS", 3)
-    assert len(portable.model_rows(spark.range(3))) == 3
-    with pytest.raises(ValueError, match="exceed 3 rows"):
-        portable.model_rows(spark.range(4))
+@pytest.mark.parametrize(
+    "name", ["score_with_coefficients", "score_with_stored_trees", "stream_request_scoring"]
+)
+def test_models_that_are_too_large_for_constants_score_alike(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(portable, "MAX_CONSTANT_ROWS", 3)
+    assert portable.rows_if_small(spark.range(4)) is None
+    assert_matches_definition(all_queries()[name](spark, awkward_dir), awkward_dir, name)
+
+
+def test_a_forest_of_over_two_hundred_thousand_nodes_scores(spark):
+    # Each tree of depth 10 bisects the whole numbers below 1024, and votes x / 1024.
+    numbers = spark.range(100 * 2047)
+    nodes = numbers.selectExpr("int(id / 2047) tree_no", "int(id % 2047 + 1) node_no")
+    nodes = nodes.selectExpr(
+        "*",
+        "'large' AS model_name",
+        "if(node_no < 1024, 'x', NULL) AS feature",
+        "(node_no + 0.5D) * pow(2, 11 - length(bin(node_no))) - 1024.5 AS threshold",
+        "node_no / 1024 - 1 AS leaf_value",
+    )
+    rows = small_table(spark, [(0,), (333,), (1023,)], "x int")
+    scores = score_with_trees(rows, nodes, ["x"], ["x"]).select("x", "votes", "probability")
+    assert sorted(scores.collect()) == [(x, 100, x / 1024) for x in (0, 333, 1023)]
 
 
 def test_both_zeros_share_a_bucket_in_a_reloaded_model(spark, tmp_path):

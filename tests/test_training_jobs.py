@@ -8,12 +8,14 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from tassel.jobs import training
 from tassel.jobs.load import load_student_files
+from tassel.jobs.request_model import run_outcome_scoring, run_request_scoring
 from tassel.models.classifiers import load_model, score, score_binary
 from tassel.models.coefficients import score_with_coefficients
 from tassel.models.stored_trees import score_with_trees
 from tassel.plans.graduation import CLASSIFIERS
 from tassel.plans.outcomes import ENTRY_FEATURES
 from tassel.plans.scoring import scorable_requests
+from tassel.queries.catalog import all_queries
 from tassel.schema import FEATURES, OUTCOMES
 from tassel.sources.tables import read_table, table_path
 from tests.support import brute_force
@@ -144,6 +146,30 @@ def test_softmax_is_close_to_the_exact_minimiser_and_keeps_its_labels(delivery,
     assert sorted(row.prediction for row in unlabelled.collect()) == sorted(found.prediction)
 
 
+def test_the_saved_softmax_gives_each_request_three_named_chances(spark, sample_dir):
+    found = all_queries()["outcome_scoring_job"](spark, sample_dir).toPandas()
+    records = brute_force.delivered(sample_dir)
+    train = complete(records[records.target.isin(OUTCOMES) & ~records.is_test], ENTRY_FEATURES)
+    x, asked = (matrix(rows, ENTRY_FEATURES) for rows in (train, found))
+    exact = brute_force.softmax(x, train.target.map(OUTCOMES.index), 0.01, asked)
+    chances = matrix(found, ["p_dropout", "p_enrolled", "p_graduate"])
+    requests = complete(read_table(spark, sample_dir, "score_requests").toPandas(), ENTRY_FEATURES)
+    assert sorted(found.request_id) == sorted(set(requests.request_id))
+    assert np.abs(chances - exact).max() < 0.005
+    assert (found.predicted_outcome.map(OUTCOMES.index) == chances.argmax(axis=1)).all()
+
+
+def test_each_scoring_job_refuses_the_other_kind_of_model(spark, tiny_dir, tmp_path):
+    lines = delivery_of(tmp_path / "in", [*OUTCOMES] * 20)
+    training.run_softmax_training(spark, lines, f"{tmp_path}/three")
+    training.run_graduation_training(spark, lines, f"{tmp_path}/two", "bayes")
+    requests, output = table_path(tiny_dir, "score_requests"), str(tmp_path)
+    with pytest.raises(ValueError, match="has 3 classes"):
+        run_request_scoring(spark, requests, output, f"{tmp_path}/three/model")
+    with pytest.raises(ValueError, match="does not name its outcomes"):
+        run_outcome_scoring(spark, requests, output, f"{tmp_path}/two/model")
+
+
 def test_exported_terms_alone_give_the_fitted_probabilities(
     spark, training_dir, runs, requests, tmp_path
 ):
