@@ -11,7 +11,7 @@ from tassel.operators.partitioning import spread
 from tassel.operators.summaries import value_counts
 from tassel.schema import RECORD_TYPES, ddl
 from tassel.sources import folders
-from tassel.sources.delimited import read_student_lines
+from tassel.sources.delimited import read_student_lines, stable_file_blocks
 from tassel.sources.lines import LINE_KEY, RECORD, is_malformed, parse_lines
 from tassel.sources.sinks import write_table
 
@@ -47,16 +47,22 @@ def load_student_files(
     ``lines/status=record`` is the typed table, and ``lines/status=malformed`` the quarantine with
     each line's file, text and reason. ``line_counts.json`` accounts for the whole input. A job
     that needs only some ``columns`` can leave the others unwritten; they are still validated.
+
+    Models split students by their id, so records of files without ids get one that follows from
+    the file's name within the delivery and the line's number.
     """
-    lines, layout = read_student_lines(spark, input_path)
-    parsed = parse_lines(spread(lines, LINE_KEY), layout)
-    filed = file_lines(parsed, f"{output_path}/lines", columns)
-    # This reads no column, and gives one row for each of the three statuses at most.
-    counts = dict.fromkeys((RECORD, MALFORMED, SKIPPED), 0)
-    counts.update(value_counts(filed, "status").collect())
-    folders.write_document(spark, f"{output_path}/line_counts.json", counts)
-    log.info("Loaded %s: %s", input_path, counts)
-    return Delivery(filed_records(filed), filed_quarantine(filed), counts)
+    with stable_file_blocks(spark):
+        parsed = _parsed(spark, input_path)
+        if "name" in parsed.columns:
+            stand_in = F.when(F.col("kind") == RECORD, F.xxhash64("name", "line_no"))
+            parsed = parsed.withColumn("student_id", F.coalesce("student_id", stand_in))
+        return _stored(parsed, output_path, columns)
+
+
+def load_text_files(spark: SparkSession, input_path: str, output_path: str) -> Delivery:
+    """``load_student_files`` with each record's file and line, and without stand-in ids."""
+    with stable_file_blocks(spark):
+        return _stored(_parsed(spark, input_path), output_path, [*LINE_KEY, *ALL_COLUMNS])
 
 
 def open_delivery(spark: SparkSession, path: str) -> Delivery:
@@ -75,10 +81,11 @@ def file_lines(parsed: DataFrame, path: str, columns: Sequence[str] = ALL_COLUMN
     malformed = is_malformed()
     status = F.when(F.col("kind") == RECORD, RECORD).when(malformed, MALFORMED).otherwise(SKIPPED)
     evidence = [
-        F.when(malformed, F.col(name).cast(kind)).alias(name)
+        F.when(malformed | F.lit(name in columns), F.col(name).cast(kind)).alias(name)
         for name, kind in QUARANTINE_TYPES.items()
     ]
-    filed = parsed.select(*columns, *evidence, status.alias("status"))
+    values = [name for name in columns if name not in QUARANTINE_TYPES]
+    filed = parsed.select(*values, *evidence, status.alias("status"))
     return write_table(filed, path, ["status"])
 
 
@@ -88,12 +95,25 @@ def read_filed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def filed_records(filed: DataFrame) -> DataFrame:
+def filed_records(filed: DataFrame, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
     """The typed student records among stored lines."""
-    columns = [name for name in filed.columns if name in RECORD_TYPES]
     return filed.where(F.col("status") == RECORD).select(*columns)
 
 
 def filed_quarantine(filed: DataFrame) -> DataFrame:
     """The malformed ones among stored lines."""
     return filed.where(F.col("status") == MALFORMED).select(*QUARANTINE_TYPES)
+
+
+def _parsed(spark: SparkSession, input_path: str) -> DataFrame:
+    return parse_lines(spread(read_student_lines(spark, input_path), LINE_KEY))
+
+
+def _stored(parsed: DataFrame, output_path: str, columns: Sequence[str]) -> Delivery:
+    filed = file_lines(parsed, f"{output_path}/lines", columns)
+    # This reads no column, and gives one row for each of the three statuses at most.
+    counts = dict.fromkeys((RECORD, MALFORMED, SKIPPED), 0)
+    counts.update(value_counts(filed, "status").collect())
+    folders.write_document(parsed.sparkSession, f"{output_path}/line_counts.json", counts)
+    log.info("Loaded into %s: %s", output_path, counts)
+    return Delivery(filed_records(filed, columns), filed_quarantine(filed), counts)

@@ -38,15 +38,17 @@ AUDITED_KINDS = {
 
 def student_files_audit(lines: DataFrame) -> DataFrame:
     """Per sending school: its files, its lines of each kind, and records that repeat an id."""
-    kind = F.col("kind")
-    students = F.count_distinct(F.when(kind == RECORD, F.col("student_id")))
+    kinds = [F.count_if(F.col("kind") == kind).alias(name) for name, kind in AUDITED_KINDS.items()]
+    by_student = parse_lines(spread(lines, LINE_KEY)).groupBy("school_id", "student_id").agg(*kinds)
+    repeats = by_student.withColumn("repeated_ids", F.greatest(F.col("records") - 1, F.lit(0)))
+    # Counting files needs no text, so it costs less on its own than as a second distinct count.
+    files = lines.select("school_id", "file_id").distinct()
     return (
-        parse_lines(spread(lines, LINE_KEY))
+        repeats.unionByName(files, allowMissingColumns=True)
         .groupBy("school_id")
         .agg(
-            F.count_distinct("file_id").alias("files"),
-            *[F.count_if(kind == counted).alias(name) for name, counted in AUDITED_KINDS.items()],
-            (F.count_if(kind == RECORD) - students).alias("repeated_ids"),
+            F.count("file_id").alias("files"),
+            *[F.sum(name).alias(name) for name in (*AUDITED_KINDS, "repeated_ids")],
         )
     )
 
@@ -75,7 +77,7 @@ def student_files_column_types(lines: DataFrame) -> DataFrame:
     )
     # The name is a key at first, because aggregating text would make Spark sort all cells.
     tallies = cells.groupBy("file_id", "position", "name").agg(
-        F.max(_narrowest_type(F.col("value"))).alias("type_no"), F.count("value").alias("values")
+        F.max(narrowest_type(F.col("value"))).alias("type_no"), F.count("value").alias("values")
     )
     return tallies.groupBy("file_id", "position").agg(
         F.max("name").alias("column_name"),
@@ -107,7 +109,7 @@ def feature_text_to_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _narrowest_type(value: Column) -> Column:
+def narrowest_type(value: Column) -> Column:
     """The index in FIELD_TYPES of the first type that a field fits; null for no field."""
     int_no, bigint_no, double_no, string_no = range(len(FIELD_TYPES))
     fits_int = value.try_cast("bigint").between(INT_MIN, INT_MAX)

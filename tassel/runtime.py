@@ -67,6 +67,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, as far as the session has not chosen its own."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of Python rows as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

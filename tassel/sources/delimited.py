@@ -1,16 +1,23 @@
 """Reading delimited text files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tassel.functions.columns import constant_array
 from tassel.operators.partitioning import broadcast_if_small
-from tassel.runtime import checkpointed
+from tassel.runtime import checkpointed, default_settings
 from tassel.schema import FEATURES
-from tassel.sources.lines import BYTE_ORDER_MARK, SEPARATOR, STANDARD_LAYOUT, Layout
+from tassel.sources import folders
+from tassel.sources.lines import SEPARATOR, STANDARD_LAYOUT, header_fields
 from tassel.sources.tables import read_as
 
-# The header names under which student files state each column.
+# The header names under which student files state each column, beside its own name.
 HEADER_COLUMNS = {
     "Student ID": "student_id",
     "Marital status": "marital_status",
@@ -37,7 +44,8 @@ HEADER_COLUMNS = {
     "GDP": "gdp",
     "Target": "target",
 }
-MAX_DISTINCT_HEADERS = 1000
+# A file in another layout than the standard one must name at least these.
+REQUIRED_COLUMNS = (*FEATURES, "target")
 
 
 def read_delimited(
@@ -50,29 +58,52 @@ def read_delimited(
     return spark.read.csv(path, schema=schema, sep=sep, header=True, inferSchema=schema is None)
 
 
-def read_student_lines(spark: SparkSession, path: str) -> tuple[DataFrame, Layout]:
-    """The lines of a delivery, each with its ``source`` file, and the layout of their fields.
+def read_student_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a delivery, each with its ``source`` file.
 
     ``path`` holds the text files themselves, or Parquet files with one row per delivered line.
+    Lines of text files also have the ``layout`` of their header and the file's ``name`` within
+    ``path``. Their ``file_id`` is that name if it is a number, and else a hash of it, so moving
+    the folder changes nothing. Read and use them within ``stable_file_blocks``.
     """
     if not _holds_parquet(spark, path):
-        return _number_lines(spark.read.text(path))
-    lines = read_as(spark, path, "student_lines")
-    return lines.withColumn("source", F.col("_metadata.file_path")), STANDARD_LAYOUT
+        return _text_lines(spark, path)
+    return read_as(spark, path, "student_lines").withColumn("source", F.col("_metadata.file_path"))
+
+
+@contextmanager
+def stable_file_blocks(spark: SparkSession) -> Iterator[None]:
+    """Have all scans in a block cut files alike, even if executors come and go in between."""
+    cores = spark.sparkContext.defaultParallelism
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": str(cores)}):
+        yield
 
 
-def layout_of(header: str) -> Layout:
-    """The layout that a header announces.
+def layout_of(header: Column) -> Column:
+    """The layout that a header announces, for ``parse_lines``; null for the standard one.
 
-    Fields are bound by name if the header names the outcome and the model features somewhere
-    else than the standard layout has them. Any other header stands for the standard layout.
+    Fields are taken by position only if every known name stands where the standard layout has
+    it. Otherwise they are bound by name, and a header that then lacks a required column or names
+    one twice has a ``fault``, which puts the file's lines in quarantine.
     """
-    names = header.removeprefix(BYTE_ORDER_MARK).split(SEPARATOR)
-    layout = tuple(HEADER_COLUMNS.get(name.strip('" \t')) for name in names)
-    agrees = len(layout) == len(STANDARD_LAYOUT) and all(
-        name in (None, standard) for name, standard in zip(layout, STANDARD_LAYOUT)
+    known = {name.lower(): column for name, column in HEADER_COLUMNS.items()}
+    known |= {column: column for column in STANDARD_LAYOUT}
+    columns = F.create_map(*map(F.lit, chain.from_iterable(known.items())))
+    names = F.transform(
+        header_fields(header),
+        lambda field: F.try_element_at(columns, F.lower(F.btrim(field, F.lit('" \t')))),
     )
-    return layout if {"target", *FEATURES} <= set(layout) and not agrees else STANDARD_LAYOUT
+    standard, stated = constant_array(STANDARD_LAYOUT, "string"), F.array_compact(names)
+    misplaced = F.array_contains(F.zip_with(names, standard, lambda own, due: own != due), True)
+    missing = F.array_except(constant_array(REQUIRED_COLUMNS, "string"), stated)
+    fault = F.when(
+        F.size(missing) > 0, F.concat(F.lit("the header lacks "), F.array_join(missing, ", "))
+    ).when(F.size(F.array_distinct(stated)) < F.size(stated), "the header names a column twice")
+    positions = F.transform(standard, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    by_name = misplaced | (fault.isNull() & (F.size(names) != len(STANDARD_LAYOUT)))
+    width = F.size(names).alias("width")
+    layout = F.struct(width, positions.alias("positions"), fault.alias("fault"))
+    return F.when(by_name, layout)
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
@@ -82,43 +113,56 @@ def _holds_parquet(spark: SparkSession, path: str) -> bool:
     return some_file is not None and some_file.path.endswith(".parquet")
 
 
-def _number_lines(files: DataFrame) -> tuple[DataFrame, Layout]:
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines within each file, while many tasks read the blocks of a large one.
 
-    Each task numbers its own rows, and the lines of a file's earlier blocks are added. How files
-    are cut into blocks can change with the number of executors, so the rows are stored first.
+    A task cannot read its block before it knows the file's header and the lines that precede the
+    block. A first scan therefore keeps one row per block; the text itself is never stored.
     """
-    rows = checkpointed(
-        files.select(
-            F.col("_metadata.file_path").alias("source"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line_text"),
-        )
+    block = ["source", "block", "block_bytes"]
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_length").alias("block_bytes"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line_text"),
+    )
+    blocks = rows.groupBy(block).agg(
+        F.count("*").alias("lines"),
+        F.min("row").alias("first_row"),
+        F.min_by("line_text", "row").alias("first_line"),
     )
-    blocks = checkpointed(
-        rows.groupBy("source", "block").agg(
-            F.count("*").alias("lines"),
-            F.min("row").alias("first_row"),
-            F.min_by("line_text", "row").alias("first_line"),
+    file = Window.partitionBy("source").orderBy("block")
+    name = F.regexp_replace("source", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{_depth(spark, path)}}}/", "")
+    number = F.regexp_extract(name, r"\A(-?[0-9]+)(\.[A-Za-z][^/]*)?\z", 1).try_cast("bigint")
+    index = checkpointed(
+        blocks.withColumn("header", F.first("first_line").over(file)).select(
+            *block,
+            "first_row",
+            "lines",
+            (F.sum("lines").over(file) - F.col("lines")).alias("lines_before"),
+            name.alias("name"),
+            F.coalesce(number, F.xxhash64(name)).alias("file_id"),
+            layout_of(F.col("header")).alias("layout"),
         )
     )
-    lines_through = F.sum("lines").over(Window.partitionBy("source").orderBy("block"))
-    shift = lines_through - F.col("lines") - F.col("first_row") + 1
-    shifts = broadcast_if_small(blocks.select("source", "block", shift.alias("shift")))
-    lines = rows.join(shifts, ["source", "block"]).select(
-        F.xxhash64("source").alias("file_id"),
-        (F.col("row") + F.col("shift")).alias("line_no"),
+    place = F.col("row") - F.col("first_row") + 1
+    line_no = F.when(place.between(1, F.col("lines")), F.col("lines_before") + place).otherwise(
+        F.raise_error(F.concat("source", F.lit(" was not cut alike by two scans")))
+    )
+    return rows.join(broadcast_if_small(index), block, "left").select(
+        "file_id",
+        line_no.alias("line_no"),
         F.lit(None).cast("bigint").alias("school_id"),
         "line_text",
         "source",
+        "name",
+        "layout",
     )
-    return lines, _common_layout(blocks.where(F.col("block") == 0).select("first_line"))
 
 
-def _common_layout(headers: DataFrame) -> Layout:
-    distinct = headers.distinct().take(MAX_DISTINCT_HEADERS + 1)
-    layouts = {layout_of(header) for (header,) in distinct}
-    if len(layouts) > 1 or len(distinct) > MAX_DISTINCT_HEADERS:
-        raise ValueError("The files do not share one layout; load each layout on its own")
-    return layouts.pop() if layouts else STANDARD_LAYOUT
+def _depth(spark: SparkSession, path: str) -> int:
+    """How many folders lead down to a delivery, which is a folder, a file or a pattern."""
+    absolute = re.sub(r"\A[^/]*(//[^/]*)?", "", folders.qualified(spark, path))
+    fixed, *pattern = re.split(r"[*?\[{]", absolute, maxsplit=1)
+    return fixed.count("/") - bool(pattern or folders.is_file(spark, path))

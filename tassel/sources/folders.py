@@ -20,12 +20,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
-def child_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names within a folder, or none if it does not exist."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
     store, location = _locate(spark, path)
-    if store.exists(location):
-        for status in store.listStatus(location):
-            yield status.getPath().getName()
+    return store.makeQualified(location).toString()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """All names within a folder, fetched from the JVM at once; none if it does not exist."""
+    store, location = _locate(spark, path)
+    if not store.exists(location) or not (statuses := store.listStatus(location)):
+        return []
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    # This gives "{parent/a,parent/b}". A name may hold a comma, but no slash.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    parent = children[0].toString().rpartition("/")[0]
+    return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 
 
 def content_size(spark: SparkSession, path: str) -> dict[str, int]:

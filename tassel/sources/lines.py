@@ -6,14 +6,12 @@ plain ASCII: no decimal commas, spaces, suffixes or hexadecimal digits. ``NaN``
 overflow are valid and read as null.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tassel.functions.columns import constant_array
 from tassel.functions.numbers import finite
-from tassel.schema import MEASURES, RECORD_TYPES, ddl
+from tassel.schema import RECORD_TYPES, ddl
 
 LINE_KEY = ("file_id", "line_no")
 SEPARATOR = ";"
@@ -28,10 +26,10 @@ WRONG_WIDTH = "wrong_width"
 BAD_VALUES = "bad_values"
 RECORD = "record"
 
-# The column that each field of a line holds; None for a field that is of no interest.
-Layout = Sequence[str | None]
+# The column that each field of a line holds, unless the file's header says otherwise.
 STANDARD_LAYOUT = tuple(RECORD_TYPES)
 
+_NUMBER_TYPES = {name: kind for name, kind in RECORD_TYPES.items() if name != "target"}
 _QUOTED_FIELD = r'(?<![^;])"([^;]*)"(?![^;])'
 # Spark also reads padding, suffixes, foreign digits, "Infinity" and a signed NaN as numbers. On
 # text that matches this pattern, it accepts exactly the numbers of the file format. That takes
@@ -49,37 +47,42 @@ def split_fields(text: Column) -> Column:
     return F.split(unquoted(text), SEPARATOR)
 
 
+def header_fields(text: Column) -> Column:
+    """The fields of a file's first line, less a byte order mark."""
+    return split_fields(F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", ""))
+
+
 def field_count(text: Column) -> Column:
     """How many fields a line has, without splitting it."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(SEPARATOR))) + 1
 
 
-def parse_lines(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind``, the ``reason`` if it is malformed, and the typed student columns.
 
-    The student columns are null unless the kind is RECORD. Works on streams as well. A layout
-    without ``student_id`` gets ids that are derived from file and line number.
+    The student columns are null unless the kind is RECORD. Works on streams as well. Lines may
+    carry a ``layout``: their ``width``, the ``positions`` of the standard columns from 0, or -1,
+    and a ``fault`` of the header. A layout without ``student_id`` gives records without one.
     """
-    types = {name: RECORD_TYPES[name] for name in layout if name not in (None, "target")}
-    student_id = F.col("_numbers.student_id") if "student_id" in types else F.xxhash64(*LINE_KEY)
-    is_record = F.isnotnull("_numbers") & F.isnull("_numbers.invalid") & student_id.isNotNull()
+    has_id = F.isnotnull("_numbers.student_id") | ~F.col("_needs_id")
+    is_record = F.isnotnull("_numbers") & F.isnull("_numbers.invalid") & has_id
     kind = (
         F.when(is_record, RECORD)
         .when(F.col("line_no") == 1, HEADER)
         .when(F.col("line_text") == "", BLANK)
-        .when(F.col("_width") != len(layout), WRONG_WIDTH)
+        .when(F.col("_width") != F.col("_expected"), WRONG_WIDTH)
         .otherwise(BAD_VALUES)
     )
+    target = F.nullif(F.substring_index("_text", SEPARATOR, -1), F.lit(""))
     return (
-        _decoded(lines, layout, types)
+        _decoded(_in_standard_order(lines))
         .withColumns({"kind": kind, "_record": F.when(is_record, F.col("_numbers"))})
         .select(
             *lines.columns,
             "kind",
-            _reason(layout, types).alias("reason"),
-            F.when(is_record, student_id).alias("student_id"),
-            *[_measure(name, types).alias(name) for name in MEASURES],
-            F.when(is_record, _target(layout)).alias("target"),
+            _reason().alias("reason"),
+            *[_number(name).alias(name) for name in _NUMBER_TYPES],
+            F.when(is_record, target).alias("target"),
         )
     )
 
@@ -94,61 +97,68 @@ def is_malformed() -> Column:
     return F.col("kind").isin(WRONG_WIDTH, BAD_VALUES)
 
 
-def _decoded(lines: DataFrame, layout: Layout, types: Mapping[str, str]) -> DataFrame:
-    """Add a line's unquoted ``_text``, its ``_width``, its ``_numerals`` and their ``_numbers``.
+def _in_standard_order(lines: DataFrame) -> DataFrame:
+    """Add a line's unquoted ``_text`` in the standard layout, its ``_width``, and what is due."""
+    text = F.col("_text")
+    lines = lines.withColumn("_text", unquoted(F.col("line_text")))
+    lines = lines.withColumn("_width", field_count(text))
+    due = {
+        "_expected": F.lit(len(STANDARD_LAYOUT)),
+        "_needs_id": F.lit(True),
+        "_fault": F.lit(None).cast("string"),
+    }
+    if "layout" not in lines.columns:
+        return lines.withColumns(due)
+
+    layout, has_layout = F.col("layout"), F.isnotnull("layout")
+    fields = [F.get("_fields", layout["positions"][no]) for no in range(len(STANDARD_LAYOUT))]
+    reordered = F.when(has_layout, F.array_join(F.array(*fields), SEPARATOR, "")).otherwise(text)
+    own = [layout["width"], layout["positions"][0] >= 0, layout["fault"]]
+    due = {name: F.coalesce(value, due[name]) for name, value in zip(due, own)}
+    split = lines.withColumn("_fields", F.when(has_layout, F.split(text, SEPARATOR)))
+    return split.withColumns(due | {"_text": reordered})
+
+
+def _decoded(lines: DataFrame) -> DataFrame:
+    """Add a line's ``_numerals`` and their ``_numbers``.
 
     ``_numbers`` is null, or has its member ``invalid`` set, if any of them cannot be read.
     """
-    text, width, numerals = F.col("_text"), F.col("_width"), F.col("_numerals")
-    readable = (F.col("line_no") != 1) & (width == len(layout)) & numerals.rlike(_NUMBER_ALPHABET)
+    numerals = F.col("_numerals")
+    fits = (F.col("line_no") != 1) & (F.col("_width") == F.col("_expected")) & F.isnull("_fault")
     options = {"sep": SEPARATOR, "columnNameOfCorruptRecord": "invalid"}
-    numbers = F.when(readable, F.from_csv(numerals, ddl({**types, "invalid": "string"}), options))
+    parsed = F.from_csv(numerals, ddl({**_NUMBER_TYPES, "invalid": "string"}), options)
+    numbers = F.when(fits & numerals.rlike(_NUMBER_ALPHABET), parsed)
     return (
-        lines.withColumn("_text", unquoted(F.col("line_text")))
-        .withColumns({"_width": field_count(text), "_numerals": _numerals(text, layout, types)})
+        lines.withColumn("_numerals", F.substring_index("_text", SEPARATOR, len(_NUMBER_TYPES)))
         # Filters are not pushed through a generator, so they cannot make Spark parse twice.
         .withColumn("_numbers", F.explode(F.array(numbers)))
     )
 
 
-def _numerals(text: Column, layout: Layout, types: Mapping[str, str]) -> Column:
-    """A line reduced to its numeric fields."""
-    if list(types) == list(layout[: len(types)]):
-        return F.substring_index(text, SEPARATOR, len(types))
-    fields = F.split(text, SEPARATOR)
-    return F.concat_ws(SEPARATOR, *[F.get(fields, layout.index(name)) for name in types])
-
-
-def _measure(name: str, types: Mapping[str, str]) -> Column:
-    if name not in types:
-        return F.lit(None).cast(RECORD_TYPES[name])
+def _number(name: str) -> Column:
     value = F.col(f"_record.{name}")
-    return finite(value) if types[name] == "double" else value
-
-
-def _target(layout: Layout) -> Column:
-    through_target = F.substring_index("_text", SEPARATOR, layout.index("target") + 1)
-    return F.nullif(F.substring_index(through_target, SEPARATOR, -1), F.lit(""))
+    return finite(value) if _NUMBER_TYPES[name] == "double" else value
 
 
-def _reason(layout: Layout, types: Mapping[str, str]) -> Column:
-    kind = F.col("kind")
-    miscounted = F.format_string(f"expected {len(layout)} fields, found %d", "_width")
-    fault = _first_fault(F.col("_numerals"), types)
-    return F.when(kind == WRONG_WIDTH, miscounted).when(kind == BAD_VALUES, fault)
+def _reason() -> Column:
+    miscounted = F.format_string("expected %d fields, found %d", "_expected", "_width")
+    unreadable = _first_fault(F.col("_numerals"))
+    own = F.when(F.col("kind") == WRONG_WIDTH, miscounted).otherwise(unreadable)
+    return F.when(is_malformed(), F.coalesce("_fault", own))
 
 
-def _first_fault(numerals: Column, types: Mapping[str, str]) -> Column:
+def _first_fault(numerals: Column) -> Column:
     """What is wrong with a line of the right width. Only malformed lines pay for this search."""
 
     def fault(field: Column, column: Column) -> Column:
         readable = F.lit(False)
-        for kind in sorted(set(types.values())):
+        for kind in sorted(set(_NUMBER_TYPES.values())):
             readable |= (column["kind"] == kind) & field.try_cast(kind).isNotNull()
         valid = (field == "") | (field.rlike(_NUMBER_ALPHABET) & readable)
         return F.when(~valid, F.concat_ws(" is not a valid ", column["name"], column["kind"]))
 
-    columns = [{"name": name, "kind": kind} for name, kind in types.items()]
+    columns = [{"name": name, "kind": kind} for name, kind in _NUMBER_TYPES.items()]
     declared = constant_array(columns, "struct<name string, kind string>")
     faults = F.array_compact(F.zip_with(F.split(numerals, SEPARATOR), declared, fault))
     return F.coalesce(F.get(faults, 0), F.lit("student_id is missing"))

@@ -4,13 +4,13 @@ After a stop, Spark runs the last micro-batch again under the same number. Every
 writes is therefore addressed by that number and replaces the earlier attempt.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tassel.runtime import default_settings
 from tassel.sources.sinks import write_table
 
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,7 +26,7 @@ def start_stream(
     """Look for new rows at every ``interval``, or without one, take what is there and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", f"{output_path}/checkpoint")
-    with _state_defaults(rows.sparkSession):
+    with default_settings(rows.sparkSession, _state_defaults(rows.sparkSession)):
         return writer.outputMode("update").trigger(**trigger).foreachBatch(handle_batch).start()
 
 
@@ -66,24 +66,15 @@ def add_to_totals(
     return write_table(increment, f"{path}/{batch_id % 2}")
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Choose where streams started in the block keep their state, unless the session already does.
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Where streams keep their state, unless the session says otherwise.
 
     Ids that are kept for ever outgrow any heap, so they go to RocksDB. The number of state
     partitions is fixed at the first start, when a cluster may not have all its executors yet.
     """
     context = spark.sparkContext
     floor = 1 if context.master.startswith("local") else _MIN_CLUSTER_STATE_PARTITIONS
-    defaults = {
+    return {
         "spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE,
         "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, floor)),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
