@@ -1,6 +1,6 @@
 """Publishing the tables behind the dashboard's thirteen charts as JSON."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -9,35 +9,35 @@ from pyspark.sql import functions as F
 
 from tassel.jobs.load import load_student_files
 from tassel.operators.tables import sort_by
-from tassel.plans import charts
+from tassel.plans.charts import all_charts
 from tassel.runtime import run_together
 from tassel.sources.sinks import write_json
 
 
 @dataclass(frozen=True)
 class Chart:
-    """How to compute a chart's table, whose first column is the category on its axis."""
+    """A chart's table, whose first column is the category on its axis."""
 
-    build: Callable[[DataFrame], DataFrame]
+    name: str
     headline: str
     size: str = "total_count"
 
 
 # The charts by their place on the dashboard.
 CHARTS = {
-    1: Chart(charts.outcome_distribution, "percentage", size="count"),
-    2: Chart(charts.dropout_by_admission_grade, "dropout_rate"),
-    3: Chart(charts.semester_grades_by_outcome, "median"),
-    4: Chart(charts.dropout_by_scholarship, "dropout_rate"),
-    5: Chart(charts.dropout_by_age, "dropout_rate"),
-    6: Chart(charts.dropout_by_mother_qualification, "dropout_rate"),
-    7: Chart(charts.dropout_by_father_qualification, "dropout_rate"),
-    8: Chart(charts.outcome_by_mother_occupation, "dropout_rate"),
-    9: Chart(charts.outcome_by_father_occupation, "dropout_rate"),
-    10: Chart(charts.average_grade_by_units, "average_grade"),
-    11: Chart(charts.unemployment_by_outcome, "median"),
-    12: Chart(charts.inflation_by_outcome, "median"),
-    13: Chart(charts.gdp_by_outcome, "median"),
+    1: Chart("outcome_distribution", "percentage", size="count"),
+    2: Chart("dropout_by_admission_grade", "dropout_rate"),
+    3: Chart("semester_grades_by_outcome", "median"),
+    4: Chart("dropout_by_scholarship", "dropout_rate"),
+    5: Chart("dropout_by_age", "dropout_rate"),
+    6: Chart("dropout_by_mother_qualification", "dropout_rate"),
+    7: Chart("dropout_by_father_qualification", "dropout_rate"),
+    8: Chart("outcome_by_mother_occupation", "dropout_rate"),
+    9: Chart("outcome_by_father_occupation", "dropout_rate"),
+    10: Chart("average_grade_by_units", "average_grade"),
+    11: Chart("unemployment_by_outcome", "median"),
+    12: Chart("inflation_by_outcome", "median"),
+    13: Chart("gdp_by_outcome", "median"),
 }
 
 
@@ -49,12 +49,12 @@ def run_dashboard_tables(spark: SparkSession, input_path: str, output_path: str)
 
 def publish_charts(students: DataFrame, path: str) -> dict[int, DataFrame]:
     """Write each table in key order to a folder like ``05_dropout_by_age``, and return them."""
+    tables = all_charts(students)
 
     def publish(number: int) -> DataFrame:
-        build = CHARTS[number].build
-        table = build(students)
+        table = tables[CHARTS[number].name]
         keys = [name for name in (table.columns[0], "measure") if name in table.columns]
-        return write_json(sort_by(table, keys), f"{path}/{number:02d}_{build.__name__}")
+        return write_json(sort_by(table, keys), f"{path}/{number:02d}_{CHARTS[number].name}")
 
     written = run_together(students.sparkSession, [partial(publish, number) for number in CHARTS])
     return dict(zip(CHARTS, written))

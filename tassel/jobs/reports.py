@@ -1,7 +1,7 @@
 """Publishing the six descriptive reports as JSON."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections import ChainMap
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +9,20 @@ from pyspark.sql import functions as F
 
 from tassel.jobs.load import load_student_files
 from tassel.plans import reports
+from tassel.plans.file_correlations import file_columns, file_correlations
 from tassel.runtime import run_together
+from tassel.sources.delimited import read_student_lines, stable_file_blocks
 from tassel.sources.sinks import write_json
 
 STACKED_TYPES = {"group_value": "double", "name1": "string", "name2": "string", "amount": "double"}
-
-
-@dataclass(frozen=True)
-class Report:
-    """How to compute a report, and which of its columns fill the STACKED_TYPES, in that order."""
-
-    build: Callable[[DataFrame], DataFrame]
-    stacked: tuple[str | None, ...]
-
-
+# Each report's columns that fill the STACKED_TYPES, in that order.
 REPORTS = {
-    "previous_grade": Report(
-        reports.previous_grade_distribution, ("previous_grade", None, None, "count")
-    ),
-    "gender": Report(reports.outcome_by_gender, ("gender", "target", None, "count")),
-    "correlation": Report(
-        reports.feature_correlations, (None, "feature1", "feature2", "correlation")
-    ),
-    "sem1_grade": Report(reports.sem1_grade_distribution, ("sem1_grade", None, None, "count")),
-    "marital_status": Report(
-        reports.outcome_by_marital_status, ("marital_status", "target", None, "count")
-    ),
-    "admission_vs_sem1": Report(
-        reports.admission_vs_sem1_grade, ("admission_grade", "target", None, "sem1_grade")
-    ),
+    "previous_grade": ("previous_grade", None, None, "count"),
+    "gender": ("gender", "target", None, "count"),
+    "correlation": (None, "feature1", "feature2", "correlation"),
+    "sem1_grade": ("sem1_grade", None, None, "count"),
+    "marital_status": ("marital_status", "target", None, "count"),
+    "admission_vs_sem1": ("admission_grade", "target", None, "sem1_grade"),
 }
 
 
@@ -47,14 +32,29 @@ def run_descriptive_reports(spark: SparkSession, input_path: str, output_path: s
     return stack_reports(publish_reports(delivery.records, f"{output_path}/reports"))
 
 
+def run_file_correlations(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Publish every file's own ``columns`` with their types, and its numeric ``correlations``."""
+    with stable_file_blocks(spark):
+        lines = read_student_lines(spark, input_path)
+        columns = write_json(file_columns(lines), f"{output_path}/columns")
+        return write_json(file_correlations(lines, columns), f"{output_path}/correlations")
+
+
 def publish_reports(students: DataFrame, path: str) -> dict[str, DataFrame]:
     """Write each report to the folder of its name, and return the reports as written."""
+    spark = students.sparkSession
 
-    def publish(name: str) -> DataFrame:
-        return write_json(REPORTS[name].build(students), f"{path}/{name}")
+    def publish(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        writes = [partial(write_json, table, f"{path}/{name}") for name, table in tables.items()]
+        return dict(zip(tables, run_together(spark, writes)))
 
-    written = run_together(students.sparkSession, [partial(publish, name) for name in REPORTS])
-    return dict(zip(REPORTS, written))
+    scans = [
+        lambda: publish(reports.count_reports(students)),
+        lambda: publish({"correlation": reports.feature_correlations(students)}),
+        lambda: publish({"admission_vs_sem1": reports.admission_vs_sem1_grade(students)}),
+    ]
+    written = ChainMap(*run_together(spark, scans))
+    return {name: written[name] for name in REPORTS}
 
 
 def stack_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,7 +63,7 @@ def stack_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
     def stack(name: str, table: DataFrame) -> DataFrame:
         columns = [
             (F.col(source) if source else F.lit(None)).cast(kind).alias(column)
-            for source, (column, kind) in zip(REPORTS[name].stacked, STACKED_TYPES.items())
+            for source, (column, kind) in zip(REPORTS[name], STACKED_TYPES.items())
         ]
         return table.select(F.lit(name).alias("report"), *columns)
 

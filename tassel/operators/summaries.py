@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tassel.functions.columns import ColumnOrName, as_column, as_columns, name_at
-from tassel.functions.numbers import finite, percent, row_sum
+from tassel.functions.numbers import finite, overflow_safe, percent, row_sum
 
 
 def grand_total(df: DataFrame, column: ColumnOrName) -> Column:
@@ -50,6 +50,11 @@ def rate_by(
     counts = df.groupBy(*as_columns(keys)).agg(
         F.count("*").alias("total_count"), F.count_if(event).alias(f"{name}_count")
     )
+    return with_rate(counts, name)
+
+
+def with_rate(counts: DataFrame, name: str = "dropout") -> DataFrame:
+    """Add ``<name>_rate``, the percentage that ``<name>_count`` is of ``total_count``."""
     return counts.withColumn(f"{name}_rate", percent(f"{name}_count", "total_count"))
 
 
@@ -75,11 +80,13 @@ def resolved_rate_by(
     resolved: Sequence[str],
 ) -> DataFrame:
     """``outcome_pivot`` with the rate of one class among the ``resolved`` classes only."""
-    return (
-        outcome_pivot(df, keys, outcome, classes)
-        .withColumn("resolved_count", row_sum(name.lower() for name in resolved))
-        .withColumn(f"{event.lower()}_rate", percent(event.lower(), "resolved_count"))
-    )
+    return with_resolved_rate(outcome_pivot(df, keys, outcome, classes), event, resolved)
+
+
+def with_resolved_rate(pivot: DataFrame, event: str, resolved: Sequence[str]) -> DataFrame:
+    """Add ``resolved_count`` to an ``outcome_pivot``, and the rate of ``event`` among those."""
+    counted = pivot.withColumn("resolved_count", row_sum(name.lower() for name in resolved))
+    return counted.withColumn(f"{event.lower()}_rate", percent(event.lower(), "resolved_count"))
 
 
 def mean_by(
@@ -87,7 +94,7 @@ def mean_by(
 ) -> DataFrame:
     """``total_count`` and the mean of the finite values per group; zeros count."""
     return df.groupBy(*as_columns(keys)).agg(
-        F.count("*").alias("total_count"), F.avg(finite(value)).alias(name)
+        F.count("*").alias("total_count"), overflow_safe(F.avg, finite(value)).alias(name)
     )
 
 

@@ -8,17 +8,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tassel.functions.labels import flag_label
-from tassel.functions.numbers import complement_count, complement_rate, integer_bin, row_share
+from tassel.functions.numbers import (
+    complement_count,
+    complement_rate,
+    finite,
+    integer_bin,
+    overflow_safe,
+    row_share,
+)
+from tassel.operators.partitioning import stored_summary
 from tassel.operators.quantiles import five_number_summary
 from tassel.operators.summaries import (
+    class_counts,
     class_share,
     mean_by,
     outcome_pivot,
     rate_by,
     resolved_rate_by,
+    with_percentage,
+    with_rate,
+    with_resolved_rate,
 )
-from tassel.operators.tables import sort_by
-from tassel.schema import DROPOUT, OUTCOMES, SETTLED_OUTCOMES
+from tassel.operators.tables import sort_by, stack_columns
+from tassel.runtime import run_together
+from tassel.schema import DROPOUT, OUTCOMES, PARENT_CODES, SETTLED_OUTCOMES
+
+SEMESTER_GRADES = ("sem1_grade", "sem2_grade")
+ECONOMY = ("unemployment_rate", "inflation_rate", "gdp")
+_OUTCOME_COUNTS = [outcome.lower() for outcome in OUTCOMES]
 
 
 def dropped_out() -> Column:
@@ -38,14 +55,12 @@ def outcome_distribution(students: DataFrame) -> DataFrame:
 
 def dropout_by_admission_grade(students: DataFrame) -> DataFrame:
     """The dropout rate among all students per whole point of admission grade."""
-    rates = rate_by(students, [admission_grade_bin()], dropped_out())
-    rates = rates.withColumn("non_dropout_rate", complement_rate("dropout_rate"))
-    return sort_by(rates, ["grade_bin"])
+    return _with_other_rate(rate_by(students, [admission_grade_bin()], dropped_out()))
 
 
 def semester_grades_by_outcome(students: DataFrame) -> DataFrame:
     """Box plots of both semester grades per outcome."""
-    return five_number_summary(students, ["target"], ["sem1_grade", "sem2_grade"])
+    return five_number_summary(students, ["target"], SEMESTER_GRADES)
 
 
 def dropout_by_scholarship(students: DataFrame) -> DataFrame:
@@ -53,8 +68,7 @@ def dropout_by_scholarship(students: DataFrame) -> DataFrame:
     rates = resolved_rate_by(
         students, ["scholarship"], "target", OUTCOMES, event=DROPOUT, resolved=SETTLED_OUTCOMES
     )
-    caption = flag_label("scholarship", "Scholarship", "No scholarship")
-    return rates.select("scholarship", caption.alias("scholarship_label"), *rates.columns[1:])
+    return _captioned(rates)
 
 
 def dropout_by_age(students: DataFrame) -> DataFrame:
@@ -102,13 +116,77 @@ def gdp_by_outcome(students: DataFrame) -> DataFrame:
     return five_number_summary(students, ["target"], ["gdp"])
 
 
+def all_charts(students: DataFrame) -> dict[str, DataFrame]:
+    """The tables of all charts above, by name, from two scans: one to count and one to rank."""
+    keys = {"grade_bin": admission_grade_bin()}
+    keys |= {name: name for name in ("scholarship", "age", *PARENT_CODES, "sem1_units")}
+    mean = overflow_safe(F.avg, finite("sem1_grade")).alias("average_grade")
+    stacked = stack_columns(students, list(keys.values()), ["target", "sem1_grade"])
+
+    def count() -> DataFrame:
+        cells = stacked.groupBy("column_no", "value")
+        return stored_summary(cells.agg(*class_counts("target", OUTCOMES), mean))
+
+    def rank() -> DataFrame:
+        measures = [*SEMESTER_GRADES, *ECONOMY]
+        return stored_summary(five_number_summary(students, ["target"], measures))
+
+    counts, boxes = run_together(students.sparkSession, [count, rank])
+
+    def by(key: str, *figures: Column | str) -> DataFrame:
+        own = counts.where(F.col("column_no") == list(keys).index(key))
+        return own.select(F.col("value").alias(key), "total_count", *figures)
+
+    def rates(key: str) -> DataFrame:
+        return with_rate(by(key, F.col("dropout").alias("dropout_count")))
+
+    def boxed(*measures: str) -> DataFrame:
+        return boxes.where(F.col("measure").isin(*measures))
+
+    sizes = boxed("gdp").select("target", F.col("total_count").alias("count"))
+    settled = with_resolved_rate(by("scholarship", *_OUTCOME_COUNTS), DROPOUT, SETTLED_OUTCOMES)
+    return {
+        "outcome_distribution": with_percentage(sizes),
+        "dropout_by_admission_grade": _with_other_rate(rates("grade_bin")),
+        "semester_grades_by_outcome": boxed(*SEMESTER_GRADES),
+        "dropout_by_scholarship": _captioned(settled),
+        "dropout_by_age": _with_other_count(rates("age")),
+        "dropout_by_mother_qualification": _with_other_count(rates("mother_qualification")),
+        "dropout_by_father_qualification": _with_other_count(rates("father_qualification")),
+        "outcome_by_mother_occupation": _with_share(by("mother_occupation", *_OUTCOME_COUNTS)),
+        "outcome_by_father_occupation": _with_share(by("father_occupation", *_OUTCOME_COUNTS)),
+        "average_grade_by_units": by("sem1_units", "average_grade"),
+        "unemployment_by_outcome": boxed("unemployment_rate"),
+        "inflation_by_outcome": boxed("inflation_rate"),
+        "gdp_by_outcome": boxed("gdp"),
+    }
+
+
 def _dropouts_and_others(students: DataFrame, key: str) -> DataFrame:
-    others = complement_count("total_count", "dropout_count")
-    rates = rate_by(students, [key], dropped_out()).withColumn("non_dropout_count", others)
-    return sort_by(rates, [key])
+    return _with_other_count(rate_by(students, [key], dropped_out()))
 
 
 def _three_outcomes(students: DataFrame, key: str) -> DataFrame:
-    rate = row_share("dropout", [outcome.lower() for outcome in OUTCOMES])
-    counts = outcome_pivot(students, [key], "target", OUTCOMES)
-    return sort_by(counts.withColumn("dropout_rate", rate), [key])
+    return _with_share(outcome_pivot(students, [key], "target", OUTCOMES))
+
+
+def _with_other_rate(rates: DataFrame) -> DataFrame:
+    return _in_key_order(rates.withColumn("non_dropout_rate", complement_rate("dropout_rate")))
+
+
+def _with_other_count(rates: DataFrame) -> DataFrame:
+    others = complement_count("total_count", "dropout_count")
+    return _in_key_order(rates.withColumn("non_dropout_count", others))
+
+
+def _with_share(counts: DataFrame) -> DataFrame:
+    return _in_key_order(counts.withColumn("dropout_rate", row_share("dropout", _OUTCOME_COUNTS)))
+
+
+def _captioned(rates: DataFrame) -> DataFrame:
+    caption = flag_label("scholarship", "Scholarship", "No scholarship")
+    return rates.select("scholarship", caption.alias("scholarship_label"), *rates.columns[1:])
+
+
+def _in_key_order(table: DataFrame) -> DataFrame:
+    return sort_by(table, table.columns[:1])

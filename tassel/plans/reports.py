@@ -1,11 +1,13 @@
 """The descriptive reports: what the student body looks like before any modelling."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tassel.functions.numbers import finite
 from tassel.operators.correlation import correlation_pairs
+from tassel.operators.partitioning import stored_summary
 from tassel.operators.summaries import cross_counts, value_counts
-from tassel.operators.tables import project, sort_by
+from tassel.operators.tables import project, sort_by, stack_columns
 
 
 def previous_grade_distribution(students: DataFrame) -> DataFrame:
@@ -38,6 +40,23 @@ def admission_vs_sem1_grade(students: DataFrame) -> DataFrame:
     return project(students, ["admission_grade", "sem1_grade", "target"])
 
 
+def count_reports(students: DataFrame) -> dict[str, DataFrame]:
+    """The two grade distributions and two outcome counts, by their key column, from one scan."""
+    others = {"previous_grade": [], "sem1_grade": []}
+    others |= {"gender": ["target"], "marital_status": ["target"]}
+    stacked = stack_columns(students, [finite(key).cast("double") for key in others], ["target"])
+    by_outcome = F.col("column_no").isin([no for no, more in enumerate(others.values()) if more])
+    target = F.when(by_outcome, F.col("target")).alias("target")
+    counts = stored_summary(stacked.groupBy("column_no", "value", target).count())
+
+    def report(column_no: int, key: str) -> DataFrame:
+        value = F.col("value").cast(students.schema[key].dataType).alias(key)
+        own = counts.where(F.col("column_no") == column_no).select(value, *others[key], "count")
+        return sort_by(own, [key, *others[key]])
+
+    return {key: report(column_no, key) for column_no, key in enumerate(others)}
+
+
 def _grade_distribution(students: DataFrame, grade: str) -> DataFrame:
     return sort_by(value_counts(students, finite(grade).alias(grade)), [grade])
 

@@ -6,7 +6,7 @@ from tassel.jobs import training
 from tassel.jobs.dashboard import run_dashboard_tables
 from tassel.jobs.full_run import run_full_analysis
 from tassel.jobs.load import load_student_files
-from tassel.jobs.reports import run_descriptive_reports
+from tassel.jobs.reports import run_descriptive_reports, run_file_correlations
 from tassel.plans import deliveries
 from tassel.plans.graduation import held_out_rows
 from tassel.runtime import scratch_folder
@@ -20,7 +20,8 @@ def student_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_files_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that loading puts in quarantine, each with its sender and what is wrong with it."""
-    return load_student_files(spark, *_locations(spark, data_dir)).quarantine.drop("source")
+    delivery = load_student_files(spark, *_locations(spark, data_dir), columns=[])
+    return delivery.quarantine.drop("source")
 
 
 def student_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,11 @@ def descriptive_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_descriptive_reports(spark, *_locations(spark, data_dir))
 
 
+def file_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlations of each file's own numeric columns, published as JSON."""
+    return run_file_correlations(spark, *_locations(spark, data_dir))
+
+
 def dashboard_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the thirteen chart tables, published from the files as JSON."""
     return run_dashboard_tables(spark, *_locations(spark, data_dir))

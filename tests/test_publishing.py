@@ -9,10 +9,11 @@ import pytest
 from tassel.jobs import exports
 from tassel.jobs.dashboard import publish_charts
 from tassel.jobs.reports import REPORTS, publish_reports
+from tassel.plans import charts
 from tassel.schema import FEATURES
 from tassel.sources import sinks
 from tassel.sources.tables import read_students
-from tests.support.compare import json_objects, nulls_first
+from tests.support.compare import assert_same_rows, json_objects, nulls_first
 from tests.support.plans import settings
 from tests.support.tables import read_rows
 
@@ -106,3 +107,30 @@ def test_only_an_earlier_result_is_ever_replaced(students, tmp_path, write):
         with pytest.raises(FileExistsError, match="thesis.txt"):
             write(students.select("target"), str(path))
     assert (tmp_path / "thesis.txt").read_text() == "kept"
+
+
+@pytest.mark.parametrize(("publish", "scans"), [(publish_charts, 2), (publish_reports, 3)])
+def test_all_tables_come_from_a_few_scans(spark, students, tmp_path, publish, scans):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    publish(students.mapInArrow(counting, students.schema), str(tmp_path))
+    assert rows_read.value == scans * students.count()
+
+
+def test_charts_from_shared_scans_equal_the_single_ones(students):
+    for name, table in charts.all_charts(students).items():
+        alone = getattr(charts, name)(students)
+        assert table.dtypes == alone.dtypes
+        assert_same_rows(table.collect(), alone.collect())
+
+
+def test_the_overwrite_guard_sees_every_name_of_a_large_folder(spark, tmp_path):
+    for name in [*(f"part-{number:05d}" for number in range(12_000)), "thesis, final.tex"]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match="thesis, final.tex"):
+        sinks.require_replaceable(spark, str(tmp_path))
