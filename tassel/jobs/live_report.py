@@ -1,30 +1,29 @@
 """Outcome reports that follow the change log without recounting the students who did not change."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tassel.functions.numbers import percent
-from tassel.operators.partitioning import broadcast_if_small
+from tassel.jobs.states import CONSOLIDATE_EVERY, StoredStates
 from tassel.operators.summaries import outcome_pivot
-from tassel.plans.changes import CHANGE_ORDER, changed_states, latest_states, registered_states
+from tassel.plans.changes import changed_states, registered_states
 from tassel.plans.charts import admission_grade_bin
 from tassel.schema import OUTCOMES
 from tassel.sources.sinks import write_table
 from tassel.sources.tables import read_as
-from tassel.sources.versions import Versions
 
 COUNTS = ("total_count", *[outcome.lower() for outcome in OUTCOMES])
-# Every so many versions, one takes over the states of all before it, so few folders are read.
-CONSOLIDATE_EVERY = 50
 
 
 class LiveOutcomeReport:
     """Outcome counts and the dropout rate per value of ``key``, stored in versions.
 
-    Version 0 is the report of ``students``, which must stay as they are. Each later version holds
-    the new ``report`` and the newest ``states`` that its delivery gave. A refresh takes changed
-    students out of their old group and adds them to their new one. A change that is late or
-    repeated moves nobody, so deliveries may come in any order and any number of times.
+    ``students`` is read once, for version 0, which keeps each student's key and outcome beside
+    the ``report``. A refresh looks the changed students up there, takes them out of their old
+    group and adds them to their new one. A change that is late or repeated moves nobody, so
+    deliveries may come in any order and any number of times.
     """
 
     def __init__(
@@ -39,69 +38,38 @@ class LiveOutcomeReport:
         self._registered = registered_states(students, self._columns)
         (self._key,) = students.select(key).columns
         self._first_report = _with_rate(outcome_pivot(students, [key], "target", OUTCOMES))
-        self._versions = Versions(self._spark, location)
-        self._consolidate_every = consolidate_every
+        self._states = StoredStates(self._spark, location, consolidate_every=consolidate_every)
 
     def create_if_absent(self) -> None:
         """Store the report of the unchanged register, unless that has been done."""
-        if self._versions.latest() is None:
-            with self._versions.writing(0) as folder:
-                write_table(self._first_report, f"{folder}/report")
+        if self._states.versions.latest() is None:
+            self._states.create(self._registered, partial(_write_report, self._first_report))
 
     def refresh(self, changes: DataFrame) -> None:
         """Bring the report up to date with a delivery of changes."""
-        version = self._versions.current()
-        logged = self._logged_states(version)
-        arriving = changed_states(changes, self._columns)
-        if (version + 1) % self._consolidate_every == 0:
-            arriving = logged.unionByName(arriving)
-        with self._versions.writing(version + 1) as folder:
-            arriving = write_table(latest_states(arriving), f"{folder}/states")
-            moves = self._moves(self._registered.unionByName(logged), arriving)
-            counts = (
-                self.read(version)
-                .select(self._key, *COUNTS)
-                .unionByName(moves)
-                .groupBy(self._key)
-                .agg(*[F.sum(name).alias(name) for name in COUNTS])
-            )
-            write_table(_with_rate(counts.where(F.col("total_count") > 0)), f"{folder}/report")
+        compared = self._states.compare(changed_states(changes, self._columns))
+        counts = (
+            self.read()
+            .select(self._key, *COUNTS)
+            .union(self._moves(compared, "before", -1))
+            .union(self._moves(compared, "after", 1))
+            .groupBy(self._key)
+            .agg(*[F.sum(name).alias(name) for name in COUNTS])
+        )
+        report = _with_rate(counts.where(F.col("total_count") > 0))
+        self._states.merge(compared, partial(_write_report, report))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The stored report, by default the newest. Groups without students have no row."""
-        folder = self._versions.path(self._versions.current() if version is None else version)
+        versions = self._states.versions
+        folder = versions.path(versions.current() if version is None else version)
         return self._spark.read.schema(self._first_report.schema).parquet(f"{folder}/report")
 
-    def _logged_states(self, version: int) -> DataFrame:
-        first = max(version - version % self._consolidate_every, 1)
-        paths = [f"{self._versions.path(number)}/states" for number in range(first, version + 1)]
-        if not paths:
-            return self._registered.where(F.lit(False))
-        return self._spark.read.schema(self._registered.schema).parquet(*paths)
-
-    def _moves(self, known: DataFrame, arriving: DataFrame) -> DataFrame:
-        """COUNTS of -1 for where each arriving student stood, and of +1 for where they now stand.
-
-        The register is narrowed to those students as it is scanned; only their rows are grouped.
-        """
-        touched = broadcast_if_small(arriving.select("student_id"))
-        earlier = known.join(touched, "student_id", "left_semi").withColumn("known", F.lit(True))
-        order = F.struct(*CHANGE_ORDER)
-
-        def newest(sign: int, among: Column) -> Column:
-            state = F.struct(F.lit(sign).alias("sign"), "present", self._key, "target")
-            return F.max_by(state, among)
-
-        ends = (
-            earlier.unionByName(arriving, allowMissingColumns=True)
-            .groupBy("student_id")
-            .agg(F.array(newest(-1, F.when(F.col("known"), order)), newest(1, order)).alias("ends"))
-            .select(F.inline("ends"))
-            .where("present")
-        )
-        sign = F.col("sign")
-        signs = [sign, *[F.when(F.col("target") == name, sign).otherwise(0) for name in OUTCOMES]]
-        return ends.select(self._key, *[count.alias(name) for count, name in zip(signs, COUNTS)])
+    def _moves(self, compared: DataFrame, side: str, sign: int) -> DataFrame:
+        """The key and COUNTS, with this sign, of where each changed student stands on one side."""
+        states = compared.where("is_newer").select(f"{side}.*").where("present")
+        outcomes = [F.when(F.col("target") == name, sign).otherwise(0) for name in OUTCOMES]
+        return states.select(self._key, F.lit(sign), *outcomes)
 
 
 def run_dropout_report_refresh(
@@ -131,3 +99,7 @@ def run_dropout_report_refresh(
 
 def _with_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("dropout_rate", percent("dropout", "total_count"))
+
+
+def _write_report(report: DataFrame, folder: str) -> None:
+    write_table(report, f"{folder}/report")

@@ -1,97 +1,125 @@
 """The stored student register, kept current by merging deliveries of changes into it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tassel.operators.partitioning import broadcast_if_small
-from tassel.plans.changes import STATE_TYPES, changed_states, latest_states, registered_states
-from tassel.schema import STUDENT_TYPES, ddl
+from tassel.jobs.states import REWRITE_SHARE, StoredStates
+from tassel.plans.changes import changed_states, registered_states
+from tassel.runtime import small_table
+from tassel.schema import DROPOUT, STUDENT_TYPES, ddl
 from tassel.sources import folders
 from tassel.sources.sinks import write_table
 from tassel.sources.tables import read_as
-from tassel.sources.versions import Versions
 
-# The table is rewritten once this share of its rows has been superseded.
-REWRITE_SHARE = 0.05
+EFFECTS = ("stale", "inserted", "deleted", "updated", "ignored")
+TOTALS = ("total_count", "dropout_count")
+LOG_TYPES = {"delivery_month": "date", **dict.fromkeys(("changes", *EFFECTS, *TOTALS), "bigint")}
 
 _ATTRIBUTES = [name for name in STUDENT_TYPES if name != "student_id"]
-_STORED_SCHEMA = ddl({"student_id": "bigint"} | STATE_TYPES | STUDENT_TYPES)
 
 
 class Register:
-    """A register in plain Parquet. Every merge adds a version, so a stopped one harms nothing.
-
-    Rows remember the change that made them, and deleted students stay as tombstones. That is how
-    a late or repeated change is known to be older than what is stored.
-
-    A version holds a ``patch`` with the students changed since the last whole ``table``, and a
-    new whole table only when the patch has grown large. A small delivery therefore does not cost
-    a rewrite of the register.
-    """
+    """The students' whole rows as ``StoredStates``, with their totals and a log of deliveries."""
 
     def __init__(self, spark: SparkSession, location: str, rewrite_share: float = REWRITE_SHARE):
         self._spark = spark
-        self._versions = Versions(spark, location)
-        self._rewrite_share = rewrite_share
+        self._states = StoredStates(spark, location, rewrite_share)
 
     def create_if_absent(self, students: DataFrame) -> None:
         """Store ``students`` as the first version, unless there already is one."""
-        if self._versions.latest() is None:
-            with self._versions.writing(0) as folder:
-                write_table(registered_states(students, _ATTRIBUTES), f"{folder}/table")
-
-    def merge(self, changes: DataFrame) -> None:
-        """Apply inserts, updates and deletes. A student's newest change wins, whenever it came."""
-        version = self._versions.current()
-        table, patch = self._parts(version)
-        candidates = changed_states(changes, _ATTRIBUTES)
-        # Only rows that came from a change can be newer than an arriving one.
-        changed_before = table.where(F.col("change_id").isNotNull())
-        rivals = changed_before.join(changes.select("student_id").distinct(), "student_id", "semi")
-        for stored in (rivals, patch):
-            if stored is not None:
-                candidates = candidates.unionByName(stored)
-
-        with self._versions.writing(version + 1) as folder:
-            patch = write_table(latest_states(candidates), f"{folder}/patch")
-            base = self._base_of(version)
-            if patch.count() > self._rewrite_share * table.count():
-                write_table(_patched(table, patch), f"{folder}/table")
-                base = version + 1
-            folders.write_document(self._spark, f"{folder}/base.json", {"table_version": base})
+        if self._states.versions.latest() is None:
+            totals = students.agg(F.count("*"), F.count_if(F.col("target") == DROPOUT)).first()
+            write_ledger = partial(self._write_ledger, dict(zip(TOTALS, totals)), {})
+            self._states.create(registered_states(students, _ATTRIBUTES), write_ledger)
+
+    def merge(self, changes: DataFrame, month: date | None = None) -> None:
+        """Apply inserts, updates and deletes. A student's newest change wins, whenever it came.
+
+        A delivery that names its ``month`` is logged. Giving it again does nothing, and giving
+        new changes under a month that is already logged raises ``ValueError``.
+        """
+        ledger = self._ledger()
+        compared = self._states.compare(changed_states(changes, _ATTRIBUTES))
+        if str(month) in ledger["log"]:
+            if not compared.where("is_newer").isEmpty():
+                raise ValueError(f"Another delivery has already been merged for {month}")
+            return
+        effects = compared.agg(*_effect_counts()).first().asDict()
+        totals = {name: ledger["totals"][name] + effects[name] for name in TOTALS}
+        if month is not None:
+            distinct = changes.select("change_id").distinct().count()
+            ledger["log"][str(month)] = {"changes": distinct} | effects | totals
+        self._states.merge(compared, partial(self._write_ledger, totals, ledger["log"]))
 
     def read(self) -> DataFrame:
         """The students of the newest complete version."""
-        table, patch = self._parts(self._versions.current())
-        states = table if patch is None else _patched(table, patch)
-        return states.where("present").select(*STUDENT_TYPES)
-
-    def _base_of(self, version: int) -> int:
-        """The version that holds the whole table which ``version`` builds on."""
-        if version == 0:
-            return 0
-        base = folders.read_document(self._spark, f"{self._versions.path(version)}/base.json")
-        return base["table_version"]
-
-    def _parts(self, version: int) -> tuple[DataFrame, DataFrame | None]:
-        """A version's whole table, and the patch that has not been written into it yet."""
-        base, reader = self._base_of(version), self._spark.read.schema(_STORED_SCHEMA)
-        table = reader.parquet(f"{self._versions.path(base)}/table")
-        if base == version:
-            return table, None
-        return table, reader.parquet(f"{self._versions.path(version)}/patch")
+        return self._states.read().where("present").select(*STUDENT_TYPES)
+
+    def log(self) -> DataFrame:
+        """What each logged delivery did, and the register's totals after it."""
+        rows = [
+            (date.fromisoformat(month), *(counts[name] for name in list(LOG_TYPES)[1:]))
+            for month, counts in self._ledger()["log"].items()
+        ]
+        return small_table(self._spark, rows, ddl(LOG_TYPES))
+
+    def _ledger(self) -> dict:
+        versions = self._states.versions
+        folder = versions.path(versions.current())
+        return folders.read_document(self._spark, f"{folder}/ledger.json")
+
+    def _write_ledger(self, totals: dict, log: dict, folder: str) -> None:
+        folders.write_document(self._spark, f"{folder}/ledger.json", {"totals": totals, "log": log})
 
 
 def run_register_merge(
-    spark: SparkSession, input_path: str, output_path: str, students_path: str
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    students_path: str,
+    month: date | None = None,
 ) -> DataFrame:
     """Merge a delivery of changes into ``register``, which starts from ``students_path``."""
-    register = Register(spark, f"{output_path}/register")
-    register.create_if_absent(read_as(spark, students_path, "students"))
-    register.merge(read_as(spark, input_path, "student_changes"))
+    register = _opened(spark, output_path, students_path)
+    register.merge(read_as(spark, input_path, "student_changes"), month)
     return register.read()
 
 
-def _patched(table: DataFrame, patch: DataFrame) -> DataFrame:
-    superseded = broadcast_if_small(patch.select("student_id"))
-    return table.join(superseded, "student_id", "left_anti").unionByName(patch)
+def run_monthly_merges(
+    spark: SparkSession, input_path: str, output_path: str, students_path: str
+) -> DataFrame:
+    """File a backlog of changes by month of arrival, merge these in turn, and return the log."""
+    register = _opened(spark, output_path, students_path)
+    changes = read_as(spark, input_path, "student_changes").drop("note")
+    dated = changes.withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
+    filed = write_table(dated, f"{output_path}/deliveries", ["month"])
+    for (month,) in sorted(filed.select("month").distinct().collect()):
+        register.merge(filed.where(F.col("month") == month), month)
+    return register.log()
+
+
+def _opened(spark: SparkSession, output_path: str, students_path: str) -> Register:
+    register = Register(spark, f"{output_path}/register")
+    register.create_if_absent(read_as(spark, students_path, "students"))
+    return register
+
+
+def _effect_counts() -> list[Column]:
+    """Aggregates over compared states: the students with each of EFFECTS, and how TOTALS move."""
+    newer = F.col("is_newer")
+    was, remains = (F.col(f"{side}.present").eqNullSafe(True) for side in ("before", "after"))
+    counts = {
+        "stale": F.count_if(~newer),
+        "inserted": F.count_if(newer & ~was & remains),
+        "deleted": F.count_if(newer & was & ~remains),
+        "updated": F.count_if(newer & was & remains),
+        "ignored": F.count_if(newer & ~was & ~remains),
+    }
+    gained = F.count_if(newer & remains & (F.col("after.target") == DROPOUT))
+    lost = F.count_if(newer & was & (F.col("before.target") == DROPOUT))
+    counts["total_count"] = counts["inserted"] - counts["deleted"]
+    counts["dropout_count"] = gained - lost
+    return [count.alias(name) for name, count in counts.items()]

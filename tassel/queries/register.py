@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tassel.jobs import exports
 from tassel.jobs.live_report import run_dropout_report_refresh
-from tassel.jobs.register import run_register_merge
+from tassel.jobs.register import run_monthly_merges, run_register_merge
 from tassel.plans import changes
 from tassel.runtime import scratch_folder
 from tassel.sources.tables import read_students, read_table, table_path
@@ -32,6 +32,16 @@ def students_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def register_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's delivery of changes did to the stored register, late changes included."""
+    return run_monthly_merges(
+        spark,
+        table_path(data_dir, "student_changes"),
+        scratch_folder(spark, "register"),
+        table_path(data_dir, "students"),
+    )
+
+
 def dropout_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report by admission grade, before and after the change log is applied to it."""
     return run_dropout_report_refresh(

@@ -1,8 +1,9 @@
-"""A folder of numbered versions, for results that are updated while others read them."""
+"""Folders of versions, for results that are updated while others read them."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from json import JSONDecodeError
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,7 @@ from tassel.sources import folders
 
 _PREFIX = "version-"
 _MARKER = "_COMPLETE"
+_POINTER = "_LATEST"
 
 
 @dataclass(frozen=True)
@@ -28,14 +30,25 @@ class Versions:
         """The folder of one version."""
         return f"{self.location}/{_PREFIX}{version:08d}"
 
+    def pattern(self, first: int, last: int) -> str:
+        """A path that matches the folders of these versions and all between them."""
+        numbers = ",".join(f"{version:08d}" for version in range(first, last + 1))
+        return f"{self.location}/{_PREFIX}{{{numbers}}}"
+
     def latest(self) -> int | None:
-        """The newest complete version, if there is one."""
-        names = folders.child_names(self.spark, self.location)
-        numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-        for version in sorted(numbers, reverse=True):
-            if folders.exists(self.spark, f"{self.path(version)}/{_MARKER}"):
-                return version
-        return None
+        """The newest complete version, if there is one.
+
+        A pointer file names it, or the one before it if a writer stopped in between. Only without
+        a readable pointer is the folder listed.
+        """
+        version = _noted_number(self.spark, f"{self.location}/{_POINTER}")
+        if version is None:
+            names = folders.child_names(self.spark, self.location)
+            found = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+            return next(filter(self._is_complete, sorted(found, reverse=True)), None)
+        while self._is_complete(version + 1):
+            version += 1
+        return version
 
     def current(self) -> int:
         """The newest complete version, which must exist."""
@@ -47,8 +60,51 @@ class Versions:
     @contextmanager
     def writing(self, version: int) -> Iterator[str]:
         """Give a block the folder of a new version, and mark it complete if the block ends."""
-        marker = f"{self.path(version)}/{_MARKER}"
-        if folders.exists(self.spark, marker):
+        if self._is_complete(version):
             raise FileExistsError(f"{self.path(version)} is already complete")
         yield self.path(version)
-        folders.write_document(self.spark, marker, {"version": version})
+        for note in (f"{self.path(version)}/{_MARKER}", f"{self.location}/{_POINTER}"):
+            folders.write_document(self.spark, note, {"version": version})
+
+    def _is_complete(self, version: int) -> bool:
+        return folders.exists(self.spark, f"{self.path(version)}/{_MARKER}")
+
+
+@dataclass(frozen=True)
+class Published:
+    """A result that is replaced again and again, in two folders that take turns.
+
+    The folder whose marker has the higher number is current, and a new result goes to the other.
+    A write that stops therefore leaves the last result readable, and nothing piles up.
+    """
+
+    spark: SparkSession
+    location: str
+
+    def current(self) -> str:
+        """The folder of the newest complete result, which must exist."""
+        number, folder = max(self._sides())
+        if number < 0:
+            raise FileNotFoundError(f"Nothing has been published in {self.location}")
+        return folder
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """Give a block the idle folder to overwrite, and make it current if the block ends."""
+        (_, idle), (newest, _) = sorted(self._sides())
+        yield idle
+        folders.write_document(self.spark, f"{idle}/{_MARKER}", {"version": newest + 1})
+
+    def _sides(self) -> list[tuple[int, str]]:
+        sides = [f"{self.location}/side-{name}" for name in "ab"]
+        return [(_noted_number(self.spark, f"{side}/{_MARKER}", -1), side) for side in sides]
+
+
+def _noted_number(spark: SparkSession, path: str, default: int | None = None) -> int | None:
+    """The version that a note names, or ``default`` if it is absent or was cut short."""
+    if not folders.exists(spark, path):
+        return default
+    try:
+        return folders.read_document(spark, path)["version"]
+    except JSONDecodeError:
+        return default

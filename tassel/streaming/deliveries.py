@@ -12,6 +12,7 @@ from tassel.schema import MEASURES
 from tassel.sources.lines import LINE_KEY, parse_lines, records_of
 from tassel.sources.sinks import write_json
 from tassel.sources.tables import stream_as
+from tassel.sources.versions import Published
 from tassel.streaming.batches import add_to_totals, batch_path, start_stream
 
 
@@ -27,7 +28,8 @@ def start_outcome_shares(
         filed = file_lines(_parsed(lines), batch_path(f"{output_path}/lines", batch_id))
         counts = value_counts(filed_records(filed), "target")
         totals = add_to_totals(counts, sum_counts, f"{output_path}/totals", batch_id)
-        write_json(with_percentage(totals), f"{output_path}/outcome_shares")
+        with Published(spark, f"{output_path}/outcome_shares").replacing() as folder:
+            write_json(with_percentage(totals), folder)
 
     lines = stream_as(spark, input_path, "student_lines")
     lines = lines.withColumn("source", F.col("_metadata.file_path"))
@@ -37,7 +39,7 @@ def start_outcome_shares(
 def read_outcome_shares(spark: SparkSession, output_path: str) -> DataFrame:
     """The shares that ``start_outcome_shares`` published last."""
     schema = "target string, count bigint, percentage double"
-    return spark.read.json(f"{output_path}/outcome_shares", schema)
+    return spark.read.json(Published(spark, f"{output_path}/outcome_shares").current(), schema)
 
 
 def start_correlations(
@@ -49,7 +51,8 @@ def start_correlations(
         moments = pair_moments(records_of(_parsed(lines)), MEASURES)
         totals = add_to_totals(moments, merge_moments, f"{output_path}/totals", batch_id)
         pairs = correlations_from(totals, MEASURES).withColumnRenamed("pair_count", "records")
-        write_json(pairs.drop("segment"), f"{output_path}/correlations")
+        with Published(spark, f"{output_path}/correlations").replacing() as folder:
+            write_json(pairs.drop("segment"), folder)
 
     lines = stream_as(spark, input_path, "student_lines").select(*LINE_KEY, "line_text")
     return start_stream(lines, handle_batch, output_path, interval)
@@ -58,7 +61,7 @@ def start_correlations(
 def read_correlations(spark: SparkSession, output_path: str) -> DataFrame:
     """The heat map that ``start_correlations`` published last."""
     schema = "feature1 string, feature2 string, records bigint, correlation double"
-    return spark.read.json(f"{output_path}/correlations", schema)
+    return spark.read.json(Published(spark, f"{output_path}/correlations").current(), schema)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

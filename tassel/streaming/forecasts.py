@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tassel.operators.metrics import confusion_counts, weighted_metrics
-from tassel.operators.partitioning import broadcast_if_small
+from tassel.jobs.states import StoredStates
+from tassel.operators.metrics import weighted_metrics
+from tassel.plans.changes import registered_states
 from tassel.plans.forecasts import with_outcomes
 from tassel.runtime import cached
 from tassel.schema import ddl
+from tassel.sources.bucketed import listed_ids
 from tassel.sources.sinks import write_table
 from tassel.sources.tables import read_as, stream_as
+from tassel.sources.versions import Published
 from tassel.streaming.batches import add_to_totals, first_arrivals, start_stream
 
 DAY_KEY = ("forecaster", "forecast_day")
@@ -33,21 +36,25 @@ def start_daily_accuracy(
     """Keep ``daily_accuracy`` current, judging forecasts by the register at ``students_path``.
 
     A forecast counts once, on the day it was made, however late it arrives or comes again. The
-    stream keeps each day's confusion counts, from which a late forecast revises that day.
+    stream keeps each day's confusion counts, from which a late forecast revises that day. The
+    outcomes are stored by student at the first start, and a batch looks up only its own.
     """
-    students = read_as(spark, students_path, "students")
+    outcomes = StoredStates(spark, f"{output_path}/outcomes")
+    if outcomes.versions.latest() is None:
+        outcomes.create(registered_states(read_as(spark, students_path, "students"), ["target"]))
+    students = outcomes.read()
 
     def sum_cells(cells: DataFrame) -> DataFrame:
         return cells.groupBy(*DAY_KEY, "label", "prediction").agg(F.sum("pairs").alias("pairs"))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as forecasts:
-            # A small batch travels to the register, so that the register is not shuffled for it.
-            judged = with_outcomes(broadcast_if_small(forecasts), students)
-            cells = confusion_counts(judged, DAY_KEY)
+        # Counting first leaves few rows per student for the join, however often they are forecast.
+        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("pairs"))
+        with cached(counted) as forecasts:
+            cells = sum_cells(with_outcomes(forecasts, students.where(listed_ids(forecasts))))
             totals = add_to_totals(cells, sum_cells, f"{output_path}/totals", batch_id)
-        daily = weighted_metrics(totals, DAY_KEY).select(*DAILY_TYPES)
-        write_table(daily, f"{output_path}/daily_accuracy")
+        with Published(spark, f"{output_path}/daily_accuracy").replacing() as folder:
+            write_table(weighted_metrics(totals, DAY_KEY).select(*DAILY_TYPES), folder)
 
     stated = (
         stream_as(spark, input_path, "forecasts")
@@ -66,4 +73,5 @@ def start_daily_accuracy(
 
 def read_daily_accuracy(spark: SparkSession, output_path: str) -> DataFrame:
     """The table that ``start_daily_accuracy`` published last."""
-    return spark.read.schema(ddl(DAILY_TYPES)).parquet(f"{output_path}/daily_accuracy")
+    folder = Published(spark, f"{output_path}/daily_accuracy").current()
+    return spark.read.schema(ddl(DAILY_TYPES)).parquet(folder)

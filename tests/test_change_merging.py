@@ -1,5 +1,8 @@
 """The stored register and the live report, under late, repeated and interrupted deliveries."""
 
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ from tassel.jobs.live_report import LiveOutcomeReport, run_dropout_report_refres
 from tassel.jobs.register import Register
 from tassel.sources import folders
 from tassel.sources.tables import read_students, read_table, table_path
+from tassel.sources.versions import Versions
 from tests.support.compare import assert_matches_definition, assert_same_rows
+from tests.support.plans import final_plan_of, settings
 from tests.support.tables import change, table_of
 
 
@@ -116,3 +121,59 @@ def test_repeating_a_refresh_changes_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         result = run_dropout_report_refresh(spark, changes, str(tmp_path), students)
         assert_matches_definition(result, awkward_dir, "dropout_report_refresh")
+
+
+def test_small_deliveries_are_appended_and_the_register_is_read_without_a_shuffle(
+    spark, students, tmp_path
+):
+    register = Register(spark, str(tmp_path))
+    register.create_if_absent(students)
+    for number in (1, 2, 3):
+        register.merge(table_of(spark, "student_changes", [change(number, number, at=5)]))
+    assert [spark.read.parquet(str(it)).count() for it in tmp_path.glob("*/patch")] == [1, 1, 1]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in final_plan_of(register.read())
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_small_delivery_opens_only_the_buckets_of_its_students(spark, students, tmp_path):
+    report = LiveOutcomeReport(students, F.col("school_id"), str(tmp_path))
+    report.create_if_absent()
+    # All other buckets are corrupted on purpose, so that reading one would fail.
+    for file in tmp_path.glob("*/table/part-*"):
+        if 7 not in pq.read_table(file)["student_id"].to_pylist():
+            file.write_bytes(b"unreadable")
+    report.refresh(table_of(spark, "student_changes", [change(1, 7, at=5, op="delete")]))
+    assert report.read().agg(F.sum("total_count")).first()[0] == students.count() - 1
+
+
+def test_a_logged_delivery_given_again_changes_neither_register_nor_log(spark, tmp_path):
+    register = Register(spark, str(tmp_path))
+    known = [{"student_id": 1, "target": "Dropout"}, {"student_id": 2}]
+    register.create_if_absent(table_of(spark, "students", known))
+    january = [change(1, 1, 5, "delete"), change(2, 3, 5, target="Dropout")]
+    january.append(change(3, 9, 5, "delete"))
+    february = [change(4, 1, 4), change(5, 2, 6, target="Dropout")] * 2
+    for month, changes in [(1, january), (2, february), (1, january)]:
+        register.merge(table_of(spark, "student_changes", changes), date(2025, month, 1))
+    assert register.log().collect() == [
+        (date(2025, 1, 1), 3, 0, 1, 1, 0, 1, 2, 1),
+        (date(2025, 2, 1), 2, 1, 0, 0, 1, 0, 2, 2),
+    ]
+    with pytest.raises(ValueError, match="already been merged"):
+        register.merge(table_of(spark, "student_changes", [change(6, 4, 7)]), date(2025, 1, 1))
+
+
+def test_the_newest_version_is_found_without_listing_and_despite_a_broken_pointer(
+    spark, tmp_path, monkeypatch
+):
+    versions = Versions(spark, str(tmp_path))
+    for number in range(3):
+        with versions.writing(number):
+            pass
+    with monkeypatch.context() as patch:
+        patch.delattr(folders, "child_names")
+        folders.write_document(spark, f"{tmp_path}/_LATEST", {"version": 1})
+        assert versions.latest() == 2
+    (tmp_path / "_LATEST").write_text("")
+    assert versions.latest() == 2

@@ -7,15 +7,28 @@ from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tassel.jobs.load import filed_quarantine, filed_records, read_filed_lines
+from tassel.plans.forecasts import with_outcomes
 from tassel.schema import FEATURES
+from tassel.sources.sinks import write_table
 from tassel.sources.tables import stream_as, table_path
+from tassel.sources.versions import Published
 from tassel.streaming import deliveries, forecasts, requests, schools
 from tassel.streaming.batches import first_arrivals, start_stream
 from tests.support.compare import assert_matches_definition, defined_rows
 from tests.support.plans import plan_of
-from tests.support.tables import HEADER, file_rows, line_text, read_rows, write_rows
+from tests.support.tables import (
+    HEADER,
+    file_rows,
+    hours,
+    line_text,
+    read_rows,
+    write_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -118,3 +131,31 @@ def test_a_running_stream_republishes_as_files_arrive(spark, tmp_path, output):
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stop_in_mid_publish_leaves_the_last_table_readable(spark, output):
+    published = Published(spark, output)
+    for rows in (1, 2, 3):
+        with published.replacing() as folder:
+            write_table(spark.range(rows), folder)
+        with pytest.raises(PySparkException, match="stopped"), published.replacing() as folder:
+            write_table(spark.range(1).select(F.raise_error("stopped").cast("bigint")), folder)
+        assert spark.read.parquet(published.current()).count() == rows
+
+
+def test_a_hot_student_meets_the_register_as_one_row(spark, tmp_path, output, monkeypatch):
+    def counting(batch, students):
+        joined_rows.append(batch.count())
+        return with_outcomes(batch, students)
+
+    joined_rows = []
+    monkeypatch.setattr(forecasts, "with_outcomes", counting)
+    forecast = {"student_id": 7, "forecaster": "tutor", "predicted": "Dropout", "made_at": hours(1)}
+    data_dir = write_tables(
+        tmp_path / "in",
+        students=[{"student_id": 7, "target": "Dropout"}],
+        forecasts=[forecast | {"forecast_id": number} for number in range(5000)],
+    )
+    source, students = (table_path(data_dir, name) for name in ("forecasts", "students"))
+    forecasts.start_daily_accuracy(spark, source, output, students).awaitTermination()
+    assert joined_rows == [1] and forecasts.read_daily_accuracy(spark, output).first().pairs == 5000
