@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +31,8 @@ from tassel.streaming import deliveries, forecasts, requests, schools
 
 STUDENTS = {"--students": {"dest": "students_path", "required": True, "help": "the register"}}
 TERMS = {"--terms": {"dest": "terms_path", "required": True, "help": "a table of model terms"}}
-MODEL = {"--model": {"dest": "model_path", "required": True, "help": "a saved graduation model"}}
+MODEL = {"--model": {"dest": "model_path", "required": True, "help": "a saved model"}}
+MONTH = {"--month": {"type": date.fromisoformat, "help": "log the delivery under this first day"}}
 INTERVAL = {"--interval": {"help": "as in '30 seconds'; without it, catch up and stop"}}
 TRAINED = {"--classifier": {"choices": list(CLASSIFIERS), "required": True}}
 EXPORTED = {"--classifier": {"choices": list(training.EXPORTS), "default": "logistic"}}
@@ -63,6 +65,10 @@ def _on_register(job: Callable[[DataFrame, str], DataFrame]) -> Callable[..., Da
 COMMANDS = {
     "full-run": Command("run or resume the whole analysis", full_run.run_full_analysis, FILES),
     "load": Command("write a typed table and quarantine bad lines", load.load_student_files, FILES),
+    "load-text": Command("load with each record's file and line", load.load_text_files, FILES),
+    "file-correlations": Command(
+        "correlate each file's own numeric columns", reports.run_file_correlations, FILES
+    ),
     "reports": Command("publish the descriptive reports", reports.run_descriptive_reports, FILES),
     "dashboard": Command("publish the chart tables", dashboard.run_dashboard_tables, FILES),
     "train": Command(
@@ -92,8 +98,17 @@ COMMANDS = {
     "score-requests": Command(
         "score requests with a saved model", request_model.run_request_scoring, REQUESTS, MODEL
     ),
+    "score-outcomes": Command(
+        "give requests three chances each", request_model.run_outcome_scoring, REQUESTS, MODEL
+    ),
     "merge-changes": Command(
-        "merge changes into the stored register", register.run_register_merge, CHANGES, STUDENTS
+        "merge one delivery into the register",
+        register.run_register_merge,
+        CHANGES,
+        STUDENTS | MONTH,
+    ),
+    "merge-months": Command(
+        "merge and log a backlog month by month", register.run_monthly_merges, CHANGES, STUDENTS
     ),
     "refresh-report": Command(
         "update the dropout report", live_report.run_dropout_report_refresh, CHANGES, STUDENTS

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tassel.functions.columns import ColumnOrName
 from tassel.operators.ordering import with_previous
 from tassel.operators.partitioning import MAX_GROUP_ROWS
+from tassel.operators.tables import filter_class
+from tassel.schema import ENROLLED, SETTLED_OUTCOMES
 
 CHANGE_ORDER = ("changed_at", "change_id")
 STATE_TYPES = {"changed_at": "timestamp_ntz", "change_id": "bigint", "present": "boolean"}
@@ -39,11 +41,7 @@ def outcome_transitions(
     students: DataFrame, changes: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Changes and students per ``kind`` of change and outcome before and after it."""
-    states = changed_states(changes, ["target"])
-    states = states.withColumn("target", F.when(F.col("present"), F.col("target"))).distinct()
-    replayed = with_previous(
-        states, ["student_id"], CHANGE_ORDER, ["present", "target"], max_group_rows
-    )
+    replayed = _replayed(changes, max_group_rows)
     # Counting first leaves few rows per student for the join, however often they changed.
     steps = replayed.groupBy("student_id", "previous", "present", "target").count()
     registered = registered_states(students, ["target"]).select(
@@ -61,6 +59,27 @@ def outcome_transitions(
     )
 
 
+def settlements(students: DataFrame, changes: DataFrame) -> DataFrame:
+    """When each student first went from enrolled to a settled ``outcome``: ``settled_at``."""
+    settling = filter_class(_replayed(changes, MAX_GROUP_ROWS), "target", *SETTLED_OUTCOMES)
+    enrolled = filter_class(students, "target", ENROLLED)
+    # Only a student's first change needs the register to tell what came before it.
+    from_register = settling.where(F.isnull("previous")).join(enrolled, "student_id", "left_semi")
+    moves = settling.where(F.col("previous.target") == ENROLLED).unionByName(from_register)
+    return moves.groupBy("student_id").agg(
+        F.min_by("target", F.struct(*CHANGE_ORDER)).alias("outcome"),
+        F.min("changed_at").alias("settled_at"),
+    )
+
+
+def _replayed(changes: DataFrame, max_group_rows: int) -> DataFrame:
+    """Each distinct change with the ``previous`` one's presence and outcome; absent is null."""
+    states = changed_states(changes, ["target"])
+    states = states.withColumn("target", F.when(F.col("present"), F.col("target"))).distinct()
+    remembered = ["present", "target"]
+    return with_previous(states, ["student_id"], CHANGE_ORDER, remembered, max_group_rows)
+
+
 def _kind_of_change(before: Column) -> Column:
     was_present, is_present = before["present"].eqNullSafe(True), F.col("present")
     return (

@@ -9,10 +9,15 @@ from tassel.functions.columns import name_at
 from tassel.functions.numbers import ratio
 from tassel.operators import chances
 from tassel.operators.metrics import class_metrics, confusion_counts, weighted_metrics
+from tassel.operators.partitioning import broadcast_if_small
+from tassel.operators.quantiles import five_number_summary
 from tassel.operators.tables import rename_columns, stack_columns
+from tassel.plans.changes import settlements
+from tassel.runtime import checkpointed
 from tassel.schema import DROPOUT, GRADUATE
 
 COMPARED_ATTRIBUTES = ("gender", "scholarship", "marital_status")
+SECONDS_PER_DAY = 86_400
 
 
 def with_outcomes(
@@ -115,3 +120,34 @@ def _each_once(forecasts: DataFrame, statement: str) -> DataFrame:
 
 def _confusion(forecasts: DataFrame, students: DataFrame) -> DataFrame:
     return confusion_counts(predicted_classes(forecasts, students), ["forecaster"])
+
+
+def forecast_lead_time(forecasts: DataFrame, students: DataFrame, changes: DataFrame) -> DataFrame:
+    """How many dropouts and graduations each forecaster foresaw, and the median days ahead.
+
+    What counts is a forecaster's last forecast strictly before the student settled. Of the
+    ``settled`` students, those with such a forecast are ``covered``, and ``foreseen`` if it held.
+    """
+    settled = checkpointed(settlements(students, changes))
+    last_word = F.max_by("predicted", F.struct("made_at", "forecast_id"))
+    lead_seconds = (F.max("settled_at") - F.max("made_at")).cast("decimal(20, 6)").cast("double")
+    lead_days = F.when(last_word == F.col("outcome"), lead_seconds / SECONDS_PER_DAY)
+    standing = (
+        forecasts.where(F.isnotnull("predicted"))
+        .join(broadcast_if_small(settled), "student_id")
+        .where(F.col("made_at") < F.col("settled_at"))
+        # A key of its own keeps the join free to split the partition of a hot student.
+        .groupBy(F.struct("student_id"), "forecaster", "outcome")
+        .agg(lead_days.alias("lead_days"))
+    )
+    # There are two outcomes to settle with.
+    totals = F.broadcast(settled.groupBy("outcome").agg(F.count("*").alias("settled")))
+    leads = five_number_summary(standing, ["forecaster", "outcome"], ["lead_days"])
+    return leads.join(totals, "outcome").select(
+        "forecaster",
+        "outcome",
+        "settled",
+        F.col("total_count").alias("covered"),
+        F.col("value_count").alias("foreseen"),
+        F.col("median").alias("median_lead_days"),
+    )

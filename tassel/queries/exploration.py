@@ -70,6 +70,11 @@ def school_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return schools.school_outcome_summary(read_students(spark, data_dir))
 
 
+def school_expected_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's dropouts against the number expected from whom it admits."""
+    return schools.school_expected_dropouts(read_students(spark, data_dir))
+
+
 def school_grade_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box plots of three grades for every school and outcome."""
     return schools.school_grade_boxes(read_students(spark, data_dir))

@@ -41,5 +41,11 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_calibration(*_tables(spark, data_dir))
 
 
+def forecast_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many dropouts and graduations each forecaster foresaw, and how many days ahead."""
+    changes = read_table(spark, data_dir, "student_changes")
+    return forecasts.forecast_lead_time(*_tables(spark, data_dir), changes)
+
+
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "forecasts"), read_students(spark, data_dir)
