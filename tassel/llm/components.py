@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
 def _downwards(edges: DataFrame) -> DataFrame:
     """Each edge once, from its larger end, ``node``, to its smaller end, ``root``."""
     ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root").distinct()
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:

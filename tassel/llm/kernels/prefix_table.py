@@ -119,7 +119,8 @@ def decode_ids(batches: Batches, model: Broadcast) -> Batches:
     is_visible = np.array([surface != CONTROL_BYTE for surface in vocabulary.surfaces])
     for block in blocks(batches, "ids"):
         rows = Ragged.from_list(block["ids"], missing=vocabulary.unknown_id)
-        ids = np.where((rows.values >= 0) & (rows.values < size), rows.values, vocabulary.unknown_id)
+        is_known = (rows.values >= 0) & (rows.values < size)
+        ids = np.where(is_known, rows.values, vocabulary.unknown_id)
         visible = rows.like(np.arange(len(ids))).where(is_visible[ids])
         ids[visible.values[visible.offsets[:-1][visible.sizes > 0]]] += size
         pieces = Ragged.from_binary(surfaces.take(ids))

@@ -21,6 +21,7 @@ DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 # Texts are always cut between "~" and a space, so no fragment holds this string.
 _SEPARATOR = "~ ~"
+_AT_CUTS = set(" ,.\n~")
 _FRAGMENTS_PER_CALL = 256
 
 
@@ -114,7 +115,8 @@ def _encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     def encode_fragments(fragments: list[str]) -> Ragged:
         joined = [_SEPARATOR.join([*some, ""]) for some in batched(fragments, _FRAGMENTS_PER_CALL)]
         ids = encode_each(joined).values
-        return Ragged(ids, np.append(0, np.flatnonzero(ids == separator) + 1)).where(ids != separator)
+        separated = Ragged(ids, np.append(0, np.flatnonzero(ids == separator) + 1))
+        return separated.where(ids != separator)
 
     memory = FragmentMemory(encode_fragments)
 
@@ -130,7 +132,7 @@ def _splits_at_word_ends(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     plain_tokens = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & {*" ,.\n~"}
+        token["lstrip"] or token["rstrip"] or token["single_word"] or _AT_CUTS & {*token["content"]}
         for token in settings["added_tokens"]
     )
     unchanged = not settings["normalizer"] and not splitter.get("add_prefix_space")

@@ -80,8 +80,9 @@ def _log_joint(
 ) -> np.ndarray:
     """The log chance, up to a constant, of each pattern and the class that has ``weights``."""
     parent_votes = votes[:, parent] * (parent != np.arange(len(parent)))
+    imagined_votes = _PRIOR_TEXTS * expected
     rates = sum(
-        side * (weights @ (side * votes) + _PRIOR_TEXTS * expected) / (weights @ side + _PRIOR_TEXTS)
+        side * (weights @ (side * votes) + imagined_votes) / (weights @ side + _PRIOR_TEXTS)
         for side in (parent_votes, 1 - parent_votes)
     )
     return np.log(weights.sum() + 1e-3) + np.log(np.where(votes, rates, 1 - rates)).sum(axis=1)

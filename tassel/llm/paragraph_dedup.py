@@ -47,7 +47,7 @@ def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, i
     """The most selective bands and rows under which a pair at ``threshold`` has that recall."""
     for rows in range(max_hashes, 0, -1):
         agreement = threshold**rows
-        bands = 1 if agreement >= recall else math.ceil(math.log1p(-recall) / math.log1p(-agreement))
+        bands = math.ceil(math.log1p(-recall) / math.log1p(-min(agreement, recall)))
         if bands * rows <= max_hashes:
             return bands, rows
     raise ValueError(f"A recall of {recall} at {threshold} needs more than {max_hashes} hashes")
@@ -69,7 +69,8 @@ def dedup_paragraphs(
         units = space.store(_units(texts, similarity, search, space))
         distinct = space.store(
             units.groupBy("digest")
-            .agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("keys").alias("keys"))
+            .agg(F.min(place), F.count("*"), F.first("keys"))
+            .toDF("digest", "first", "n", "keys")
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         members = space.store(gather_regions(_colliding_sets(distinct, texts, similarity, space)))

@@ -11,12 +11,15 @@ WITH RECURSIVE worded AS (
             PARTITION BY doc_id ORDER BY word_no ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
         ) AS shingle
     FROM (
-        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS word_no
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+            generate_subscripts(words, 1) AS word_no
         FROM worded
     )
     QUALIFY word_no <= greatest(n - 4, 1)
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ), shared AS (
     SELECT a.doc_id, b.doc_id AS partner, count(*) AS both_have
     FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id

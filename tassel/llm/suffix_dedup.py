@@ -35,12 +35,13 @@ def dedup_substrings(
     if min_bytes < suffixes.ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {suffixes.ANCHOR_BYTES}")
     anchors = partial(suffixes.segment_anchors, window=min_bytes)
+    shared_segments = partial(suffixes.shared_segments, window=min_bytes)
     bytes_per_anchor = (min_bytes - suffixes.ANCHOR_BYTES) // 2 + 1
     with Workspace(docs.sparkSession, "suffix-dedup") as space:
         segments = space.store(
             with_repeats(identified(docs), anchors, bytes_per_anchor, space)
             .where(F.col("repeats").isNotNull())
-            .mapInArrow(partial(suffixes.shared_segments, window=min_bytes), suffixes.SEGMENT_SCHEMA)
+            .mapInArrow(shared_segments, suffixes.SEGMENT_SCHEMA)
         )
         fits = F.col("bucket_size") <= max_bucket_segments
         spans = (

@@ -59,7 +59,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     counts = _id_counts(plain, id_limit, id_type)
     frequencies = rans.scaled_frequencies(counts)
     compress = partial(
-        token_blocks.compress, frequencies=spark.sparkContext.broadcast(frequencies), id_type=id_type
+        token_blocks.compress,
+        frequencies=spark.sparkContext.broadcast(frequencies),
+        id_type=id_type,
     )
     coded = _with_global_start(plain).mapInArrow(compress, token_blocks.CODED_SCHEMA)
     coded.write.options(**LARGE_ROW_OPTIONS).parquet(f"{path}/blocks", compression="none")

@@ -191,7 +191,8 @@ def _with_posterior(voted: DataFrame, voters: Sequence[Voter]) -> tuple[DataFram
     seen = seen.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, labels, counts = (seen[name].to_numpy() for name in ("votes", "label", "count"))
     says_toxic = np.array([voter.says_toxic for voter in voters])
-    model = fit_label_model(votes[:, None] >> np.arange(len(voters)) & 1, counts, labels, says_toxic)
+    cast = votes[:, None] >> np.arange(len(voters)) & 1
+    model = fit_label_model(cast, counts, labels, says_toxic)
     rows = list(zip(votes.tolist(), labels.tolist(), model.posterior.tolist()))
     posteriors = small_table(voted.sparkSession, rows, "votes int, label int, posterior double")
     return voted.join(lookup(posteriors), ["votes", "label"]), model
@@ -200,7 +201,7 @@ def _with_posterior(voted: DataFrame, voters: Sequence[Voter]) -> tuple[DataFram
 def _fit_classifier(
     taught: DataFrame, n_terms: int, setup: WeakSupervision, space: Workspace
 ) -> tuple[float, list[float]]:
-    """The intercept and each term's weight. A text is in both classes, weighted by its posterior."""
+    """The intercept and each term's weight. A text counts in both classes, by its posterior."""
     toxic, total, all_toxic, n_texts = _term_counts(taught, "posterior", n_terms)
     telling = evidence(toxic, total, all_toxic / max(n_texts, 1)) >= setup.min_evidence
     weights = np.zeros(n_terms)

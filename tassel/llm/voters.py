@@ -36,7 +36,7 @@ DEFAULT_VOTERS = (
     Voter("threat", pattern=r"(?i)\b(kill|hurt|beat|destroy) (you|yourself)\b"),
     Voter("dismissal", pattern=r"(?i)\b(shut up|go to hell|nobody likes you|i hate you)\b"),
     Voter("name_calling", pattern=r"(?i)\byou(['’]re| are) (such an?|nothing but|a piece of)\b"),
-    Voter("masked_swearing", pattern=r"(?i)\b(f[*#@]{1,2}c?k|sh[*#!1]t|b[*#!1]tch|[1!]d[1i!][o0]t)"),
+    Voter("masked_words", pattern=r"(?i)\b(f[*#@]{1,2}c?k|sh[*#!1]t|b[*#!1]tch|1d[1i!][o0]t)"),
     Voter("shouting", pattern=r"([A-Z]{3,}[!,.]* ){4}"),
 )
 # The evidence, as a log-likelihood ratio, that a term needs for each grade of mined lexicon.

@@ -23,7 +23,7 @@ ODD_TEXTS = (
 def prose(seed: int, n_words: int) -> str:
     """Invented words in sentences; different seeds have no run of words in common."""
     draw = random.Random(seed)
-    words = ["".join(draw.choices("aeioubdfglmnrstü", k=draw.randint(3, 11))) for _ in range(n_words)]
+    words = ["".join(draw.choices(_LETTERS, k=draw.randint(3, 11))) for _ in range(n_words)]
     return " ".join(f"{word}." if draw.random() < 0.1 else word for word in words).rstrip(".") + "."
 
 

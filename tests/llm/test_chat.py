@@ -47,10 +47,15 @@ def test_parts_of_a_long_conversation_join_up_to_its_examples(spark):
 def test_turns_and_loss_read_back_whatever_they_hold(spark):
     draw = random.Random(1)
     bits = ["<", "\\", "turn>", "/", "says>", "<turn>", "</turn>", "<says>", "\n", "𠀀", " ", "$1"]
-    noise = lambda: "".join(draw.choices(bits, k=draw.randint(0, 9)))
-    roles = lambda: ["user", "assistant", "assistant", None, noise()]
+
+    def noise():
+        return "".join(draw.choices(bits, k=draw.randint(0, 9)))
+
+    def role():
+        return draw.choice(["user", "assistant", "assistant", None, noise()])
+
     rows = [
-        (draw.choice([None, *range(30)]), draw.choice([None, *range(6)]), draw.choice(roles()), text)
+        (draw.choice([None, *range(30)]), draw.choice([None, *range(6)]), role(), text)
         for text in [*(noise() for _ in range(300)), None, None, "long " * 100_000]
     ]
     rows += [*rows[:20], (99, 0, "user", "unanswered")]
@@ -59,9 +64,9 @@ def test_turns_and_loss_read_back_whatever_they_hold(spark):
     expected = []
     for conv_id in {row[0] for row in rows}:
         own = [row for row in rows if row[0] == conv_id]
-        own = sorted((turn is None, turn or 0, role or "", text or "") for _, turn, role, text in own)
-        spoken = "".join(f"{role}\n{text}\n" for *_, role, text in own)
-        loss = "".join(text for *_, role, text in own if role == "assistant")
+        own = sorted((no is None, no or 0, who or "", text or "") for _, no, who, text in own)
+        spoken = "".join(f"{who}\n{text}\n" for *_, who, text in own)
+        loss = "".join(text for *_, who, text in own if who == "assistant")
         expected.append((conv_id, len(own), digest(spoken), len(loss), digest(loss)))
     found = chat_digests(turns_table(spark, rows)).drop("formatted_chars")
     assert_same_rows(found.collect(), expected)

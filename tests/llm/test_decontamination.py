@@ -31,7 +31,8 @@ def test_items_are_found_in_documents_of_every_size_even_through_a_full_bitmap(s
     texts = dict(enumerate([*ODD_TEXTS, items[0]]))
     for size in (1, 50, 2000, 20_000):
         for item in list(items.values())[:7]:
-            for variant in (item, item.upper().replace(" ", "!! "), edited(item, 1, 1), edited(item, 2, 3)):
+            shouted = item.upper().replace(" ", "!! ")
+            for variant in (item, shouted, edited(item, 1, 1), edited(item, 2, 3)):
                 texts[len(texts)] = f"{prose(1000 + len(texts), size)} {variant} the end"
     expected = leaks_by_all_pairs(texts, items)
     for cells in (decontamination.MAX_BITMAP_CELLS, 1):

@@ -94,9 +94,10 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     order = random.Random(2).sample(range(60), 60)
     edges = [*zip(order, order[1:]), *((500, spoke) for spoke in range(100, 400)), (7, 7)]
     with Workspace(spark, "test") as space:
-        found = connected_components(small_table(spark, edges, "a bigint, b bigint"), space).collect()
+        graph = small_table(spark, edges, "a bigint, b bigint")
+        found = connected_components(graph, space).collect()
     expected = least_reachable({end for edge in edges for end in edge}, edges)
-    assert sorted(map(tuple, found)) == sorted(item for item in expected.items() if item[0] != item[1])
+    assert_same_rows(found, [(node, root) for node, root in expected.items() if node != root])
 
 
 def test_counts_stay_exact_when_buckets_are_salted(spark, monkeypatch):

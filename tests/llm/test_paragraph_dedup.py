@@ -31,13 +31,15 @@ def test_only_the_first_paragraph_of_each_component_stays(spark):
     paragraphs = {divmod(number, 3): text for number, text in enumerate(pool)}
     classes = jaccard_by_all_pairs({key: it for key, it in paragraphs.items() if len(it) > 20})
 
+    def is_first(key):
+        return key not in classes or classes[key][1] == key
+
     def joined(doc_id, keep):
         return "".join(f"{paragraphs[doc_id, no]}\n" for no in range(3) if keep((doc_id, no)))
 
     docs = table(spark, {doc_id: joined(doc_id, bool) for doc_id in range(100)})
     only_lines = ParagraphSearch(passage_words=10_000)
     result = by_id(dedup_paragraphs(docs, Similarity(region_members=8), only_lines))
-    is_first = lambda key: key not in classes or classes[key][1] == key
     assert {key: row.text for key, row in result.items()} == {
         doc_id: joined(doc_id, is_first) for doc_id in range(100)
     }
@@ -56,7 +58,8 @@ def test_passages_inside_paragraphs_are_cut_and_other_texts_left_alone(spark):
             assert left == (text or "")
         else:
             assert len(words_of(text)) - len(words_of(left)) >= 40 + doc_id % 2 * 60
-            assert left.startswith(prose(doc_id + 1000, 80)) and left.endswith(prose(doc_id + 2000, 80))
+            assert left.startswith(prose(doc_id + 1000, 80))
+            assert left.endswith(prose(doc_id + 2000, 80))
 
 
 def test_stored_documents_lose_every_repeated_passage(spark, sample_dir):
@@ -75,7 +78,8 @@ def test_tuned_bands_reach_their_recall():
     assert (bands, rows) == (18, 5) and tune_bands(1.0, 0.999, 96) == (1, 96)
     whole = [prose(seed, 54) for seed in range(4000)]
     four_fifths = [text.rsplit(" ", 10)[0] for text in whole]
-    keys = [band_keys(shingle_sets(pa.array(it), 5), bands, rows).values for it in (whole, four_fifths)]
+    sets = [shingle_sets(pa.array(texts), 5) for texts in (whole, four_fifths)]
+    keys = [band_keys(it, bands, rows).values for it in sets]
     assert (keys[0] == keys[1]).reshape(-1, bands).any(axis=1).mean() > 0.997
     with pytest.raises(ValueError, match="needs more"):
         tune_bands(0.1, 0.999, 8)

@@ -16,7 +16,8 @@ def statistics(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     runs = list(zip(words, words[1:], words[2:]))
     counts = Counter(runs)
-    repeated = {start + step for start, run in enumerate(runs) if counts[run] > 1 for step in range(3)}
+    starts = [start for start, run in enumerate(runs) if counts[run] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     duplicates = len(lines) - len(set(lines))
@@ -32,7 +33,8 @@ def assert_statistics(result, texts):
 
 def test_statistics_of_odd_and_very_long_texts(spark):
     half = prose(1, 25)
-    texts = [*ODD_TEXTS, "a a a a", "a b c\na b c", f"{half} {prose(2, 50)} {half}", prose(3, 200_000)]
+    repeating = ["a a a a", "a b c\na b c", f"{half} {prose(2, 50)} {half}"]
+    texts = [*ODD_TEXTS, *repeating, prose(3, 200_000)]
     texts = dict(enumerate(texts))
     assert_statistics(by_id(assess_quality(table(spark, texts))), texts)
 

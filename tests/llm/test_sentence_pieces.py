@@ -35,7 +35,7 @@ def test_awkward_texts_encode_alike_even_when_little_is_remembered(
         *ODD_TEXTS,
         *(f"{start}{mark * size}b" for mark in " -=" for size in range(70) for start in ("", "a")),
         *("".join(draw.choices(bits, k=draw.randint(1, 40))) for _ in range(2000)),
-        *("".join(draw.choices(pieces, k=20)).replace("▁", draw.choice([" ", ""])) for _ in range(3000)),
+        *("".join(draw.choices(pieces, k=20)).replace("▁", space) for space in [" ", ""] * 1500),
         "\n".join(pieces),
         "x" * 300_000,
         prose(1, 500) * 600,
@@ -48,12 +48,13 @@ def test_awkward_texts_encode_alike_even_when_little_is_remembered(
 
 def test_any_ids_decode_alike(spark, library, model_file):
     draw = random.Random(2)
-    raw_bytes = [library.piece_to_id(f"<0x{byte:02X}>") for byte in b" A\xc3\xa9\xe2\x96\x81\xff\xfe"]
+    some_bytes = b" A\xc3\xa9\xe2\x96\x81\xff\xfe"
+    raw_bytes = [library.piece_to_id(f"<0x{byte:02X}>") for byte in some_bytes]
     pool = [0, 1, 2, *raw_bytes, *map(library.piece_to_id, ["▁", "▁▁", "▁a", "in"])]
     rows = list(enumerate(draw.choices(pool, k=draw.randint(0, 6)) for _ in range(3000)))
     odd = [(-1, None), (-2, [None]), (-3, [-1, 99_999])]
     encoded = small_table(spark, rows + odd, "doc_id bigint, ids array<int>")
-    found = {row.doc_id: row.decoded for row in sentence_pieces.decode(encoded, model_file).collect()}
+    found = dict(sentence_pieces.decode(encoded, model_file).drop("ids").collect())
     as_unknown = [(-1, []), (-2, [0]), (-3, [0, 0])]
     assert found == {key: library.decode(ids) for key, ids in rows + as_unknown}
 
@@ -63,7 +64,8 @@ def test_stored_documents(spark, library, sample_dir):
         parts = (",".join(map(str, ids)), library.decode(ids))
         return len(ids), *(sha256(part.encode()).hexdigest() for part in parts)
 
-    expected = [(key, *digests(library.encode(text))) for key, text in stored_texts(sample_dir).items()]
+    texts = stored_texts(sample_dir)
+    expected = [(key, *digests(library.encode(text))) for key, text in texts.items()]
     assert_same_rows(queries.sentence_piece_digests(spark, sample_dir).collect(), expected)
 
 

@@ -34,7 +34,7 @@ def patchwork() -> dict[int, str]:
     texts = [
         *ODD_TEXTS,
         *("".join(excerpt() for _ in range(draw.randint(1, 5))) for _ in range(150)),
-        *((prose(period, 30)[:period] * 200)[:size] for period in range(1, 80, 3) for size in [110]),
+        *((prose(period, 30)[:period] * 200)[:110] for period in range(1, 80, 3)),
         *(prose(100 + period, 30)[:period] * 9 for period in range(11, 130, 7)),
         *("".join(draw.choices(["0" * 30, "1", "é"], k=40)) for _ in range(20)),
         *["q" * 100, "r" * 101, "s" * 99, "s" * 99, "t" * 60, "t" * 60],
@@ -52,7 +52,8 @@ def test_removals_are_those_of_every_window(spark, min_bytes, max_bucket_segment
     result = by_id(dedup_substrings(table(spark, texts), min_bytes, max_bucket_segments))
     found = {key: (*row[1:4], bytes(row.kept)) for key, row in result.items()}
     assert found == bytes_by_every_window(texts, min_bytes)
-    assert all(sum(end - start for start, end in row.spans) == row.n_removed for row in result.values())
+    for row in result.values():
+        assert sum(end - start for start, end in row.spans) == row.n_removed
 
 
 def test_stored_documents(spark, sample_dir):

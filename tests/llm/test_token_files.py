@@ -24,7 +24,8 @@ from tests.support.compare import assert_same_rows
 def expected_rows(rows, name=BYTE_PAIR_TOKENIZER, end_id=0):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
-    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
+    encoded = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    ids = [[*encoding.ids, end_id] for encoding in encoded]
     starts = accumulate(map(len, ids), initial=0)
     return [
         (row[0], start, len(own), np.array(own, "<u4").tobytes())
@@ -32,7 +33,9 @@ def expected_rows(rows, name=BYTE_PAIR_TOKENIZER, end_id=0):
     ]
 
 
-@pytest.mark.parametrize(("name", "end_id"), [(BYTE_PAIR_TOKENIZER, 0), ("word_bpe_49k.json", 70_000)])
+@pytest.mark.parametrize(
+    ("name", "end_id"), [(BYTE_PAIR_TOKENIZER, 0), ("word_bpe_49k.json", 70_000)]
+)
 def test_awkward_texts_come_back_as_the_library_encodes_them(spark, tmp_path, name, end_id):
     draw = random.Random(1)
     bits = [*" \n\t,.~'sa1é  \x85\x1c𠀀中", "  ", "'ll", "<|endoftext|>", "~ ~", "word"]
@@ -53,7 +56,8 @@ def test_awkward_texts_come_back_as_the_library_encodes_them(spark, tmp_path, na
 
 
 def test_stored_documents(spark, tiny_dir):
-    expected = [(*row[:3], zlib.crc32(row[3])) for row in expected_rows(stored_texts(tiny_dir).items())]
+    rows = expected_rows(stored_texts(tiny_dir).items())
+    expected = [(*row[:3], zlib.crc32(row[3])) for row in rows]
     assert_same_rows(queries.token_file_index(spark, tiny_dir).collect(), expected)
 
 

@@ -55,7 +55,9 @@ def test_without_labels_the_classifier_learns_beyond_its_voters(spark):
 
 
 def test_labels_teach_words_that_no_lexicon_has_despite_odd_rows(spark):
-    insults = lambda draw: [draw.choice(KNOWN + INVENTED)]
+    def insults(draw):
+        return [draw.choice(KNOWN + INVENTED)]
+
     texts = abusive_corpus(insults, size=1500)
     odd = [*enumerate([*ODD_TEXTS, prose(1, 100_000)], start=-50), (None, "idiot"), (1, texts[1])]
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(1000)]
