@@ -24,7 +24,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later copies of three consecutive lines, and documents that consist of nothing else."""
+    """Remove later copies of three consecutive lines, and documents that hold nothing else."""
     return _recounted(drop_repeated_lines(docs))
 
 
