@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from tassel.llm.tables import SCHEMAS
 from tassel.runtime import small_table
 
+_LETTERS = "aeioubdfglmnrstü"
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 # Names that the operators use for their results or along the way.
 CLASHING = ("first", "spans", "kept", "starts", "results", "unwanted", "n_words", "id", "a.b")

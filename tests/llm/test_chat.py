@@ -59,7 +59,7 @@ def test_turns_and_loss_read_back_whatever_they_hold(spark):
         for text in [*(noise() for _ in range(300)), None, None, "long " * 100_000]
     ]
     rows += [*rows[:20], (99, 0, "user", "unanswered")]
-    rows += [(100, number, draw.choice(roles()), noise()) for number in range(300)]
+    rows += [(100, number, role(), noise()) for number in range(300)]
 
     expected = []
     for conv_id in {row[0] for row in rows}:
