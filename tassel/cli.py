@@ -34,11 +34,11 @@ TERMS = {"--terms": {"dest": "terms_path", "required": True, "help": "a table of
 MODEL = {"--model": {"dest": "model_path", "required": True, "help": "a saved model"}}
 MONTH = {"--month": {"type": date.fromisoformat, "help": "log the delivery under this first day"}}
 INTERVAL = {"--interval": {"help": "as in '30 seconds'; without it, catch up and stop"}}
+FORMAT = {"--file-format": {"default": "parquet", "help": "parquet (the default) or text"}}
 TRAINED = {"--classifier": {"choices": list(CLASSIFIERS), "required": True}}
 EXPORTED = {"--classifier": {"choices": list(training.EXPORTS), "default": "logistic"}}
 
 FILES = "student files, as text or as a Parquet table of lines"
-LINES = "a Parquet table of delivered lines"
 REGISTER = "the Parquet table of students"
 CHANGES = "a Parquet table of changes to the register"
 REQUESTS = "a Parquet table of scoring requests"
@@ -114,10 +114,10 @@ COMMANDS = {
         "update the dropout report", live_report.run_dropout_report_refresh, CHANGES, STUDENTS
     ),
     "stream-outcomes": Command(
-        "keep loading and publish outcome shares", deliveries.start_outcome_shares, LINES, INTERVAL
+        "load and publish outcome shares", deliveries.start_outcome_shares, FILES, INTERVAL | FORMAT
     ),
     "stream-correlations": Command(
-        "keep the correlation heat map current", deliveries.start_correlations, LINES, INTERVAL
+        "keep the heat map current", deliveries.start_correlations, FILES, INTERVAL | FORMAT
     ),
     "stream-requests": Command(
         "answer each request once", requests.start_request_scoring, REQUESTS, TERMS | INTERVAL

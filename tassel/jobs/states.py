@@ -37,7 +37,7 @@ class StoredStates:
 
     States remember the change that made them, and deleted students stay as tombstones. That is
     how a late or repeated change is known to be older than what is stored. Every delivery adds a
-    version, so a stopped one harms nothing. Neither merging nor reading shuffles the table.
+    version, so a stopped one harms nothing. Only a rewrite shuffles the table.
     """
 
     def __init__(

@@ -1,7 +1,7 @@
 """Reading delimited text files."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import chain
 
@@ -15,7 +15,7 @@ from tassel.runtime import checkpointed, default_settings
 from tassel.schema import FEATURES
 from tassel.sources import folders
 from tassel.sources.lines import SEPARATOR, STANDARD_LAYOUT, header_fields
-from tassel.sources.tables import read_as
+from tassel.sources.tables import ANY_AGE, read_as
 
 # The header names under which student files state each column, beside its own name.
 HEADER_COLUMNS = {
@@ -46,6 +46,7 @@ HEADER_COLUMNS = {
 }
 # A file in another layout than the standard one must name at least these.
 REQUIRED_COLUMNS = (*FEATURES, "target")
+MAX_FILES_PER_BATCH = 10_000
 
 
 def read_delimited(
@@ -67,10 +68,17 @@ def read_student_lines(spark: SparkSession, path: str) -> DataFrame:
     the folder changes nothing. Read and use them within ``stable_file_blocks``.
     """
     if not _holds_parquet(spark, path):
-        return _text_lines(spark, path)
+        return read_text_lines(spark, path)
     return read_as(spark, path, "student_lines").withColumn("source", F.col("_metadata.file_path"))
 
 
+def stream_file_paths(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each file that lies or arrives in a folder, in batches of bounded size."""
+    reader = spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=ANY_AGE)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(path, "binaryFile", schema).select("path")
+
+
 @contextmanager
 def stable_file_blocks(spark: SparkSession) -> Iterator[None]:
     """Have all scans in a block cut files alike, even if executors come and go in between."""
@@ -106,21 +114,15 @@ def layout_of(header: Column) -> Column:
     return F.when(by_name, layout)
 
 
-def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    some_file = spark.read.format("binaryFile").load(path).select("path").first()
-    return some_file is not None and some_file.path.endswith(".parquet")
-
-
-def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines within each file, while many tasks read the blocks of a large one.
+def read_text_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The numbered lines of the text files at ``path``, or of ``only`` some of them.
 
-    A task cannot read its block before it knows the file's header and the lines that precede the
-    block. A first scan therefore keeps one row per block; the text itself is never stored.
+    Many tasks read the blocks of a large file, and each needs its header and the number of lines
+    before the block. A first scan keeps one such row per block; the text itself is never stored.
     """
     block = ["source", "block", "block_bytes"]
-    rows = spark.read.text(path).select(
+    paths = path if only is None else [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file) for file in only]
+    rows = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_block_length").alias("block_bytes"),
@@ -161,6 +163,13 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    some_file = spark.read.format("binaryFile").load(path).select("path").first()
+    return some_file is not None and some_file.path.endswith(".parquet")
+
+
 def _depth(spark: SparkSession, path: str) -> int:
     """How many folders lead down to a delivery, which is a folder, a file or a pattern."""
     absolute = re.sub(r"\A[^/]*(//[^/]*)?", "", folders.qualified(spark, path))

@@ -1,5 +1,8 @@
 """Following student files as their lines arrive. Every line counts, however late or often."""
 
+from collections.abc import Callable
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,15 +12,24 @@ from tassel.operators.correlation import correlations_from, merge_moments, pair_
 from tassel.operators.partitioning import spread
 from tassel.operators.summaries import value_counts, with_percentage
 from tassel.schema import MEASURES
+from tassel.sources.delimited import read_text_lines, stable_file_blocks, stream_file_paths
 from tassel.sources.lines import LINE_KEY, parse_lines, records_of
 from tassel.sources.sinks import write_json
 from tassel.sources.tables import stream_as
 from tassel.sources.versions import Published
 from tassel.streaming.batches import add_to_totals, batch_path, start_stream
 
+# Lines arrive as rows of Parquet files, or as the text files that schools send.
+FileFormat = Literal["parquet", "text"]
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def start_outcome_shares(
-    spark: SparkSession, input_path: str, output_path: str, interval: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    interval: str | None = None,
+    file_format: FileFormat = "parquet",
 ) -> StreamingQuery:
     """Append records and quarantined lines to ``lines``, and keep ``outcome_shares`` current."""
 
@@ -31,9 +43,8 @@ def start_outcome_shares(
         with Published(spark, f"{output_path}/outcome_shares").replacing() as folder:
             write_json(with_percentage(totals), folder)
 
-    lines = stream_as(spark, input_path, "student_lines")
-    lines = lines.withColumn("source", F.col("_metadata.file_path"))
-    return start_stream(lines, handle_batch, output_path, interval)
+    arrivals = _arrivals(spark, input_path, file_format, handle_batch)
+    return start_stream(*arrivals, output_path, interval)
 
 
 def read_outcome_shares(spark: SparkSession, output_path: str) -> DataFrame:
@@ -43,7 +54,11 @@ def read_outcome_shares(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def start_correlations(
-    spark: SparkSession, input_path: str, output_path: str, interval: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    interval: str | None = None,
+    file_format: FileFormat = "parquet",
 ) -> StreamingQuery:
     """Keep the heat map in ``correlations`` current. Of earlier lines, only moments are kept."""
 
@@ -54,8 +69,8 @@ def start_correlations(
         with Published(spark, f"{output_path}/correlations").replacing() as folder:
             write_json(pairs.drop("segment"), folder)
 
-    lines = stream_as(spark, input_path, "student_lines").select(*LINE_KEY, "line_text")
-    return start_stream(lines, handle_batch, output_path, interval)
+    arrivals = _arrivals(spark, input_path, file_format, handle_batch)
+    return start_stream(*arrivals, output_path, interval)
 
 
 def read_correlations(spark: SparkSession, output_path: str) -> DataFrame:
@@ -64,5 +79,23 @@ def read_correlations(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.json(Published(spark, f"{output_path}/correlations").current(), schema)
 
 
+def _arrivals(
+    spark: SparkSession, input_path: str, file_format: FileFormat, handle_lines: BatchHandler
+) -> tuple[DataFrame, BatchHandler]:
+    """A stream, and a handler that turns its batches into lines for ``handle_lines``."""
+    if file_format == "parquet":
+        lines = stream_as(spark, input_path, "student_lines")
+        return lines.withColumn("source", F.col("_metadata.file_path")), handle_lines
+    if file_format != "text":
+        raise ValueError(f"file_format must be 'parquet' or 'text', not {file_format!r}")
+
+    def handle_files(files: DataFrame, batch_id: int) -> None:
+        paths = [path for (path,) in files.collect()]
+        with stable_file_blocks(files.sparkSession):
+            handle_lines(read_text_lines(files.sparkSession, input_path, paths), batch_id)
+
+    return stream_file_paths(spark, input_path), handle_files
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     return parse_lines(spread(lines, LINE_KEY))

@@ -16,7 +16,8 @@ from tests.support.compare import assert_matches_definition
 @pytest.mark.parametrize("name", cli.COMMANDS)
 def test_each_command_passes_exactly_its_job_s_arguments(name):
     command = cli.COMMANDS[name]
-    options = [part for flag in command.options for part in (flag, "tree")]
+    values = dict.fromkeys(command.options, "tree") | {"--month": "2025-01-01"}
+    options = [part for flag in command.options for part in (flag, values[flag])]
     line = [name, "--input", "a", "--output", "b", *options]
     arguments = vars(cli.build_parser().parse_args(line))
     assert arguments.pop("run") is command.run

@@ -159,3 +159,19 @@ def test_a_hot_student_meets_the_register_as_one_row(spark, tmp_path, output, mo
     source, students = (table_path(data_dir, name) for name in ("forecasts", "students"))
     forecasts.start_daily_accuracy(spark, source, output, students).awaitTermination()
     assert joined_rows == [1] and forecasts.read_daily_accuracy(spark, output).first().pairs == 5000
+
+
+def test_text_files_of_different_layouts_stream_in_once_each(spark, tmp_path, output):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    arrivals = {
+        "week [1] a.csv": f"{HEADER}\n{line_text(student_id=1, target='Dropout')}\n",
+        "empty.csv": "",
+        "week 2.csv": f"target;{';'.join(FEATURES)}\nGraduate;120;19;12;13\nGraduate;1;2;3;4\n",
+    }
+    for name, text in arrivals.items():
+        (inbox / name).write_text(text)
+        query = deliveries.start_outcome_shares(spark, str(inbox), output, file_format="text")
+        query.awaitTermination()
+    shares = deliveries.read_outcome_shares(spark, output).select("target", "count")
+    assert dict(shares.collect()) == {"Dropout": 1, "Graduate": 2}
