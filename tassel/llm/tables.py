@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tassel.operators.partitioning import spread
+from tassel.sources import folders
 from tassel.sources.tables import table_path
 
 SCHEMAS = {
@@ -15,6 +15,8 @@ SCHEMAS = {
 }
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+# A file below this size may be a single row group, which only one task can read.
+_SMALL_FILE = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -23,8 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, shared among all cores even if they lie in a single file."""
-    return spread(read_table(spark, data_dir, "documents"), ["doc_id"])
+    """The documents, shared among all cores even if they lie in one small file."""
+    documents, path = read_table(spark, data_dir, "documents"), table_path(data_dir, "documents")
+    if folders.is_file(spark, path) and folders.content_size(spark, path)["bytes"] < _SMALL_FILE:
+        return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return documents
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
