@@ -7,8 +7,8 @@ and then within one, until their members are compared exactly.
 
 Unrelated texts are all at distance 1 from each other and from every pivot, so they would fall
 into every window. The first regions are therefore formed around shared rare shingles, which loses
-no link. A region that pivots cannot thin out, such as a crowd of near copies, is compared in
-tiles of bounded size. Exact copies are compared once.
+no link. Copies, and fillings of one template, are compared once. A region that pivots cannot thin
+out, such as a crowd of different near copies, is compared in tiles of bounded size.
 """
 
 from functools import partial, reduce
@@ -16,109 +16,63 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tassel.llm.frames import lookup, texts_of, with_group_first, without_documents
+from tassel.llm.frames import lookup, texts_of, without_documents
 from tassel.llm.kernels import rare_shingles, regions
 from tassel.llm.kernels.words import shingle_sets
 from tassel.llm.repeats import with_repeats
-from tassel.llm.set_links import (
-    MEMBER_COLUMNS,
-    Similarity,
-    gather_regions,
-    linked_classes,
-    oversized_regions,
-    subregions,
-    tiled,
-)
+from tassel.llm.set_links import MEMBER_COLUMNS, SetJoin, Similarity, subregions
 from tassel.llm.workspace import Workspace, settled
 
 PIVOTS = 16
 _BYTES_PER_WORD = 6
 
 
-def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (least id reachable by links) and n_links.
 
     Words are split at ASCII white space, with A-Z in lower case. Fewer words than a shingle has
     make one shingle. Null and wordless texts have none and link with nothing, and neither do rows
-    without id. Rows with one id count as one document.
+    without id. Rows with one id count as one document. Counting links means comparing every two
+    different near copies in a crowd; without ``count_links``, connected ones are passed over.
     """
+    width = similarity.shingle_words
+    trim = partial(rare_shingles.trim_texts, width=width, min_percent=similarity.min_percent)
     with Workspace(docs.sparkSession, "jaccard-join") as space:
-        described = space.store(_described(texts_of(docs), similarity, space))
-        candidates = described.where(F.col("may_link") & F.col("doc_id").isNotNull())
-        owners = candidates.select("doc_id", "digest").distinct()
-        copies = space.store(
-            with_group_first(owners, ["digest"], F.col("doc_id")).withColumnsRenamed(
-                {"first": "set_id", "group_size": "copies"}
-            )
-        )
-        sets = space.store(
-            candidates.groupBy("digest")
-            .agg(F.first("shingles").alias("shingles"), F.first("keys").alias("keys"))
-            .join(copies.where(F.col("doc_id") == F.col("set_id")), "digest")
-        )
-        members = _split_by_pivots(gather_regions(sets), similarity, space)
-        classes = space.store(linked_classes(members, similarity, space, PIVOTS))
-
-        linked = copies.join(classes, "set_id", "left")
-        n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
-        return settled(
-            described.join(linked, ["doc_id", "digest"], "left").select(
-                "doc_id",
-                "n_shingles",
-                F.coalesce("component_id", "set_id", "doc_id").alias("component_id"),
-                n_links.alias("n_links"),
-            )
-        )
+        shingles = partial(shingle_sets, width=width)
+        counted = with_repeats(texts_of(docs), shingles, _BYTES_PER_WORD, space)
+        trimmed = space.store(counted.mapInArrow(trim, rare_shingles.SCHEMA))
+        classes = MetricJoin(similarity, space, count_links).classes(trimmed)
+        return settled(classes.withColumnsRenamed({"id": "doc_id", "size": "n_shingles"}))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, unchanged, that have the least id of their class."""
-    classes = jaccard_classes(docs, similarity)
+    classes = jaccard_classes(docs, similarity, count_links=False)
     return without_documents(docs, classes.where(F.col("doc_id") != F.col("component_id")))
 
 
-def _described(texts: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
-    width = similarity.shingle_words
-    counted = with_repeats(texts, partial(shingle_sets, width=width), _BYTES_PER_WORD, space)
-    describe = partial(rare_shingles.describe, width=width, min_percent=similarity.min_percent)
-    return counted.mapInArrow(describe, rare_shingles.SCHEMA)
-
-
-def _split_by_pivots(members: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
-    """Members of regions that each fit a task. Every level takes all oversized regions at once."""
-    finished = []
-    while True:
-        members = space.store(members.select(MEMBER_COLUMNS))
-        oversized = space.store(oversized_regions(members, similarity))
-        if oversized.isEmpty():
-            return reduce(DataFrame.unionByName, finished, members)
-        sizes = lookup(oversized)
-        placed = space.store(_place(members.join(sizes, "region"), similarity))
-        paying = lookup(space.store(_paying_splits(placed)))
-        finished.append(tiled(members.join(paying, "region", "left_anti"), oversized))
-        members = subregions(placed.join(paying, "region", "left_semi"))
-
-
-def _place(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Draw each region's pivots, send them to all its slices, and add ``cell`` and ``windows``."""
-    draw = F.xxhash64("region", "set_id")
-    pivots = (
-        members.groupBy("region", "slices", F.pmod(draw, PIVOTS).alias("pivot"))
-        .agg(F.min_by("shingles", draw).alias("shingles"))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    )
-    rows = members.withColumn("slice", F.pmod(F.xxhash64("set_id"), F.col("slices")))
-    schema = members.select(MEMBER_COLUMNS).schema.toNullable().toDDL()
-    return (
-        rows.unionByName(pivots, allowMissingColumns=True)
-        .select(*MEMBER_COLUMNS, F.xxhash64("region", "slice").alias("slice"), "pivot")
-        .repartition("slice")
-        .sortWithinPartitions("slice", F.asc_nulls_last("pivot"))
-        .mapInArrow(
-            partial(regions.place_members, min_percent=similarity.min_percent),
-            f"{schema}, cell bigint, windows array<bigint>",
-        )
-    )
+class MetricJoin(SetJoin):
+    """A set join that splits its regions by pivots for as long as that leaves fewer pairs."""
+
+    task_pivots = PIVOTS
+
+    def split(self, members: DataFrame, oversized: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Replace regions by their cells and windows. Each level takes all regions at once."""
+        finished, unsplit = [], []
+        while not oversized.isEmpty():
+            placed = self.against_pivots(
+                members, oversized, PIVOTS, regions.find_cells, "cell bigint, windows array<bigint>"
+            )
+            paying = lookup(self.space.store(_paying_splits(placed)))
+            finished.append(members.join(paying, "region", "left_anti"))
+            unsplit.append(oversized.join(paying, "region", "left_anti"))
+            parts = subregions(placed.join(paying, "region", "left_semi"))
+            members = self.space.store(parts.select(MEMBER_COLUMNS))
+            oversized = self.oversized(members)
+        unsplit = self.space.store(reduce(DataFrame.unionByName, unsplit, oversized))
+        return reduce(DataFrame.unionByName, finished, members), unsplit
 
 
 def _paying_splits(placed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tassel.llm.kernels.postings import corpus_counts
 from tassel.llm.kernels.words import Words, fold_ascii, mix, set_digests, shingle_sets
 
 UNIT_SCHEMA = "doc_id bigint, start bigint, end bigint, digest binary, keys array<bigint>"
-SET_SCHEMA = "set_id bigint, keys array<bigint>, shingles binary"
+SET_SCHEMA = "id bigint, keys array<bigint>, shingles binary"
 # Of so many consecutive runs of words, the one with the least hash is a landmark.
 LANDMARK_SPACING = 11
 
@@ -73,7 +73,7 @@ def span_sets(batches: Batches, width: int) -> Batches:
         excerpts = text.slices(text.offsets[owners] + starts, ends - starts).to_binary()
         yield pa.record_batch(
             {
-                "set_id": spans.field("set_id"),
+                "id": spans.field("id"),
                 "keys": spans.field("keys"),
                 "shingles": shingle_sets(excerpts, width).to_binary(),
             }

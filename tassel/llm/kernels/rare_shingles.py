@@ -1,42 +1,68 @@
-"""The shingle sets of documents that may have a partner, with their rarest shingles."""
+"""Shingle sets trimmed to what occurs elsewhere, and the rarest of those shingles.
+
+A shingle that occurs once adds to its set's size and to no intersection, so only the size has to
+remember it. A set with too few other shingles can have no partner.
+"""
 
 import numpy as np
 import pyarrow as pa
 
-from tassel.llm.kernels.arrays import Batches, blocks
+from tassel.llm.kernels.arrays import Batches, Ragged, blocks
 from tassel.llm.kernels.postings import corpus_counts
 from tassel.llm.kernels.words import set_digests, shingle_sets
 
 SCHEMA = (
-    "doc_id bigint, n_shingles bigint, may_link boolean, digest binary, shingles binary,"
-    " keys array<bigint>"
+    "id bigint, size bigint, may_link boolean, digest binary, shingles binary, keys array<bigint>"
 )
 
 
-def describe(batches: Batches, width: int, min_percent: int) -> Batches:
-    """Each document's set size and, if enough of its shingles occur elsewhere, its set and keys.
+def stored_sets(shingles: pa.Array) -> Ragged:
+    """The sets in a column of packed shingles."""
+    return Ragged.from_binary(shingles, np.uint64)
+
+
+def trim_sets(batches: Batches, min_percent: int) -> Batches:
+    """Trim sets that already have their ``keys``."""
+    for block in blocks(batches, "shingles"):
+        sets = stored_sets(block["shingles"])
+        _, chosen = _spare_shingles(sets, corpus_counts(block, sets.values), min_percent)
+        yield _trimmed(block["id"], sets.sizes, sets.where(chosen), block["keys"])
+
+
+def trim_texts(batches: Batches, width: int, min_percent: int) -> Batches:
+    """Trim each text's set, and give it its rarest shingles as keys.
 
     A set of n shingles that needs m of them in a partner has the rarest of those among its
-    n - m + 1 rarest. These are its keys, less the ones that no other document has.
+    n - m + 1 rarest, so two sets that link have a key in common.
     """
     for block in blocks(batches, "text"):
         sets = shingle_sets(block["text"], width)
         counts = corpus_counts(block, sets.values)
-        needed = np.maximum(-(-sets.sizes * min_percent // 100), 1)
-        n_keys = sets.where(counts > 1).sizes - needed + 1
-        may_link = np.repeat(n_keys > 0, sets.sizes)
-
-        chosen = may_link & (counts > 1)
+        spare, chosen = _spare_shingles(sets, counts, min_percent)
         shared = sets.where(chosen)
         by_rarity = np.argsort(shared.owners << 32 | counts[chosen], kind="stable")
-        keys = shared.like(shared.values[by_rarity].view(np.int64))
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "n_shingles": sets.sizes,
-                "may_link": n_keys > 0,
-                "digest": set_digests(sets),
-                "shingles": sets.where(may_link).to_binary(),
-                "keys": keys.where(shared.places < n_keys[shared.owners]).to_list(),
-            }
-        )
+        ranked = shared.like(shared.values[by_rarity].view(np.int64))
+        keys = ranked.where(shared.places <= spare[shared.owners])
+        yield _trimmed(block["doc_id"], sets.sizes, shared, keys.to_list())
+
+
+def _spare_shingles(
+    sets: Ragged, counts: np.ndarray, min_percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many more repeated shingles each set has than it needs, and those of sets with enough."""
+    needed = -(-sets.sizes * min_percent // 100)
+    spare = sets.where(counts > 1).sizes - needed
+    return spare, (counts > 1) & np.repeat(spare >= 0, sets.sizes)
+
+
+def _trimmed(ids: pa.Array, sizes: np.ndarray, shared: Ragged, keys: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "id": ids,
+            "size": sizes,
+            "may_link": shared.sizes > 0,
+            "digest": set_digests(shared),
+            "shingles": shared.to_binary(),
+            "keys": keys,
+        }
+    )

@@ -1,11 +1,23 @@
-"""Exact Jaccard comparisons among the members of one region, which is of bounded size."""
+"""Exact Jaccard comparisons among the members of one region, which is of bounded size.
 
+Sets are trimmed to the shingles that occur elsewhere, so their true ``sizes`` come separately.
+"""
+
+from collections.abc import Callable
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tassel.llm.kernels.arrays import Batches, Ragged, blocks, changes, run_offsets, whole_groups
+from tassel.llm.kernels.arrays import (
+    Batches,
+    Ragged,
+    blocks,
+    changes,
+    run_offsets,
+    runs,
+    whole_groups,
+)
 
 LINK_SCHEMA = "set_id bigint, root bigint, n_links bigint"
 # A split is used if its parts together hold at most this share of the region's pairs.
@@ -33,7 +45,9 @@ def overlaps(sets: Ragged, others: np.ndarray | None = None) -> np.ndarray:
     return sizes
 
 
-def voronoi(sets: Ragged, pivots: np.ndarray, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+def voronoi(
+    sets: Ragged, sizes: np.ndarray, pivots: np.ndarray, min_percent: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each set's nearest pivot, and a mark for every pivot in whose cell it may have a partner.
 
     By the triangle inequality, that pivot is at most two link distances further than the nearest.
@@ -41,7 +55,7 @@ def voronoi(sets: Ragged, pivots: np.ndarray, min_percent: int) -> tuple[np.ndar
     """
     radius = 1 - min_percent / 100
     shared = overlaps(sets, pivots)
-    distances = 1 - shared / (sets.sizes[:, None] + sets.sizes[pivots] - shared)
+    distances = 1 - shared / (sizes[:, None] + sizes[pivots] - shared)
     used = []
     for number, pivot in enumerate(pivots):
         if (distances[pivot, used] > 3 * radius).all():
@@ -51,17 +65,32 @@ def voronoi(sets: Ragged, pivots: np.ndarray, min_percent: int) -> tuple[np.ndar
     return distances.argmin(axis=1), distances <= reach
 
 
-def place_members(batches: Batches, min_percent: int) -> Batches:
-    """Add ``cell`` and ``windows`` to the members of each ``slice``, whose pivots come first."""
+def judge_slices(batches: Batches, judge: Callable[..., dict], min_percent: int) -> Batches:
+    """Add the columns of ``judge`` to the members of each ``slice``, whose pivots come first."""
     for batch in whole_groups(blocks(batches, "shingles"), "slice"):
-        for start, end in pairwise(run_offsets(batch["slice"].to_numpy())):
-            rows = batch[start:end]
-            n_pivots = len(rows) - rows["pivot"].null_count
+        for _, rows in runs([batch], "slice"):
+            pivots = np.arange(len(rows) - rows["pivot"].null_count)
             sets = Ragged.from_binary(rows["shingles"], np.uint64)
-            cells, windows = voronoi(sets, np.arange(n_pivots), min_percent)
-            reached = Ragged.of_sizes(windows.nonzero()[1], windows.sum(axis=1))
-            placed = rows.drop_columns(["slice", "pivot"]).append_column("cell", pa.array(cells))
-            yield placed.append_column("windows", reached.to_list())[n_pivots:]
+            for name, column in judge(rows, sets, pivots, min_percent).items():
+                rows = rows.append_column(name, column)
+            yield rows.drop_columns(["slice", "pivot"])[len(pivots) :]
+
+
+def find_cells(rows: pa.RecordBatch, sets: Ragged, pivots: np.ndarray, min_percent: int) -> dict:
+    """Each member's ``cell``, and the cells to whose ``windows`` it belongs."""
+    cells, windows = voronoi(sets, rows["size"].to_numpy(), pivots, min_percent)
+    reached = Ragged.of_sizes(windows.nonzero()[1], windows.sum(axis=1))
+    return {"cell": pa.array(cells), "windows": reached.to_list()}
+
+
+def find_core(rows: pa.RecordBatch, sets: Ragged, pivots: np.ndarray, min_percent: int) -> dict:
+    """``core``: for members that link with the largest connected group of pivots, one of those."""
+    linked = _links(sets, rows["size"].to_numpy(), pivots, min_percent)
+    roots = _roots(linked[pivots])
+    main = np.bincount(roots).argmax()
+    ids = rows["set_id"].to_numpy()
+    outside = ~linked[:, roots == main].any(axis=1)
+    return {"core": pa.array(np.full(len(ids), ids[main]), mask=outside)}
 
 
 def link_members(batches: Batches, min_percent: int, n_pivots: int) -> Batches:
@@ -72,27 +101,29 @@ def link_members(batches: Batches, min_percent: int, n_pivots: int) -> Batches:
     for batch in whole_groups(blocks(batches, "shingles"), "region"):
         sets = Ragged.from_binary(batch["shingles"], np.uint64)
         tags = Ragged.from_list(batch["tags"])
-        ids, copies = batch["set_id"].to_numpy(), batch["copies"].to_numpy()
+        ids, copies, sizes = (batch[name].to_numpy() for name in ("set_id", "copies", "size"))
         roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
         for start, end in pairwise(run_offsets(batch["region"].to_numpy())):
             rows = np.arange(start, end)
             wanted = rows[:, None] != rows
             if tags.offsets[end] > tags.offsets[start]:
                 wanted &= overlaps(tags.take(rows)) == 0
-            linked = _similar(sets.take(rows), wanted, min_percent, n_pivots)
+            linked = _similar(sets.take(rows), sizes[rows], wanted, min_percent, n_pivots)
             if linked.any():
                 roots[rows], n_links[rows] = ids[rows][_roots(linked)], linked @ copies[rows]
         found = pa.record_batch({"set_id": ids, "root": roots, "n_links": n_links})
         yield found.filter(n_links > 0)
 
 
-def _similar(sets: Ragged, wanted: np.ndarray, min_percent: int, n_pivots: int) -> np.ndarray:
+def _similar(
+    sets: Ragged, sizes: np.ndarray, wanted: np.ndarray, min_percent: int, n_pivots: int
+) -> np.ndarray:
     """Which of the wanted pairs link. The sets are split by pivots for as long as that pays."""
     if not wanted.any():
         return wanted
     if 0 < n_pivots < len(sets):
         pivots = np.linspace(0, len(sets) - 1, n_pivots).astype(np.int64)
-        cells, windows = voronoi(sets, pivots, min_percent)
+        cells, windows = voronoi(sets, sizes, pivots, min_percent)
         parts = {
             (a, b): np.flatnonzero((cells == a) & windows[:, b] | (cells == b) & windows[:, a])
             for a, b in combinations_with_replacement(range(windows.shape[1]), 2)
@@ -101,11 +132,15 @@ def _similar(sets: Ragged, wanted: np.ndarray, min_percent: int, n_pivots: int)
             linked = np.zeros_like(wanted)
             for (a, b), rows in parts.items():
                 grid = np.ix_(rows, rows)
-                meeting = wanted[grid] & ((cells[rows, None] == cells[rows]) == (a == b))
-                linked[grid] |= _similar(sets.take(rows), meeting, min_percent, n_pivots)
+                here = wanted[grid] & ((cells[rows, None] == cells[rows]) == (a == b))
+                linked[grid] |= _similar(sets.take(rows), sizes[rows], here, min_percent, n_pivots)
             return linked
-    shared, sizes = overlaps(sets), sets.sizes
-    return wanted & (shared > 0) & (100 * shared >= min_percent * (sizes[:, None] + sizes - shared))
+    return wanted & _links(sets, sizes, np.arange(len(sets)), min_percent)
+
+
+def _links(sets: Ragged, sizes: np.ndarray, others: np.ndarray, min_percent: int) -> np.ndarray:
+    shared = overlaps(sets, others)
+    return 100 * shared >= min_percent * (sizes[:, None] + sizes[others] - shared)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:

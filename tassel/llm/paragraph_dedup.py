@@ -16,15 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tassel.llm.frames import identified, with_group_first
-from tassel.llm.kernels import paragraphs
+from tassel.llm.kernels import paragraphs, rare_shingles
 from tassel.llm.repeats import find_repeats, with_repeats
-from tassel.llm.set_links import (
-    Similarity,
-    gather_regions,
-    linked_classes,
-    oversized_regions,
-    tiled,
-)
+from tassel.llm.set_links import SetJoin, Similarity
 from tassel.llm.spans import remove_spans
 from tassel.llm.workspace import Workspace
 
@@ -71,11 +65,10 @@ def dedup_paragraphs(
             units.groupBy("digest")
             .agg(F.min(place), F.count("*"), F.first("keys"))
             .toDF("digest", "first", "n", "keys")
-            .withColumn("set_id", F.monotonically_increasing_id())
+            .withColumn("id", F.monotonically_increasing_id())
         )
-        members = space.store(gather_regions(_colliding_sets(distinct, texts, similarity, space)))
-        oversized = space.store(oversized_regions(members, similarity))
-        classes = linked_classes(tiled(members, oversized), similarity, space)
+        colliding = _colliding_sets(distinct, texts, similarity, space)
+        classes = SetJoin(similarity, space).classes(_trimmed(colliding, similarity, space))
 
         first = F.col("first")
         is_later = (F.col("doc_id") != first["doc_id"]) | (F.col("start") >= first["end"])
@@ -106,28 +99,34 @@ def _colliding_sets(
 ) -> DataFrame:
     """The paragraphs that share a band with another, with shingles fetched from their texts."""
     n_keys = distinct.agg(F.sum(F.size("keys"))).first()[0] or 0
-    banded = distinct.select("set_id", "keys")
+    banded = distinct.select("id", "keys")
     colliding = find_repeats(banded, paragraphs.listed_hashes, n_keys, space)
     wanted = (
-        distinct.join(colliding.hint("merge"), F.col("set_id") == F.col("id"), "left_semi")
+        distinct.join(colliding.hint("merge"), "id", "left_semi")
         .groupBy("first.doc_id")
-        .agg(F.collect_list(F.struct("set_id", "keys", "first.start", "first.end")).alias("spans"))
+        .agg(F.collect_list(F.struct("id", "keys", "first.start", "first.end")).alias("spans"))
     )
     span_sets = partial(paragraphs.span_sets, width=similarity.shingle_words)
     sets = texts.join(wanted.hint("merge"), "doc_id").mapInArrow(span_sets, paragraphs.SET_SCHEMA)
-    return space.store(sets.withColumn("copies", F.lit(1).cast("bigint")))
+    return space.store(sets)
+
+
+def _trimmed(sets: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
+    """The sets without the shingles that no other has, and only those that may still link."""
+    n_shingles = (sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) // 8
+    shingled = sets.select("id", "shingles")
+    repeats = find_repeats(shingled, rare_shingles.stored_sets, n_shingles, space)
+    trim = partial(rare_shingles.trim_sets, min_percent=similarity.min_percent)
+    trimmed = sets.join(repeats.hint("merge"), "id").mapInArrow(trim, rare_shingles.SCHEMA)
+    return space.store(trimmed.where("may_link"))
 
 
 def _survivors(distinct: DataFrame, classes: DataFrame, space: Workspace) -> DataFrame:
-    """For each ``digest`` with a copy or a link, the ``first`` place in its component."""
+    """For each ``digest`` that may have a copy or a link, the ``first`` place in its component."""
     repeated = space.store(
-        distinct.join(classes.hint("merge"), "set_id", "left")
+        distinct.join(classes.hint("merge"), "id", "left")
         .where((F.col("n") > 1) | F.col("component_id").isNotNull())
-        .select(
-            "digest",
-            F.col("first").alias("place"),
-            F.coalesce("component_id", "set_id").alias("component_id"),
-        )
+        .select("digest", "first", F.coalesce("component_id", "id"))
+        .toDF("digest", "place", "component_id")
     )
-    firsts = with_group_first(repeated, ["component_id"], F.col("place"))
-    return space.store(firsts.select("digest", "first"))
+    return with_group_first(repeated, ["component_id"], F.col("place")).select("digest", "first")

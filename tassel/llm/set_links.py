@@ -1,15 +1,19 @@
 """From candidate keys to classes of similar sets, without ever writing out pairs.
 
+Sets of one size that differ only in shingles which occur nowhere else are *twins*: copies, or a
+template filled in differently. Twins link with the same sets, so one stands for all.
+
 Sets are dealt into regions as *members*: rows of ``region``, ``set_id``, ``copies``, ``size``,
 ``shingles`` and ``tags``. Two members of a region are compared unless they share a tag, and tags
 are given so that every candidate pair is compared in exactly one region. A task reports only how
 many links each member has and the least member that it reaches.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tassel.llm.components import connected_components
@@ -18,6 +22,8 @@ from tassel.llm.kernels import regions
 from tassel.llm.workspace import Workspace
 
 MEMBER_COLUMNS = ["region", "set_id", "copies", "size", "shingles", "tags"]
+TWIN_KEY = ["digest", "size"]
+_CORE_PIVOTS = 256
 
 
 @dataclass(frozen=True)
@@ -30,37 +36,133 @@ class Similarity:
     region_shingles: int = 2**21
 
 
-def gather_regions(sets: DataFrame) -> DataFrame:
-    """Members of regions such that any two sets with a common key share a region.
+class SetJoin:
+    """Compares all sets that share a key, in regions that are cut into tiles where too large.
 
-    ``sets`` is a stored table of ``set_id``, ``copies``, ``shingles`` and ``keys``. A key's
-    region is named after the least set that has it, so that the many keys which the same sets
-    have in common make one region. A member's tags are its regions of smaller name.
+    Without ``count_links``, members of a large region that are already known to be connected are
+    not compared with each other, and ``n_links`` is left out.
     """
-    entries = sets.select("set_id", F.explode("keys").alias("key"))
-    homes = (
-        with_group_first(entries, ["key"], F.col("set_id"), min_size=2)
-        .select("set_id", "first")
-        .distinct()
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list("first")).alias("regions"))
-    )
-    return (
-        sets.join(homes.hint("merge"), "set_id")
-        .select("*", F.posexplode("regions").alias("earlier", "region"))
-        .withColumn("tags", F.slice("regions", 1, F.col("earlier")))
-        .withColumn("size", (F.octet_length("shingles") / 8).cast("bigint"))
-        .select(MEMBER_COLUMNS)
-    )
 
+    # With so many pivots, a task goes on splitting its regions before it compares.
+    task_pivots = 0
+
+    def __init__(self, similarity: Similarity, space: Workspace, count_links: bool = False):
+        self.similarity, self.space, self._count_links = similarity, space, count_links
+
+    def classes(self, trimmed: DataFrame) -> DataFrame:
+        """``id``, ``size``, ``component_id`` and ``n_links`` for each row of ``trimmed``.
+
+        That is a stored table as ``kernels/rare_shingles.py`` makes it.
+        """
+        candidates = trimmed.where(F.col("may_link") & F.col("id").isNotNull())
+        owners = candidates.select("id", *TWIN_KEY).distinct()
+        names = {"first": "set_id", "group_size": "copies"}
+        twins = with_group_first(owners, TWIN_KEY, F.col("id")).withColumnsRenamed(names)
+        twins = self.space.store(twins)
+        sets = self.space.store(
+            candidates.groupBy(TWIN_KEY)
+            .agg(F.first("shingles").alias("shingles"), F.min_by("keys", "id").alias("keys"))
+            .join(twins.where(F.col("id") == F.col("set_id")), TWIN_KEY)
+        )
+        linked = twins.join(self.space.store(self._linked_sets(sets)), "set_id")
+        classes = trimmed.join(linked, ["id", *TWIN_KEY], "left").select(
+            "id",
+            "size",
+            F.coalesce("component_id", "id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+        return classes if self._count_links else classes.drop("n_links")
+
+    def split(self, members: DataFrame, oversized: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A chance to cut oversized regions more cleverly; returns what is left to be tiled."""
+        return members, oversized
+
+    def oversized(self, members: DataFrame) -> DataFrame:
+        """The stored table of regions that are too much for a task: their members and slices."""
+        sizes = members.groupBy("region").agg(F.count("*").alias("members"), self._slices())
+        return self.space.store(sizes.where(F.col("slices") > 2))
+
+    def against_pivots(
+        self, members: DataFrame, oversized: DataFrame, n_pivots: int, judge: Callable, added: str
+    ) -> DataFrame:
+        """Store the members of oversized regions, with the columns that ``judge`` finds for them.
+
+        Each region draws its pivots once and sends them to all its slices.
+        """
+        crowded = members.join(lookup(oversized), "region")
+        draw, slices = F.xxhash64("region", "set_id"), F.col("slices")
+        pivot = F.pmod(draw, F.least(F.ceil(F.col("members") / slices), F.lit(n_pivots)))
+        pivots = (
+            crowded.groupBy("region", "slices", pivot.alias("pivot"))
+            .agg(F.min_by(F.struct("set_id", "size", "shingles"), draw).alias("drawn"))
+            .select("region", "pivot", "drawn.*", F.explode(_below(slices)).alias("slice"))
+        )
+        kernel = partial(regions.judge_slices, judge=judge, min_percent=self.similarity.min_percent)
+        schema = members.select(MEMBER_COLUMNS).schema.toNullable().toDDL()
+        return self.space.store(
+            crowded.withColumn("slice", F.pmod(F.xxhash64("set_id"), slices))
+            .unionByName(pivots, allowMissingColumns=True)
+            .select(*MEMBER_COLUMNS, F.xxhash64("region", "slice").alias("slice"), "pivot")
+            .repartition("slice")
+            .sortWithinPartitions("slice", F.asc_nulls_last("pivot"))
+            .mapInArrow(kernel, f"{schema}, {added}")
+        )
+
+    def _linked_sets(self, sets: DataFrame) -> DataFrame:
+        """``set_id``, ``component_id`` and ``n_links`` of the sets that link or are alike."""
+        shared, percent = F.octet_length("shingles") / 8, self.similarity.min_percent
+        alike = sets.where(100 * shared >= percent * (2 * F.col("size") - shared))
+        known = alike.selectExpr("set_id", "set_id AS root", "copies - 1 AS n_links")
+
+        members = self.space.store(_gather_regions(sets))
+        oversized = self.oversized(members)
+        if not oversized.isEmpty():
+            members, oversized = self.split(members, oversized)
+            if self._count_links:
+                tiles = _tiles(members.join(lookup(oversized), "region"))
+            else:
+                placed = self.against_pivots(
+                    members, oversized, _CORE_PIVOTS, regions.find_core, "core bigint"
+                )
+                cored = placed.dropna(subset="core")
+                ends = F.explode(F.array("set_id", "core"))
+                known = known.union(cored.select(ends, "core", F.lit(0)))
+                tiles = self._tiles_around_cores(placed)
+            members = members.join(lookup(oversized), "region", "left_anti").unionByName(tiles)
+
+        link = partial(regions.link_members, min_percent=percent, n_pivots=self.task_pivots)
+        ordered = members.repartition("region").sortWithinPartitions("region", "set_id")
+        found = self.space.store(ordered.mapInArrow(link, regions.LINK_SCHEMA).union(known))
+        roots = connected_components(found.select("set_id", "root"), self.space)
+        return (
+            found.union(roots.select("node", "root", F.lit(0)))
+            .groupBy("set_id")
+            .agg(F.min(F.least("set_id", "root")), F.sum("n_links"))
+            .toDF("set_id", "component_id", "n_links")
+        )
+
+    def _tiles_around_cores(self, placed: DataFrame) -> DataFrame:
+        """Tiles in which all members meet, except those that are both in their region's core."""
+        in_core = F.col("core").isNotNull()
+        sides = placed.groupBy("region", in_core.alias("in_core")).agg(self._slices())
+        counts = sides.groupBy("region").agg(
+            F.sum("slices").alias("slices"),
+            F.sum(F.when(F.col("in_core"), 0).otherwise(F.col("slices"))).alias("outer"),
+        )
+        slices, outer, draw = F.col("slices"), F.col("outer"), F.xxhash64("set_id")
+        core_cell = outer + F.pmod(draw, slices - outer)
+        places = {
+            "cell": F.when(in_core, core_cell).otherwise(F.pmod(draw, outer)),
+            "windows": _below(F.when(in_core, outer).otherwise(slices)),
+        }
+        unfinished = placed.join(lookup(self.space.store(counts.where(outer > 0))), "region")
+        return subregions(unfinished.withColumns(places)).select(MEMBER_COLUMNS)
 
-def oversized_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The regions that are too much for one task, with ``slices``, how many halves of one."""
-    load = F.greatest(
-        F.count("*") / similarity.region_members, F.sum("size") / similarity.region_shingles
-    )
-    loads = members.groupBy("region").agg(F.least(F.ceil(2 * load), F.count("*")).alias("slices"))
-    return loads.where(F.col("slices") > 2)
+    def _slices(self) -> Column:
+        """Aggregate: into how many slices members must be cut for any two to fit a task."""
+        limits, count = self.similarity, F.count("*")
+        load = F.greatest(count / limits.region_members, F.sum("size") / limits.region_shingles)
+        return F.least(F.ceil(2 * load), count).alias("slices")
 
 
 def subregions(placed: DataFrame) -> DataFrame:
@@ -80,32 +182,34 @@ def subregions(placed: DataFrame) -> DataFrame:
     )
 
 
-def tiled(members: DataFrame, oversized: DataFrame) -> DataFrame:
-    """Cut the regions in the stored table ``oversized`` into slices, and let every two meet."""
-    slices = F.coalesce("slices", F.lit(1))
-    placed = members.join(lookup(oversized), "region", "left").withColumns(
-        {"cell": F.pmod(F.xxhash64("set_id"), slices), "windows": F.sequence(F.lit(0), slices - 1)}
-    )
-    return subregions(placed).select(MEMBER_COLUMNS)
-
-
-def linked_classes(
-    members: DataFrame, similarity: Similarity, space: Workspace, n_pivots: int = 0
-) -> DataFrame:
-    """``set_id``, ``component_id`` and ``n_links`` of every set that links with another.
+def _gather_regions(sets: DataFrame) -> DataFrame:
+    """Members of regions such that any two sets with a common key share a region.
 
-    A link counts once for each copy of the other set. With ``n_pivots``, tasks go on splitting
-    their regions by pivots before they compare.
+    A key's region is named after the least set that has it, so that the many keys which the same
+    sets have in common make one region. A member's tags are its regions of smaller name.
     """
-    link = partial(regions.link_members, min_percent=similarity.min_percent, n_pivots=n_pivots)
-    found = space.store(
-        members.repartition("region")
-        .sortWithinPartitions("region", "set_id")
-        .mapInArrow(link, regions.LINK_SCHEMA)
+    entries = sets.select("set_id", F.explode("keys").alias("key"))
+    homes = (
+        with_group_first(entries, ["key"], F.col("set_id"), min_size=2)
+        .select("set_id", "first")
+        .distinct()
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list("first")).alias("regions"))
     )
-    roots = connected_components(found.select("set_id", "root"), space)
     return (
-        found.unionByName(roots.withColumnRenamed("node", "set_id"), allowMissingColumns=True)
-        .groupBy("set_id")
-        .agg(F.min("root").alias("component_id"), F.sum("n_links").alias("n_links"))
+        sets.join(homes.hint("merge"), "set_id")
+        .select("*", F.posexplode("regions").alias("earlier", "region"))
+        .withColumn("tags", F.slice("regions", 1, F.col("earlier")))
+        .select(MEMBER_COLUMNS)
     )
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Cut regions into their ``slices``, and let every two of those meet."""
+    slices = F.col("slices")
+    places = {"cell": F.pmod(F.xxhash64("set_id"), slices), "windows": _below(slices)}
+    return subregions(members.withColumns(places)).select(MEMBER_COLUMNS)
+
+
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)

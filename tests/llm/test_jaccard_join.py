@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tassel.llm import jaccard_join, queries, repeats
+from tassel.llm import queries, repeats
 from tassel.llm.components import connected_components
 from tassel.llm.frames import texts_of
 from tassel.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from tassel.llm.kernels import regions
 from tassel.llm.kernels.postings import corpus_counts
 from tassel.llm.kernels.words import shingle_sets
 from tassel.llm.set_links import Similarity
@@ -55,20 +56,52 @@ def families() -> dict[int, str]:
     return {-(2**63): " ".join(bases + long_words), **dict(zip(ids, texts))}
 
 
-@pytest.mark.parametrize("region_members", [1024, 24])
-def test_classes_and_links_are_those_of_all_pairs(spark, monkeypatch, region_members):
-    largest = []
+@pytest.fixture
+def compared_rows(spark, monkeypatch):
+    """Counts the members that tasks compare, and fails on a region of more than 48."""
+    counter, link_members = spark.sparkContext.accumulator(0), regions.link_members
 
-    def measured(members, *settings):
-        largest.append(max(row["count"] for row in members.groupBy("region").count().collect()))
-        return link(members, *settings)
+    def counting(batches, **settings):
+        batches = list(batches)
+        sizes = Counter(region for batch in batches for region in batch["region"].to_pylist())
+        counter.add(sizes.total())
+        if max(sizes.values(), default=0) > 48:
+            raise MemoryError(sizes.most_common(1))
+        return link_members(batches, **settings)
 
-    link = jaccard_join.linked_classes
-    monkeypatch.setattr(jaccard_join, "linked_classes", measured)
-    texts = families()
-    result = jaccard_classes(table(spark, texts), Similarity(region_members=region_members))
-    assert {row.doc_id: tuple(row[1:]) for row in result.collect()} == jaccard_by_all_pairs(texts)
-    assert largest[0] <= 2 * region_members
+    monkeypatch.setattr(regions, "link_members", counting)
+    return counter
+
+
+def assert_as_all_pairs(spark, texts, similarity=Similarity(), count_links=True):
+    result = jaccard_classes(table(spark, texts), similarity, count_links).collect()
+    expected = [(key, *row[: 2 + count_links]) for key, row in jaccard_by_all_pairs(texts).items()]
+    assert_same_rows(result, expected)
+
+
+def test_classes_and_links_are_those_of_all_pairs(spark):
+    assert_as_all_pairs(spark, families())
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_regions_too_large_for_a_task_give_the_same(spark, compared_rows, count_links):
+    assert_as_all_pairs(spark, families(), Similarity(region_members=24), count_links)
+
+
+def test_fillings_of_a_template_are_compared_once(spark, compared_rows):
+    template = prose(1, 100)
+    # A short filling leaves two texts similar, and a long one does not.
+    fillings = [[f"{no}x{word}" for word in range(1 + no % 2 * 14)] for no in range(600)]
+    texts = {number: " ".join([template, *words]) for number, words in enumerate(fillings)}
+    assert_as_all_pairs(spark, texts)
+    assert compared_rows.value == 2
+
+
+def test_a_connected_crowd_is_not_compared_unless_links_are_counted(spark, compared_rows):
+    words = prose(1, 300).split()
+    texts = {number: " ".join(words[:number] + words[number + 1 :]) for number in range(300)}
+    assert_as_all_pairs(spark, texts, Similarity(region_members=24), count_links=False)
+    assert compared_rows.value < len(texts)
 
 
 def test_stored_documents_match_the_definition(spark, sample_dir):
@@ -93,6 +126,7 @@ def test_empty_table(spark):
 def test_components_of_a_long_chain_and_a_hub(spark):
     order = random.Random(2).sample(range(60), 60)
     edges = [*zip(order, order[1:]), *((500, spoke) for spoke in range(100, 400)), (7, 7)]
+    random.Random(3).shuffle(edges)
     with Workspace(spark, "test") as space:
         graph = small_table(spark, edges, "a bigint, b bigint")
         found = connected_components(graph, space).collect()
