@@ -41,14 +41,15 @@ class _Routes:
 
 
 def score_with_trees(
-    df: DataFrame, nodes: DataFrame, keys: Sequence[str], features: Sequence[str]
+    df: DataFrame, nodes: DataFrame, key: str | Sequence[str], features: Sequence[str]
 ) -> DataFrame:
-    """``votes``, their mean ``probability`` and a ``prediction`` per unique ``keys`` and model.
+    """``votes``, their mean ``probability`` and a ``prediction`` per unique key and model.
 
     A walk starts at node 1 and goes from node n to 2n if the feature is at most the threshold,
     else to 2n + 1. A node without a feature votes its ``leaf_value``. A walk that meets a missing
     node, an unknown feature or an unusable number gives no vote. Features must be finite.
     """
+    keys = [key] if isinstance(key, str) else key
     nodes = nodes.withColumns({name: finite(name) for name in ("threshold", "leaf_value")})
     inputs = df.select(*keys, double_array(features).alias("values"))
     rows = rows_if_small(nodes)

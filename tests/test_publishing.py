@@ -9,6 +9,7 @@ import pytest
 from tassel.jobs import exports
 from tassel.jobs.dashboard import publish_charts
 from tassel.jobs.reports import REPORTS, publish_reports
+from tassel.operators import partitioning
 from tassel.plans import charts
 from tassel.schema import FEATURES
 from tassel.sources import sinks
@@ -25,11 +26,18 @@ def students(spark, awkward_dir):
     return read_students(spark, awkward_dir)
 
 
+@pytest.fixture
+def large_summaries(monkeypatch):
+    """No summary fits a task, so each is sorted across several."""
+    monkeypatch.setattr(partitioning, "MAX_GROUP_ROWS", 0)
+
+
 def assert_ascending(objects, keys):
     found = [[nulls_first(item[key]) for key in keys] for item in objects]
     assert found and found == sorted(found)
 
 
+@pytest.mark.usefixtures("large_summaries")
 def test_reports_are_written_in_key_order_and_replaced_by_a_rerun(spark, students, tmp_path):
     publish_reports(students.limit(3), str(tmp_path))
     with settings(spark, SEVERAL_FILES):
@@ -45,6 +53,7 @@ def test_reports_are_written_in_key_order_and_replaced_by_a_rerun(spark, student
     assert len(json_objects(tmp_path / "admission_vs_sem1")) == students.count()
 
 
+@pytest.mark.usefixtures("large_summaries")
 def test_chart_tables_are_ordered_and_hold_all_their_figures(spark, students, tmp_path):
     with settings(spark, SEVERAL_FILES):
         publish_charts(students, str(tmp_path))
