@@ -72,28 +72,22 @@ def find_leaks(
         items = space.store(
             item_texts.mapInArrow(shingled, containment.SCHEMA)
             .where(F.col("size") > 0)
-            .groupBy(F.col("shingles").alias("item_shingles"))
+            .groupBy(F.col("shingles").alias("item_shingles"), F.col("size").alias("item_size"))
             .agg(F.min("id").alias("item_id"), F.count("*").alias("n_items"))
             .withColumn("item_key", F.xxhash64("item_shingles"))
         )
         bitmap = spark.sparkContext.broadcast(_bitmap(items))
-        documents = space.store(
+        probes = space.store(
             identified(docs)
             .toDF("id", "text")
             .mapInArrow(partial(shingled, bitmap=bitmap), containment.SCHEMA)
-            .where(F.size("shingles") > 0)
-        )
-        size = F.size("item_shingles").cast("bigint")
-        overlap = F.size(F.array_intersect("item_shingles", "shingles"))
-        return settled(
-            _candidates(documents, items, search)
-            .join(documents, "id")
-            .join(lookup(items), "item_key")
-            .where(overlap >= search.least_overlap(size))
-            .groupBy(F.col("id").alias("doc_id"), "item_key", "item_id", "n_items")
-            .agg(F.max(overlap / size).alias("containment"))
-            .drop("item_key")
+            .select(
+                F.col("id").alias("doc_id"),
+                _size_partition(F.col("size")).alias("partition"),
+                F.inline(F.arrays_zip("shingles", "ranks")).alias("shingle", "rank"),
+            )
         )
+        return settled(_verified(_candidates(probes, items, search), probes, items, search))
 
 
 def flag_contaminated(
@@ -126,23 +120,37 @@ def drop_contaminated(
     return without_documents(docs, find_leaks(docs, benchmark, search))
 
 
-def _candidates(documents: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+def _candidates(probes: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
     """The pairs whose signatures, at the length that their partitions call for, share a value."""
-    item_size = F.size("item_shingles").cast("bigint")
+    item_size = F.col("item_size")
     item_signature = F.slice("item_shingles", 1, search.item_signature_length(item_size))
     index = items.select(
         "item_key",
         _size_partition(item_size).alias("item_partition"),
-        F.explode(item_signature).alias("minhash"),
-    )
-    probes = documents.select(
-        "id",
-        _size_partition(F.col("size")).alias("partition"),
-        F.inline(F.arrays_zip("shingles", "ranks")).alias("minhash", "rank"),
+        F.explode(item_signature).alias("shingle"),
     )
     length = search.document_signature_length(F.col("partition"), F.col("item_partition"))
-    colliding = probes.join(lookup(index), "minhash").where(F.col("rank") < length)
-    return colliding.select("id", "item_key").distinct()
+    colliding = probes.join(lookup(index), "shingle").where(F.col("rank") < length)
+    return colliding.select("doc_id", "item_key").distinct()
+
+
+def _verified(
+    candidates: DataFrame, probes: DataFrame, items: DataFrame, search: ContainmentSearch
+) -> DataFrame:
+    """Look up every shingle of a candidate item in its document.
+
+    The work follows the item's size, so a page that reprints the whole benchmark is no burden.
+    """
+    return (
+        candidates.join(lookup(items), "item_key")
+        .withColumn("shingle", F.explode("item_shingles"))
+        .join(probes.hint("merge"), ["doc_id", "shingle"], "left_semi")
+        .groupBy("doc_id", "item_key", "item_id", "n_items", "item_size")
+        .count()
+        .where(F.col("count") >= search.least_overlap(F.col("item_size")))
+        .withColumn("containment", F.col("count") / F.col("item_size"))
+        .select("doc_id", "item_id", "n_items", "containment")
+    )
 
 
 def _size_partition(size: Column) -> Column:

@@ -41,6 +41,12 @@ def test_items_are_found_in_documents_of_every_size_even_through_a_full_bitmap(s
         assert {row.doc_id: {row.item_id: row.containment} for row in leaks} == expected
 
 
+def test_a_page_that_reprints_the_whole_benchmark(spark):
+    items = {number: prose(number, 30) for number in range(5000)}
+    page = table(spark, {1: "\n".join(items.values())})
+    assert flag_contaminated(page, benchmark(spark, items.items())).first().n_items == 5000
+
+
 def test_signatures_shrink_as_items_grow(spark):
     length = ContainmentSearch().document_signature_length(F.lit(13), F.col("id"))
     lengths = [row[0] for row in spark.range(9).select(length).collect()]
