@@ -10,6 +10,8 @@ from tassel.llm.kernels.words import fold_loosely
 
 # A stem is written as a word's first letters and a star.
 STEM_LETTERS = 5
+# Of a longer word only the stem is a term, which bounds the size of a vocabulary.
+MAX_WORD_LETTERS = 64
 
 
 def count_suspect_terms(batches: Batches, seed_pattern: str) -> Batches:
@@ -45,8 +47,9 @@ def _term_sets(texts: pa.Array, terms: pa.Array | None = None) -> tuple[Ragged,
     coded = words.flatten().dictionary_encode()
     letters = pc.utf8_length(coded.dictionary)
     starred = pc.utf8_replace_slice(coded.dictionary, STEM_LETTERS, 2**31 - 1, "*")
+    is_word = pc.and_(pc.greater(letters, 0), pc.less_equal(letters, MAX_WORD_LETTERS))
     forms = [
-        pc.if_else(pc.greater(letters, 0), coded.dictionary, None),
+        pc.if_else(is_word, coded.dictionary, None),
         pc.if_else(pc.greater_equal(letters, STEM_LETTERS), starred, None),
     ]
     if terms is None:
