@@ -1,30 +1,37 @@
 """Connected components of a graph of any size, by alternating large and small stars.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+Between the rounds, each task contracts the edges that it holds, which saves most of them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tassel.llm.frames import with_group_first
+from tassel.llm.kernels import stars
 from tassel.llm.workspace import Workspace
 
+TASK_EDGES = 2**20
+
 
 def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
     """The stored table ``node``, ``root``: every node but the roots, with the least it reaches.
 
-    ``edges`` has two columns of node ids. Even a long chain takes only logarithmically many steps.
+    ``edges`` is a stored table with two columns of node ids. Even a long chain takes few rounds.
     """
-    edges = space.store(_downwards(edges))
+    edges = space.store(_contracted(edges))
     while not _only_stars(edges):
-        edges = space.store(_downwards(_small_stars(space.store(_large_stars(edges)))))
+        for step in (_large_stars, _small_stars, _contracted):
+            edges = space.store(step(edges))
     return edges
 
 
-def _downwards(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its larger end, ``node``, to its smaller end, ``root``."""
-    ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root").distinct()
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Distinct edges, from a larger ``node`` to a smaller ``root``, that connect the same nodes."""
+    shares = edges.toDF("node", "root").coalesce(edges.count() // TASK_EDGES + 1)
+    return shares.mapInArrow(partial(stars.contract, max_edges=TASK_EDGES), stars.SCHEMA).distinct()
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:
@@ -39,7 +46,7 @@ def _small_stars(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the least of them."""
     around = with_group_first(edges, ["node"], F.col("root"))
     moved = F.when(F.col("root") == F.col("first"), F.col("node")).otherwise(F.col("root"))
-    return around.select(moved, "first")
+    return around.select(moved.alias("node"), "first")
 
 
 def _only_stars(edges: DataFrame) -> bool:

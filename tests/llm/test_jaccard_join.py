@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tassel.llm import queries, repeats
+from tassel.llm import components, queries, repeats
 from tassel.llm.components import connected_components
 from tassel.llm.frames import texts_of
 from tassel.llm.jaccard_join import drop_near_duplicates, jaccard_classes
@@ -123,7 +123,9 @@ def test_empty_table(spark):
     assert jaccard_classes(table(spark, [])).collect() == []
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("task_edges", [1000, 1])
+def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(components, "TASK_EDGES", task_edges)
     order = random.Random(2).sample(range(60), 60)
     edges = [*zip(order, order[1:]), *((500, spoke) for spoke in range(100, 400)), (7, 7)]
     random.Random(3).shuffle(edges)
