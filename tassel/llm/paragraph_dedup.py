@@ -57,29 +57,23 @@ def dedup_paragraphs(
     A paragraph is a line. Words are split at ASCII white space, with A-Z in lower case. Null
     texts come back empty, and rows without id stay whole. Rows with one id get the same cuts.
     """
-    place = F.struct("doc_id", "start", "end")
     with Workspace(docs.sparkSession, "paragraph-dedup") as space:
         texts = identified(docs)
-        units = space.store(_units(texts, similarity, search, space))
-        distinct = space.store(
-            units.groupBy("digest")
-            .agg(F.min(place), F.count("*"), F.first("keys"))
-            .toDF("digest", "first", "n", "keys")
-            .withColumn("id", F.monotonically_increasing_id())
-        )
+        places, distinct = _paragraphs(texts, similarity, search, space)
         colliding = _colliding_sets(distinct, texts, similarity, space)
         classes = SetJoin(similarity, space).classes(_trimmed(colliding, similarity, space))
 
         first = F.col("first")
         is_later = (F.col("doc_id") != first["doc_id"]) | (F.col("start") >= first["end"])
-        later = units.join(_survivors(distinct, classes, space).hint("merge"), "digest")
+        later = places.join(_survivors(distinct, classes, space).hint("merge"), "digest")
         cut = remove_spans(docs, later.where(is_later))
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
-def _units(
+def _paragraphs(
     texts: DataFrame, similarity: Similarity, search: ParagraphSearch, space: Workspace
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """Every paragraph's place and digest, and per digest its first place, count and band keys."""
     bands, rows = tune_bands(similarity.min_percent / 100, search.recall, search.max_hashes)
     landmarks = partial(paragraphs.landmark_hashes, passage_words=search.passage_words)
     cut_units = partial(
@@ -90,8 +84,16 @@ def _units(
         bands=bands,
         rows=rows,
     )
-    counted = with_repeats(texts, landmarks, _BYTES_PER_LANDMARK, space)
-    return counted.mapInArrow(cut_units, paragraphs.UNIT_SCHEMA)
+    with Workspace(texts.sparkSession, "paragraphs") as interim:
+        counted = with_repeats(texts, landmarks, _BYTES_PER_LANDMARK, interim)
+        units = interim.store(counted.mapInArrow(cut_units, paragraphs.UNIT_SCHEMA))
+        distinct = (
+            units.groupBy("digest")
+            .agg(F.min(F.struct("doc_id", "start", "end")), F.count("*"), F.first("keys"))
+            .toDF("digest", "first", "n", "keys")
+            .withColumn("id", F.monotonically_increasing_id())
+        )
+        return space.store(units.drop("keys")), space.store(distinct)
 
 
 def _colliding_sets(
