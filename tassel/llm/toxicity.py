@@ -40,8 +40,9 @@ class WeakSupervision:
 
     voters: Sequence[Voter] = DEFAULT_VOTERS
     # The classifier considers the terms that most suspect texts have, and weighs those of them
-    # whose link with the posterior labels reaches ``min_evidence``.
+    # that multiply the odds of a toxic posterior label by ``min_lift``, with ``min_evidence``.
     max_terms: int = 2**15
+    min_lift: float = 3.0
     min_evidence: float = 8.0
     # The inverse variance of the normal prior on each weight.
     penalty: float = 0.1
@@ -82,13 +83,9 @@ def fit_toxicity(
         if labels is None:
             labels = small_table(spark, [], "doc_id bigint, toxic int")
         usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-        known = lookup(space.store(usable.agg(F.max("toxic").cast("int").alias("label"))))
-
-        def labelled(rows: DataFrame) -> DataFrame:
-            return rows.join(known, "doc_id", "left").fillna(UNLABELLED, ["label"])
-
-        words = _vocabulary(labelled(texts_of(docs)), setup)
-        described = space.store(labelled(_with_terms(docs, words, patterns)).drop("doc_id"))
+        known = space.store(usable.agg(F.max("toxic").cast("int").alias("label")))
+        words = _vocabulary(_labelled(texts_of(docs), known.where(F.col("label") == 1)), setup)
+        described = space.store(_labelled(_with_terms(docs, words, patterns), known))
         voted = described.withColumn("votes", _votes(described, words, patterns, setup.voters))
         taught, label_model = _with_posterior(voted, voters)
         intercept, weights = _fit_classifier(taught, len(words) + len(patterns), setup, space)
@@ -121,6 +118,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _labelled(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows with their ``label`` in place of their id."""
+    joined = rows.join(lookup(known), "doc_id", "left")
+    return joined.fillna(UNLABELLED, ["label"]).drop("doc_id")
+
+
 def _vocabulary(texts: DataFrame, setup: WeakSupervision) -> list[str]:
     """The voters' words, and the commonest terms of texts that have one or are labelled toxic."""
     seeds = sorted({word for voter in setup.voters for word in voter.words})
@@ -203,7 +206,9 @@ def _fit_classifier(
 ) -> tuple[float, list[float]]:
     """The intercept and each term's weight. A text counts in both classes, by its posterior."""
     toxic, total, all_toxic, n_texts = _term_counts(taught, "posterior", n_terms)
-    telling = evidence(toxic, total, all_toxic / max(n_texts, 1)) >= setup.min_evidence
+    base_rate = all_toxic / max(n_texts, 1)
+    lifts = toxic * (1 - base_rate) >= setup.min_lift * base_rate * (total - toxic)
+    telling = lifts & (evidence(toxic, total, base_rate) >= setup.min_evidence)
     weights = np.zeros(n_terms)
     if not telling.any():
         return math.log((all_toxic + 0.1) / (n_texts - all_toxic + 1)), weights.tolist()
