@@ -1,15 +1,15 @@
 """Publishing the tables behind the dashboard's thirteen charts as JSON."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tassel.jobs.load import load_student_files
 from tassel.operators.tables import sort_by
-from tassel.plans.charts import all_charts
+from tassel.plans.charts import count_charts, outcome_charts
 from tassel.runtime import run_together
 from tassel.sources.sinks import write_json
 
@@ -49,15 +49,18 @@ def run_dashboard_tables(spark: SparkSession, input_path: str, output_path: str)
 
 def publish_charts(students: DataFrame, path: str) -> dict[int, DataFrame]:
     """Write each table in key order to a folder like ``05_dropout_by_age``, and return them."""
-    tables = all_charts(students)
+    spark = students.sparkSession
+    numbers = {chart.name: number for number, chart in CHARTS.items()}
 
-    def publish(number: int) -> DataFrame:
-        table = tables[CHARTS[number].name]
-        keys = [name for name in (table.columns[0], "measure") if name in table.columns]
-        return write_json(sort_by(table, keys), f"{path}/{number:02d}_{CHARTS[number].name}")
+    def write(name: str, table: DataFrame) -> tuple[int, DataFrame]:
+        keys = [key for key in (table.columns[0], "measure") if key in table.columns]
+        return numbers[name], write_json(sort_by(table, keys), f"{path}/{numbers[name]:02d}_{name}")
 
-    written = run_together(students.sparkSession, [partial(publish, number) for number in CHARTS])
-    return dict(zip(CHARTS, written))
+    def publish(scan: Callable[[DataFrame], Mapping[str, DataFrame]]) -> list[tuple]:
+        return run_together(spark, [partial(write, *chart) for chart in scan(students).items()])
+
+    written = run_together(spark, [partial(publish, it) for it in (outcome_charts, count_charts)])
+    return dict(sorted(chain.from_iterable(written)))
 
 
 def headline_figures(tables: Mapping[int, DataFrame]) -> DataFrame:
@@ -65,13 +68,13 @@ def headline_figures(tables: Mapping[int, DataFrame]) -> DataFrame:
 
     def headlines(number: int, table: DataFrame) -> DataFrame:
         chart = CHARTS[number]
-        measure = F.col("measure") if "measure" in table.columns else F.lit(chart.headline)
-        return table.select(
-            F.lit(number).alias("chart"),
-            measure.alias("measure"),
-            F.col(table.columns[0]).cast("string").alias("category"),
-            F.col(chart.size).alias("students"),
-            F.col(chart.headline).alias("headline"),
+        measure = "measure" if "measure" in table.columns else f"'{chart.headline}'"
+        return table.selectExpr(
+            f"{number} AS chart",
+            f"{measure} AS measure",
+            f"string({table.columns[0]}) AS category",
+            f"{chart.size} AS students",
+            f"{chart.headline} AS headline",
         )
 
     return reduce(DataFrame.union, [headlines(number, table) for number, table in tables.items()])

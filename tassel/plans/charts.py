@@ -30,7 +30,6 @@ from tassel.operators.summaries import (
     with_resolved_rate,
 )
 from tassel.operators.tables import sort_by, stack_columns
-from tassel.runtime import run_together
 from tassel.schema import DROPOUT, OUTCOMES, PARENT_CODES, SETTLED_OUTCOMES
 
 SEMESTER_GRADES = ("sem1_grade", "sem2_grade")
@@ -116,22 +115,14 @@ def gdp_by_outcome(students: DataFrame) -> DataFrame:
     return five_number_summary(students, ["target"], ["gdp"])
 
 
-def all_charts(students: DataFrame) -> dict[str, DataFrame]:
-    """The tables of all charts above, by name, from two scans: one to count and one to rank."""
+def count_charts(students: DataFrame) -> dict[str, DataFrame]:
+    """The tables of the eight charts above that go by a code or bin, by name, from one scan."""
     keys = {"grade_bin": admission_grade_bin()}
     keys |= {name: name for name in ("scholarship", "age", *PARENT_CODES, "sem1_units")}
     mean = overflow_safe(F.avg, finite("sem1_grade")).alias("average_grade")
     stacked = stack_columns(students, list(keys.values()), ["target", "sem1_grade"])
-
-    def count() -> DataFrame:
-        cells = stacked.groupBy("column_no", "value")
-        return stored_summary(cells.agg(*class_counts("target", OUTCOMES), mean))
-
-    def rank() -> DataFrame:
-        measures = [*SEMESTER_GRADES, *ECONOMY]
-        return stored_summary(five_number_summary(students, ["target"], measures))
-
-    counts, boxes = run_together(students.sparkSession, [count, rank])
+    cells = stacked.groupBy("column_no", "value")
+    counts = stored_summary(cells.agg(*class_counts("target", OUTCOMES), mean))
 
     def by(key: str, *figures: Column | str) -> DataFrame:
         own = counts.where(F.col("column_no") == list(keys).index(key))
@@ -140,15 +131,9 @@ def all_charts(students: DataFrame) -> dict[str, DataFrame]:
     def rates(key: str) -> DataFrame:
         return with_rate(by(key, F.col("dropout").alias("dropout_count")))
 
-    def boxed(*measures: str) -> DataFrame:
-        return boxes.where(F.col("measure").isin(*measures))
-
-    sizes = boxed("gdp").select("target", F.col("total_count").alias("count"))
     settled = with_resolved_rate(by("scholarship", *_OUTCOME_COUNTS), DROPOUT, SETTLED_OUTCOMES)
     return {
-        "outcome_distribution": with_percentage(sizes),
         "dropout_by_admission_grade": _with_other_rate(rates("grade_bin")),
-        "semester_grades_by_outcome": boxed(*SEMESTER_GRADES),
         "dropout_by_scholarship": _captioned(settled),
         "dropout_by_age": _with_other_count(rates("age")),
         "dropout_by_mother_qualification": _with_other_count(rates("mother_qualification")),
@@ -156,6 +141,20 @@ def all_charts(students: DataFrame) -> dict[str, DataFrame]:
         "outcome_by_mother_occupation": _with_share(by("mother_occupation", *_OUTCOME_COUNTS)),
         "outcome_by_father_occupation": _with_share(by("father_occupation", *_OUTCOME_COUNTS)),
         "average_grade_by_units": by("sem1_units", "average_grade"),
+    }
+
+
+def outcome_charts(students: DataFrame) -> dict[str, DataFrame]:
+    """The tables of the five charts above that go by outcome, by name, from one scan."""
+    boxes = stored_summary(five_number_summary(students, ["target"], [*SEMESTER_GRADES, *ECONOMY]))
+
+    def boxed(*measures: str) -> DataFrame:
+        return boxes.where(F.col("measure").isin(*measures))
+
+    sizes = boxed("gdp").select("target", F.col("total_count").alias("count"))
+    return {
+        "outcome_distribution": with_percentage(sizes),
+        "semester_grades_by_outcome": boxed(*SEMESTER_GRADES),
         "unemployment_by_outcome": boxed("unemployment_rate"),
         "inflation_by_outcome": boxed("inflation_rate"),
         "gdp_by_outcome": boxed("gdp"),

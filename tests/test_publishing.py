@@ -132,7 +132,7 @@ def test_all_tables_come_from_a_few_scans(spark, students, tmp_path, publish, sc
 
 
 def test_charts_from_shared_scans_equal_the_single_ones(students):
-    for name, table in charts.all_charts(students).items():
+    for name, table in (charts.count_charts(students) | charts.outcome_charts(students)).items():
         alone = getattr(charts, name)(students)
         assert table.dtypes == alone.dtypes
         assert_same_rows(table.collect(), alone.collect())
