@@ -68,7 +68,7 @@ class StoredStates:
         ``before`` is the stored state, or null, and ``after`` the newest arriving one.
         """
         arriving = checkpointed(latest_states(arriving))
-        nearby = listed_ids(arriving)
+        nearby = self.filter_for(arriving)
         table, patches = self._parts(self.versions.current())
         stored = [
             part.where(nearby).join(arriving, "student_id", "semi") for part in (table, patches)
@@ -101,6 +101,10 @@ class StoredStates:
         """Every student's state in the newest complete version, tombstones included."""
         return _patched(*self._parts(self.versions.current()))
 
+    def filter_for(self, students: DataFrame) -> str:
+        """A filter that narrows the states to about those of the students in a stored table."""
+        return listed_ids(students, self._layout(self.versions.current()).table_rows)
+
     def _rewritten(self, version: int, layout: _Layout) -> _Layout:
         """Write the patches into a new whole table, in more buckets if it has doubled."""
         states = _patched(*self._parts(version, layout))

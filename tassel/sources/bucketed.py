@@ -19,6 +19,7 @@ MIN_BUCKETS = 16
 MAX_BUCKETS = 100_000
 # Up to so many ids are collected and put into a filter, which prunes buckets and Parquet pages.
 MAX_LISTED_IDS = 5_000
+_PAGE_ROWS = 20_000
 
 
 def buckets_for(rows: int) -> int:
@@ -48,10 +49,14 @@ def read_bucketed(spark: SparkSession, path: str, schema: str, buckets: int) ->
         return spark.table(name)
 
 
-def listed_ids(students: DataFrame) -> str:
-    """A filter for the ids in a stored table. If they are too many to list, it passes every row."""
-    ids = students.select("student_id").dropna().distinct().take(MAX_LISTED_IDS + 1)
-    if not ids or len(ids) > MAX_LISTED_IDS:
+def listed_ids(students: DataFrame, table_rows: int) -> str:
+    """A filter that finds these students in a table, or passes every row if they are many.
+
+    Ids are many once they outnumber the table's pages, since a list would then spare none.
+    """
+    limit = min(max(table_rows // _PAGE_ROWS, 4 * MIN_BUCKETS), MAX_LISTED_IDS)
+    ids = students.select("student_id").dropna().distinct().take(limit + 1)
+    if not ids or len(ids) > limit:
         return "true" if ids else "false"
     return f"student_id IN ({', '.join(f'{student_id}L' for (student_id,) in ids)})"
 

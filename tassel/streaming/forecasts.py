@@ -10,7 +10,6 @@ from tassel.plans.changes import registered_states
 from tassel.plans.forecasts import with_outcomes
 from tassel.runtime import cached
 from tassel.schema import ddl
-from tassel.sources.bucketed import listed_ids
 from tassel.sources.sinks import write_table
 from tassel.sources.tables import read_as, stream_as
 from tassel.sources.versions import Published
@@ -51,7 +50,8 @@ def start_daily_accuracy(
         # Counting first leaves few rows per student for the join, however often they are forecast.
         counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("pairs"))
         with cached(counted) as forecasts:
-            cells = sum_cells(with_outcomes(forecasts, students.where(listed_ids(forecasts))))
+            nearby = students.where(outcomes.filter_for(forecasts))
+            cells = sum_cells(with_outcomes(forecasts, nearby))
             totals = add_to_totals(cells, sum_cells, f"{output_path}/totals", batch_id)
         with Published(spark, f"{output_path}/daily_accuracy").replacing() as folder:
             write_table(weighted_metrics(totals, DAY_KEY).select(*DAILY_TYPES), folder)
