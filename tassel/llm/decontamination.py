@@ -25,6 +25,8 @@ from tassel.llm.workspace import Workspace, settled
 # densely, which lets more shingles through and changes no result.
 MAX_BITMAP_CELLS = 2**21
 _CELLS_PER_SHINGLE = 16
+# A shingle that more items than this share is a stock phrase, and a poor witness for any of them.
+_STOCK_PHRASE_ITEMS = 8
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ def find_leaks(
                 F.inline(F.arrays_zip("shingles", "ranks")).alias("shingle", "rank"),
             )
         )
-        return settled(_verified(_candidates(probes, items, search), probes, items, search))
+        candidates = _candidates(probes, _signatures(items, search, space), search)
+        return settled(_verified(candidates, probes, items, search))
 
 
 def flag_contaminated(
@@ -120,15 +123,38 @@ def drop_contaminated(
     return without_documents(docs, find_leaks(docs, benchmark, search))
 
 
-def _candidates(probes: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
-    """The pairs whose signatures, at the length that their partitions call for, share a value."""
+def _signatures(items: DataFrame, search: ContainmentSearch, space: Workspace) -> DataFrame:
+    """The stored table ``item_key``, ``item_partition``, ``shingle`` of all signature values.
+
+    A stock phrase, such as an instruction, would pair all its items with all documents that have
+    it. Stock phrases therefore come last, the rarest first, and enter a signature only if the item
+    has too little else. The partition follows from the overlap that the rest has to supply.
+    """
+    placed = F.posexplode("item_shingles").alias("place", "shingle")
+    shingles = items.select("item_key", "item_size", placed)
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"))
+    stock = space.store(uses.where(F.col("uses") > _STOCK_PHRASE_ITEMS))
+    in_order = F.sort_array(F.collect_list(F.struct("uses", "place", "shingle")))["shingle"]
+    ordered = (
+        shingles.join(lookup(stock), "shingle", "left")
+        .groupBy("item_key", "item_size")
+        .agg(in_order.alias("shingles"), F.count("uses").alias("n_stock"))
+    )
     item_size = F.col("item_size")
-    item_signature = F.slice("item_shingles", 1, search.item_signature_length(item_size))
-    index = items.select(
-        "item_key",
-        _size_partition(item_size).alias("item_partition"),
-        F.explode(item_signature).alias("shingle"),
+    own_overlap = search.least_overlap(item_size) - F.col("n_stock")
+    own_size = F.greatest(F.floor(own_overlap * 100 / search.min_percent), F.lit(1))
+    signature = F.slice("shingles", 1, search.item_signature_length(item_size))
+    return space.store(
+        ordered.select(
+            "item_key",
+            _size_partition(own_size).alias("item_partition"),
+            F.explode(signature).alias("shingle"),
+        )
     )
+
+
+def _candidates(probes: DataFrame, index: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """The pairs whose signatures, at the length that their partitions call for, share a value."""
     length = search.document_signature_length(F.col("partition"), F.col("item_partition"))
     colliding = probes.join(lookup(index), "shingle").where(F.col("rank") < length)
     return colliding.select("doc_id", "item_key").distinct()

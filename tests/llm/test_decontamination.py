@@ -47,6 +47,36 @@ def test_a_page_that_reprints_the_whole_benchmark(spark):
     assert flag_contaminated(page, benchmark(spark, items.items())).first().n_items == 5000
 
 
+def test_an_instruction_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    instruction = prose(999, 30)
+    items = {number: f"{instruction} {prose(number, 20)}" for number in range(200)}
+    texts = {number: f"{prose(1000 + number, 40)} {instruction}" for number in range(300)}
+    texts[300] = f"{prose(2000, 5000)} {items[7]}"
+    counts, verified = [], decontamination._verified
+
+    def counting(candidates, *rest):
+        counts.append(candidates.count())
+        return verified(candidates, *rest)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    leaks = find_leaks(table(spark, texts), benchmark(spark, items.items())).collect()
+    assert [(row.doc_id, row.item_id) for row in leaks] == [(300, 7)]
+    assert counts == [1]
+
+
+def test_items_that_are_mostly_their_instruction_are_still_found(spark):
+    instruction = prose(999, 60)
+    items = {number: f"{instruction} {prose(number, 1 + number)}" for number in range(30)}
+    quotes = [instruction, *(" ".join(item.split()[:-4]) for item in items.values())]
+    texts = {no: f"{prose(1000 + no, 1 + 300 * no)} {quote}" for no, quote in enumerate(quotes)}
+    leaks = find_leaks(table(spark, texts), benchmark(spark, items.items())).collect()
+    assert {(row.doc_id, row.item_id): row.containment for row in leaks} == {
+        (doc_id, item_id): containment
+        for doc_id, found in leaks_by_all_pairs(texts, items).items()
+        for item_id, containment in found.items()
+    }
+
+
 def test_signatures_shrink_as_items_grow(spark):
     length = ContainmentSearch().document_signature_length(F.lit(13), F.col("id"))
     lengths = [row[0] for row in spark.range(9).select(length).collect()]
