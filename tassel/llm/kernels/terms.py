@@ -12,16 +12,24 @@ from tassel.llm.kernels.words import fold_loosely
 STEM_LETTERS = 5
 # Of a longer word only the stem is a term, which bounds the size of a vocabulary.
 MAX_WORD_LETTERS = 64
+# Every text is counted under this term, which no word can equal.
+ANY_TEXT = ""
+COUNTS = ("texts", "suspect", "labelled", "toxic")
+COUNT_SCHEMA = ", ".join(["term string", *(f"{name} bigint" for name in COUNTS)])
 
 
-def count_suspect_terms(batches: Batches, seed_pattern: str) -> Batches:
-    """In how many texts each term occurs, of those labelled toxic or with a seed word."""
-    for batch in batches:
-        seeded = pc.match_substring_regex(batch["text"], seed_pattern)
-        for block in blocks([batch.filter(pc.or_(batch["toxic"], seeded))], "text"):
-            sets, terms = _term_sets(block["text"])
-            counts = np.bincount(sets.values, minlength=len(terms))
-            yield pa.record_batch({"term": terms, "count": counts})
+def count_terms(batches: Batches, seeds: list[str]) -> Batches:
+    """How many texts of each kind have each term. A suspect text is toxic or has a seed word."""
+    for block in blocks(batches, "text"):
+        sets, terms = _term_sets(block["text"])
+        is_seed = np.asarray(pc.is_in(terms, pa.array(seeds, pa.string())))
+        labelled, toxic = np.asarray(block["labelled"]), np.asarray(block["toxic"])
+        suspect = toxic | (sets.where(is_seed[sets.values]).sizes > 0)
+        counts = {"term": pa.concat_arrays([terms, pa.array([ANY_TEXT])])}
+        for name, chosen in zip(COUNTS, (np.ones(len(block), bool), suspect, labelled, toxic)):
+            per_term = np.bincount(sets.values[np.repeat(chosen, sets.sizes)], minlength=len(terms))
+            counts[name] = np.append(per_term, chosen.sum())
+        yield pa.record_batch(counts)
 
 
 def number_terms(batches: Batches, vocabulary: Broadcast, patterns: list[str]) -> Batches:

@@ -1,6 +1,7 @@
 """Toxicity scores by weak supervision.
 
-1. Every text is reduced, in one scan, to the terms that it has: words, stems and patterns.
+1. All words and stems are counted over all texts. Every text is then reduced to its terms: the
+   patterns that it matches, and those words and stems that lean towards toxic or suspect texts.
 2. Lexicon and pattern voters vote on it. Where labels exist, more lexicons are mined from them,
    which is how abuse in languages without a written lexicon is found.
 3. A generative label model learns the voters' accuracies and correlations from the votes on all
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tassel.functions.columns import constant_array
 from tassel.llm.frames import lookup, texts_of
-from tassel.llm.kernels.terms import count_suspect_terms, number_terms
+from tassel.llm.kernels.terms import ANY_TEXT, COUNT_SCHEMA, COUNTS, count_terms, number_terms
 from tassel.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from tassel.llm.voters import DEFAULT_VOTERS, MINED_VOTERS, Voter, evidence, mine_lexicons
 from tassel.llm.workspace import Workspace
@@ -39,7 +40,7 @@ class WeakSupervision:
     """The voters, and the size of the classifier that learns from them."""
 
     voters: Sequence[Voter] = DEFAULT_VOTERS
-    # The classifier considers the terms that most suspect texts have, and weighs those of them
+    # The classifier considers the terms that lean most clearly towards toxicity, and weighs those
     # that multiply the odds of a toxic posterior label by ``min_lift``, with ``min_evidence``.
     max_terms: int = 2**15
     min_lift: float = 3.0
@@ -84,7 +85,7 @@ def fit_toxicity(
             labels = small_table(spark, [], "doc_id bigint, toxic int")
         usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
         known = space.store(usable.agg(F.max("toxic").cast("int").alias("label")))
-        words = _vocabulary(_labelled(texts_of(docs), known.where(F.col("label") == 1)), setup)
+        words = _vocabulary(_labelled(texts_of(docs), known), setup, space)
         described = space.store(_labelled(_with_terms(docs, words, patterns), known))
         voted = described.withColumn("votes", _votes(described, words, patterns, setup.voters))
         taught, label_model = _with_posterior(voted, voters)
@@ -124,20 +125,37 @@ def _labelled(rows: DataFrame, known: DataFrame) -> DataFrame:
     return joined.fillna(UNLABELLED, ["label"]).drop("doc_id")
 
 
-def _vocabulary(texts: DataFrame, setup: WeakSupervision) -> list[str]:
-    """The voters' words, and the commonest terms of texts that have one or are labelled toxic."""
+def _vocabulary(texts: DataFrame, setup: WeakSupervision, space: Workspace) -> list[str]:
+    """The voters' words, and the terms that lean most clearly towards toxic or suspect texts.
+
+    Labels are weighed among labelled texts alone, so that a few of them are not drowned out.
+    """
     seeds = sorted({word for voter in setup.voters for word in voter.words})
-    any_seed = "|".join(rf"\Q{word}\E" for word in seeds) or r"[^\s\S]"
-    count = partial(count_suspect_terms, seed_pattern=rf"(?i)\b({any_seed})\b")
-    commonest = (
-        texts.select("text", (F.col("label") == 1).alias("toxic"))
-        .mapInArrow(count, "term string, count bigint")
+    label = F.col("label")
+    counts = space.store(
+        texts.select("text", (label != UNLABELLED).alias("labelled"), (label == 1).alias("toxic"))
+        .mapInArrow(partial(count_terms, seeds=seeds), COUNT_SCHEMA)
         .groupBy("term")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "term")
+        .agg(*[F.sum(name).alias(name) for name in COUNTS])
+        .where(F.col("suspect") > 0)
+    )
+    overall = counts.where(F.col("term") == ANY_TEXT).first()
+    if overall is None:
+        return seeds
+
+    def excess(hits: str, total: str) -> Column:
+        """How far a term's hits exceed those of a term that just reaches ``min_lift``."""
+        lifted = setup.min_lift * overall[hits]
+        rate = lifted / max(lifted + overall[total] - overall[hits], 1)
+        return F.try_divide(F.col(hits) - rate * F.col(total), F.sqrt(total))
+
+    leaning = F.greatest(excess("suspect", "texts"), excess("toxic", "labelled"))
+    clearest = (
+        counts.where((F.col("term") != ANY_TEXT) & (leaning > 0))
+        .orderBy(leaning.desc(), "term")
         .limit(setup.max_terms)
     )
-    return sorted({*seeds, *commonest.toArrow()["term"].to_pylist()})
+    return sorted({*seeds, *clearest.toArrow()["term"].to_pylist()})
 
 
 def _with_terms(docs: DataFrame, words: list[str], patterns: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from tassel.llm import queries
 from tassel.llm.label_model import UNLABELLED, fit_label_model
-from tassel.llm.toxicity import fit_toxicity, score_toxicity
+from tassel.llm.toxicity import WeakSupervision, fit_toxicity, score_toxicity
 from tassel.runtime import small_table
 from tests.llm.support import ODD_TEXTS, by_id, prose, table
 
@@ -71,6 +71,20 @@ def test_labels_teach_words_that_no_lexicon_has_despite_odd_rows(spark):
     assert [row.doc_id for row in scores if row.predicted] == [None]
 
 
+def test_everyday_words_do_not_crowd_rarer_insults_out_of_a_small_model(spark):
+    def corpus(size, first_id):
+        texts = abusive_corpus(lambda draw: [draw.choice(KNOWN + INVENTED)], size, first_id)
+        return {doc_id: f"{prose(99_999, 200)} {text}" for doc_id, text in texts.items()}
+
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(1000)]
+    model = fit_toxicity(
+        table(spark, corpus(1500, 0)),
+        small_table(spark, labels, "doc_id bigint, toxic int"),
+        WeakSupervision(max_terms=20),
+    )
+    assert_finds_every_fifth(spark, model, corpus(600, 5000))
+
+
 def test_held_out_accuracy_on_stored_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = by_id(queries.toxicity_scores(spark, data_dir))
