@@ -11,6 +11,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_BYTES = 32 * 2**20
 # One bit per salt fits a bigint.
 _SALTS = 64
+# A bitmap of ids has at most so many rows of two bigints, which makes 16 MiB.
+_BITMAP_CELLS = 2**20
 
 
 def whole_text() -> Column:
@@ -44,6 +46,25 @@ def lookup(stored: DataFrame) -> DataFrame:
     return stored.hint("merge") if measured is stored else measured
 
 
+def with_annotations(docs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Left-join a stored table that has rows for only some values of ``doc_id``.
+
+    A table too large to broadcast may still cover a tiny share of a corpus. A bitmap of its ids
+    then lets the other documents pass without a shuffle; a crowded bitmap changes no result.
+    """
+    measured = broadcast_if_small(stored, MAX_BROADCAST_BYTES)
+    if measured is not stored:
+        return docs.join(measured, "doc_id", "left")
+    cell = F.pmod(F.shiftright(F.xxhash64(F.col("doc_id").cast("bigint")), 6), _BITMAP_CELLS)
+    bit = F.expr("shiftleft(1L, int(xxhash64(bigint(doc_id)) & 63))")
+    key, bits = (unused_name(docs, name) for name in ("cell", "bits"))
+    bitmap = stored.groupBy(cell.alias(key)).agg(F.bit_or(bit).alias(bits))
+    probed = docs.join(F.broadcast(bitmap), cell == F.col(key), "left")
+    listed = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(bit) != 0
+    joined = probed.where(listed).join(stored.hint("merge"), "doc_id", "left")
+    return joined.unionByName(probed.where(~listed), allowMissingColumns=True).drop(key, bits)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that ``df`` does not have."""
     taken = {column.lower() for column in df.columns}

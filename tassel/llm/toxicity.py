@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tassel.functions.columns import constant_array
-from tassel.llm.frames import lookup, texts_of
+from tassel.llm.frames import lookup, texts_of, with_annotations
 from tassel.llm.kernels.terms import ANY_TEXT, COUNT_SCHEMA, COUNTS, count_terms, number_terms
 from tassel.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from tassel.llm.voters import DEFAULT_VOTERS, MINED_VOTERS, Voter, evidence, mine_lexicons
@@ -85,8 +85,9 @@ def fit_toxicity(
             labels = small_table(spark, [], "doc_id bigint, toxic int")
         usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
         known = space.store(usable.agg(F.max("toxic").cast("int").alias("label")))
-        words = _vocabulary(_labelled(texts_of(docs), known), setup, space)
-        described = space.store(_labelled(_with_terms(docs, words, patterns), known))
+        words = _vocabulary(_labelled(with_annotations(texts_of(docs), known)), setup, space)
+        terms = _with_terms(docs, words, patterns)
+        described = space.store(_labelled(terms.join(lookup(known), "doc_id", "left")))
         voted = described.withColumn("votes", _votes(described, words, patterns, setup.voters))
         taught, label_model = _with_posterior(voted, voters)
         intercept, weights = _fit_classifier(taught, len(words) + len(patterns), setup, space)
@@ -119,9 +120,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _labelled(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Rows with their ``label`` in place of their id."""
-    joined = rows.join(lookup(known), "doc_id", "left")
+def _labelled(joined: DataFrame) -> DataFrame:
+    """Rows without their id, and with a ``label`` even where the join found none."""
     return joined.fillna(UNLABELLED, ["label"]).drop("doc_id")
 
 

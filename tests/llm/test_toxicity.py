@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tassel.llm import queries
+from tassel.llm import frames, queries
 from tassel.llm.label_model import UNLABELLED, fit_label_model
 from tassel.llm.toxicity import WeakSupervision, fit_toxicity, score_toxicity
 from tassel.runtime import small_table
@@ -71,7 +71,10 @@ def test_labels_teach_words_that_no_lexicon_has_despite_odd_rows(spark):
     assert [row.doc_id for row in scores if row.predicted] == [None]
 
 
-def test_everyday_words_do_not_crowd_rarer_insults_out_of_a_small_model(spark):
+@pytest.mark.parametrize("limit", [frames.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_everyday_words_do_not_crowd_rarer_insults_out_of_a_small_model(spark, monkeypatch, limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+
     def corpus(size, first_id):
         texts = abusive_corpus(lambda draw: [draw.choice(KNOWN + INVENTED)], size, first_id)
         return {doc_id: f"{prose(99_999, 200)} {text}" for doc_id, text in texts.items()}
