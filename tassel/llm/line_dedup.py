@@ -25,8 +25,9 @@ def dedup_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     Windows overlap, are compared exactly, and are all judged on the input. The first occurrence
     stays, and so do windows without any word and documents shorter than a window. ``text`` is
     replaced, a null by the empty text, and ``n_lines``, ``n_lines_removed`` and ``n_spans``, the
-    runs of removed lines, are added. Rows without id stay whole, and rows with one id get the
-    same cuts. Only hashes are shuffled to find the repeats.
+    runs of removed lines, are added. Rows without id stay whole. Among rows with one id, the
+    smaller line number is the earlier, and each loses only windows of its own text. Only hashes
+    are shuffled to find the repeats.
     """
     marked, starts = _with_repeat_starts(docs, window_lines)
     return with_results(marked, _cut(F.col(starts), window_lines)).drop(starts)
@@ -47,19 +48,24 @@ def drop_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> Da
 
 def _with_repeat_starts(docs: DataFrame, window_lines: int) -> tuple[DataFrame, str]:
     """``docs`` with a column of the lines at which a repeated window starts, and its name."""
-    name = unused_name(docs, "starts")
+    name, text_key = unused_name(docs, "starts"), unused_name(docs, "text_key")
     place = F.struct("doc_id", "line_no")
     with Workspace(docs.sparkSession, "line-dedup") as space:
         windows = space.store(_windows(identified(docs), window_lines))
         repeated = with_group_first(windows, ["hash", "check"], place, min_size=2)
         later = repeated.where(place != F.col("first"))
-        starts = settled(later.groupBy("doc_id").agg(F.collect_set("line_no").alias(name)))
-    joined = docs.join(lookup(starts), "doc_id", "left")
+        per_text = later.groupBy("doc_id", F.col("text_key").alias(text_key))
+        starts = settled(per_text.agg(F.collect_set("line_no").alias(name)))
+    keyed = docs.withColumn(text_key, F.hash(whole_text()))
+    joined = keyed.join(lookup(starts), ["doc_id", text_key], "left")
     return joined.select(*as_columns(docs.columns), name), name
 
 
 def _windows(texts: DataFrame, window_lines: int) -> DataFrame:
-    """One row per window that has a word, with 128 bits of hash."""
+    """One row per window that has a word, with 128 bits of hash.
+
+    ``text_key`` tells apart different texts that were delivered under one id.
+    """
 
     def hashes(lines: Column) -> Column:
         def of_window(_: Column, line_no: Column) -> Column:
@@ -69,8 +75,9 @@ def _windows(texts: DataFrame, window_lines: int) -> DataFrame:
         return F.transform(F.slice(lines, 1, count), of_window)
 
     windows = F.posexplode_outer(let(F.split("text", "\n"), hashes)).alias("line_no", "window")
-    exploded = texts.select("doc_id", windows).where(F.col("window").isNotNull())
-    return exploded.select("doc_id", "line_no", "window.*")
+    keyed = texts.withColumn("text_key", F.hash("text"))
+    exploded = keyed.select("doc_id", "text_key", windows).where(F.col("window").isNotNull())
+    return exploded.select("doc_id", "text_key", "line_no", "window.*")
 
 
 def _two_hashes(window: Column) -> Column:

@@ -30,6 +30,14 @@ def test_later_windows_go_and_their_lines_merge(spark):
     assert_same_rows(found, [(case[0], *case[2:], "starts") for case in cases])
 
 
+def test_another_text_under_the_same_id_keeps_its_lines(spark):
+    docs = table(spark, [(1, lines("abc")), (2, lines("abcd")), (2, lines("wxyz")), (2, None)])
+    result = dedup_lines(docs.withColumnRenamed("starts", "text_key"))
+    found = result.select("doc_id", "text", "text_key").collect()
+    expected = [(1, lines("abc")), (2, "d"), (2, lines("wxyz")), (2, "")]
+    assert_same_rows(found, [(*row, "starts") for row in expected])
+
+
 def test_only_the_first_of_many_copies_is_left(spark):
     docs = table(spark, [*((doc_id, lines("abcd")) for doc_id in range(3000)), (5000, "")])
     kept = drop_repeated_lines(docs)
