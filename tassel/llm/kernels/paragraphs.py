@@ -10,6 +10,8 @@ from tassel.llm.kernels.words import Words, fold_ascii, mix, set_digests, shingl
 
 UNIT_SCHEMA = "doc_id bigint, start bigint, end bigint, digest binary, keys array<bigint>"
 SET_SCHEMA = "id bigint, keys array<bigint>, shingles binary"
+SEGMENT_SCHEMA = "doc_id bigint, start bigint, end bigint, landmark bigint, digest bigint"
+WINDOW_SCHEMA = f"{SEGMENT_SCHEMA}, segment_start bigint"
 # Of so many consecutive runs of words, the one with the least hash is a landmark.
 LANDMARK_SPACING = 11
 
@@ -26,28 +28,59 @@ def cut_units(
     for block in blocks(batches, "text"):
         text = Ragged.from_binary(block["text"])
         words = Words(fold_ascii(block["text"]))
-        after_line_ends = np.searchsorted(words.starts, np.flatnonzero(text.values == ord("\n")))
-        lines = np.union1d(after_line_ends, words.offsets)
+        lines = _line_starts(text, words)
         paragraphs = np.column_stack([lines[:-1], lines[1:]])[np.diff(lines) >= min_words]
         first, end = np.concatenate([paragraphs, _passages(block, words, passage_words)]).T
-
-        # A unit takes the white space after it along, unless that would join two lines.
-        owners = np.searchsorted(words.offsets, first, side="right") - 1
-        following = np.append(words.starts, len(text.values))[end]
-        joins_lines = np.isin(end, lines) & ~np.isin(first, lines)
-        ends = np.where(joins_lines, words.ends[end - 1], following)
         sets = words.shingles(width, first, end).distinct()
         yield pa.record_batch(
             {
-                "doc_id": block["doc_id"].take(owners),
-                "start": words.starts[first] - text.offsets[owners],
-                "end": np.minimum(ends - text.offsets[owners], text.sizes[owners]),
+                **_places(block, text, words, first, end),
                 "digest": set_digests(sets),
                 "keys": band_keys(sets, bands, rows).to_list(),
             }
         )
 
 
+def cut_segments(batches: Batches, passage_words: int) -> Batches:
+    """The byte range, landmark and digest of every segment whose landmark recurs.
+
+    A window is any run of ``passage_words``, and a segment is consecutive windows with one
+    landmark. Equal windows have equal landmarks, so every repeated window is in such a segment.
+    """
+    for block in blocks(batches, "text"):
+        text, words = Ragged.from_binary(block["text"]), Words(fold_ascii(block["text"]))
+        segments = _segments(words, passage_words)
+        landmarks, first, end = segments[corpus_counts(block, segments[:, 0].view(np.uint64)) > 1].T
+        yield pa.record_batch(
+            {
+                **_places(block, text, words, first, end),
+                "landmark": landmarks,
+                "digest": _digests(words, first, end),
+            }
+        )
+
+
+def segment_windows(batches: Batches, passage_words: int) -> Batches:
+    """Every window of the segments that are among a text's ``spans``."""
+    for block in blocks(batches, "text"):
+        text, words = Ragged.from_binary(block["text"]), Words(fold_ascii(block["text"]))
+        owners, starts, ends = span_bounds(block["spans"], text)
+        wanted = (text.offsets[owners] + starts)[starts < ends]
+        segments = _segments(words, passage_words)
+        landmarks, first, end = segments[np.isin(words.starts[segments[:, 1]], wanted)].T
+        windows = Ragged.ranges(first, end - first - passage_words + 1)
+        bounds = windows.values, windows.values + passage_words
+        places = _places(block, text, words, *bounds)
+        yield pa.record_batch(
+            {
+                **places,
+                "landmark": np.repeat(landmarks, windows.sizes),
+                "digest": _digests(words, *bounds),
+                "segment_start": np.repeat(places["start"][windows.offsets[:-1]], windows.sizes),
+            }
+        )
+
+
 def band_keys(sets: Ragged, bands: int, rows: int) -> Ragged:
     """For each set, none of them empty, one hash per band of ``rows`` MinHash values."""
     hashes = sets.values.astype(np.uint32)
@@ -80,6 +113,45 @@ def span_sets(batches: Batches, width: int) -> Batches:
         )
 
 
+def _line_starts(text: Ragged, words: Words) -> np.ndarray:
+    """The first word of every line, and the end of the last."""
+    after_line_ends = np.searchsorted(words.starts, np.flatnonzero(text.values == ord("\n")))
+    return np.union1d(after_line_ends, words.offsets)
+
+
+def _places(
+    block: pa.RecordBatch, text: Ragged, words: Words, first: np.ndarray, end: np.ndarray
+) -> dict:
+    """The columns ``doc_id``, ``start`` and ``end``, in bytes, of the words ``first:end``."""
+    # A range takes the white space after it along, unless that would join two lines.
+    lines = _line_starts(text, words)
+    owners = np.searchsorted(words.offsets, first, side="right") - 1
+    following = np.append(words.starts, len(text.values))[end]
+    joins_lines = np.isin(end, lines) & ~np.isin(first, lines)
+    ends = np.where(joins_lines, words.ends[end - 1], following)
+    return {
+        "doc_id": block["doc_id"].take(owners),
+        "start": words.starts[first] - text.offsets[owners],
+        "end": np.minimum(ends - text.offsets[owners], text.sizes[owners]),
+    }
+
+
+def _digests(words: Words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash of the words ``first:end`` in their order, for ranges that are not empty."""
+    return words.shingles(len(words.starts), first, end).values.view(np.int64)
+
+
+def _segments(words: Words, passage_words: int) -> np.ndarray:
+    """One row per segment: its landmark hash, its first word and the end of its words."""
+    runs = words.shingles(passage_words - LANDMARK_SPACING + 1)
+    opens_window = runs.places + LANDMARK_SPACING <= runs.sizes[runs.owners]
+    minima = runs.like(sliding_minimum(runs.values, LANDMARK_SPACING)).where(opens_window)
+    starts = words.offsets[minima.owners] + minima.places
+    opens = minima.mark_row_starts(changes(minima.values))
+    ends = starts[np.roll(opens, -1)] + passage_words
+    return np.column_stack([minima.values[opens].view(np.int64), starts[opens], ends])
+
+
 def _landmarks(words: Words, passage_words: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
     """Each text's landmark hashes, and the range of words that each covers."""
     length = passage_words - LANDMARK_SPACING + 1

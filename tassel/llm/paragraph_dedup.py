@@ -6,6 +6,10 @@ are closed into components, and all but the earliest paragraph of each component
 A copied passage often stands in the middle of a paragraph, or runs over several short ones, and
 then no whole paragraph resembles another. Such passages are therefore cut out as paragraphs of
 their own, where landmarks that recur in the corpus begin and end, and go the same way.
+
+Excerpts that overlap only in part need not resemble each other as wholes. So every window of
+``passage_words`` around a recurring landmark is also compared exactly, and removed if the same
+words start earlier. That takes an exact repeat out from its first word to its last.
 """
 
 import math
@@ -31,7 +35,7 @@ class ParagraphSearch:
 
     # Shorter lines, such as headings and greetings, recur in honest writing.
     min_words: int = 20
-    # A repeated passage of this length is found wherever it stands.
+    # A repeated passage of this length is removed whole, wherever it stands.
     passage_words: int = 50
     recall: float = 0.999
     max_hashes: int = 96
@@ -56,26 +60,61 @@ def dedup_paragraphs(
 
     A paragraph is a line. Words are split at ASCII white space, with A-Z in lower case. Null
     texts come back empty, and rows without id stay whole. Rows with one id get the same cuts.
+    A phrase of up to eleven words, said over and over, is one passage and no copy of itself.
     """
     with Workspace(docs.sparkSession, "paragraph-dedup") as space:
         texts = identified(docs)
-        places, distinct = _paragraphs(texts, similarity, search, space)
+        landmarks = partial(paragraphs.landmark_hashes, passage_words=search.passage_words)
+        with Workspace(docs.sparkSession, "landmarks") as interim:
+            counted = with_repeats(texts, landmarks, _BYTES_PER_LANDMARK, interim)
+            copies = _exact_repeats(counted, texts, search, space)
+            places, distinct = _paragraphs(counted, similarity, search, space)
         colliding = _colliding_sets(distinct, texts, similarity, space)
         classes = SetJoin(similarity, space).classes(_trimmed(colliding, similarity, space))
 
         first = F.col("first")
         is_later = (F.col("doc_id") != first["doc_id"]) | (F.col("start") >= first["end"])
         later = places.join(_survivors(distinct, classes, space).hint("merge"), "digest")
-        cut = remove_spans(docs, later.where(is_later))
+        cut = remove_spans(docs, later.where(is_later).select(copies.columns).union(copies))
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
+def _exact_repeats(
+    counted: DataFrame, texts: DataFrame, search: ParagraphSearch, space: Workspace
+) -> DataFrame:
+    """The stored ``doc_id``, ``start`` and ``end`` of all windows that also start earlier.
+
+    Copies of a segment go whole. The other segments are taken apart into windows only if they
+    share their landmark with a different one, which happens at the ends of a match.
+    """
+    cut_segments = partial(paragraphs.cut_segments, passage_words=search.passage_words)
+    cut_windows = partial(paragraphs.segment_windows, passage_words=search.passage_words)
+    key, span = ["landmark", "digest"], ["doc_id", "start", "end"]
+    place = F.struct("doc_id", "start")
+    segment = F.struct("doc_id", "segment_start")
+    with Workspace(texts.sparkSession, "segments") as interim:
+        segments = interim.store(counted.mapInArrow(cut_segments, paragraphs.SEGMENT_SCHEMA))
+        judged = interim.store(
+            with_group_first(segments, key, place).select(
+                *span, "landmark", (place != F.col("first")).alias("is_copy")
+            )
+        )
+        wanted = (
+            with_group_first(judged.where(~F.col("is_copy")), ["landmark"], place, min_size=2)
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        )
+        marked = texts.join(wanted.hint("merge"), "doc_id")
+        windows = interim.store(marked.mapInArrow(cut_windows, paragraphs.WINDOW_SCHEMA))
+        later = with_group_first(windows, key, segment, min_size=2).where(segment != F.col("first"))
+        return space.store(judged.where("is_copy").select(span).union(later.select(span)))
+
+
 def _paragraphs(
-    texts: DataFrame, similarity: Similarity, search: ParagraphSearch, space: Workspace
+    counted: DataFrame, similarity: Similarity, search: ParagraphSearch, space: Workspace
 ) -> tuple[DataFrame, DataFrame]:
     """Every paragraph's place and digest, and per digest its first place, count and band keys."""
     bands, rows = tune_bands(similarity.min_percent / 100, search.recall, search.max_hashes)
-    landmarks = partial(paragraphs.landmark_hashes, passage_words=search.passage_words)
     cut_units = partial(
         paragraphs.cut_units,
         min_words=search.min_words,
@@ -84,8 +123,7 @@ def _paragraphs(
         bands=bands,
         rows=rows,
     )
-    with Workspace(texts.sparkSession, "paragraphs") as interim:
-        counted = with_repeats(texts, landmarks, _BYTES_PER_LANDMARK, interim)
+    with Workspace(counted.sparkSession, "paragraphs") as interim:
         units = interim.store(counted.mapInArrow(cut_units, paragraphs.UNIT_SCHEMA))
         distinct = (
             units.groupBy("digest")

@@ -1,6 +1,7 @@
 """Paragraph dedup against comparing all paragraphs, and on planted passages."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -23,6 +24,24 @@ from tests.llm.support import (
 from tests.support.compare import assert_same_rows
 
 
+def repeated_words(texts: dict) -> dict[int, set]:
+    """Per document, the byte offsets of the words in a 50-word window that also starts earlier."""
+    seen, repeated = set(), {doc_id: set() for doc_id in texts}
+    for doc_id, text in sorted(texts.items()):
+        data = (text or "").encode().lower()
+        words, offsets = data.split(), [word.start() for word in re.finditer(rb"\S+", data)]
+        for start in range(len(words) - 49):
+            if (window := hash(tuple(words[start : start + 50]))) in seen:
+                repeated[doc_id].update(offsets[start : start + 50])
+            seen.add(window)
+    return repeated
+
+
+def removed_words(text: str | None, spans: list) -> set:
+    offsets = {word.start() for word in re.finditer(rb"\S+", (text or "").encode())}
+    return offsets & {offset for span in spans for offset in range(span.start, span.end)}
+
+
 def test_only_the_first_paragraph_of_each_component_stays(spark):
     draw = random.Random(1)
     variants = [edited(prose(seed % 9, 90), seed, seed % 4) for seed in range(220)]
@@ -73,6 +92,28 @@ def test_stored_documents_lose_every_repeated_passage(spark, sample_dir):
     assert repeating and repeating <= cut and len(cut) < 1.5 * len(repeating)
 
 
+def test_overlapping_excerpts_are_cut_from_their_first_word_to_their_last(spark):
+    texts = {}
+    for seed in range(30):
+        source = prose(seed, 400).split()
+        texts[10 * seed] = " ".join(source)
+        excerpts = [(0, 100), (60, 160), (200, 250), (201, 251), (300, 339)]
+        for doc_id, (start, end) in enumerate(excerpts, start=10 * seed + 1):
+            own = [prose(doc_id + base, 120) for base in (1000, 2000)]
+            texts[doc_id] = " ".join([own[0], *source[start:end], own[1]])
+    texts[500] = " ".join([prose(500, 70), prose(501, 90), prose(500, 70).replace("a", "A")])
+    result, expected = by_id(dedup_paragraphs(table(spark, texts))), repeated_words(texts)
+    assert [len(expected[doc_id]) for doc_id in (*range(6), 500)] == [0, 100, 100, 50, 50, 0, 70]
+    assert {key: removed_words(texts[key], row.spans) for key, row in result.items()} == expected
+
+
+def test_stored_documents_keep_no_word_of_a_repeated_window(spark, sample_dir):
+    texts = stored_texts(sample_dir)
+    result = by_id(dedup_paragraphs(table(spark, texts)))
+    for doc_id, repeated in repeated_words(texts).items():
+        assert repeated <= removed_words(texts[doc_id], result[doc_id].spans)
+
+
 def test_tuned_bands_reach_their_recall():
     bands, rows = tune_bands(0.8, 0.999, 96)
     assert (bands, rows) == (18, 5) and tune_bands(1.0, 0.999, 96) == (1, 96)
