@@ -46,11 +46,13 @@ def cut_segments(batches: Batches, passage_words: int) -> Batches:
 
     A window is any run of ``passage_words``, and a segment is consecutive windows with one
     landmark. Equal windows have equal landmarks, so every repeated window is in such a segment.
+    A text that is too short for a window is one segment, and its own landmark.
     """
     for block in blocks(batches, "text"):
         text, words = Ragged.from_binary(block["text"]), Words(fold_ascii(block["text"]))
         segments = _segments(words, passage_words)
-        landmarks, first, end = segments[corpus_counts(block, segments[:, 0].view(np.uint64)) > 1].T
+        recurring = segments[corpus_counts(block, segments[:, 0].view(np.uint64)) > 1]
+        landmarks, first, end = np.concatenate([recurring, _short_texts(words, passage_words)]).T
         yield pa.record_batch(
             {
                 **_places(block, text, words, first, end),
@@ -152,6 +154,14 @@ def _segments(words: Words, passage_words: int) -> np.ndarray:
     return np.column_stack([minima.values[opens].view(np.int64), starts[opens], ends])
 
 
+def _short_texts(words: Words, passage_words: int) -> np.ndarray:
+    """Rows like those of ``_segments`` for the texts that have words, but too few for a window."""
+    sizes = np.diff(words.offsets)
+    short = (sizes > 0) & (sizes < passage_words)
+    first, end = words.offsets[:-1][short], words.offsets[1:][short]
+    return np.column_stack([_digests(words, first, end), first, end])
+
+
 def _landmarks(words: Words, passage_words: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
     """Each text's landmark hashes, and the range of words that each covers."""
     length = passage_words - LANDMARK_SPACING + 1

@@ -60,6 +60,7 @@ def dedup_paragraphs(
 
     A paragraph is a line. Words are split at ASCII white space, with A-Z in lower case. Null
     texts come back empty, and rows without id stay whole. Rows with one id get the same cuts.
+    A text shorter than a passage goes if an earlier one has the same words, in whatever lines.
     A phrase of up to eleven words, said over and over, is one passage and no copy of itself.
     """
     with Workspace(docs.sparkSession, "paragraph-dedup") as space:
@@ -82,7 +83,7 @@ def dedup_paragraphs(
 def _exact_repeats(
     counted: DataFrame, texts: DataFrame, search: ParagraphSearch, space: Workspace
 ) -> DataFrame:
-    """The stored ``doc_id``, ``start`` and ``end`` of all windows that also start earlier.
+    """The stored ``doc_id``, ``start`` and ``end`` of windows and short texts seen earlier.
 
     Copies of a segment go whole. The other segments are taken apart into windows only if they
     share their landmark with a different one, which happens at the ends of a match.

@@ -114,6 +114,16 @@ def test_stored_documents_keep_no_word_of_a_repeated_window(spark, sample_dir):
         assert repeated <= removed_words(texts[doc_id], result[doc_id].spans)
 
 
+def test_copies_of_short_texts_go_whatever_their_line_breaks(spark):
+    originals = {size: prose(size, size).replace(" ", "\n") for size in (1, 4, 17, 30, 49)}
+    copies = {100 + size: text for size, text in originals.items()}
+    copies |= {200 + size: text.replace("\n", " ", 9) + "\n" for size, text in originals.items()}
+    others = {300: f"{originals[17]}\nmore", 301: "\n".join(reversed(originals[30].split()))}
+    result = by_id(dedup_paragraphs(table(spark, originals | copies | others)))
+    expected = originals | dict.fromkeys(copies, "") | others
+    assert {key: row.text for key, row in result.items()} == expected
+
+
 def test_tuned_bands_reach_their_recall():
     bands, rows = tune_bands(0.8, 0.999, 96)
     assert (bands, rows) == (18, 5) and tune_bands(1.0, 0.999, 96) == (1, 96)
