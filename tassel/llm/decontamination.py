@@ -63,7 +63,7 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. Items with the same shingles come as one row,
     under their least id and with their number. Null and wordless texts match nothing. An item
-    with fewer words than a shingle matches only a document of just those words.
+    with fewer words than a shingle matches the documents that have all its words in a row.
     """
     spark = docs.sparkSession
     shingled = partial(containment.ranked_shingles, width=search.shingle_words)
@@ -75,14 +75,20 @@ def find_leaks(
             item_texts.mapInArrow(shingled, containment.SCHEMA)
             .where(F.col("size") > 0)
             .groupBy(F.col("shingles").alias("item_shingles"), F.col("size").alias("item_size"))
-            .agg(F.min("id").alias("item_id"), F.count("*").alias("n_items"))
+            .agg(
+                F.min("id").alias("item_id"),
+                F.count("*").alias("n_items"),
+                F.min("n_words").alias("n_words"),
+            )
             .withColumn("item_key", F.xxhash64("item_shingles"))
         )
         bitmap = spark.sparkContext.broadcast(_bitmap(items))
+        lengths = items.select("n_words").where(F.col("n_words") < search.shingle_words).distinct()
+        shorter = sorted(row.n_words for row in lengths.collect())
         probes = space.store(
             identified(docs)
             .toDF("id", "text")
-            .mapInArrow(partial(shingled, bitmap=bitmap), containment.SCHEMA)
+            .mapInArrow(partial(shingled, bitmap=bitmap, shorter=shorter), containment.SCHEMA)
             .select(
                 F.col("id").alias("doc_id"),
                 _size_partition(F.col("size")).alias("partition"),

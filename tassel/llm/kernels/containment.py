@@ -1,29 +1,50 @@
 """Shingles in hash order, from which bottom-k MinHash signatures of any length can be read."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from tassel.llm.kernels.arrays import Batches, blocks
+from tassel.llm.kernels.arrays import Batches, Ragged, blocks
 from tassel.llm.kernels.words import Words, fold_loosely
 
-SCHEMA = "id bigint, size bigint, shingles array<bigint>, ranks array<bigint>"
+SCHEMA = "id bigint, n_words bigint, size bigint, shingles array<bigint>, ranks array<bigint>"
+
 
+def ranked_shingles(
+    batches: Batches, width: int, bitmap: Broadcast | None = None, shorter: Sequence[int] = ()
+) -> Batches:
+    """Each text's distinct shingles and their ranks, as far as ``bitmap`` has their bit set.
 
-def ranked_shingles(batches: Batches, width: int, bitmap: Broadcast | None = None) -> Batches:
-    """Each text's distinct shingles and their ranks, as far as ``bitmap`` has their bit set."""
+    Runs of the ``shorter`` widths come with rank 0, so every signature has them, and add no size.
+    """
     for block in blocks(batches, "text"):
-        sets = Words(fold_loosely(block["text"])).shingles(width).distinct()
-        hashes = sets.values.view(np.int64)
-        wanted = np.ones(len(hashes), bool)
-        if bitmap is not None:
-            cells = bitmap.value[(hashes >> 6) & (len(bitmap.value) - 1)]
-            wanted = (cells >> (hashes & 63)) & 1
+        words = Words(fold_loosely(block["text"]))
+        sets = words.shingles(width).distinct()
+        found = [_listed(sets, sets.places, bitmap)]
+        for length in shorter:
+            runs = words.shingles(length).distinct()
+            found.append(_listed(runs, np.zeros(len(runs.values), np.int64), bitmap))
+        owners, hashes, ranks = map(np.concatenate, zip(*found))
+        order = np.argsort(owners, kind="stable")
+        shingles = Ragged.of_sizes(hashes[order], np.bincount(owners, minlength=len(block)))
         yield pa.record_batch(
             {
                 "id": block["id"],
+                "n_words": np.diff(words.offsets),
                 "size": sets.sizes,
-                "shingles": sets.like(hashes).where(wanted).to_list(),
-                "ranks": sets.like(sets.places).where(wanted).to_list(),
+                "shingles": shingles.to_list(),
+                "ranks": shingles.like(ranks[order]).to_list(),
             }
         )
+
+
+def _listed(sets: Ragged, ranks: np.ndarray, bitmap: Broadcast | None) -> tuple[np.ndarray, ...]:
+    """The row, hash and rank of each shingle that ``bitmap`` lets through."""
+    hashes = sets.values.view(np.int64)
+    wanted = np.ones(len(hashes), bool)
+    if bitmap is not None:
+        cells = bitmap.value[(hashes >> 6) & (len(bitmap.value) - 1)]
+        wanted = ((cells >> (hashes & 63)) & 1).astype(bool)
+    return sets.where(wanted).owners, hashes[wanted], ranks[wanted]

@@ -119,11 +119,13 @@ def leaks_by_all_pairs(texts: dict, items: dict) -> dict[int, dict[int, float]]:
 
     def loose(text):
         plain = re.sub(r"[!-/:-@\[-`{-~]", " ", (text or "").lower().replace("ß", "ss"))
-        return shingles_of(words_of(plain))
+        return words_of(plain)
 
-    item_sets, leaks = {key: loose(text) for key, text in items.items()}, defaultdict(dict)
+    item_sets = {key: shingles_of(loose(text)) for key, text in items.items()}
+    widths, leaks = {len(run) for item in item_sets.values() for run in item}, defaultdict(dict)
     for doc_id, text in texts.items():
-        own = loose(text)
+        words = loose(text)
+        own = {tuple(words[at : at + n]) for n in widths for at in range(len(words) - n + 1)}
         for item_id, item in item_sets.items():
             if item and 100 * len(item & own) >= 80 * len(item):
                 leaks[doc_id][item_id] = len(item & own) / len(item)

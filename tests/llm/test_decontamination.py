@@ -41,6 +41,16 @@ def test_items_are_found_in_documents_of_every_size_even_through_a_full_bitmap(s
         assert {row.doc_id: {row.item_id: row.containment} for row in leaks} == expected
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = {size: prose(size, size) for size in range(1, 5)}
+    texts = {size: f"{prose(10, 3000)} {item.upper()} the end" for size, item in items.items()}
+    texts |= {5: f"{items[2]} too", 6: items[3], 7: items[4].replace(" ", " apart ", 1)}
+    docs, listed = table(spark, texts), benchmark(spark, items.items())
+    leaks = sorted(map(tuple, find_leaks(docs, listed).collect()))
+    assert leaks == [(no, item_id, 1, 1.0) for no, item_id in enumerate([1, 2, 3, 4, 2, 3], 1)]
+    assert set(by_id(drop_contaminated(docs, listed))) == {7}
+
+
 def test_a_page_that_reprints_the_whole_benchmark(spark):
     items = {number: prose(number, 30) for number in range(5000)}
     page = table(spark, {1: "\n".join(items.values())})
