@@ -1,5 +1,7 @@
 """The terms of texts: their words, their words' stems, and the patterns that they match."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,25 +16,33 @@ STEM_LETTERS = 5
 MAX_WORD_LETTERS = 64
 # Every text is counted under this term, which no word can equal.
 ANY_TEXT = ""
-COUNTS = ("texts", "suspect", "labelled", "toxic")
-COUNT_SCHEMA = ", ".join(["term string", *(f"{name} bigint" for name in COUNTS)])
+COUNT_SCHEMA = "term string, toxic double, total bigint"
 
 
-def count_terms(batches: Batches, seeds: list[str]) -> Batches:
-    """How many texts of each kind have each term. A suspect text is toxic or has a seed word."""
+def count_terms(batches: Batches) -> Batches:
+    """Per term, the summed ``toxicity`` and the number of the texts that have it."""
     for block in blocks(batches, "text"):
         sets, terms = _term_sets(block["text"])
-        is_seed = np.asarray(pc.is_in(terms, pa.array(seeds, pa.string())))
-        labelled, toxic = np.asarray(block["labelled"]), np.asarray(block["toxic"])
-        suspect = toxic | (sets.where(is_seed[sets.values]).sizes > 0)
-        counts = {"term": pa.concat_arrays([terms, pa.array([ANY_TEXT])])}
-        for name, chosen in zip(COUNTS, (np.ones(len(block), bool), suspect, labelled, toxic)):
-            per_term = np.bincount(sets.values[np.repeat(chosen, sets.sizes)], minlength=len(terms))
-            counts[name] = np.append(per_term, chosen.sum())
-        yield pa.record_batch(counts)
+        toxicity = np.asarray(block["toxicity"]).astype(float)
+        toxic = np.bincount(sets.values, np.repeat(toxicity, sets.sizes), len(terms))
+        yield pa.record_batch(
+            {
+                "term": pa.concat_arrays([terms, pa.array([ANY_TEXT])]),
+                "toxic": np.append(toxic, toxicity.sum()),
+                "total": np.append(np.bincount(sets.values, minlength=len(terms)), len(block)),
+            }
+        )
+
+
+def passing_terms(batches: Batches, test: Callable[..., np.ndarray]) -> Batches:
+    """The rows of term counts that pass ``test``."""
+    for batch in batches:
+        yield batch.filter(test(batch["toxic"].to_numpy(), batch["total"].to_numpy()))
 
 
-def number_terms(batches: Batches, vocabulary: Broadcast, patterns: list[str]) -> Batches:
+def number_terms(
+    batches: Batches, vocabulary: Broadcast, patterns: list[str], kept: list[str]
+) -> Batches:
     """Each text's terms by number: first those of ``vocabulary``, then the ``patterns``."""
     terms = pa.array(vocabulary.value, pa.string())
     for block in blocks(batches, "text"):
@@ -42,7 +52,7 @@ def number_terms(batches: Batches, vocabulary: Broadcast, patterns: list[str]) -
         matched = (matches.nonzero()[1] + len(terms)).astype(np.int32)
         yield pa.record_batch(
             {
-                "doc_id": block["doc_id"],
+                **{name: block[name] for name in kept},
                 "words": _term_sets(block["text"], terms)[0].to_list(),
                 "patterns": Ragged.of_sizes(matched, matches.sum(axis=1)).to_list(),
             }

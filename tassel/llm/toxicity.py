@@ -1,18 +1,19 @@
 """Toxicity scores by weak supervision.
 
-1. All words and stems are counted over all texts. Every text is then reduced to its terms: the
-   patterns that it matches, and those words and stems that lean towards toxic or suspect texts.
+1. Every text is reduced to its terms: the patterns that it matches, and those of its words and
+   stems that a voter can use.
 2. Lexicon and pattern voters vote on it. Where labels exist, more lexicons are mined from them,
    which is how abuse in languages without a written lexicon is found.
 3. A generative label model learns the voters' accuracies and correlations from the votes on all
    texts, and gives each text a posterior label.
-4. A logistic regression on the terms is fitted to these labels, again over all texts.
+4. All words and stems are counted against these labels. A logistic regression on every term that
+   shows enough evidence is then fitted to them, again over all texts.
 
 A score depends on nothing but the text.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,7 +26,13 @@ from pyspark.sql import functions as F
 
 from tassel.functions.columns import constant_array
 from tassel.llm.frames import lookup, texts_of, with_annotations
-from tassel.llm.kernels.terms import ANY_TEXT, COUNT_SCHEMA, COUNTS, count_terms, number_terms
+from tassel.llm.kernels.terms import (
+    ANY_TEXT,
+    COUNT_SCHEMA,
+    count_terms,
+    number_terms,
+    passing_terms,
+)
 from tassel.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from tassel.llm.voters import DEFAULT_VOTERS, MINED_VOTERS, Voter, evidence, mine_lexicons
 from tassel.llm.workspace import Workspace
@@ -40,14 +47,20 @@ class WeakSupervision:
     """The voters, and the size of the classifier that learns from them."""
 
     voters: Sequence[Voter] = DEFAULT_VOTERS
-    # The classifier considers the terms that lean most clearly towards toxicity, and weighs those
-    # that multiply the odds of a toxic posterior label by ``min_lift``, with ``min_evidence``.
-    max_terms: int = 2**15
+    # If given, fitting fails when the classifier needs more terms. None is ever left out.
+    max_terms: int | None = None
+    # The classifier weighs all terms that multiply the odds of a toxic posterior label by
+    # ``min_lift``, with ``min_evidence``.
     min_lift: float = 3.0
     min_evidence: float = 8.0
     # The inverse variance of the normal prior on each weight.
     penalty: float = 0.1
 
+    def is_telling(self, toxic: np.ndarray, total: np.ndarray, base_rate: float) -> np.ndarray:
+        """Whether the classifier weighs each term, from its counts in all texts."""
+        lifts = toxic * (1 - base_rate) >= self.min_lift * base_rate * (total - toxic)
+        return lifts & (evidence(toxic, total, base_rate) >= self.min_evidence)
+
 
 class VoterReport(NamedTuple):
     name: str
@@ -85,11 +98,25 @@ def fit_toxicity(
             labels = small_table(spark, [], "doc_id bigint, toxic int")
         usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
         known = space.store(usable.agg(F.max("toxic").cast("int").alias("label")))
-        words = _vocabulary(_labelled(with_annotations(texts_of(docs), known)), setup, space)
-        terms = _with_terms(docs, words, patterns)
-        described = space.store(_labelled(terms.join(lookup(known), "doc_id", "left")))
-        voted = described.withColumn("votes", _votes(described, words, patterns, setup.voters))
-        taught, label_model = _with_posterior(voted, voters)
+        texts = _labelled(with_annotations(texts_of(docs), known))
+
+        def describe(words: list[str]) -> tuple[DataFrame, Column]:
+            terms = _with_terms(texts_of(docs), words, patterns, ["doc_id"])
+            described = space.store(_labelled(terms.join(lookup(known), "doc_id", "left")))
+            return described, _votes(described, words, patterns, setup.voters)
+
+        seeds = {word for voter in setup.voters for word in voter.words}
+        with_label = texts.where(F.col("label") != UNLABELLED)
+        words = sorted(seeds | _select_terms(with_label, "label", _may_be_mined, space))
+        described, votes = describe(words)
+        posteriors, label_model = _posteriors(described.withColumn("votes", votes), voters)
+
+        def teach(rows: DataFrame, votes: Column) -> DataFrame:
+            return rows.withColumn("votes", votes).join(lookup(posteriors), ["votes", "label"])
+
+        judged = teach(_with_terms(texts, words, patterns, ["text", "label"]), votes)
+        words = sorted({*words, *_select_terms(judged, "posterior", setup.is_telling, space)})
+        taught = teach(*describe(words))
         intercept, weights = _fit_classifier(taught, len(words) + len(patterns), setup, space)
 
     figures = zip(voters, label_model.coverage, label_model.accuracy, label_model.parent)
@@ -112,7 +139,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts get the score of a text without any telling term. Each row is scored
     alone, without a shuffle, so repeated rows and missing ids do not matter.
     """
-    described = _with_terms(docs, list(model.term_weights), list(model.pattern_weights))
+    words, patterns = list(model.term_weights), list(model.pattern_weights)
+    described = _with_terms(texts_of(docs), words, patterns, ["doc_id"])
     weights = [*model.term_weights.values(), *model.pattern_weights.values()]
     table = constant_array(weights, "double")
     margin = F.aggregate("terms", F.lit(model.intercept), lambda total, term: total + table[term])
@@ -125,47 +153,41 @@ def _labelled(joined: DataFrame) -> DataFrame:
     return joined.fillna(UNLABELLED, ["label"]).drop("doc_id")
 
 
-def _vocabulary(texts: DataFrame, setup: WeakSupervision, space: Workspace) -> list[str]:
-    """The voters' words, and the terms that lean most clearly towards toxic or suspect texts.
-
-    Labels are weighed among labelled texts alone, so that a few of them are not drowned out.
-    """
-    seeds = sorted({word for voter in setup.voters for word in voter.words})
-    label = F.col("label")
+def _select_terms(
+    texts: DataFrame, toxicity: str, test: Callable[..., np.ndarray], space: Workspace
+) -> set[str]:
+    """All words and stems whose counts in ``texts`` pass ``test``. No others are collected."""
     counts = space.store(
-        texts.select("text", (label != UNLABELLED).alias("labelled"), (label == 1).alias("toxic"))
-        .mapInArrow(partial(count_terms, seeds=seeds), COUNT_SCHEMA)
+        texts.select("text", F.col(toxicity).alias("toxicity"))
+        .mapInArrow(count_terms, COUNT_SCHEMA)
         .groupBy("term")
-        .agg(*[F.sum(name).alias(name) for name in COUNTS])
-        .where(F.col("suspect") > 0)
+        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+        .where(F.col("toxic") > 0)
     )
     overall = counts.where(F.col("term") == ANY_TEXT).first()
     if overall is None:
-        return seeds
-
-    def excess(hits: str, total: str) -> Column:
-        """How far a term's hits exceed those of a term that just reaches ``min_lift``."""
-        lifted = setup.min_lift * overall[hits]
-        rate = lifted / max(lifted + overall[total] - overall[hits], 1)
-        return F.try_divide(F.col(hits) - rate * F.col(total), F.sqrt(total))
-
-    leaning = F.greatest(excess("suspect", "texts"), excess("toxic", "labelled"))
-    clearest = (
-        counts.where((F.col("term") != ANY_TEXT) & (leaning > 0))
-        .orderBy(leaning.desc(), "term")
-        .limit(setup.max_terms)
+        return set()
+    select = partial(passing_terms, test=partial(test, base_rate=overall.toxic / overall.total))
+    passing = counts.where(F.col("term") != ANY_TEXT).mapInArrow(select, COUNT_SCHEMA)
+    return set(passing.toArrow()["term"].to_pylist())
+
+
+def _may_be_mined(toxic: np.ndarray, total: np.ndarray, base_rate: float) -> np.ndarray:
+    """Whether each term joins a lexicon at best, which is with one harmless text left out."""
+    is_stem = np.zeros(len(toxic), bool)
+    return mine_lexicons(toxic, np.maximum(total - 1, toxic), base_rate, is_stem) > 0
+
+
+def _with_terms(
+    texts: DataFrame, words: list[str], patterns: list[str], kept: list[str]
+) -> DataFrame:
+    """``kept`` and ``terms``, the numbers of the words and then the patterns that a text has."""
+    vocabulary = texts.sparkSession.sparkContext.broadcast(words)
+    numbered = texts.mapInArrow(
+        partial(number_terms, vocabulary=vocabulary, patterns=patterns, kept=kept),
+        f"{texts.select(kept).schema.toNullable().toDDL()}, words array<int>, patterns array<int>",
     )
-    return sorted({*seeds, *clearest.toArrow()["term"].to_pylist()})
-
-
-def _with_terms(docs: DataFrame, words: list[str], patterns: list[str]) -> DataFrame:
-    """``doc_id`` and ``terms``, the numbers of the words and then the patterns that a text has."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(words)
-    numbered = texts_of(docs).mapInArrow(
-        partial(number_terms, vocabulary=vocabulary, patterns=patterns),
-        "doc_id bigint, words array<int>, patterns array<int>",
-    )
-    return numbered.select("doc_id", F.concat("words", "patterns").alias("terms"))
+    return numbered.select(*kept, F.concat("words", "patterns").alias("terms"))
 
 
 def _term_counts(
@@ -206,8 +228,8 @@ def _votes(
     return F.aggregate("terms", F.lit(0), lambda votes, term: votes.bitwiseOR(ballot[term]))
 
 
-def _with_posterior(voted: DataFrame, voters: Sequence[Voter]) -> tuple[DataFrame, LabelModel]:
-    """Fit the label model on the counts of all patterns of votes, and add ``posterior``."""
+def _posteriors(voted: DataFrame, voters: Sequence[Voter]) -> tuple[DataFrame, LabelModel]:
+    """Fit the label model on the counts of all patterns of votes, and list their posteriors."""
     seen = voted.groupBy("votes", "label").count().toArrow()
     seen = seen.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, labels, counts = (seen[name].to_numpy() for name in ("votes", "label", "count"))
@@ -216,7 +238,7 @@ def _with_posterior(voted: DataFrame, voters: Sequence[Voter]) -> tuple[DataFram
     model = fit_label_model(cast, counts, labels, says_toxic)
     rows = list(zip(votes.tolist(), labels.tolist(), model.posterior.tolist()))
     posteriors = small_table(voted.sparkSession, rows, "votes int, label int, posterior double")
-    return voted.join(lookup(posteriors), ["votes", "label"]), model
+    return posteriors, model
 
 
 def _fit_classifier(
@@ -224,9 +246,9 @@ def _fit_classifier(
 ) -> tuple[float, list[float]]:
     """The intercept and each term's weight. A text counts in both classes, by its posterior."""
     toxic, total, all_toxic, n_texts = _term_counts(taught, "posterior", n_terms)
-    base_rate = all_toxic / max(n_texts, 1)
-    lifts = toxic * (1 - base_rate) >= setup.min_lift * base_rate * (total - toxic)
-    telling = lifts & (evidence(toxic, total, base_rate) >= setup.min_evidence)
+    telling = setup.is_telling(toxic, total, all_toxic / max(n_texts, 1))
+    if setup.max_terms is not None and telling.sum() > setup.max_terms:
+        raise ValueError(f"{telling.sum()} terms are telling, but max_terms is {setup.max_terms}")
     weights = np.zeros(n_terms)
     if not telling.any():
         return math.log((all_toxic + 0.1) / (n_texts - all_toxic + 1)), weights.tolist()

@@ -88,6 +88,20 @@ def test_everyday_words_do_not_crowd_rarer_insults_out_of_a_small_model(spark, m
     assert_finds_every_fifth(spark, model, corpus(600, 5000))
 
 
+def test_every_telling_term_is_weighed_however_many_there_are(spark):
+    slurs = [f"{number:04x}" for number in range(33_000)]
+    texts = abusive_corpus(lambda draw: [*KNOWN, *slurs], size=60)
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in texts]
+    known = small_table(spark, labels, "doc_id bigint, toxic int")
+    assert not set(slurs) - set(fit_toxicity(table(spark, texts), known).term_weights)
+
+
+def test_a_size_that_would_leave_telling_terms_out_is_refused(spark):
+    docs = table(spark, abusive_corpus(lambda draw: KNOWN + INVENTED))
+    with pytest.raises(ValueError, match="max_terms is 3"):
+        fit_toxicity(docs, setup=WeakSupervision(max_terms=3))
+
+
 def test_held_out_accuracy_on_stored_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = by_id(queries.toxicity_scores(spark, data_dir))
