@@ -3,16 +3,21 @@
 import re
 import subprocess
 import sys
+from collections import Counter
 from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tassel.kernels import comoments, logistic
+from tassel.models import stored_trees
 from tassel.plans.forecasts import forecast_metrics
+from tassel.plans.scoring import tree_request_scores, tree_score_explanations
 from tassel.queries.catalog import all_queries
 from tassel.runtime import scratch_folder, shared_folder
+from tassel.schema import FEATURES
 from tassel.sources.lines import parse_lines, records_of
 from tassel.sources.tables import read_table
 from tests.support.plans import final_plan_of, plan_of, settings
@@ -60,6 +65,29 @@ def test_scoring_shuffles_only_to_drop_redeliveries(spark, tiny_dir, name):
     assert not re.search("Join|Cartesian|Python|from_json", plan)
 
 
+@pytest.mark.parametrize(("variants", "shuffle_partitions"), [(1, "4"), (16, "4"), (16, "20")])
+def test_a_task_holds_a_bounded_number_of_scores(spark, monkeypatch, variants, shuffle_partitions):
+    monkeypatch.setattr(stored_trees, "SCORES_PER_TASK", 200 * variants, raising=False)
+    features = [f"double(id % 20) AS {name}" for name in FEATURES]
+    requests = spark.range(2000).selectExpr("3 * id AS request_id", *features)
+    nodes = spark.range(6).selectExpr(
+        "string(id div 3) AS model_name",
+        "0 AS tree_no",
+        "int(id % 3 + 1) AS node_no",
+        "if(id % 3 = 0, 'age', NULL) AS feature",
+        "9.5D AS threshold",
+        "id % 3 / 2 AS leaf_value",
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": shuffle_partitions}):
+        if variants == 1:
+            scores = tree_request_scores(requests, nodes)
+        else:
+            scores = tree_score_explanations(requests, nodes, students=requests)
+        rows = scores.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.probability for row in rows) == {0.5: 2000, 1.0: 2000}
+    assert max(Counter(row.task for row in rows).values()) < 300
+
+
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, tiny_dir):
     records = records_of(parse_lines(read_table(spark, tiny_dir, "student_lines")))
     assert plan_of(records, "formatted").count("from_csv(") == 1
