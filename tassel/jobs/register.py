register_deliveries_job: look a backlog's students up once

Symptom: Every monthly delivery scanned all columns of the whole stored register, and more passes only counted rows that were already known.
Evidence: For 2,000,000 students and 408,101 changes the job read 30,997,102 rows in 133 stages; of 14 scans of all students, seven were lookups and three were counts.
Fix: One scan copies five columns of the backlog's students into a bucketed excerpt, which each delivery reads and each rewrite keeps current; row, change and id counts come from passes that run anyway. Register and log are still stored after every delivery.
Effect: at 1 GB of input CPU 895 -> 688 s, shuffle 2.23 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 2.01 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 407 -> 340 MB; at 6 GB of input CPU 2986 -> 2732 s, shuffle 13.42 -> 12.94 GB, spill 0.00 -> 0.00 GB, read 31.46 -> 12.31 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 579 -> 541 MB; with hot keys, at 1 GB of input CPU 796 -> 692 s, shuffle 2.22 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 2.00 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 407 -> 340 MB.

@@ -1,12 +1,13 @@
 """The stored student register, kept current by merging deliveries of changes into it."""
 
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tassel.jobs.states import REWRITE_SHARE, StoredStates
+from tassel.jobs.states import REWRITE_SHARE, StoredStates, patch_sizes
 from tassel.plans.changes import changed_states, registered_states
 from tassel.runtime import small_table
 from tassel.schema import DROPOUT, STUDENT_TYPES, ddl
@@ -19,6 +20,8 @@ TOTALS = ("total_count", "dropout_count")
 LOG_TYPES = {"delivery_month": "date", **dict.fromkeys(("changes", *EFFECTS, *TOTALS), "bigint")}
 
 _ATTRIBUTES = [name for name in STUDENT_TYPES if name != "student_id"]
+# A change replaces the whole row, so the log and the totals need no more than this of the old one.
+_COMPARED = ["target"]
 
 
 class Register:
@@ -33,26 +36,39 @@ class Register:
         if self._states.versions.latest() is None:
             totals = students.agg(F.count("*"), F.count_if(F.col("target") == DROPOUT)).first()
             write_ledger = partial(self._write_ledger, dict(zip(TOTALS, totals)), {})
-            self._states.create(registered_states(students, _ATTRIBUTES), write_ledger)
+            states = registered_states(students, _ATTRIBUTES)
+            self._states.create(states, write_ledger, rows=totals[0])
 
-    def merge(self, changes: DataFrame, month: date | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, month: date | None = None, change_count: int | None = None
+    ) -> None:
         """Apply inserts, updates and deletes. A student's newest change wins, whenever it came.
 
         A delivery that names its ``month`` is logged. Giving it again does nothing, and giving
-        new changes under a month that is already logged raises ``ValueError``.
+        new changes under a month that is already logged raises ``ValueError``. Its distinct
+        changes are counted for the log, unless their number is given as ``change_count``.
         """
         ledger = self._ledger()
-        compared = self._states.compare(changed_states(changes, _ATTRIBUTES))
+        compared = self._states.compare(changed_states(changes, _ATTRIBUTES), _COMPARED)
         if str(month) in ledger["log"]:
             if not compared.where("is_newer").isEmpty():
                 raise ValueError(f"Another delivery has already been merged for {month}")
             return
-        effects = compared.agg(*_effect_counts()).first().asDict()
+        effects, sizes = compared.agg(F.struct(*_effect_counts()), patch_sizes()).first()
         totals = {name: ledger["totals"][name] + effects[name] for name in TOTALS}
         if month is not None:
-            distinct = changes.select("change_id").distinct().count()
-            ledger["log"][str(month)] = {"changes": distinct} | effects | totals
-        self._states.merge(compared, partial(self._write_ledger, totals, ledger["log"]))
+            if change_count is None:
+                change_count = changes.select("change_id").distinct().count()
+            ledger["log"][str(month)] = {"changes": change_count} | effects.asDict() | totals
+        self._states.merge(compared, partial(self._write_ledger, totals, ledger["log"]), sizes)
+
+    def merge_months(self, changes: DataFrame) -> None:
+        """Merge one delivery per ``month`` of a stored backlog, looking its students up once."""
+        distinct = changes.select("month", "change_id").distinct()
+        months = sorted(distinct.groupBy("month").count().collect())
+        with self._states.expecting(changes, _COMPARED) if len(months) > 1 else nullcontext():
+            for month, change_count in months:
+                self.merge(changes.where(F.col("month") == month), month, change_count)
 
     def read(self) -> DataFrame:
         """The students of the newest complete version."""
@@ -96,8 +112,7 @@ def run_monthly_merges(
     changes = read_as(spark, input_path, "student_changes").drop("note")
     dated = changes.withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
     filed = write_table(dated, f"{output_path}/deliveries", ["month"])
-    for (month,) in sorted(filed.select("month").distinct().collect()):
-        register.merge(filed.where(F.col("month") == month), month)
+    register.merge_months(filed)
     return register.log()
 
 

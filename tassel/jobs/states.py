@@ -1,13 +1,14 @@
 """Each student's newest state, stored so that the cost of a change follows the delivery."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tassel.plans.changes import CHANGE_ORDER, latest_states
-from tassel.runtime import checkpointed
+from tassel.plans.changes import CHANGE_ORDER, STATE_TYPES, latest_states
+from tassel.runtime import checkpointed, scratch_folder
 from tassel.sources import folders
 from tassel.sources.bucketed import buckets_for, listed_ids, read_bucketed, write_bucketed
 from tassel.sources.versions import Versions
@@ -30,6 +31,8 @@ class _Layout:
     table_version: int = 0
     first_patch: int = 1
     patch_rows: int = 0
+    # The students that the patches add to the table.
+    added_rows: int = 0
 
 
 class StoredStates:
@@ -51,10 +54,16 @@ class StoredStates:
         self._spark = spark
         self._rewrite_share = rewrite_share
         self._consolidate_every = consolidate_every
+        self._excerpt: DataFrame | None = None
 
-    def create(self, states: DataFrame, also_write: Writer | None = None) -> None:
-        """Store version 0, together with what ``also_write`` puts into its folder."""
-        rows = states.count()
+    def create(
+        self, states: DataFrame, also_write: Writer | None = None, rows: int | None = None
+    ) -> None:
+        """Store version 0, together with what ``also_write`` puts into its folder.
+
+        The states are counted first, unless their number is given as ``rows``.
+        """
+        rows = states.count() if rows is None else rows
         layout = _Layout(states.schema.toNullable().toDDL(), buckets_for(rows), rows)
         with self.versions.writing(0) as folder:
             write_bucketed(states, f"{folder}/table", layout.buckets)
@@ -62,30 +71,55 @@ class StoredStates:
             if also_write:
                 also_write(folder)
 
-    def compare(self, arriving: DataFrame) -> DataFrame:
+    @contextmanager
+    def expecting(self, students: DataFrame, columns: Sequence[str]) -> Iterator[None]:
+        """Scan the table once for a block that compares only these students and ``columns``.
+
+        Within the block, ``compare`` reads an excerpt with their rows in place of the table.
+        """
+        version = self.versions.current()
+        named = checkpointed(students.select("student_id").distinct())
+        nearby = self.filter_for(named, unique=True)
+        table = _narrowed(self._parts(version)[0], columns).where(nearby)
+        self._store_excerpt(table.join(named, "student_id", "semi"), self._layout(version).buckets)
+        try:
+            yield
+        finally:
+            self._excerpt = None
+
+    def compare(self, arriving: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Per student in ``arriving``: the states ``before`` and ``after``, and ``is_newer``.
 
-        ``before`` is the stored state, or null, and ``after`` the newest arriving one.
+        ``before`` is the stored state, or null, and ``after`` the newest arriving one. If
+        ``columns`` are given, no other attributes are read for ``before``.
         """
         arriving = checkpointed(latest_states(arriving))
-        nearby = self.filter_for(arriving)
+        nearby = self.filter_for(arriving, unique=True)
         table, patches = self._parts(self.versions.current())
         stored = [
-            part.where(nearby).join(arriving, "student_id", "semi") for part in (table, patches)
+            _narrowed(part, columns).where(nearby).join(arriving, "student_id", "semi")
+            for part in (table if self._excerpt is None else self._excerpt, patches)
         ]
-        state = F.struct(*arriving.columns)
         known = latest_states(stored[0].union(stored[1]))
-        before = known.select("student_id", state.alias("before"))
-        after = arriving.select("student_id", state.alias("after"))
+        before = known.select("student_id", F.struct(*known.columns).alias("before"))
+        after = arriving.select("student_id", F.struct(*arriving.columns).alias("after"))
         is_newer = (_age("after") > _age("before")).alias("is_newer")
         return checkpointed(after.join(before, "student_id", "left").select("*", is_newer))
 
-    def merge(self, compared: DataFrame, also_write: Writer) -> None:
-        """Store the newer states of ``compare``, and what ``also_write`` adds, as a new version."""
+    def merge(self, compared: DataFrame, also_write: Writer, sizes: Row | None = None) -> None:
+        """Store the newer states of ``compare``, and what ``also_write`` adds, as a new version.
+
+        A caller that aggregates ``compared`` anyway can pass on its ``patch_sizes``.
+        """
         version = self.versions.current() + 1
         layout = self._layout(version - 1)
         patch = compared.where("is_newer").select("after.*")
-        layout = replace(layout, patch_rows=layout.patch_rows + patch.count())
+        sizes = sizes or compared.agg(patch_sizes()).first()[0]
+        layout = replace(
+            layout,
+            patch_rows=layout.patch_rows + sizes.rows,
+            added_rows=layout.added_rows + sizes.added,
+        )
         if version - layout.first_patch >= self._consolidate_every:
             patch = latest_states(self._parts(version - 1)[1].unionByName(patch))
             layout = replace(layout, first_patch=version)
@@ -101,18 +135,28 @@ class StoredStates:
         """Every student's state in the newest complete version, tombstones included."""
         return _patched(*self._parts(self.versions.current()))
 
-    def filter_for(self, students: DataFrame) -> str:
+    def filter_for(self, students: DataFrame, unique: bool = False) -> str:
         """A filter that narrows the states to about those of the students in a stored table."""
-        return listed_ids(students, self._layout(self.versions.current()).table_rows)
+        return listed_ids(students, self._layout(self.versions.current()).table_rows, unique)
 
     def _rewritten(self, version: int, layout: _Layout) -> _Layout:
         """Write the patches into a new whole table, in more buckets if it has doubled."""
-        states = _patched(*self._parts(version, layout))
-        rows = states.count()
+        table, patches = self._parts(version, layout)
+        rows = layout.table_rows + layout.added_rows
         buckets = buckets_for(rows) if buckets_for(rows) >= 2 * layout.buckets else layout.buckets
-        write_bucketed(states, f"{self.versions.path(version)}/table", buckets)
+        write_bucketed(_patched(table, patches), f"{self.versions.path(version)}/table", buckets)
+        if self._excerpt is not None:
+            # These patches are not read again, so the excerpt has to take them in as well.
+            excerpt = _patched(self._excerpt, patches.select(self._excerpt.columns))
+            self._store_excerpt(excerpt, buckets)
         return _Layout(layout.schema, buckets, rows, version, first_patch=version + 1)
 
+    def _store_excerpt(self, states: DataFrame, buckets: int) -> None:
+        path = scratch_folder(self._spark, "excerpt")
+        write_bucketed(states, path, buckets)
+        schema = states.schema.toNullable().toDDL()
+        self._excerpt = read_bucketed(self._spark, path, schema, buckets)
+
     def _layout(self, version: int) -> _Layout:
         path = f"{self.versions.path(version)}/layout.json"
         return _Layout(**folders.read_document(self._spark, path))
@@ -130,6 +174,17 @@ class StoredStates:
         return table, read(f"{self.versions.pattern(layout.first_patch, version)}/patch")
 
 
+def patch_sizes() -> Column:
+    """Aggregate over compared states: the ``rows`` of their patch, and the students ``added``."""
+    newer = F.col("is_newer")
+    added = newer & F.isnull("before")
+    return F.struct(F.count_if(newer).alias("rows"), F.count_if(added).alias("added"))
+
+
+def _narrowed(states: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    return states if columns is None else states.select("student_id", *STATE_TYPES, *columns)
+
+
 def _age(side: str) -> Column:
     """What orders the state in the column ``side`` among others; an absent one comes first."""
     return F.struct(*[F.col(f"{side}.{name}") for name in CHANGE_ORDER])

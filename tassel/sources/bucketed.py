@@ -49,13 +49,15 @@ def read_bucketed(spark: SparkSession, path: str, schema: str, buckets: int) ->
         return spark.table(name)
 
 
-def listed_ids(students: DataFrame, table_rows: int) -> str:
+def listed_ids(students: DataFrame, table_rows: int, unique: bool = False) -> str:
     """A filter that finds these students in a table, or passes every row if they are many.
 
     Ids are many once they outnumber the table's pages, since a list would then spare none.
+    Students that are known to be ``unique`` are listed without a shuffle.
     """
     limit = min(max(table_rows // _PAGE_ROWS, 4 * MIN_BUCKETS), MAX_LISTED_IDS)
-    ids = students.select("student_id").dropna().distinct().take(limit + 1)
+    named = students.select("student_id").dropna()
+    ids = (named if unique else named.distinct()).take(limit + 1)
     if not ids or len(ids) > limit:
         return "true" if ids else "false"
     return f"student_id IN ({', '.join(f'{student_id}L' for (student_id,) in ids)})"

@@ -1,19 +1,19 @@
 """The stored register and the live report, under late, repeated and interrupted deliveries."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tassel.jobs.live_report import LiveOutcomeReport, run_dropout_report_refresh
-from tassel.jobs.register import Register
-from tassel.sources import folders
+from tassel.jobs.register import Register, run_monthly_merges
+from tassel.sources import bucketed, folders
 from tassel.sources.tables import read_students, read_table, table_path
 from tassel.sources.versions import Versions
 from tests.support.compare import assert_matches_definition, assert_same_rows
 from tests.support.plans import final_plan_of, settings
-from tests.support.tables import change, table_of
+from tests.support.tables import change, table_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -164,6 +164,68 @@ def test_a_logged_delivery_given_again_changes_neither_register_nor_log(spark, t
         register.merge(table_of(spark, "student_changes", [change(6, 4, 7)]), date(2025, 1, 1))
 
 
+def test_the_deliveries_of_a_backlog_do_not_scan_the_register_again(spark, tmp_path, monkeypatch):
+    known = [{"student_id": number} for number in range(100)]
+    backlog = [change(n, n, 5, "delete", received_at=datetime(2025, n, 9)) for n in (1, 2, 3)]
+    data_dir = write_tables(tmp_path / "in", students=known, student_changes=backlog)
+    merge = Register.merge
+
+    def merge_and_corrupt(*arguments):
+        merge(*arguments)
+        # The table is corrupted on purpose, so that reading it again would fail.
+        files = list(tmp_path.glob("register/*/table/part-*"))
+        assert files
+        for file in files:
+            file.write_bytes(b"unreadable")
+
+    monkeypatch.setattr(Register, "merge", merge_and_corrupt)
+    changes, students = (table_path(data_dir, name) for name in ("student_changes", "students"))
+    log = run_monthly_merges(spark, changes, str(tmp_path), students)
+    assert log.select("deleted", "total_count").collect() == [(1, 99), (1, 98), (1, 97)]
+
+
+@pytest.mark.parametrize("rewrite_share", [0.0, 10.0])
+def test_a_backlog_with_odd_rows_equals_its_deliveries_one_by_one(spark, tmp_path, rewrite_share):
+    known = [{"student_id": number, "target": "Dropout"} for number in (1, 2, 2, 3, 3, None)]
+    months = [
+        [change(1, 1, 5, "delete"), change(2, 7, 5), change(2, 7, 5), change(3, None, 5)],
+        [change(4, 1, 4), change(2, 7, 5), change(5, 2, 6, None) | {"change_id": None}],
+        [change(6, 1, 7, target="Dropout"), change(7, 7, 7, "delete"), change(8, None, 7)],
+    ]
+    rows = [row | {"received_at": datetime(2025, n + 1, 9)} for n in range(3) for row in months[n]]
+    backlog = table_of(spark, "student_changes", rows)
+    backlog = backlog.withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
+    together, singly = (Register(spark, str(tmp_path / name), rewrite_share) for name in "ab")
+    for register in (together, singly):
+        register.create_if_absent(table_of(spark, "students", known))
+    for part in (backlog.limit(0), backlog):
+        together.merge_months(part)
+    for month in (date(2025, number, 1) for number in (1, 2, 3)):
+        singly.merge(backlog.where(F.col("month") == month), month)
+    # This student is not in the backlog, and has to be found all the same.
+    for register in (together, singly):
+        register.merge(table_of(spark, "student_changes", [change(9, 3, 8)]), date(2025, 4, 1))
+    assert together.log().collect() == singly.log().collect()
+    assert together.log().select("changes", "stale").collect() == [(3, 0), (3, 2), (3, 0), (1, 0)]
+    assert_same_rows(together.read().collect(), singly.read().collect())
+
+
+def test_a_growing_register_gets_more_buckets_without_being_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "BUCKET_ROWS", 1)
+    monkeypatch.setattr(bucketed, "MIN_BUCKETS", 2)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("A scan to count"))
+    backlog = [change(number, number, 5) for number in range(1, 7)]
+    backlog.append(change(7, 6, 6, "delete", received_at=datetime(2025, 2, 9)))
+    data_dir = write_tables(tmp_path / "in", students=[{"student_id": 1}], student_changes=backlog)
+    changes, students = (table_path(data_dir, name) for name in ("student_changes", "students"))
+    for _ in range(2):
+        log = run_monthly_merges(spark, changes, str(tmp_path), students)
+        assert log.select("inserted", "deleted", "total_count").collect() == [(5, 0, 6), (0, 1, 5)]
+    newest = Versions(spark, f"{tmp_path}/register").path(2)
+    layout = folders.read_document(spark, f"{newest}/layout.json")
+    assert (layout["table_rows"], layout["buckets"]) == (6, 6)
+
+
 def test_the_newest_version_is_found_without_listing_and_despite_a_broken_pointer(
     spark, tmp_path, monkeypatch
 ):
