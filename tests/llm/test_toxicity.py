@@ -4,13 +4,15 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tassel.llm import frames, queries
+from tassel.llm import frames, queries, toxicity
+from tassel.llm.kernels.terms import ANY_TEXT, count_terms
 from tassel.llm.label_model import UNLABELLED, fit_label_model
 from tassel.llm.toxicity import WeakSupervision, fit_toxicity, score_toxicity
-from tassel.runtime import small_table
+from tassel.runtime import checkpointed, small_table
 from tests.llm.support import ODD_TEXTS, by_id, prose, table
 
 KNOWN = ["idiot", "Worthless", "SCUM!!", "moron"]
@@ -46,6 +48,47 @@ def test_label_model_recovers_accuracies_and_an_echoing_voter():
     assert ((model.posterior[index] > 0.5) == toxic).mean() > 0.94
 
 
+def test_the_counts_of_a_block_come_in_order_of_length_and_toxicity():
+    texts = [("bb cc a", 1), (None, 0.5), ("", 0), ("A blixes BB", 0.25), ("bb cc a", 1), ("z", 0)]
+    (counts,) = count_terms([pa.record_batch(dict(zip(["text", "toxicity"], zip(*texts))))])
+    assert [tuple(row.values()) for row in counts.to_pylist()] == [
+        (ANY_TEXT, 2.75, 6),
+        ("z", 0, 1),
+        ("a", 2.25, 3),
+        ("cc", 2, 2),
+        ("bb", 2.25, 3),
+        ("blixes", 0.25, 1),
+        ("blixe*", 0.25, 1),
+    ]
+
+
+@pytest.mark.parametrize("labelled_ids", [range(-1, 40), range(-2, 100)], ids=["some", "all"])
+def test_each_text_is_counted_once_whether_it_has_a_label_or_not(spark, monkeypatch, labelled_ids):
+    texts = abusive_corpus(lambda draw: [*draw.sample(KNOWN, 3), "grok"], size=100)
+    rows = [*texts.items(), (None, "thanks"), (5, texts[5]), (-1, None), (-2, "")]
+    labels = [*((doc_id, int(doc_id % 5 == 0)) for doc_id in labelled_ids), (None, 1), (5, 1)]
+    counted, seen = spark.sparkContext.accumulator(0), {}
+    select_terms = toxicity._select_terms
+
+    def counting(batches):
+        for batch in batches:
+            counted.add(len(batch))
+            yield from count_terms([batch])
+
+    def selecting(counts, *arguments):
+        seen["counts"] = checkpointed(counts)
+        return select_terms(seen["counts"], *arguments)
+
+    monkeypatch.setattr(toxicity, "count_terms", counting)
+    monkeypatch.setattr(toxicity, "_select_terms", selecting)
+    model = fit_toxicity(table(spark, rows), small_table(spark, labels, "doc_id bigint, toxic int"))
+    assert counted.value == len(rows)
+    counts = {row.term: (row.toxic, row.total) for row in seen["counts"].collect()}
+    assert counts[ANY_TEXT] == (pytest.approx(21, abs=0.5), len(rows))
+    assert counts["grok"] == (pytest.approx(21, abs=0.5), 21)
+    assert model.term_weights["grok"] > 0
+
+
 def test_without_labels_the_classifier_learns_beyond_its_voters(spark):
     texts = abusive_corpus(lambda draw: [*draw.sample(KNOWN, 3), "grok"])
     model = fit_toxicity(table(spark, texts))
